@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fanpulse.functions.ordering import nulls_last_key, number_key
+from fanpulse.functions.ordering import nulls_last_fields, number_key
 
 GOAL_TIME = r"^([0-9]+)(?:\+([0-9]+))?\z"
 PLAUSIBLE_GOAL_TIME = r"^([0-9]{1,3})(?:\+([0-9]{1,2}))?\z"
@@ -14,27 +14,25 @@ def goal_struct() -> Column:
     return F.struct("player_scored", "goal_time", "team_scored")
 
 
-def playing_order() -> Column:
-    """Orders goal rows by the clock, unreadable times last, and then by time text, scorer and team."""
-    time = F.col("goal_time")
-    minute = F.regexp_extract(F.coalesce(time, F.lit("")), GOAL_TIME, 1)
-    added = F.regexp_extract(F.coalesce(time, F.lit("")), GOAL_TIME, 2)
+def clock_order(time: str) -> Column:
+    """Orders goal times by the clock. Unreadable times come last, in code point order, and null after them."""
+    minute, added = (F.regexp_extract(F.coalesce(time, F.lit("")), GOAL_TIME, group) for group in (1, 2))
     return F.struct(
         (minute == "").alias("unreadable"),
         number_key(minute).alias("minute"),
         number_key(added).alias("added"),
-        *(nulls_last_key(F.col(name)).alias(name) for name in ("goal_time", "player_scored", "team_scored")),
+        *nulls_last_fields(time),
     )
 
 
 def goal_minute(time: Column | str) -> Column:
     """The minute of a plausible goal time, else null."""
-    return F.regexp_extract(time, PLAUSIBLE_GOAL_TIME, 1).try_cast("long")
+    return F.substring_index(F.regexp_substr(time, F.lit(PLAUSIBLE_GOAL_TIME)), "+", 1).cast("long")
 
 
 def added_minutes(time: Column | str) -> Column:
-    """The added minutes of a plausible goal time, else 0."""
-    return F.coalesce(F.regexp_extract(time, PLAUSIBLE_GOAL_TIME, 2).try_cast("long"), F.lit(0))
+    """The added minutes of a plausible goal time; 0 if it has none."""
+    return F.concat(F.lit("0"), F.regexp_extract(time, PLAUSIBLE_GOAL_TIME, 2)).cast("long")
 
 
 def scoring_side() -> Column:

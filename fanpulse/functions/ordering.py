@@ -24,9 +24,9 @@ def natural_key(name: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(name, F.lit(r"[^0-9]*[0-9]*"), 0), run_key)
 
 
-def nulls_last_key(value: Column) -> Column:
-    """Puts null after every value in places that take no sort direction, such as `sort_array`."""
-    return F.struct(value.isNull().alias("is_null"), value.alias("value"))
+def nulls_last_fields(column: str) -> list[Column]:
+    """Struct fields that put null after every value where no sort direction can be given, as in `sort_array`."""
+    return [F.col(column).isNull().alias(f"no_{column}"), F.col(column)]
 
 
 def leader(label: str, score: Column | str) -> Column:

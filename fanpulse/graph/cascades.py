@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.operators.selection import is_retweet, latest_tweets
-from fanpulse.operators.skew import find_heavy_keys, skew_join
+from fanpulse.operators.skew import skew_join
 from fanpulse.scratch import materialize_measuring
 
 
@@ -23,7 +23,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     while left:
         everyone = reduce(DataFrame.unionByName, finished, pending)
         onward = everyone.select("tweet_id", F.struct("ancestor", "depth", "done")).toDF("ancestor", "next")
-        joined = skew_join(pending, onward, ["ancestor"], "left", find_heavy_keys(pending, ["ancestor"], left))
+        joined = skew_join(pending, onward, ["ancestor"], "left")
         jumped = joined.withColumns(
             {
                 "ancestor": F.coalesce("next.ancestor", "ancestor"),

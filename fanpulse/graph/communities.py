@@ -1,6 +1,7 @@
 """Subjects among hashtags, by a parallel form of the Louvain method (Blondel and others, 2008)."""
 
 import logging
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,40 +9,44 @@ from pyspark.sql import functions as F
 from fanpulse.functions.labels import total
 from fanpulse.graph.steps import Network, both_ways, is_loop, named_groups
 from fanpulse.operators.hashtags import tag_links
-from fanpulse.operators.skew import find_heavy_keys, skew_join
-from fanpulse.scratch import materialize, materialize_measuring
+from fanpulse.operators.skew import skew_join
+from fanpulse.scratch import materialize_measuring
 
 log = logging.getLogger(__name__)
 
-# All nodes move at once. So that no two swap places, a sweep allows moves only into larger communities
-# (True) or only into smaller ones (False).
-SWEEPS_PER_LEVEL = (True, False, True)
+# The resolution and number of sweeps of the first levels, and of all later ones. Nodes that move at the same
+# time crowd into large communities, so the first levels charge more for size than modularity does.
+FIRST_LEVELS = ((3.0, 6), (1.5, 3))
+LATER_LEVELS = (1.0, 2)
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.03) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each node of symmetric links with its `strength`, its community's first node as `group`, and `group_size`.
 
     Nodes move to the neighbouring community that raises modularity most. The communities then become the
-    nodes of a smaller network, until a level gains less than `min_gain`. Link weights are whole numbers, so
-    all sums are exact and the result does not depend on partitioning.
+    nodes of a smaller network, until a level gains less than `min_gain`; a level that loses is discarded. Link
+    weights are whole numbers, so all sums are exact and the result does not depend on partitioning.
     """
-    network = first = Network(links)
+    network = Network(links)
     nodes, weight, modularity = _singletons(network)
     levels = []
-    while weight:
+    for resolution, sweeps in chain(FIRST_LEVELS, repeat(LATER_LEVELS)) if weight else ():
         members = nodes
-        for upwards in SWEEPS_PER_LEVEL:
-            members = materialize(_sweep(network, members, weight, upwards))
-        network = Network(network.contracted(members).groupBy("node", "target").agg(F.sum("weight").alias("weight")))
-        merged, _, reached = _singletons(network)
+        for _ in range(sweeps):
+            swept = _sweep(network, members, resolution / weight)
+            members, measured = materialize_measuring(swept, moved=F.count_if("moved"))
+            if not measured["moved"]:
+                break
+        smaller = Network(network.contracted(members).groupBy("node", "target").agg(F.sum("weight").alias("weight")))
+        merged, _, reached = _singletons(smaller)
         gain = reached - modularity
         if gain > 0:
             levels.append(members)
-            nodes, modularity = merged, reached
-        if gain < min_gain:
+            network, nodes, modularity = smaller, merged, reached
+        if resolution == 1 and gain < min_gain:
             break
     log.info("modularity %.3f after %d levels", modularity, len(levels))
-    return named_groups(levels or [nodes], first.size).select("node", "strength", "group", "group_size")
+    return named_groups(levels or [nodes]).select("node", "strength", "group", "group_size")
 
 
 def _singletons(network: Network) -> tuple[DataFrame, int, float]:
@@ -58,25 +63,26 @@ def _singletons(network: Network) -> tuple[DataFrame, int, float]:
     return nodes.select("node", "strength", F.col("node").alias("label")), weight, modularity
 
 
-def _sweep(network: Network, members: DataFrame, weight: int, upwards: bool) -> DataFrame:
+def _sweep(network: Network, members: DataFrame, price: float) -> DataFrame:
+    """Move all nodes at once. They only move into larger communities, so no two of them swap places."""
     volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
-    placed = skew_join(members, volumes, ["label"], heavy=find_heavy_keys(members, ["label"], network.size))
-    placed = placed.select("node", "strength", F.struct("volume", "label").alias("home"))
+    community = F.struct("volume", F.xxhash64("label").alias("lot"), "label")
+    placed = skew_join(members, volumes, ["label"]).select("node", "strength", community.alias("home"))
     offers = (
-        network.send(placed)
+        skew_join(network.links, placed, ["node"], heavy=network.hubs)
         .groupBy(F.col("target").alias("node"), F.col("home").alias("offer"))
         .agg(total(F.when(~is_loop(), F.col("weight"))).alias("ties"))
     )
     home, offer, ties = F.col("home"), F.col("offer"), F.col("ties")
-    pull = F.col("strength") / weight
-    allowed = offer > home if upwards else offer < home
-    gain = ties - pull * offer["volume"]
-    best = F.max(F.when(allowed, F.struct(gain.alias("gain"), offer["label"].alias("label"))))
-    staying = total(F.when(offer == home, ties)) - pull * (home["volume"] - F.col("strength"))
+    cost = F.col("strength") * price
+    option = F.struct((ties - cost * offer["volume"]).alias("gain"), offer.alias("offer"))
+    best = F.max(F.when(offer > home, option))
+    staying = total(F.when(offer == home, ties)) - cost * (home["volume"] - F.col("strength"))
+    moves = best["gain"] > staying
     return (
         skew_join(offers, placed, ["node"], heavy=network.hubs)
         .groupBy("node", "strength", "home")
-        .agg(F.when(best["gain"] > staying, best["label"]).otherwise(home["label"]).alias("label"))
+        .agg(F.when(moves, best["offer"]).otherwise(home)["label"].alias("label"), moves.alias("moved"))
         .drop("home")
     )
 

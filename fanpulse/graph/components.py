@@ -17,12 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller network. Hashes act like random priorities, so even a long chain shrinks by a constant factor per
     level, and the number of levels is logarithmic.
     """
-    network = first = Network(_simple_with_loops(links))
+    network = Network(_simple_with_loops(links))
     levels = []
     while network.size or not levels:
         levels.append(_nearby_leaders(network, len(levels)))
         network = Network(_simple_with_loops(network.contracted(levels[-1])))
-    return named_groups(levels, first.size).select("node", "group", "group_size")
+    return named_groups(levels).select("node", "group", "group_size")
 
 
 def _simple_with_loops(links: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def _nearby_leaders(network: Network, level: int) -> DataFrame:
 
     labels = choose(network.links.withColumn("label", F.col("node")))
     for _ in range(HOPS_PER_LEVEL - 1):
-        labels = choose(network.send(labels.hint("shuffle_hash")))
+        labels = choose(network.send(labels))
     return materialize(labels)
 
 

@@ -26,7 +26,7 @@ def page_rank(weighted: Network, damping: float = 0.85, tolerance: float = 0.000
     def step(state: DataFrame, _number: int) -> DataFrame:
         mass = total(F.col("share") * F.col("mass")) + 1
         growth = mass - F.max(F.when(is_loop(), F.col("mass")))
-        sent = flows.send(state.select("node", "mass").hint("shuffle_hash"))
+        sent = flows.send(state.select("node", "mass"))
         received = sent.groupBy(F.col("target").alias("node"))
         return received.agg(mass.alias("mass"), (growth > tolerance).alias("changed"))
 

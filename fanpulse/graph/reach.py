@@ -22,7 +22,7 @@ def earliest_arrivals(links: DataFrame, origin: str | None) -> DataFrame:
     network = Network(with_loops(links.where(~to_origin)))
 
     def step(state: DataFrame, number: int) -> DataFrame:
-        sent = network.send(state.select("node", "reached_ts", "hops").hint("shuffle_hash"))
+        sent = network.send(state.select("node", "reached_ts", "hops"))
         arrival = F.min(F.coalesce("time", "reached_ts"))
         return (
             sent.where(is_loop() | (F.col("time") >= F.col("reached_ts")))

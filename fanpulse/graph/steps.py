@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.operators.skew import find_heavy_keys, skew_join
+from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.scratch import materialize, materialize_measuring
 
 
@@ -21,11 +21,11 @@ class Network:
     def __init__(self, links: DataFrame):
         self.links, measured = materialize_measuring(links, size=F.count("*"))
         self.size = measured["size"]
-        self.hubs = find_heavy_keys(self.links, ["node"], self.size)
+        self.hubs = HeavyKeys(self.links, ["node"])
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Each link with the state of the node that it starts from."""
-        return skew_join(self.links, state, ["node"], heavy=self.hubs)
+        """Each link with the state of the node that it starts from. A hash join spares the links a sort."""
+        return skew_join(self.links, state, ["node"], heavy=self.hubs, hint="shuffle_hash")
 
     def contracted(self, labels: DataFrame) -> DataFrame:
         """The links of a symmetric network with both ends replaced by their `label`."""
@@ -61,7 +61,7 @@ def settle(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], steps_
             return state
 
 
-def named_groups(levels: Sequence[DataFrame], max_nodes: int) -> DataFrame:
+def named_groups(levels: Sequence[DataFrame]) -> DataFrame:
     """Follow each node's `label` up through the levels, where the labels of one are the nodes of the next.
 
     The first level's rows get `group`, the first node that ends at the same label, and `group_size`.
@@ -69,9 +69,9 @@ def named_groups(levels: Sequence[DataFrame], max_nodes: int) -> DataFrame:
     *lower, members = levels
     for level in reversed(lower):
         above = members.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        joined = skew_join(level, above, ["label"], "left", find_heavy_keys(level, ["label"], max_nodes))
+        joined = skew_join(level, above, ["label"], "left")
         members = joined.withColumn("label", F.coalesce("final", "label")).drop("final")
     if lower:
         members = materialize(members)
     groups = members.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
-    return skew_join(members, groups, ["label"], heavy=find_heavy_keys(members, ["label"], max_nodes))
+    return skew_join(members, groups, ["label"])

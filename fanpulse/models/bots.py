@@ -9,8 +9,8 @@ from fanpulse.functions.times import hour_of_day
 from fanpulse.models.training import Scored, area_under_curve, fit_chance, log_size, report, share
 from fanpulse.operators.figures import figure
 from fanpulse.operators.selection import having, is_retweet
-from fanpulse.operators.skew import find_heavy_keys, skew_join
-from fanpulse.scratch import materialize, materialize_measuring
+from fanpulse.operators.skew import skew_join
+from fanpulse.scratch import materialize
 
 # A text that this many accounts post as their own is an echo.
 MIN_ECHO_USERS = 3
@@ -38,14 +38,14 @@ def _company(tweets: DataFrame) -> DataFrame:
     things = F.create_map(F.lit("client"), F.xxhash64("source"), F.lit("text"), own_text)
     key = ["kind", "thing"]
     uses = having(tweets.select("user_handle", F.explode(things).alias(*key)), "thing")
-    uses, measured = materialize_measuring(uses.groupBy("user_handle", *key).count(), rows=F.count("*"))
+    uses = materialize(uses.groupBy("user_handle", *key).count())
     crowds = uses.groupBy(*key).agg(F.count("*").alias("crowd"))
 
     is_text, count = F.col("kind") == "text", F.col("count")
     own_posts = total(F.when(is_text, count))
     echoes = total(F.when(is_text & (F.col("crowd") >= MIN_ECHO_USERS), count))
     return (
-        skew_join(uses, crowds, key, heavy=find_heavy_keys(uses, key, measured["rows"]))
+        skew_join(uses, crowds, key)
         .groupBy("user_handle")
         .agg(
             log_size(F.min(F.when(~is_text, F.col("crowd")))).alias("rarest_client_crowd"),

@@ -7,7 +7,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.functions.text import WORD, lower_text, prose
+from fanpulse.functions.text import WORD, lower_text
 from fanpulse.models.training import Scored, report, share
 from fanpulse.operators.figures import figure
 from fanpulse.operators.places import count_by_host_city, from_host_cities
@@ -15,8 +15,8 @@ from fanpulse.operators.selection import filter_retweets, latest_tweets
 from fanpulse.scratch import materialize_measuring
 
 SENTIMENTS = ("negative", "neutral", "positive")
-# Emoji and other symbols are terms too.
-TERM = rf"{WORD}|\p{{So}}"
+# Words, hashtags and mentions are terms, and so are emoji and other symbols.
+TERM = rf"[@#]?{WORD}|\p{{So}}"
 MAX_TERMS = 20_000
 # The chi-squared value that chance alone exceeds once in twenty, with three classes.
 MIN_CHI_SQUARED = 5.99
@@ -25,7 +25,7 @@ Predictor = Callable[[DataFrame], DataFrame]
 
 
 def _terms() -> Column:
-    words = F.array_distinct(F.regexp_extract_all(lower_text(prose("text")), F.lit(TERM), 0))
+    words = F.array_distinct(F.regexp_extract_all(lower_text("text"), F.lit(TERM), 0))
     return F.transform(words, lambda word: F.concat_ws(":", "lang", word))
 
 

@@ -2,10 +2,10 @@
 
 A tweet is too short to mix subjects, so the model is a mixture of unigrams (Nigam and others, 2000): each text
 has one subject, and each subject its own word frequencies. Expectation-maximisation fits it for all languages
-at once, with one join and two aggregations per pass.
+at once, with two joins and two aggregations per pass.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import percent
@@ -39,33 +39,31 @@ def _vocabulary(texts: DataFrame, max_share: float) -> DataFrame:
     """Each language's most frequent words, except those so common that they belong to no subject."""
     counts = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     frequent = top_per_group(counts.where(F.col("n") > 1), ["lang"], [F.desc("n"), "word"], VOCABULARY_SIZE)
-    sized = frequent.join(texts.groupBy("lang").count(), "lang")
-    return sized.where(F.col("n") <= F.col("count") * max_share).select("lang", "word")
+    # Each language gets a block of ids, so that the passes work on numbers alone.
+    languages = texts.groupBy("lang").count().withColumn("block", F.row_number().over(Window.orderBy("lang")))
+    word_id = F.col("block") * VOCABULARY_SIZE + F.col("place") - 1
+    telling = frequent.join(languages, "lang").where(F.col("n") <= F.col("count") * max_share)
+    return telling.select("lang", "word", word_id.alias("word_id"))
 
 
-def _word_weights(uses: DataFrame, memberships: dict[str, Column]) -> DataFrame:
-    """Per word and topic, the logarithm of the word's share of the topic."""
-    counts = uses.groupBy("lang", "word").agg(
-        *((F.sum(membership) + SMOOTHING).alias(topic) for topic, membership in memberships.items())
-    )
-    language = Window.partitionBy("lang")
-    return counts.withColumns({topic: F.log(F.col(topic) / F.sum(topic).over(language)) for topic in memberships})
+def _word_weights(shared_uses: DataFrame, topics: list[str]) -> DataFrame:
+    """Per word and topic, the logarithm of the word's share of the topic, given each use's memberships."""
+    counts = shared_uses.groupBy("word_id").agg(*((F.sum(topic) + SMOOTHING).alias(topic) for topic in topics))
+    language = Window.partitionBy(F.floor(F.col("word_id") / VOCABULARY_SIZE))
+    return counts.withColumns({topic: F.log(F.col(topic) / F.sum(topic).over(language)) for topic in topics})
 
 
 def _likelihoods(uses: DataFrame, weights: DataFrame, topics: list[str]) -> DataFrame:
-    """Per text and topic, the logarithm of the text's likelihood."""
-    return (
-        uses.join(weights, ["lang", "word"])
-        .groupBy("text_id", "lang")
-        .agg(F.collect_list("word").alias("words"), *(F.sum(topic).alias(topic) for topic in topics))
-        .withColumn("best", F.greatest(*topics))
-    )
+    """Per text and topic, the logarithm of the text's likelihood, and the `best` of them."""
+    sums = uses.join(weights, "word_id").groupBy("text_id").agg(*(F.sum(topic).alias(topic) for topic in topics))
+    return sums.withColumn("best", F.greatest(*topics))
 
 
-def _refit(likelihoods: DataFrame, topics: list[str]) -> DataFrame:
+def _memberships(likelihoods: DataFrame, topics: list[str]) -> DataFrame:
+    """Per text and topic, the chance that the text is about it."""
     odds = likelihoods.withColumns({topic: F.exp(F.col(topic) - F.col("best")) for topic in topics})
-    uses = odds.withColumn("all", sum(map(F.col, topics))).withColumn("word", F.explode_outer("words"))
-    return _word_weights(uses, {topic: F.col(topic) / F.col("all") for topic in topics})
+    summed = odds.withColumn("all", sum(map(F.col, topics)))
+    return summed.select("text_id", *((F.col(topic) / F.col("all")).alias(topic) for topic in topics))
 
 
 def _typical_words(weights: DataFrame, topics: list[str]) -> DataFrame:
@@ -91,15 +89,17 @@ def tweet_topics(
     def small(per_word: DataFrame) -> DataFrame:
         return broadcast_if_few(per_word, measured["size"])
 
-    first_guess = F.pmod(F.xxhash64(F.lit(seed), "words"), F.lit(topic_count)).alias("guess")
-    uses = texts.select("text_id", "lang", first_guess, "words").withColumn("word", F.explode("words")).drop("words")
+    guess = F.pmod(F.xxhash64(F.lit(seed), "words"), F.lit(topic_count))
+    words = texts.withColumn("guess", guess).select("text_id", "lang", "guess", F.explode("words").alias("word"))
+    uses = words.join(small(vocabulary), ["lang", "word"]).select("text_id", "guess", "word_id")
     # Once the uses are partitioned by text, a pass shuffles only its sums per word.
-    uses = uses.join(small(vocabulary), ["lang", "word"]).repartition("text_id").persist()
+    uses = uses.repartition("text_id").sortWithinPartitions("text_id").persist()
     try:
         guessed = {topic: (F.col("guess") == index).cast("int") for index, topic in enumerate(topics)}
-        weights = materialize(_word_weights(uses, guessed))
-        for _ in range(passes):
-            weights = materialize(_refit(_likelihoods(uses, small(weights), topics), topics))
+        weights = materialize(_word_weights(uses.withColumns(guessed), topics))
+        for _ in range(passes if measured["size"] else 0):
+            memberships = _memberships(_likelihoods(uses, small(weights), topics), topics)
+            weights = materialize(_word_weights(uses.join(memberships.hint("merge"), "text_id"), topics))
         likeliest = F.array_position(F.array(*topics), F.col("best")).alias("topic")
         assigned = materialize(_likelihoods(uses, small(weights), topics).select("text_id", likeliest))
     finally:
@@ -111,7 +111,8 @@ def tweet_topics(
         .groupBy("lang", "topic", "date_only")
         .agg(F.sum("tweets").alias("tweets"))
     )
-    return daily.join(_typical_words(weights, topics), ["lang", "topic"], "left").select(
+    described = _typical_words(vocabulary.join(weights, "word_id"), topics)
+    return daily.join(described, ["lang", "topic"], "left").select(
         "lang",
         "topic",
         F.coalesce("typical_words", F.array()).alias("typical_words"),

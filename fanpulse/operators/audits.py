@@ -6,37 +6,39 @@ from pyspark.sql import functions as F
 from fanpulse.functions.goals import scoring_side
 from fanpulse.functions.times import parse_day
 from fanpulse.operators.football import is_group_game, scored_matches, team_games
-from fanpulse.schemas import MATCH_KEY
+from fanpulse.schemas import MATCH_KEY, SIDES
 
 POINTS_FOR_WIN = 3
 POINTS_FOR_DRAW = 1
-# Ways in which goal rows can name a match, the most plausible first.
-CAUSES = ("exact", "sides_swapped", "day_off")
+# How goal rows may name their match, the most plausible first: cause, sides exchanged, and days too late.
+SPELLINGS = ((None, False, 0), ("sides_swapped", True, 0), ("day_off", False, 1), ("day_off", False, -1))
+
+
+def _date_moved_by(days: int) -> Column:
+    return F.date_add(parse_day("match_date"), days).cast("string") if days else F.col("match_date")
 
 
 def orphan_goals(goals: DataFrame, matches: DataFrame) -> DataFrame:
-    """Match keys that only the goal table knows, with the likely typing error and the match's date."""
-    date, day = F.col("match_date"), parse_day("match_date")
+    """Match keys that only the goal table knows, with the likely typing error and the match's date.
 
-    def spelling(cause: str, written_date: Column, home: str, away: str) -> Column:
-        explanation = F.struct(F.lit(CAUSES.index(cause)).alias("rank"), date.alias("likely_date"))
-        key = written_date.alias("match_date"), F.col(home).alias("home"), F.col(away).alias("away")
-        return F.struct(*key, explanation.alias("why"))
+    Each match lists the keys that its goals could be filed under, which makes the search an equi-join.
+    """
+    keys, explanations = [], []
+    for rank, (cause, swapped, late) in enumerate(SPELLINGS):
+        home, away = map(F.col, reversed(SIDES) if swapped else SIDES)
+        key = _date_moved_by(late).alias("match_date"), home.alias("home"), away.alias("away")
+        keys.append(F.struct(*key, F.lit(rank).alias("rank")))
+        explanations.append(F.struct(F.lit(cause).alias("cause"), _date_moved_by(-late).alias("likely_date")))
 
-    # Each match lists the four keys that its goals could be filed under, which makes the search an equi-join.
-    spellings = F.array(
-        spelling("exact", date, "home", "away"),
-        spelling("sides_swapped", date, "away", "home"),
-        *(spelling("day_off", F.date_add(day, shift).cast("string"), "home", "away") for shift in (-1, 1)),
-    )
-    explained = matches.select(F.inline(spellings)).groupBy(*MATCH_KEY).agg(F.min("why").alias("why"))
-    cause = F.coalesce(F.get(F.lit(list(CAUSES)), F.col("why.rank")), F.lit("unknown"))
+    known = matches.select(F.inline(F.array(*keys))).groupBy(*MATCH_KEY).agg(F.min("rank").alias("rank"))
     return (
         goals.groupBy(*MATCH_KEY)
         .agg(F.count("*").alias("goals"))
-        .join(explained, MATCH_KEY, "left")
-        .select(*MATCH_KEY, "goals", cause.alias("cause"), "why.likely_date")
-        .where(F.col("cause") != "exact")
+        .join(known, MATCH_KEY, "left")
+        .where(~F.col("rank").eqNullSafe(0))
+        .withColumn("why", F.get(F.array(*explanations), F.col("rank")))
+        .select(*MATCH_KEY, "goals", "why.*")
+        .fillna({"cause": "unknown"})
     )
 
 

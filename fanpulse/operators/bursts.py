@@ -13,7 +13,7 @@ from fanpulse.functions.ordering import leader
 from fanpulse.functions.times import DAY, HOUR, MICROS, period_number, seconds_between
 from fanpulse.operators.figures import figure
 from fanpulse.operators.selection import filter_retweets, having, is_retweet, latest_tweets
-from fanpulse.operators.skew import find_heavy_keys, skew_join
+from fanpulse.operators.skew import HeavyKeys, skew_join
 
 SESSION_GAP = 1_800
 
@@ -107,7 +107,7 @@ def coordinated_posts(stored: DataFrame, min_users: int = 5, gap_seconds: int =
     )
     first_user = F.min(F.struct("created_ts", "user_handle")).getField("user_handle")
     return (
-        skew_join(posts, large_bursts, cell, heavy=find_heavy_keys(own_posts(stored), cell))
+        skew_join(posts, large_bursts, cell, heavy=HeavyKeys(own_posts(stored), cell))
         .groupBy("text", "burst_start")
         .agg(*time_span(), figure("tweets"), figure("users"), first_user.alias("first_user"))
         .where(F.col("users") >= min_users)

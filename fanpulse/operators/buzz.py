@@ -1,6 +1,6 @@
 """Tweets and results together: talk about matches, teams and scorers. Repeated deliveries count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
@@ -10,14 +10,12 @@ from fanpulse.functions.times import parse_day, utc_date
 from fanpulse.operators.figures import figure
 from fanpulse.operators.football import scored_matches, team_games
 from fanpulse.operators.selection import having
-from fanpulse.operators.skew import MAX_BROADCAST_ROWS, find_heavy_keys, skew_join
+from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.schemas import MATCH_KEY, SIDES
 from fanpulse.scratch import materialize
 
-
-def _tag_mentions(tweets: DataFrame, *columns) -> DataFrame:
-    """One row per tweet and `tag` that it carries."""
-    return tweets.select(*columns, "user_handle", F.explode(tag_set("hashtags")).alias("tag"))
+TEAM_DAY = ["match_date", "tag"]
+NAME_BUCKETS = 1_000_000
 
 
 def match_buzz(matches: DataFrame, tweets: DataFrame) -> DataFrame:
@@ -26,46 +24,46 @@ def match_buzz(matches: DataFrame, tweets: DataFrame) -> DataFrame:
     Each team's day is counted once, and a match adds up its two teams and takes off what they share. A
     much-tagged team's tweets are therefore never copied for each of its matches.
     """
-    team_day = ["match_date", "tag"]
     tagged = matches.select(*MATCH_KEY, *(team_tag(side).alias(f"{side}_tag") for side in SIDES))
     playing = tagged.select("match_date", F.explode(F.array("home_tag", "away_tag")).alias("tag")).distinct()
-    mentions = _tag_mentions(having(tweets, "date_only"), F.col("date_only").alias("match_date"), "store_id")
-    mentions = materialize(skew_join(mentions, playing, team_day, "left_semi"))
+    mentions = (
+        having(tweets, "date_only")
+        .select(F.col("date_only").alias("match_date"), "store_id", "user_handle", tag_set("hashtags").alias("tags"))
+        .withColumn("tag", F.explode_outer("tags"))
+    )
+    mentions = materialize(skew_join(having(mentions, "tag"), playing, TEAM_DAY, "left_semi"))
 
-    totals = mentions.groupBy(*team_day).agg(figure("tweets"), figure("users"))
+    totals = mentions.groupBy(*TEAM_DAY).agg(figure("tweets"), figure("users"))
     fixtures = tagged.distinct()
     for side in SIDES:
         key = ["match_date", f"{side}_tag"]
         of_side = totals.toDF(*key, f"{side}_tweets", f"{side}_users")
-        fixtures = skew_join(fixtures, of_side, key, "left", find_heavy_keys(tagged, key))
-    home_is_quieter = F.col("home_tweets") <= F.col("away_tweets")
-    fixtures = fixtures.withColumns(
-        {
-            "tag": F.when(home_is_quieter, F.col("home_tag")).when(~home_is_quieter, F.col("away_tag")),
-            "rival": F.when(home_is_quieter, F.col("away_tag")).otherwise(F.col("home_tag")),
-        }
-    )
-    shared = _shared_audience(mentions, having(fixtures, "tag").select(*MATCH_KEY, "tag", "rival"))
+        fixtures = skew_join(fixtures, of_side, key, "left", HeavyKeys(tagged, key))
+    fixtures = materialize(fixtures)
 
-    def either_side(name: str):
+    def either_side(name: str) -> Column:
         return (F.col(f"home_{name}") + F.col(f"away_{name}") - F.col(f"shared_{name}")).alias(name)
 
-    counted = fixtures.join(shared, MATCH_KEY, "left").fillna(0)
+    counted = fixtures.join(_shared_audience(mentions, fixtures), MATCH_KEY, "left").fillna(0)
     return counted.select(*MATCH_KEY, either_side("tweets"), "home_tweets", "away_tweets", either_side("users"))
 
 
 def _shared_audience(mentions: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Per match, the tweets and users of its quieter team's `tag` that also go with the `rival` tag."""
-    team_day = ["match_date", "tag"]
-    # A member of a team's audience is either a tweet or a user.
-    as_tweet = F.struct("store_id", F.lit(None).cast("string").alias("user_handle"))
-    as_user = F.struct(F.lit(None).cast("long").alias("store_id"), "user_handle")
-    members = mentions.select(*team_day, F.explode(F.array(as_tweet, as_user)).alias("member")).distinct()
-    candidates = skew_join(members, fixtures, team_day, heavy=find_heavy_keys(mentions, team_day))
+    """Per match, the tweets and users that tagged both teams, looked for among those of the quieter team."""
+    home_is_quieter = F.col("home_tweets") <= F.col("away_tweets")
+    rivalries = having(fixtures, "home_tweets", "away_tweets").select(
+        *MATCH_KEY,
+        F.when(home_is_quieter, F.col("home_tag")).otherwise(F.col("away_tag")).alias("tag"),
+        F.when(home_is_quieter, F.col("away_tag")).otherwise(F.col("home_tag")).alias("rival"),
+    )
+    rival_users = mentions.groupBy("match_date", F.col("tag").alias("rival"), "user_handle").count()
     return (
-        candidates.join(members.withColumnRenamed("tag", "rival"), ["match_date", "rival", "member"], "left_semi")
+        skew_join(mentions, rivalries, TEAM_DAY)
+        .groupBy(*MATCH_KEY, "rival", "user_handle")
+        .agg(F.count_if(F.array_contains("tags", F.col("rival"))).alias("with_both"))
+        .join(rival_users, ["match_date", "rival", "user_handle"], "left")
         .groupBy(*MATCH_KEY)
-        .agg(F.count("member.store_id").alias("shared_tweets"), F.count("member.user_handle").alias("shared_users"))
+        .agg(F.sum("with_both").alias("shared_tweets"), F.count("count").alias("shared_users"))
     )
 
 
@@ -74,23 +72,23 @@ def buzz_after_match(matches: DataFrame, tweets: DataFrame) -> DataFrame:
 
     A team's games make one short list, with one entry per date, so a mention meets one row per team.
     """
-    games = having(team_games(scored_matches(matches)).withColumn("played", parse_day("match_date")), "played")
+    games = team_games(scored_matches(matches)).groupBy("team", "match_date").agg(F.max("margin").alias("margin"))
     calendars = (
-        games.groupBy("team", "played")
-        .agg(F.max("margin").alias("margin"))
+        having(games.withColumn("played", parse_day("match_date")), "played")
         .groupBy("team")
-        .agg(F.collect_list(F.struct("played", "margin")).alias("games"))
+        .agg(F.sort_array(F.collect_list(F.struct("played", "margin")), asc=False).alias("latest_first"))
         .withColumn("tag", team_tag("team"))
     )
-    mentions = _tag_mentions(having(tweets, "created_ts"), utc_date("created_ts").alias("day"))
-    latest = F.array_max(F.filter("games", lambda game: game["played"] <= F.col("day")))
-    margin = F.col("game.margin")
+    mentions = having(tweets, "created_ts").select(
+        "store_id", "user_handle", utc_date("created_ts").alias("day"), F.explode(tag_set("hashtags")).alias("tag")
+    )
+    so_far = F.filter("latest_first", lambda game: game["played"] <= F.col("day"))
+    outcome = F.when(F.col("margin") > 0, "win").when(F.col("margin") == 0, "draw").otherwise("loss")
     return (
-        having(skew_join(mentions, calendars, ["tag"]).withColumn("game", latest), "game")
-        .groupBy(
-            F.when(margin > 0, "win").when(margin == 0, "draw").otherwise("loss").alias("outcome"),
-            F.datediff("day", "game.played").cast("long").alias("days_after"),
-        )
+        skew_join(mentions, calendars, ["tag"])
+        .select("team", "user_handle", "day", F.inline(F.slice(so_far, 1, 1)))
+        .withColumns({"outcome": outcome, "days_after": F.datediff("day", "played").cast("long")})
+        .groupBy("outcome", "days_after")
         .agg(F.count("*").alias("mentions"), F.count_distinct("team").alias("teams"), figure("users"))
     )
 
@@ -103,8 +101,8 @@ def scorer_mentions(goals: DataFrame, tweets: DataFrame) -> DataFrame:
     which bounds the table for any number of names; a collision only lets a phrase through to the exact join.
     """
 
-    def bucket(first_word):
-        return F.pmod(F.xxhash64("match_date", first_word), F.lit(MAX_BROADCAST_ROWS)).alias("bucket")
+    def bucket(first_word: Column | str) -> Column:
+        return F.pmod(F.xxhash64("match_date", first_word), F.lit(NAME_BUCKETS)).alias("bucket")
 
     names = (
         having(goals, "player_scored")

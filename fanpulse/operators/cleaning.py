@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from fanpulse.functions.ordering import natural_key
 from fanpulse.functions.tags import hashtag_texts
@@ -28,7 +28,7 @@ LINE_ORIGIN = ("line_id", "file_name")
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_doubtful",
+    "columnNameOfCorruptRecord": "doubtful",
 }
 
 
@@ -47,24 +47,28 @@ def input_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_input_file("file_name"))
 
 
+def without_negative_ids(lines: DataFrame) -> DataFrame:
+    """Shift all line ids up, if need be, so that the store can number tweets by them."""
+    lowest = lines.agg(F.least(F.min("line_id"), F.lit(0))).scalar()
+    return lines.withColumn("line_id", F.col("line_id") - lowest)
+
+
 def parse_lines(lines: DataFrame, schema: StructType = RAW_TWEET) -> DataFrame:
     """Add the schema's fields from each `raw_line`, and `is_object`: whether it is one whole JSON object.
 
     Other lines give nulls throughout. A field of the wrong type is null and does not harm its neighbours.
     """
-    line = F.col("raw_line")
-    record = F.from_json(line, StructType([*schema, StructField("_doubtful", TEXT)]), STRICT_JSON)
+    # from_json ignores whatever follows the first value. Inside an envelope, such leftovers are an error.
+    enveloped = F.concat(F.lit('{"values":['), "raw_line", F.lit('],"closed":true}'))
+    envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType()).add("doubtful", TEXT)
     # Filters are not pushed through a generator, so they cannot make Spark parse the line once per filter.
-    parsed = lines.withColumn("_record", F.explode(F.array(record)))
+    parsed = lines.select("*", F.inline(F.array(F.from_json(enveloped, envelope, STRICT_JSON))))
 
-    # from_json ignores what follows the first value. Within an array, such leftovers are a syntax error.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))).eqNullSafe(2)
-    # from_json has doubts about both bad syntax and wrong types. A second parser tells them apart.
-    is_sound = F.col("_record._doubtful").isNull() | F.try_parse_json(line).isNotNull()
-    is_object = F.ltrim(line, F.lit(" \t\r\n")).startswith("{") & is_one_value & is_sound
-    checked = parsed.withColumn("is_object", F.explode(F.array(is_object)))
-    fields = (F.when(F.col("is_object"), F.col("_record").getField(name)).alias(name) for name in schema.names)
-    return checked.select(*lines.columns, "is_object", *fields)
+    # from_json has doubts about both bad syntax and wrong types. For those few lines, a second parser decides.
+    is_sound = F.col("closed") & (F.col("doubtful").isNull() | F.try_parse_json("doubtful").isNotNull())
+    only_value = F.when(is_sound & (F.array_size("values") == 1), F.col("values"))
+    checked = parsed.withColumn("object", F.explode_outer(only_value))
+    return checked.select(*lines.columns, F.col("object").isNotNull().alias("is_object"), "object.*")
 
 
 def flatten_tweets(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -117,7 +121,8 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
 def deleted_ids(lines: DataFrame) -> DataFrame:
     """The distinct `tweet_id` values that delete notices in some feed lines name."""
     # Few lines can hold the key `delete`, spelled out or with escaped letters, and only those are parsed.
-    likely = input_lines(lines).where(F.col("raw_line").rlike(r"delete|\\u00[67]"))
+    line = F.col("raw_line")
+    likely = input_lines(lines).where(line.contains("delete") | line.contains(r"\u006") | line.contains(r"\u007"))
     named = F.col("delete.status.id_str")
     notices = parse_lines(likely, FEED_NOTICE).where(F.schema_of_variant(named) == "STRING")
     return notices.select(named.cast("string").alias("tweet_id")).distinct()

@@ -9,7 +9,7 @@ from fanpulse.functions.goals import added_minutes, goal_minute, scoring_side
 from fanpulse.functions.labels import percent, total
 from fanpulse.operators.ranking import slice_by_range, with_running, with_shared_place
 from fanpulse.operators.selection import having
-from fanpulse.operators.skew import find_heavy_keys, skew_join
+from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.schemas import MATCH_KEY, SIDE_FIGURES, SIDES
 
 GAP_BAND = 10
@@ -54,7 +54,7 @@ def attach_teams(matches: DataFrame, teams: DataFrame, like: DataFrame | None =
     like = matches if like is None else like
     for side in SIDES:
         renamed = teams.toDF(*(side if name == "team" else f"{side}_{name}" for name in teams.columns))
-        matches = skew_join(matches, renamed, [side], "left", find_heavy_keys(like, [side]))
+        matches = skew_join(matches, renamed, [side], "left", HeavyKeys(like, [side]))
     return matches
 
 

@@ -15,8 +15,8 @@ from fanpulse.functions.times import utc_date
 from fanpulse.operators.figures import percent_of_total, row_count
 from fanpulse.operators.ranking import top, top_per_group
 from fanpulse.operators.selection import having, latest_tweets
-from fanpulse.operators.skew import find_heavy_keys, skew_join
-from fanpulse.scratch import materialize_measuring
+from fanpulse.operators.skew import HeavyKeys, skew_join
+from fanpulse.scratch import materialize
 
 TOP_HASHTAGS = 15
 
@@ -104,11 +104,10 @@ def tag_links(tweets: DataFrame) -> DataFrame:
 
 def hashtag_pairs(tweets: DataFrame) -> DataFrame:
     """Tags used together, with their `lift`: how many times more often than independent tags would be."""
-    pairs, measured = materialize_measuring(tag_links(tweets), count=F.count("*"))
+    pairs = materialize(tag_links(tweets))
     carriers = tweets.select(F.explode(tag_set("hashtags")).alias("tag")).groupBy("tag").count()
     counted = pairs
     for tag, n in (("tag_a", "n_a"), ("tag_b", "n_b")):
-        heavy = find_heavy_keys(pairs, [tag], measured["count"])
-        counted = skew_join(counted, carriers.toDF(tag, n), [tag], heavy=heavy)
+        counted = skew_join(counted, carriers.toDF(tag, n), [tag], heavy=HeavyKeys(pairs, [tag]))
     lift = F.col("n").cast("double") * row_count(tweets) / (F.col("n_a").cast("double") * F.col("n_b"))
     return counted.select("tag_a", "tag_b", "n", "n_a", "n_b", lift.alias("lift"))

@@ -8,21 +8,29 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.functions.goals import goal_struct, playing_order
-from fanpulse.operators.skew import HeavyKeys, find_heavy_keys, skew_join
+from fanpulse.functions.goals import clock_order, goal_struct
+from fanpulse.functions.ordering import nulls_last_fields
+from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.schemas import MATCH_KEY
 
 LEADING_COLUMNS = ["away", "home", "match_date"]
 
 
 def nest_goals(goals: DataFrame) -> DataFrame:
-    """One row per match key, with its goal rows in playing order as `goals_detail`."""
-    # Copies of a goal row travel as one row with a count, and are multiplied again in the finished list.
-    distinct = goals.groupBy(*MATCH_KEY, "player_scored", "goal_time", "team_scored").count()
-    copies = F.col("count").cast("int").alias("copies")
-    entry = F.struct(playing_order().alias("order"), goal_struct().alias("goal"), copies)
-    repeated = F.transform(F.sort_array(F.collect_list(entry)), lambda e: F.array_repeat(e["goal"], e["copies"]))
-    return distinct.groupBy(*MATCH_KEY).agg(F.flatten(repeated).alias("goals_detail"))
+    """One row per match key, with its goal rows as `goals_detail`: by the clock, then by scorer and team.
+
+    Goals are gathered and sorted per time first, so a match with very many rows is shared among tasks, and the
+    last step only strings the finished lists together.
+    """
+    by_names = F.struct(*nulls_last_fields("player_scored"), *nulls_last_fields("team_scored"), "goal")
+    by_clock = F.struct(clock_order("goal_time"), "goals")
+    return (
+        goals.withColumn("goal", goal_struct())
+        .groupBy(*MATCH_KEY, "goal_time")
+        .agg(F.sort_array(F.collect_list(by_names)).getField("goal").alias("goals"))
+        .groupBy(*MATCH_KEY)
+        .agg(F.flatten(F.sort_array(F.collect_list(by_clock)).getField("goals")).alias("goals_detail"))
+    )
 
 
 def attach_goals(matches: DataFrame, nested: DataFrame) -> DataFrame:
@@ -49,6 +57,6 @@ def attach_away_country(matches: DataFrame, countries: DataFrame, heavy: HeavyKe
 def enrich_matches(matches: DataFrame, goals: DataFrame, countries: DataFrame) -> DataFrame:
     """Every match with its goals, the home team's rank and group, and the away team's rank."""
     enriched = attach_goals(matches, nest_goals(goals))
-    enriched = attach_home_country(enriched, countries, find_heavy_keys(matches, ["home"]))
-    enriched = attach_away_country(enriched, countries, find_heavy_keys(matches, ["away"]))
+    enriched = attach_home_country(enriched, countries, HeavyKeys(matches, ["home"]))
+    enriched = attach_away_country(enriched, countries, HeavyKeys(matches, ["away"]))
     return enriched.select(*LEADING_COLUMNS, *(name for name in enriched.columns if name not in LEADING_COLUMNS))

@@ -12,8 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanpulse.operators.skew import PIECES_PER_PARTITION, find_heavy_keys, shuffle_width, skew_join
-from fanpulse.scratch import materialize, materialize_measuring
+from fanpulse.operators.skew import PIECES_PER_PARTITION, shuffle_width, skew_join
+from fanpulse.scratch import materialize
 
 SLICE = "_slice"
 Order = Sequence[Column | str]
@@ -77,14 +77,13 @@ def with_place(rows: DataFrame, order: Order) -> DataFrame:
 
 def with_shared_place(rows: DataFrame, score: str) -> DataFrame:
     """Add `place`: 1 plus the number of rows with a greater score, which is a non-null whole number."""
-    rows, measured = materialize_measuring(rows, count=F.count("*"))
+    rows = materialize(rows)
     # Counts have long tails, so slices on a logarithmic scale share out their distinct values evenly.
     magnitude = F.floor(F.signum(score) * F.log1p(F.abs(F.col(score).cast("double"))) * 16)
     scores = rows.groupBy(score).agg(F.count("*").alias("equals")).withColumn(SLICE, -magnitude)
     ranked = with_running(scores, [F.desc(score)], at_least=F.col("equals"))
     places = ranked.select(score, (F.col("at_least") - F.col("equals") + 1).alias("place"))
-    heavy = find_heavy_keys(rows, [score], measured["count"])
-    return skew_join(rows, places, [score], heavy=heavy).select(*rows.columns, "place")
+    return skew_join(rows, places, [score]).select(*rows.columns, "place")
 
 
 def exact_median(rows: DataFrame, key: str, value: str, slice_bits: int = 12) -> DataFrame:

@@ -8,7 +8,7 @@ from fanpulse.operators.bursts import time_span
 from fanpulse.operators.figures import figure
 from fanpulse.operators.ranking import exact_median
 from fanpulse.operators.selection import having, is_retweet, latest_tweets
-from fanpulse.operators.skew import find_heavy_keys, skew_join
+from fanpulse.operators.skew import HeavyKeys, skew_join
 
 
 def _tweets(stored: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def retweet_links(stored: DataFrame) -> DataFrame:
     tweets = having(_tweets(stored), "user_handle")
     retweets = tweets.where(is_retweet()).withColumnRenamed("user_handle", "retweeter")
     named = tweets.select(F.col("tweet_id").alias("is_retweet_id"), F.col("user_handle").alias("author"))
-    viral = find_heavy_keys(stored.where(is_retweet()), ["is_retweet_id"])
+    viral = HeavyKeys(stored.where(is_retweet()), ["is_retweet_id"])
     links = skew_join(retweets, named, ["is_retweet_id"], heavy=viral)
     return links.where(F.col("retweeter") != F.col("author")).select("retweeter", "author", "created_ts")
 

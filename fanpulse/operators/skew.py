@@ -7,13 +7,14 @@ the other side is an aggregate on the same key.
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with fewer rows is never worth splitting.
+# Less than this is never worth splitting.
 MIN_HEAVY_ROWS = 20_000
+MIN_SKEWED_BYTES = 1 << 20
 # Any further key holds under a thousandth of the rows. It is joined unsalted, with the same result.
 MAX_HEAVY_KEYS = 1_000
 SKETCH_ITEMS = 10_000
@@ -23,54 +24,65 @@ MAX_BROADCAST_ROWS = 1_000_000
 SALT = "_salt"
 
 
-class HeavyKeys(NamedTuple):
-    """The hashes of the keys to split, and the number of pieces for each."""
-
-    hashes: tuple[int, ...] = ()
-    pieces: int = 1
-
-
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HeavyKeys:
-    """Find the keys that would overload a task, in one pass with a sketch of fixed size.
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    A caller that knows an upper bound of the number of rows can pass it, which spares small inputs the pass.
-    """
-    if row_count is not None and row_count < MIN_HEAVY_ROWS:
-        return HeavyKeys()
-    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HEAVY_KEYS), F.lit(SKETCH_ITEMS))
-    large = F.filter(sketch, lambda entry: entry["count"] >= MIN_HEAVY_ROWS)
-    total, frequent = rows.agg(F.count("*"), large).first()
-    piece = total / (shuffle_width(rows) * PIECES_PER_PARTITION)
-    heavy = {key: count for key, count in frequent if count > piece}
-    return HeavyKeys(tuple(heavy), math.ceil(max(heavy.values()) / piece)) if heavy else HeavyKeys()
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return threshold >= 0 and _estimated_bytes(rows) <= threshold
+
+
+class HeavyKeys:
+    """The keys of a frame that would overload a task. They are looked for once, and only if a join needs them."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+        self._rows = rows
+
+    @cached_property
+    def pieces(self) -> dict[int, int]:
+        """Into how many pieces to cut each heavy key, by its hash. Takes one pass with a sketch of fixed size."""
+        if _estimated_bytes(self._rows) < MIN_SKEWED_BYTES:
+            return {}
+        sketch = F.call_function("approx_top_k", F.col("hash"), F.lit(MAX_HEAVY_KEYS), F.lit(SKETCH_ITEMS))
+        large = F.filter(sketch, lambda entry: entry["count"] >= MIN_HEAVY_ROWS)
+        total, frequent = self._hashes.agg(F.count("*"), large).first()
+        piece = total / (shuffle_width(self._rows) * PIECES_PER_PARTITION)
+        return {key: math.ceil(count / piece) for key, count in frequent if count > piece}
 
 
 def skew_join(
-    many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
+    many: DataFrame,
+    few: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    heavy: HeavyKeys | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """An equi-join in which a key may have any number of rows in `many`, but only a few in `few`.
 
-    Rows of heavy keys are salted, and their partners copied once per salt. The salt comes from the row's
-    content, so a task that is run again sends every row to the same place. `heavy` affects balance alone,
-    never the result, so it may be found on a cheaper frame with similar keys.
+    Unless `few` is under Spark's broadcast threshold, rows of heavy keys are salted and their partners copied
+    once per salt, and `hint` chooses how the shuffled join is done. The salt comes from the row's content, so
+    a task that is run again sends every row to the same place. `heavy` affects balance alone, never the
+    result, so it may come from a cheaper frame with similar keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
-    if heavy is None:
-        heavy = find_heavy_keys(many, on)
-    if not heavy.hashes:
+    if _will_be_broadcast(few):
         return many.join(few, list(on), how)
 
-    is_heavy = F.xxhash64(*on).isin(*heavy.hashes)
-    salt = F.when(is_heavy, F.pmod(F.hash(*many.columns), F.lit(heavy.pieces))).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_heavy, heavy.pieces - 1).otherwise(0))
-    copies = few.withColumn(SALT, F.explode(all_salts))
-    return many.withColumn(SALT, salt).join(copies, [*on, SALT], how).drop(SALT)
+    if pieces := (heavy or HeavyKeys(many, on)).pieces:
+        salts = F.when(F.xxhash64(*on).isin(*pieces), max(pieces.values())).otherwise(1)
+        many = many.withColumn(SALT, F.when(salts > 1, F.pmod(F.hash(*many.columns), salts)).otherwise(0))
+        few = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        on = [*on, SALT]
+    return many.join(few.hint(hint) if hint else few, list(on), how).drop(SALT)
 
 
 def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fanpulse.operators.cleaning import deleted_ids, tweets_from_lines
 from fanpulse.operators.figures import side_by_side
 from fanpulse.operators.selection import having, latest_tweets
-from fanpulse.operators.skew import find_heavy_keys, skew_join
+from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.scratch import materialize
 from fanpulse.sources.store import STORE_ROW, with_store_ids
 from fanpulse.sources.table import Load, Table
@@ -50,7 +50,7 @@ def apply_delete_notices(lines: DataFrame, store: Table) -> DataFrame:
     """
     before = store.read()
     deleted = materialize(deleted_ids(lines))
-    heavy = find_heavy_keys(before, ["tweet_id"])
+    heavy = HeavyKeys(before, ["tweet_id"])
 
     def per_day(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("date_only").agg(F.count("*").alias(name))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from fanpulse.operators.matches import enrich_matches
 from fanpulse.operators.quality import profile_columns
 from fanpulse.operators.selection import having, latest_per_key
-from fanpulse.operators.skew import find_heavy_keys, skew_join
+from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.schemas import MATCH, MATCH_KEY, NUMBER, RESULT_KINDS
 from fanpulse.scratch import materialize
 from fanpulse.sources.result_files import delivered_strings, delivered_typed, read_csv_strings
@@ -69,7 +69,7 @@ def upsert_matches(files: DataFrame, matches: Table, load: Load) -> DataFrame:
     named = having(delivered, *MATCH_KEY)
     keys = named.select(*MATCH_KEY).distinct()
     figures = [name for name in MATCH.names if name not in MATCH_KEY]
-    months, heavy = matches.partitions_of(named), find_heavy_keys(before, MATCH_KEY)
+    months, heavy = matches.partitions_of(named), HeavyKeys(before, MATCH_KEY)
     untouched = skew_join(matches.read(months), keys, MATCH_KEY, "left_anti", heavy)
     winners = latest_per_key(named, MATCH_KEY, F.struct("file_id", "line_no"), figures)
     matches.rewrite(months, untouched.unionByName(winners), load)

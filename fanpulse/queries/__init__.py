@@ -4,3 +4,30 @@ A dataset is never changed: queries that write or merge work on a copy in scratc
 most queries stands a constant `<NAME>_SQL` that states the same result in plain DuckDB SQL, over views named
 after the dataset's tables. The tests hold each query to it.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """All ready-made queries by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def sql_for(query: Query) -> str | None:
+    """The DuckDB statement of a query's result, if there is one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -22,26 +22,23 @@ TASK_LINES = 1 << 27
 ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
-def _name_within(spark: SparkSession, folder: str) -> Column:
+def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, *columns) -> DataFrame:
     root = Folder(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"no feed folder at {folder}")
-    prefix = rf"^[^:/]+:(?://[^/]*)?+(?:/[^/]+){{{root.depth()}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", prefix, "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, *columns) -> DataFrame:
-    # Recursive lookup keeps a subfolder named like `a=b` from being taken for a partition. The filter
-    # depends on file metadata alone, so Spark applies it to the listing and opens no other file.
+    # Recursive lookup keeps a subfolder named like `a=b` from being taken for a partition. The filters
+    # depend on file metadata alone, so Spark applies them to the listing and opens no other file.
     files = reader.option("recursiveFileLookup", True).load(folder)
-    named = files.select(_name_within(spark, folder).alias("file_name"), "_metadata.file_size", *columns)
+    at_top_level = F.col("_metadata.file_path").rlike(rf"^[^:/]+:(?://[^/]*)?+(?:/[^/]++){{{root.depth() + 1}}}\z")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    named = files.where(at_top_level).select(name.alias("file_name"), "_metadata.file_size", *columns)
     return named.where(is_input_file("file_name"))
 
 
 def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `file_size` of each non-empty input file. No content is read."""
-    return _scan(spark, spark.read.format("binaryFile"), folder)
+    # Spark plans tasks by file size, which is far too many when only names are read.
+    return _scan(spark, spark.read.format("binaryFile"), folder).coalesce(spark.sparkContext.defaultParallelism)
 
 
 def scan_lines(spark: SparkSession, folder: str, reader: DataStreamReader | None = None) -> DataFrame:
@@ -51,7 +48,7 @@ def scan_lines(spark: SparkSession, folder: str, reader: DataStreamReader | None
 
 
 def _without_line_end(line: str) -> Column:
-    return F.rtrim(line, F.lit("\r")).alias("raw_line")
+    return F.when(F.col(line).endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(F.col(line)).alias("raw_line")
 
 
 def number_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
