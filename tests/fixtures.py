@@ -1,0 +1,61 @@
+"""The session and datasets that all tests share."""
+
+import pytest
+
+from fanpulse.operators import skew
+from fanpulse.session import build_session
+from tests.odd_data import write_odd_dataset
+from tests.support import write_dataset
+
+# Plans as on a large cluster: every join shuffles, and no shuffle collapses into one partition.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+@pytest.fixture(scope="session")
+def spark():
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.log.level": "ERROR",
+        # Far from UTC and not on the hour, to show that no result depends on the session's zone.
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
+    return build_session("fanpulse-tests", settings)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Make small inputs take the paths of large ones: shuffled joins, several slices and salted keys."""
+    configure(LARGE_DATA_SETTINGS)
+    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 2)
+    monkeypatch.setattr(skew, "MIN_SKEWED_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))

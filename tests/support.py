@@ -1,7 +1,10 @@
 """Building small inputs, and comparing results with DuckDB."""
 
+import io
+import json
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -92,6 +95,13 @@ def _sort_key(value):
     return 1, value
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with a dataset's tables as views."""
     with duckdb.connect() as connection:
@@ -119,3 +129,33 @@ def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-12)
     return type(a) is type(b) and a == b
+
+
+class Crash(Exception):
+    """A failure that a test causes on purpose."""
+
+
+def crash(*_args, **_kwargs):
+    """Stands in for a step at which a job dies."""
+    raise Crash
+
+
+def tweet_line(tweet_id: str | None, day: int = 2, **fields) -> str:
+    """A made-up line of the raw feed, sent on a day in June 2025."""
+    sent = f"Mon Jun {day:02d} 12:00:00 +0000 2025"
+    return json.dumps({"id_str": tweet_id, "created_at": sent, "text": "goal", "lang": "en", **fields})
+
+
+def write_feed(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write or add to a feed folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(folder)
+
+
+def feed_lines(spark: SparkSession, *lines: str) -> DataFrame:
+    """The lines of one input file."""
+    rows = [{"line_id": number, "file_name": "p1.json", "raw_line": line} for number, line in enumerate(lines)]
+    return frame(spark, "tweet_lines", rows)
