@@ -18,6 +18,7 @@ from fanpulse.scratch import materialize, materialize_measuring
 VOCABULARY_SIZE = 2_000
 SMOOTHING = 0.5
 TYPICAL_WORDS = 8
+TEXTS_PER_TASK = 1_000_000
 # The topic of tweets that have no word of the vocabulary.
 NO_TOPIC = 0
 
@@ -93,7 +94,8 @@ def tweet_topics(
     words = texts.withColumn("guess", guess).select("text_id", "lang", "guess", F.explode("words").alias("word"))
     uses = words.join(small(vocabulary), ["lang", "word"]).select("text_id", "guess", "word_id")
     # Once the uses are partitioned by text, a pass shuffles only its sums per word.
-    uses = uses.repartition("text_id").sortWithinPartitions("text_id").persist()
+    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, texts.count() // TEXTS_PER_TASK)
+    uses = uses.repartition(tasks, "text_id").sortWithinPartitions("text_id").persist()
     try:
         guessed = {topic: (F.col("guess") == index).cast("int") for index, topic in enumerate(topics)}
         weights = materialize(_word_weights(uses.withColumns(guessed), topics))

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They take no paths and change no table."""
+"""Transformations from DataFrames to DataFrames.
+
+They take no paths and change no table. Most are lazy; those that rank all rows or look for heavy keys run
+Spark jobs when they are called, and may keep an intermediate result in scratch space.
+"""

@@ -10,7 +10,7 @@ from fanpulse.functions.ordering import leader
 from fanpulse.functions.times import utc_date
 from fanpulse.operators.cleaning import tweets_from_lines
 from fanpulse.operators.figures import figure
-from fanpulse.operators.ranking import SLICE, slice_by_quantiles, with_shared_place
+from fanpulse.operators.ranking import SLICE, slice_by_quantiles, with_running, with_shared_place
 from fanpulse.operators.selection import filter_retweets, having, latest_tweets
 from fanpulse.scratch import materialize
 
@@ -24,44 +24,42 @@ def _in_order(values: str, order: str) -> Column:
     return F.sort_array(F.collect_list(entry)).getField(values)
 
 
-def user_summary_pages(
-    tweets: DataFrame, keys: Sequence[str] = ("user_handle",), order: str = "store_id", pages: int | None = None
-) -> DataFrame:
-    """`user_summary` for each of `pages` equal stretches of the arrival order, with `first_id` of each.
-
-    No row outgrows its stretch, which makes this the form to use when single authors have more hashtag
-    lists than one cell can hold.
-    """
-    return (
-        slice_by_quantiles(tweets, order, pages)
-        .groupBy(*keys, SLICE)
-        .agg(
-            F.min(order).alias("first_id"),
-            F.count("tweet_id").alias("nb_tweets"),
-            F.min_by("followers", order).alias("followers_count"),
-            _in_order("hashtags", order).alias("all_hashtags"),
-        )
-        .drop(SLICE)
-    )
+def _summary(order: str) -> list[Column]:
+    return [
+        F.count("tweet_id").alias("nb_tweets"),
+        F.min_by("followers", order).alias("followers_count"),
+        _in_order("hashtags", order).alias("all_hashtags"),
+    ]
 
 
 def user_summary(tweets: DataFrame, keys: Sequence[str] = ("user_handle",), order: str = "store_id") -> DataFrame:
     """Per author: rows with an id, the first follower count, and all hashtag lists in order of arrival.
 
-    A prolific author's rows are gathered and sorted page by page, on many tasks. The last step only strings
-    the finished pages together.
+    A prolific author's rows are gathered and sorted slice by slice, on many tasks, and the last step only
+    strings the finished lists together. They must still fit one cell; beyond that, use `user_summary_pages`.
     """
     return (
-        user_summary_pages(tweets, keys, order)
+        slice_by_quantiles(tweets, order)
+        .groupBy(*keys, SLICE)
+        .agg(*_summary(order))
         .groupBy(*keys)
         .agg(
             F.sum("nb_tweets").alias("nb_tweets"),
-            F.min_by("followers_count", "first_id").alias("followers_count"),
-            F.flatten(_in_order("all_hashtags", "first_id")).alias("all_hashtags"),
+            F.min_by("followers_count", SLICE).alias("followers_count"),
+            F.flatten(_in_order("all_hashtags", SLICE)).alias("all_hashtags"),
         )
     )
 
 
+def user_summary_pages(tweets: DataFrame, page_rows: int = 1_000) -> DataFrame:
+    """`user_summary` for each `page` of an author's rows, so that no result row grows with the author."""
+    # Wrapped in a struct, the null handle is a key like any other.
+    sliced = slice_by_quantiles(tweets, "store_id").withColumn("author", F.struct("user_handle"))
+    numbered = with_running(sliced, ["store_id"], ["author"], row_no=F.lit(1))
+    page = F.ceil(F.col("row_no") / page_rows).alias("page")
+    return numbered.groupBy("user_handle", page).agg(*_summary("store_id"))
+
+
 def user_summary_per_file(lines: DataFrame) -> DataFrame:
     """`user_summary` within each input file of the feed."""
     keys = ["file_name", "user_handle"]

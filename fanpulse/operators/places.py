@@ -8,6 +8,7 @@ from fanpulse.functions.tags import town_key
 from fanpulse.operators.figures import figure, row_count
 from fanpulse.operators.ranking import top, with_place
 from fanpulse.operators.selection import with_location
+from fanpulse.operators.skew import skew_join
 
 
 def location_counts(tweets: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def leading_location(tweets: DataFrame) -> DataFrame:
 def from_host_cities(tweets: DataFrame, cities: DataFrame) -> DataFrame:
     """The tweets whose location names a host city, with that name in lower case as `town`."""
     located = with_location(tweets).withColumn("town", town_key("user_location"))
-    return located.join(cities.select(F.lower("city").alias("town")), "town", "left_semi")
+    return skew_join(located, cities.select(F.lower("city").alias("town")), ["town"], "left_semi")
 
 
 def count_by_host_city(located: DataFrame, cities: DataFrame, *counts: Column) -> DataFrame:
@@ -44,5 +45,6 @@ def count_by_host_city(located: DataFrame, cities: DataFrame, *counts: Column) -
 
 def host_city_activity(tweets: DataFrame, cities: DataFrame) -> DataFrame:
     """Each host city's tweets and users, and its percentage of all tweets that have a location."""
-    counted = count_by_host_city(from_host_cities(tweets, cities), cities, figure("tweets"), figure("users"))
+    located = from_host_cities(tweets.select("user_handle", "user_location"), cities)
+    counted = count_by_host_city(located, cities, figure("tweets"), figure("users"))
     return counted.withColumn("pct", percent("tweets", row_count(with_location(tweets))))

@@ -16,6 +16,8 @@ from fanpulse.operators.skew import PIECES_PER_PARTITION, shuffle_width, skew_jo
 from fanpulse.scratch import materialize
 
 SLICE = "_slice"
+# Finer quantiles would make their sketch large.
+MAX_QUANTILE_SLICES = 8_192
 Order = Sequence[Column | str]
 
 
@@ -33,7 +35,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
 
 def slice_by_quantiles(rows: DataFrame, column: str, slices: int | None = None) -> DataFrame:
     """Add `SLICE`, cutting a non-null number into stretches of about equal size. Nothing is shuffled."""
-    slices = slices or shuffle_width(rows) * PIECES_PER_PARTITION
+    slices = slices or min(shuffle_width(rows) * PIECES_PER_PARTITION, MAX_QUANTILE_SLICES)
     borders = rows.approxQuantile(column, [i / slices for i in range(slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(borders) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)

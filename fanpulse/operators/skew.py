@@ -68,9 +68,10 @@ def skew_join(
     """An equi-join in which a key may have any number of rows in `many`, but only a few in `few`.
 
     Unless `few` is under Spark's broadcast threshold, rows of heavy keys are salted and their partners copied
-    once per salt, and `hint` chooses how the shuffled join is done. The salt comes from the row's content, so
-    a task that is run again sends every row to the same place. `heavy` affects balance alone, never the
-    result, so it may come from a cheaper frame with similar keys.
+    once per salt, and `hint` chooses how the shuffled join is done. The salt comes from a row's content and
+    partition, not from chance or row order: exact copies are spread too, and a task that is run again sends
+    every row to the same place. `heavy` affects balance alone, never the result, so it may come from a cheaper
+    frame with similar keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
@@ -79,7 +80,8 @@ def skew_join(
 
     if pieces := (heavy or HeavyKeys(many, on)).pieces:
         salts = F.when(F.xxhash64(*on).isin(*pieces), max(pieces.values())).otherwise(1)
-        many = many.withColumn(SALT, F.when(salts > 1, F.pmod(F.hash(*many.columns), salts)).otherwise(0))
+        lot = F.hash(F.spark_partition_id(), *many.columns)
+        many = many.withColumn(SALT, F.when(salts > 1, F.pmod(lot, salts)).otherwise(0))
         few = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         on = [*on, SALT]
     return many.join(few.hint(hint) if hint else few, list(on), how).drop(SALT)

@@ -10,7 +10,7 @@ from fanpulse.operators.estimates import daily_user_sketches, merge_user_sketche
 from fanpulse.operators.figures import figure
 from fanpulse.operators.selection import having, is_retweet
 from fanpulse.schemas import STORED_TWEET
-from fanpulse.sources.table import Load, Table, by_day
+from fanpulse.sources.table import Load, Table, by_day, no_rows
 
 Step = Callable[[DataFrame], DataFrame]
 FOLLOWS_FACTS = "facts"
@@ -26,7 +26,7 @@ class Summary:
     """
 
     def __init__(self, spark: SparkSession, path: str, condense: Step, finish: Step, partition: Column):
-        no_facts = condense(spark.read.schema(STORED_TWEET).parquet())
+        no_facts = condense(no_rows(spark, STORED_TWEET))
         self._condense, self._finish = condense, finish
         self.facts = Table(spark, f"{path}/facts", no_facts.schema, partition)
         self.result = Table(spark, f"{path}/result", finish(no_facts).schema, partition)

@@ -12,17 +12,24 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.user_summary(read_tweets(spark, data_dir))
 
 
-USER_SUMMARY_SQL = """
-SELECT user_handle, count(tweet_id) AS nb_tweets, first(followers ORDER BY store_id) AS followers_count,
-    coalesce(list(hashtags ORDER BY store_id) FILTER (hashtags IS NOT NULL), []) AS all_hashtags
-FROM stored_tweets GROUP BY ALL"""
+_SUMMARY = """count(tweet_id) AS nb_tweets, first(followers ORDER BY store_id) AS followers_count,
+    coalesce(list(hashtags ORDER BY store_id) FILTER (hashtags IS NOT NULL), []) AS all_hashtags"""
+
+USER_SUMMARY_SQL = f"SELECT user_handle, {_SUMMARY} FROM stored_tweets GROUP BY ALL"
 
 
 def user_summary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`user_summary` in pages along the order of arrival, so that a prolific author's row stays small."""
+    """Each author's summary in pages of a thousand rows, which stay small however much the author tweets."""
     return authors.user_summary_pages(read_tweets(spark, data_dir))
 
 
+USER_SUMMARY_PAGES_SQL = f"""
+SELECT user_handle, page, {_SUMMARY}
+FROM (SELECT *, (row_number() OVER (PARTITION BY user_handle ORDER BY store_id) + 999) // 1000 AS page
+    FROM stored_tweets)
+GROUP BY ALL"""
+
+
 def top_retweeted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most retweeted rows, with author, text, day, language and client."""
     return authors.top_retweeted(read_tweets(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fanpulse.folders import Folder
 from fanpulse.operators.cleaning import file_order, is_input_file, parse_lines
-from fanpulse.operators.ranking import slice_by_range, with_running
+from fanpulse.operators.ranking import SLICE, slice_by_range, with_running
 from fanpulse.operators.skew import broadcast_if_few
 from fanpulse.schemas import RAW_TWEET
 
@@ -51,19 +51,24 @@ def _without_line_end(line: str) -> Column:
     return F.when(F.col(line).endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(F.col(line)).alias("raw_line")
 
 
-def number_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, files: DataFrame, max_files: int | None = None) -> DataFrame:
     """Give the scanned lines of some listed files a `line_id` that rises in order of capture, with gaps.
 
     Each file gets a range of ids as wide as its size. A task that reads part of a file starts at that
-    part's byte offset, so large files stay splittable and the lines need neither a sort nor a count.
+    part's byte offset, so large files stay splittable and the lines need neither a sort nor a count. A
+    listing that is known to have at most `max_files` rows is put in order as a single slice.
     """
+    if max_files is None:
+        files = slice_by_range(files, file_order())
+        max_files = files.count()
+    else:
+        files = files.withColumn(SLICE, F.lit(0))
     width = F.col("file_size") + TASK_LINES
-    sliced = slice_by_range(files, file_order())
-    starts = with_running(sliced, file_order(), end=width).select("file_name", (F.col("end") - width).alias("start"))
+    ranges = with_running(files, file_order(), end=width).select("file_name", (F.col("end") - width).alias("start"))
     position = F.col("file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
     return (
         lines.withColumn("position", position)
-        .join(broadcast_if_few(starts, sliced.count()), "file_name")
+        .join(broadcast_if_few(ranges, max_files), "file_name")
         .select((F.col("start") + F.col("position")).alias("line_id"), "file_name", "raw_line")
     )
 
@@ -79,7 +84,7 @@ def read_lines(spark: SparkSession, folder: str, max_files: int | None = None) -
     if max_files is not None:
         chosen = F.col("file_name").isin(first_files(files, max_files))
         lines, files = lines.where(chosen), files.where(chosen)
-    return number_lines(lines, files)
+    return number_lines(lines, files, max_files)
 
 
 def read_raw_tweets(spark: SparkSession, folder: str) -> DataFrame:

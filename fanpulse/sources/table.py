@@ -62,6 +62,18 @@ def _partition(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _balanced(rows: DataFrame) -> DataFrame:
+    """Arrange rows so that a small partition gets one file and a large one is shared among tasks."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", PART)
+    return rows.repartitionByRange(PART, F.xxhash64(*rows.columns))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame. The limit tells Spark that it is empty, so reading it runs no job."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def by_day(day: Column | str) -> Column:
     """Partition on a `yyyy-MM-dd` text. All other values share one partition."""
     return F.coalesce(parse_day(day).cast("string"), F.lit("undated"))
@@ -72,9 +84,13 @@ def by_month(day: Column | str) -> Column:
     return by_day(F.trunc(parse_day(day), "month").cast("string"))
 
 
-def by_id_range(tweet_id: str) -> Column:
-    """Partition on the leading bits of a tweet id. They count time, so a range spans about 19 hours."""
-    return F.coalesce(F.shiftright(F.col(tweet_id).try_cast("long"), 48).cast("string"), F.lit("other"))
+def by_id_range(tweet_id: str, partitions: int = 64) -> Column:
+    """Partition on the leading bits of a tweet id, so that tweets of about the same age lie together.
+
+    Those bits count time, in steps of about 19 hours. Labels are reused in turn, so any ids give few of them.
+    """
+    age = F.shiftright(F.col(tweet_id).try_cast("long"), 48)
+    return F.coalesce(F.pmod(age, F.lit(partitions)).cast("string"), F.lit("other"))
 
 
 class Table:
@@ -114,10 +130,12 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or of some of its partitions."""
         folders = [f for f in self.contents().folders if partitions is None or _partition(f) in partitions]
+        if not folders:
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
     def appended_paths(self) -> str:
-        """A glob pattern for all that was or will be appended, which a file stream can follow."""
+        """A glob pattern that a file stream can follow: the first content and all appends, but no other changes."""
         return f"{self.path}/[0-9]*-add"
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -157,10 +175,8 @@ class Table:
     def _publish(self, kind: str, kept: Contents, rows: DataFrame, load: Load | None) -> None:
         pending = f"_pending-{uuid.uuid4().hex}"
         written = Observation()
-        typed = rows.select(*self.schema.names).to(self.schema)
-        # Rebalancing gives few files per partition and still splits a partition that is large.
-        balanced = typed.withColumn(PART, self.partition).hint("rebalance", PART)
-        observed = balanced.observe(written, F.max(self._serial).alias("serial"))
+        labelled = rows.select(*self.schema.names).to(self.schema).withColumn(PART, self.partition)
+        observed = _balanced(labelled).observe(written, F.max(self._serial).alias("serial"))
         observed.write.partitionBy(PART).parquet(f"{self.path}/{pending}")
 
         name = f"{kept.version + 1:010d}-{kind}"

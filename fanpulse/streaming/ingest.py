@@ -25,7 +25,7 @@ def stream_ingest_tweets(
 
     def append(lines: DataFrame, load: Load) -> None:
         files = lines.select("file_name", "file_size").distinct()
-        append_tweets(tweets_from_lines(number_lines(lines, files)), store, load)
+        append_tweets(tweets_from_lines(number_lines(lines, files, files_per_batch)), store, load)
         store.compact()
 
     lines = scan_lines(spark, folder, spark.readStream.option("maxFilesPerTrigger", files_per_batch))

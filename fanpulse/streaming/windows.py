@@ -34,7 +34,8 @@ def _upsert(table: Table, changed: DataFrame, merge: Callable[[DataFrame], DataF
     changed.persist()
     try:
         if days := table.partitions_of(changed):
-            table.rewrite(days, merge(changed.unionByName(table.read(days).select(*changed.columns))), load)
+            # The table comes first, because the batch's own session has adaptive execution switched off.
+            table.rewrite(days, merge(table.read(days).select(*changed.columns).union(changed)), load)
     finally:
         changed.unpersist()
 

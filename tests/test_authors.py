@@ -12,14 +12,15 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def test_pages_split_a_prolific_author_and_string_together_in_order(spark, odd_dir):
     tweets = read_tweets(spark, odd_dir)
     rows = records(tweets.orderBy("store_id"))
-    pages = records(authors.user_summary_pages(tweets).orderBy("first_id"))
+    pages = records(authors.user_summary_pages(tweets, page_rows=25).orderBy("page"))
     for user in {row["user_handle"] for row in rows}:
         own_rows, own_pages = ([row for row in table if row["user_handle"] == user] for table in (rows, pages))
         strung = [tags for page in own_pages for tags in page["all_hashtags"]]
         assert strung == [row["hashtags"] for row in own_rows if row["hashtags"] is not None]
         assert sum(page["nb_tweets"] for page in own_pages) == sum(row["tweet_id"] is not None for row in own_rows)
+        assert [page["page"] for page in own_pages] == list(range(1, (len(own_rows) + 24) // 25 + 1))
         assert own_pages[0]["followers_count"] == own_rows[0]["followers"]
-    assert max(len(page["all_hashtags"]) for page in pages) < len(rows) / 10
+    assert max(len(page["all_hashtags"]) for page in pages) <= 25
 
 
 def test_a_tweet_stops_counting_after_exactly_one_hour(spark):

@@ -68,9 +68,11 @@ def test_salted_join_equals_the_plain_join(spark, table, how, known):
     assert tuples(skew.skew_join(many, few, ["key"], how)) == tuples(many.join(few, "key", how))
 
 
-def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different rows", "exact copies"])
+def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure, columns):
     configure({"spark.sql.shuffle.partitions": "16"})
-    many = spark.range(60_000).withColumn("key", F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id"))
+    many = spark.range(60_000, numPartitions=300).withColumn("key", key).select(*columns)
     joined = skew.skew_join(many, many.groupBy("key").count(), ["key"])
     sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == 60_000

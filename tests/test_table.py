@@ -37,6 +37,15 @@ def test_values_that_make_no_folder_name_come_back_unchanged(spark, table):
     assert table.contents().partitions() == {MONDAY, "undated"}
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_many_input_partitions_do_not_make_many_files(spark, configure, table, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    day = F.when(F.hash("id") > 0, MONDAY).otherwise(TUESDAY)
+    table.append(spark.range(1_000, numPartitions=50).withColumn("day", day))
+    assert table.read().count() == 1_000
+    assert len(table.read().inputFiles()) < 10
+
+
 def test_a_named_load_is_applied_once_and_an_unnamed_one_each_time(spark, table):
     for load in (Load("a"), Load("a"), Load("a", 1), Load("a", 0), None, None):
         table.append(rows(spark, (1, MONDAY)), load)
