@@ -11,12 +11,12 @@ from fanpulse.operators.figures import total_tweets
 from fanpulse.operators.quality import store_quality_by_day
 from fanpulse.plans import ingest, maintenance, reports, results
 from fanpulse.queries import catalogue
-from fanpulse.schemas import RESULT_KINDS
+from fanpulse.schemas import RESULT_KINDS, STORED_TWEET
 from fanpulse.session import build_session
 from fanpulse.sources.feed import read_lines
 from fanpulse.sources.result_files import read_csv_typed
-from fanpulse.sources.store import load_tweets, open_store
-from fanpulse.sources.table import Load
+from fanpulse.sources.store import import_store, load_tweets, open_store
+from fanpulse.sources.table import Load, Table
 from fanpulse.streaming import merges, windows
 from fanpulse.streaming.ingest import stream_ingest_tweets
 from fanpulse.streaming.runner import follow_tweets
@@ -34,6 +34,7 @@ LIVE_TABLES = {
 ARGUMENTS = {
     "folder": {"help": "folder of raw JSON Lines files"},
     "store": {"help": "path of the tweet store"},
+    "export": {"help": "Parquet file or folder of clean tweets with a store_id"},
     "target": {"help": "path of the table to keep"},
     "results": {"help": "path of the typed result tables"},
     "data_dir": {"help": "dataset folder with one <table>.parquet per table"},
@@ -50,6 +51,15 @@ ARGUMENTS = {
 }
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> Table:
+    return open_store(spark, args.store).existing()
+
+
+def _import(spark, args):
+    """Rebuild the store from a Parquet export of clean tweets."""
+    return total_tweets(import_store(spark.read.schema(STORED_TWEET).parquet(args.export), args.store).read())
+
+
 def _ingest(spark, args):
     """Rebuild the store from a feed folder."""
     return total_tweets(ingest.ingest_tweets(spark, args.folder, args.store, args.max_files).read())
@@ -62,18 +72,18 @@ def _resume(spark, args):
 
 def _append(spark, args):
     """Add a feed folder to the store, repeats included."""
-    return ingest.append_load(read_lines(spark, args.folder), open_store(spark, args.store), Load(args.name))
+    return ingest.append_load(read_lines(spark, args.folder), _store(spark, args), Load(args.name))
 
 
 def _upsert(spark, args):
     """Merge a feed folder into the store by tweet id."""
-    merged = maintenance.upsert_tweets(read_lines(spark, args.folder), open_store(spark, args.store), Load(args.name))
+    merged = maintenance.upsert_tweets(read_lines(spark, args.folder), _store(spark, args), Load(args.name))
     return merged.groupBy("outcome").count()
 
 
 def _delete(spark, args):
     """Apply the delete notices of a feed folder to the store."""
-    return maintenance.apply_delete_notices(read_lines(spark, args.folder), open_store(spark, args.store))
+    return maintenance.apply_delete_notices(read_lines(spark, args.folder), _store(spark, args))
 
 
 def _quarantine(spark, args):
@@ -121,7 +131,7 @@ def _watch(spark, args):
 
 
 def _arrivals(spark, args):
-    return follow_tweets(spark, open_store(spark, args.store).appended_paths())
+    return follow_tweets(spark, _store(spark, args).appended_paths())
 
 
 def _follow(spark, args):
@@ -131,7 +141,7 @@ def _follow(spark, args):
 
 def _follow_teams(spark, args):
     """Keep a live table of tweets per team and hour."""
-    countries = results.open_results(spark, args.results, "countries").read()
+    countries = results.open_results(spark, args.results, "countries").existing().read()
     windows.stream_team_buzz(_arrivals(spark, args), countries, args.target, args.every).awaitTermination()
 
 
@@ -142,6 +152,7 @@ def _query(spark, args):
 
 COMMANDS: dict[str, tuple[Job, list[str]]] = {
     "ingest": (_ingest, ["folder", "store", "--max-files"]),
+    "import": (_import, ["export", "store"]),
     "resume": (_resume, ["folder", "store"]),
     "append": (_append, ["folder", "store", "--name"]),
     "upsert": (_upsert, ["folder", "store", "--name"]),

@@ -21,6 +21,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._root).isDirectory()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._root.depth()

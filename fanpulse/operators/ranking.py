@@ -38,7 +38,8 @@ def slice_by_quantiles(rows: DataFrame, column: str, slices: int | None = None)
     slices = slices or min(shuffle_width(rows) * PIECES_PER_PARTITION, MAX_QUANTILE_SLICES)
     borders = rows.approxQuantile(column, [i / slices for i in range(slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(borders) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
+    sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
+    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
 
 
 def slice_by_range(rows: DataFrame, order: Order) -> DataFrame:

@@ -22,7 +22,8 @@ DELIVERED_MATCH = StructType([StructField("file_id", NUMBER), StructField("line_
 def open_results(spark: SparkSession, path: str, kind: str) -> Table:
     """The typed table of `matches`, `goals` or `countries` below a path."""
     schema = RESULT_KINDS[kind]
-    return Table(spark, f"{path}/{kind}", schema, by_month("match_date") if "match_date" in schema.names else None)
+    partition = by_month("match_date") if "match_date" in schema.names else None
+    return Table(spark, f"{path}/{kind}", schema, partition, spread_by=schema.names)
 
 
 def load_results(typed: Mapping[str, DataFrame], path: str) -> DataFrame:

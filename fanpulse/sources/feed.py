@@ -4,9 +4,10 @@ Files are read as text and parsed afterwards, so that broken lines can be counte
 everywhere in Spark, names that start with an underscore are taken for bookkeeping and are not seen.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,6 +17,8 @@ from fanpulse.operators.ranking import SLICE, slice_by_range, with_running
 from fanpulse.operators.skew import broadcast_if_few
 from fanpulse.schemas import RAW_TWEET
 
+log = logging.getLogger(__name__)
+
 # Room for the lines that one task reads. A task reads 128 MiB by default, and a line takes a byte at least.
 TASK_LINES = 1 << 27
 # monotonically_increasing_id keeps the row's number within its task in the lower 33 bits.
@@ -24,7 +27,7 @@ ROW_IN_TASK_MASK = (1 << 33) - 1
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, *columns) -> DataFrame:
     root = Folder(spark, folder)
-    if not root.exists():
+    if not root.is_folder():
         raise FileNotFoundError(f"no feed folder at {folder}")
     # Recursive lookup keeps a subfolder named like `a=b` from being taken for a partition. The filters
     # depend on file metadata alone, so Spark applies them to the listing and opens no other file.
@@ -43,6 +46,8 @@ def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, folder: str, reader: DataStreamReader | None = None) -> DataFrame:
     """The lines of all input files, not yet numbered. Pass a stream reader to follow the folder."""
+    if unseen := Folder(spark, folder).find_last("_*.json"):
+        log.warning("files in %s that start with an underscore, such as %s, are not loaded", folder, unseen)
     text = (reader or spark.read).format("text").option("lineSep", "\n")
     return _scan(spark, text, folder, "_metadata.file_block_start", _without_line_end("value"))
 
@@ -51,30 +56,35 @@ def _without_line_end(line: str) -> Column:
     return F.when(F.col(line).endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(F.col(line)).alias("raw_line")
 
 
+def _first_ids(files: DataFrame, max_files: int | None) -> DataFrame:
+    """The `start` of each file's range of line ids. A listing of unknown length is summed in slices."""
+    width = F.col("file_size") + TASK_LINES
+    if max_files is None:
+        sliced = slice_by_range(files, file_order())
+        ranges, max_files = with_running(sliced, file_order(), end=width), sliced.count()
+    else:
+        ranges = files.withColumn("end", F.sum(width).over(Window.orderBy(*file_order())))
+    return broadcast_if_few(ranges.select("file_name", (F.col("end") - width).alias("start")), max_files)
+
+
 def number_lines(lines: DataFrame, files: DataFrame, max_files: int | None = None) -> DataFrame:
     """Give the scanned lines of some listed files a `line_id` that rises in order of capture, with gaps.
 
     Each file gets a range of ids as wide as its size. A task that reads part of a file starts at that
-    part's byte offset, so large files stay splittable and the lines need neither a sort nor a count. A
-    listing that is known to have at most `max_files` rows is put in order as a single slice.
+    part's byte offset, so large files stay splittable and the lines need neither a sort nor a count.
     """
-    if max_files is None:
-        files = slice_by_range(files, file_order())
-        max_files = files.count()
-    else:
-        files = files.withColumn(SLICE, F.lit(0))
-    width = F.col("file_size") + TASK_LINES
-    ranges = with_running(files, file_order(), end=width).select("file_name", (F.col("end") - width).alias("start"))
     position = F.col("file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
     return (
         lines.withColumn("position", position)
-        .join(broadcast_if_few(ranges, max_files), "file_name")
+        .join(_first_ids(files, max_files), "file_name")
         .select((F.col("start") + F.col("position")).alias("line_id"), "file_name", "raw_line")
     )
 
 
 def first_files(files: DataFrame, count: int) -> list[str]:
     """The names of at most `count` files, earliest first."""
+    if count < 1:
+        raise ValueError(f"the number of files must be at least 1, not {count}")
     return [row.file_name for row in files.select("file_name").orderBy(*file_order()).take(count)]
 
 

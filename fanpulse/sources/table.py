@@ -15,9 +15,9 @@ needs a file system that renames folders atomically.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +62,6 @@ def _partition(folder: str) -> str:
     return folder.partition("=")[2]
 
 
-def _balanced(rows: DataFrame) -> DataFrame:
-    """Arrange rows so that a small partition gets one file and a large one is shared among tasks."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return rows.hint("rebalance", PART)
-    return rows.repartitionByRange(PART, F.xxhash64(*rows.columns))
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame. The limit tells Spark that it is empty, so reading it runs no job."""
     return spark.createDataFrame([], schema).limit(0)
@@ -98,7 +91,8 @@ class Table:
 
     `partition` gives each row a short non-null label that is safe in a folder name. Labels are listed in
     memory, so they must come from a small range, such as the calendar. `serial` names a column whose
-    greatest value is remembered, so that new rows can be numbered without a scan.
+    greatest value is remembered, so that new rows can be numbered without a scan. Where partitions are few,
+    `spread_by` names columns by which to share the writing among more tasks.
     """
 
     def __init__(
@@ -108,12 +102,14 @@ class Table:
         schema: StructType | str,
         partition: Column | None = None,
         serial: str | None = None,
+        spread_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.partition = F.lit("all") if partition is None else partition.cast("string")
         self._serial = F.lit(0) if serial is None else F.col(serial)
+        self._spread_by = spread_by
         self._folder = Folder(spark, self.path)
 
     def contents(self) -> Contents:
@@ -123,6 +119,12 @@ class Table:
             return Contents()
         return Contents(**json.loads(self._folder.read_text(f"{latest}/{CONTENTS_FILE}")))
 
+    def existing(self) -> Self:
+        """This table, for jobs in which a mistyped path must not pass for an empty table."""
+        if not self.contents().version:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self
+
     def has(self, load: Load | None) -> bool:
         """Whether a load was applied already."""
         return load is not None and load.step <= self.contents().last_step(load.name)
@@ -172,11 +174,17 @@ class Table:
         written = self._folder.find(f"{PUBLISHED}/{PART}=*") + self._folder.find("_pending-*")
         return [f"{self.path}/{folder}" for folder in sorted(set(written) - set(self.contents().folders))]
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a small partition gets few files and a large one is shared among tasks."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", PART, *self._spread_by)
+        return rows.repartitionByRange(PART, F.xxhash64(*rows.columns))
+
     def _publish(self, kind: str, kept: Contents, rows: DataFrame, load: Load | None) -> None:
         pending = f"_pending-{uuid.uuid4().hex}"
         written = Observation()
         labelled = rows.select(*self.schema.names).to(self.schema).withColumn(PART, self.partition)
-        observed = _balanced(labelled).observe(written, F.max(self._serial).alias("serial"))
+        observed = self._balanced(labelled).observe(written, F.max(self._serial).alias("serial"))
         observed.write.partitionBy(PART).parquet(f"{self.path}/{pending}")
 
         name = f"{kept.version + 1:010d}-{kind}"

@@ -4,6 +4,7 @@ import pytest
 
 from fanpulse.cli import main
 from fanpulse.plans.summaries import daily_key_figures
+from fanpulse.sources.datasets import table_path
 from fanpulse.streaming.windows import open_team_buzz
 from tests.support import sample_dir, tuples, tweet_line, write_feed
 
@@ -32,6 +33,14 @@ def test_a_store_from_first_load_to_dashboard(run, tmp_path):
     assert ("kpi", "retweets", 4, None) in run("engagement", store, "--no-retweets")
 
 
+def test_an_export_must_be_imported_before_it_can_be_changed(run, tmp_path):
+    export, folder = table_path(sample_dir("sf0.001"), "stored_tweets"), write_feed(tmp_path / "feed", {})
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run("delete", folder, tmp_path / "store")
+    [(imported,)] = run("import", export, tmp_path / "store")
+    assert sum(row[-1] for row in run("delete", folder, tmp_path / "store")) == imported > 0
+
+
 def test_results_and_live_tables(spark, run, tmp_path):
     files = {"m.csv": ["header", "2025-06-02,Final,Ostia,Quell"], "g.csv": ["header"], "c.csv": ["header", "Ostia,4"]}
     csv_files = [f"{write_feed(tmp_path / 'csv', files)}/{name}" for name in files]

@@ -40,6 +40,11 @@ def test_only_visible_json_files_at_the_top_are_listed(spark, folder):
     assert names == ["p1 [a]+%41.json", "P2.json", "p10.json", "p11.json"]
 
 
+def test_files_that_spark_cannot_see_are_reported(spark, tmp_path, caplog):
+    feed.scan_lines(spark, write_feed(tmp_path, {"_p1.json": [tweet_line("a")]}))
+    assert "_p1.json" in caplog.text
+
+
 def test_raw_readers_keep_a_row_for_every_line(spark, folder):
     assert feed.read_raw_tweets(spark, folder).count() == 10
     both = feed.union_batches(spark, [f"{folder}/P2.json", f"{folder}/old/*.json"])
@@ -70,8 +75,11 @@ def test_the_cap_takes_the_earliest_files_and_old_days_go(spark, folder, store_p
 
 def test_a_missing_folder_leaves_the_store_and_an_empty_one_empties_it(spark, folder, store_path, tmp_path):
     ingest.ingest_tweets(spark, folder, store_path)
-    with pytest.raises(FileNotFoundError):
-        ingest.ingest_tweets(spark, str(tmp_path / "missing"), store_path)
+    for no_folder in (str(tmp_path / "missing"), f"{folder}/P2.json"):
+        with pytest.raises(FileNotFoundError):
+            ingest.ingest_tweets(spark, no_folder, store_path)
+    with pytest.raises(ValueError, match="at least 1"):
+        ingest.ingest_tweets(spark, folder, store_path, max_files=0)
     assert stored_ids(spark, store_path) == IN_ORDER
     ingest.ingest_tweets(spark, write_feed(tmp_path / "empty", {}), store_path)
     assert stored_ids(spark, store_path) == []
