@@ -16,16 +16,17 @@ def earliest_arrivals(links: DataFrame, origin: str | None) -> DataFrame:
     """The nodes that paths from `origin` reach along links whose `time` never falls.
 
     After k steps the state holds the earliest `reached_ts` over paths of at most k links. The step in which
-    a node first appears is thus its fewest `hops`, even if a longer path later turns out to be earlier.
+    a node first appears is thus its fewest `hops`, even if a longer path later turns out to be earlier. Only
+    nodes whose time has just improved pass anything on.
     """
     from_origin, to_origin = F.col("node") == F.lit(origin), F.col("target") == F.lit(origin)
     network = Network(with_loops(links.where(~to_origin)))
 
     def step(state: DataFrame, number: int) -> DataFrame:
-        sent = network.send(state.select("node", "reached_ts", "hops"))
         arrival = F.min(F.coalesce("time", "reached_ts"))
         return (
-            sent.where(is_loop() | (F.col("time") >= F.col("reached_ts")))
+            network.send(state)
+            .where(is_loop() | (F.col("changed") & (F.col("time") >= F.col("reached_ts"))))
             .groupBy(F.col("target").alias("node"))
             .agg(
                 arrival.alias("reached_ts"),
@@ -36,7 +37,7 @@ def earliest_arrivals(links: DataFrame, origin: str | None) -> DataFrame:
 
     neighbours = links.where(from_origin).groupBy(F.col("target").alias("node"))
     start = neighbours.agg(F.min("time").alias("reached_ts"), F.lit(1).cast("long").alias("hops"))
-    return settle(start, step, STEPS_PER_SAVE).drop("changed")
+    return settle(start.withColumn("changed", F.lit(True)), step, STEPS_PER_SAVE).drop("changed")
 
 
 def rumour_reach(stored: DataFrame, origin: str | None = None) -> DataFrame:

@@ -93,13 +93,13 @@ def trending_hashtags(tweets: DataFrame, k: int = 10, min_tweets: int = 3) -> Da
 def tag_links(tweets: DataFrame) -> DataFrame:
     """The number `n` of rows that carry both `tag_a` and the later `tag_b`.
 
-    Pairs are formed within one tweet's own list, so a popular tag never meets itself in a join.
+    Pairs are formed within one tweet's own list, so a popular tag never meets itself in a join. Equal lists,
+    such as those of a viral tweet's copies, are counted first and paired once.
     """
-    lists = tweets.where(F.size("hashtags") > 1).select(F.sort_array(tag_set("hashtags")).alias("tags"))
-    firsts = lists.select("tags", F.posexplode_outer("tags").alias("index", "tag_a"))
-    later = F.slice("tags", F.col("index") + 2, F.size("tags"))
-    pairs = firsts.select("tag_a", F.explode(later).alias("tag_b"))
-    return pairs.groupBy("tag_a", "tag_b").agg(F.count("*").alias("n"))
+    lists = tweets.where(F.size("hashtags") > 1).groupBy(F.sort_array(tag_set("hashtags")).alias("tags")).count()
+    firsts = lists.select("*", F.posexplode_outer("tags").alias("index", "tag_a"))
+    pairs = firsts.withColumn("tag_b", F.explode(F.slice("tags", F.col("index") + 2, F.size("tags"))))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.sum("count").alias("n"))
 
 
 def hashtag_pairs(tweets: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "ERROR",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # Far from UTC and not on the hour, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
