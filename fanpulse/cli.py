@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fanpulse.operators.figures import total_tweets
 from fanpulse.operators.quality import store_quality_by_day
 from fanpulse.plans import ingest, maintenance, reports, results
+from fanpulse.plans.report_cache import ReportCache
 from fanpulse.queries import catalogue
 from fanpulse.schemas import RESULT_KINDS, STORED_TWEET
 from fanpulse.session import build_session
@@ -26,6 +27,7 @@ Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 LIVE_TABLES = {
     "latest-tweets": merges.stream_latest_tweets,
     "dashboard-counts": merges.stream_dashboard_counts,
+    "report-cache": merges.stream_report_cache,
     "user-sessions": merges.stream_user_sessions,
     "early-retweets": merges.stream_early_retweets,
     "hashtag-windows": windows.stream_hashtag_windows,
@@ -45,6 +47,8 @@ ARGUMENTS = {
     "--max-files": {"type": int, "help": "load only this many of the earliest files"},
     "--langs": {"nargs": "*", "help": "languages to report on (default: all)"},
     "--no-retweets": {"dest": "include_retweets", "action": "store_false", "help": "report on originals only"},
+    "--top-tweets": {"action": "store_true", "help": "give the most retweeted tweets in full instead of the panels"},
+    "--cached": {"action": "store_true", "help": "the path is a cache that `follow report-cache` keeps"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--show": {"type": int, "default": 200, "help": "rows to show (default: 200)"},
@@ -99,19 +103,24 @@ def _check(spark, args):
 
 def _overview(spark, args):
     """Compute the overview dashboard."""
-    return reports.stack_panels(reports.overview_report(load_tweets(spark, args.store), args.langs))
+    if args.cached:
+        return ReportCache(spark, args.store).overview_report(args.langs)
+    return reports.overview_report(load_tweets(spark, args.store), args.langs)
 
 
 def _engagement(spark, args):
     """Compute the engagement dashboard."""
-    tweets = load_tweets(spark, args.store)
-    return reports.stack_panels(reports.engagement_report(tweets, args.langs, args.include_retweets))
+    if args.cached:
+        report = ReportCache(spark, args.store).engagement_report(args.langs, args.include_retweets)
+    else:
+        report = reports.engagement_report(load_tweets(spark, args.store), args.langs, args.include_retweets)
+    return report.top_tweets if args.top_tweets else report.panels
 
 
 def _ingest_and_report(spark, args):
     """Rebuild the store from a feed folder and compute the engagement dashboard."""
     report = ingest.ingest_and_report(spark, args.folder, args.store, args.langs, args.include_retweets)
-    return reports.stack_panels(report)
+    return report.top_tweets if args.top_tweets else report.panels
 
 
 def _load_results(spark, args):
@@ -159,9 +168,9 @@ COMMANDS: dict[str, tuple[Job, list[str]]] = {
     "delete": (_delete, ["folder", "store"]),
     "quarantine": (_quarantine, ["folder", "target", "--name"]),
     "check": (_check, ["store"]),
-    "overview": (_overview, ["store", "--langs"]),
-    "engagement": (_engagement, ["store", "--langs", "--no-retweets"]),
-    "ingest-and-report": (_ingest_and_report, ["folder", "store", "--langs", "--no-retweets"]),
+    "overview": (_overview, ["store", "--langs", "--cached"]),
+    "engagement": (_engagement, ["store", "--langs", "--no-retweets", "--top-tweets", "--cached"]),
+    "ingest-and-report": (_ingest_and_report, ["folder", "store", "--langs", "--no-retweets", "--top-tweets"]),
     "load-results": (_load_results, [*RESULT_KINDS, "results"]),
     "merge-results": (_merge_results, [*RESULT_KINDS]),
     "watch": (_watch, ["folder", "store", "--every"]),

@@ -4,7 +4,7 @@ The two dashboards count words differently, and their readers compare figures ov
 rules are kept: the overview splits on white space, the engagement dashboard takes runs of word characters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ WORD_STOP_WORDS = (*SPLIT_STOP_WORDS, "have", "your", "here", "will", "from")
 LINK = r"https?://"
 MARKUP = rf"(?U){LINK}\S+|[@#]{WORD}"
 
+# Gives the keywords of the text in a column, as `split_keywords` and `word_keywords` do.
+Tokenizer = Callable[[str], Column]
+
 
 def lower_text(text: Column | str) -> Column:
     """Full Unicode lower case, without normalisation."""
@@ -66,6 +69,20 @@ def word_keywords(text: Column | str) -> Column:
     return clean_word_tokens(word_tokens(lower_text(text)))
 
 
+def text_pieces(text: Column | str) -> Column:
+    """The pieces between plain spaces.
+
+    No keyword spans a space, and cutting at spaces is cheap. So pieces are counted first, and the costly Unicode
+    rules run once for each different piece instead of once for each occurrence.
+    """
+    return F.split(text, " ")
+
+
+def may_hold_keyword(piece: Column | str) -> Column:
+    """A quick test that most pieces without a keyword fail, and no others."""
+    return F.octet_length(piece) >= MIN_KEYWORD_LENGTH
+
+
 def prose(text: Column | str) -> Column:
     """The text without its links, mentions and hashtags."""
     return F.regexp_replace(text, MARKUP, " ")

@@ -7,31 +7,29 @@ from pyspark.sql import functions as F
 
 from fanpulse.operators.selection import is_retweet, latest_tweets
 from fanpulse.operators.skew import skew_join
-from fanpulse.scratch import materialize_measuring
+from fanpulse.scratch import materialize, materialize_measuring
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
     """Follow each `tweet_id` from `ancestor` to ancestor, until one has no row of its own.
 
     That one is returned as `ancestor`, with the `depth` of the path and `done` set; paths into a cycle are
-    not `done`. In each pass an unfinished row jumps to wherever its ancestor has got to, which doubles the
-    distance covered. Finished rows are not written again. Further columns are kept.
+    not `done`. Further columns are kept. Few retweets are retweeted in turn, so only those are traced in passes,
+    and all the others then take a single jump.
     """
-    start = parents.withColumns({"depth": F.lit(1).cast("long"), "done": F.lit(False)})
-    pending, measured = materialize_measuring(start, left=F.count("*"))
+    start = materialize(parents.withColumns({"depth": F.lit(1).cast("long"), "done": F.lit(False)}))
+    retweeted = start.select(F.col("ancestor").alias("tweet_id")).distinct()
+    relays = start.select("tweet_id", "ancestor", "depth", "done").join(retweeted, "tweet_id", "left_semi")
+    return materialize(_jump(start, _trace_by_doubling(relays)))
+
+
+def _trace_by_doubling(paths: DataFrame) -> DataFrame:
+    """Each pass doubles the distance that the unfinished paths cover. Finished ones are not written again."""
+    pending, measured = materialize_measuring(paths, left=F.count("*"))
     left, finished = measured["left"], []
     while left:
         everyone = reduce(DataFrame.unionByName, finished, pending)
-        onward = everyone.select("tweet_id", F.struct("ancestor", "depth", "done")).toDF("ancestor", "next")
-        joined = skew_join(pending, onward, ["ancestor"], "left")
-        jumped = joined.withColumns(
-            {
-                "ancestor": F.coalesce("next.ancestor", "ancestor"),
-                "depth": F.col("depth") + F.coalesce("next.depth", F.lit(0)),
-                "done": F.coalesce("next.done", F.lit(True)),
-            }
-        ).drop("next")
-        saved, measured = materialize_measuring(jumped, done=F.count_if("done"))
+        saved, measured = materialize_measuring(_jump(pending, everyone), done=F.count_if("done"))
         finished.append(saved.where("done"))
         pending = saved.where(~F.col("done"))
         # The unfinished row nearest to a root always finishes. If none did, only cycles remain.
@@ -39,6 +37,17 @@ def trace_roots(parents: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, finished, pending)
 
 
+def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each path by the `known` path of its ancestor. An ancestor without one is the root."""
+    onward = known.select("tweet_id", F.struct("ancestor", "depth", "done")).toDF("ancestor", "next")
+    extended = {
+        "ancestor": F.coalesce("next.ancestor", "ancestor"),
+        "depth": F.col("depth") + F.coalesce("next.depth", F.lit(0)),
+        "done": F.coalesce("next.done", F.lit(True)),
+    }
+    return skew_join(paths, onward, ["ancestor"], "left").withColumns(extended).drop("next")
+
+
 def retweet_cascades(stored: DataFrame) -> DataFrame:
     """Each retweet with the id that started its chain, its distance from it, and the size of the cascade.
 

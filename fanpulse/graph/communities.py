@@ -69,7 +69,7 @@ def _sweep(network: Network, members: DataFrame, price: float) -> DataFrame:
     community = F.struct("volume", F.xxhash64("label").alias("lot"), "label")
     placed = skew_join(members, volumes, ["label"]).select("node", "strength", community.alias("home"))
     offers = (
-        skew_join(network.links, placed, ["node"], heavy=network.hubs)
+        network.attach(placed)
         .groupBy(F.col("target").alias("node"), F.col("home").alias("offer"))
         .agg(total(F.when(~is_loop(), F.col("weight"))).alias("ties"))
     )

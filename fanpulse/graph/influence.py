@@ -1,38 +1,69 @@
 """Influence in the retweet network, as weighted PageRank."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
-from fanpulse.graph.steps import Network, is_loop, settle, with_loops
+from fanpulse.graph.steps import Network, is_loop, save_state, with_loops
 from fanpulse.operators.retweets import retweet_links
 
-STEPS_PER_SAVE = 8
+# A multiple of the lengths of the commonest cycles, as `_leap` needs.
+STEPS_PER_SAVE = 6
 
 
 def page_rank(weighted: Network, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
     """Each node's `score`, with a relative error below `tolerance`. Links have a positive `weight`.
 
     Nodes without links out give to all nodes alike, just as the random jump does. Scores are therefore
-    proportional to the mass that solves `mass = 1 + damping * inflow`, and no step needs a global sum. The
-    mass only grows, and the greatest growth of the last step bounds the relative error of every node.
+    proportional to the mass that solves `mass = 1 + damping * inflow`, and no step needs a global sum.
+
+    If the last step changed no node by more than `a + b * mass`, no relative error exceeds `a + b * path length`.
+    The second term spares large hubs from settling to the last digit.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie in [0, 1) and tolerance above 0")
+    if not (0 < damping < 1 and tolerance > 0):
+        raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
     outgoing = weighted.links.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
-    flows = Network(with_loops(weighted.send(outgoing).select("node", "target", share)))
-
-    def step(state: DataFrame, _number: int) -> DataFrame:
-        mass = total(F.col("share") * F.col("mass")) + 1
-        growth = mass - F.max(F.when(is_loop(), F.col("mass")))
-        sent = flows.send(state.select("node", "mass"))
-        received = sent.groupBy(F.col("target").alias("node"))
-        return received.agg(mass.alias("mass"), (growth > tolerance).alias("changed"))
-
-    start = flows.links.where(is_loop()).select("node", F.lit(1.0).alias("mass"))
-    masses = settle(start, step, STEPS_PER_SAVE)
-    return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
+    flows = Network(with_loops(weighted.attach(outgoing).select("node", "target", share)))
+
+    mass = total(F.col("share") * F.col("mass")) + 1
+    growth = mass - F.max(F.when(is_loop(), F.col("mass")))
+    allowed = (1 + mass / _path_length_bound(flows.size, damping)) * (tolerance / 2)
+    received = mass.alias("mass"), (F.abs(growth) > allowed).alias("changed")
+
+    decay = damping**STEPS_PER_SAVE
+    # A leap can enlarge other errors by 2 / (1 - decay), so the steps between two leaps must gain well over that.
+    saves_per_leap = math.ceil(math.log((1 - decay) / 20, decay))
+    masses = flows.links.where(is_loop()).select("node", F.lit(1.0).alias("mass"))
+    for saves in count(1):
+        earlier = masses
+        for _ in range(STEPS_PER_SAVE):
+            masses = flows.send(masses.select("node", "mass")).groupBy(F.col("target").alias("node")).agg(*received)
+        masses, settled = save_state(masses)
+        if settled:
+            return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
+        if saves % saves_per_leap == 0:
+            masses = _leap(earlier, masses, decay)
+
+
+def _leap(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
+    """Add all the growth still to come, supposing that it falls by `decay` from save to save.
+
+    That holds for users who only retweet each other, who settle slowest (Haveliwala and others, 2003).
+    """
+    both = later.join(earlier.select("node", F.col("mass").alias("before")), "node")
+    return both.select("node", ((F.col("mass") - F.col("before") * decay) / (1 - decay)).alias("mass"))
+
+
+def _path_length_bound(nodes: int, damping: float) -> float:
+    """An upper bound for the mean number of nodes on the paths along which any node's mass arrives.
+
+    Paths of k links bring at most `nodes * damping ** k`, whereas every node has a mass of 1 at least.
+    """
+    return 2 + math.log((1 - damping) ** 2 / max(nodes, 1), damping)
 
 
 def retweet_influence(stored: DataFrame) -> DataFrame:

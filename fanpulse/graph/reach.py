@@ -1,10 +1,12 @@
 """How far news can travel along retweets, given that nobody passes on what has not reached them yet."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.ordering import leader
-from fanpulse.graph.steps import Network, is_loop, settle, with_loops
+from fanpulse.graph.steps import Network, is_loop, save_state, with_loops
 from fanpulse.operators.retweets import retweet_links
 from fanpulse.operators.selection import having
 from fanpulse.scratch import materialize
@@ -22,22 +24,21 @@ def earliest_arrivals(links: DataFrame, origin: str | None) -> DataFrame:
     from_origin, to_origin = F.col("node") == F.lit(origin), F.col("target") == F.lit(origin)
     network = Network(with_loops(links.where(~to_origin)))
 
-    def step(state: DataFrame, number: int) -> DataFrame:
-        arrival = F.min(F.coalesce("time", "reached_ts"))
-        return (
-            network.send(state)
-            .where(is_loop() | (F.col("changed") & (F.col("time") >= F.col("reached_ts"))))
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                arrival.alias("reached_ts"),
-                F.min(F.when(is_loop(), F.col("hops")).otherwise(number + 1)).alias("hops"),
-                (~arrival.eqNullSafe(F.min(F.when(is_loop(), F.col("reached_ts"))))).alias("changed"),
-            )
-        )
-
-    neighbours = links.where(from_origin).groupBy(F.col("target").alias("node"))
-    start = neighbours.agg(F.min("time").alias("reached_ts"), F.lit(1).cast("long").alias("hops"))
-    return settle(start.withColumn("changed", F.lit(True)), step, STEPS_PER_SAVE).drop("changed")
+    usable = is_loop() | (F.col("changed") & (F.col("time") >= F.col("reached_ts")))
+    arrival = F.min(F.coalesce("time", "reached_ts"))
+    arrival_before, hops_before = (F.min(F.when(is_loop(), F.col(name))) for name in ("reached_ts", "hops"))
+    news = arrival.alias("reached_ts"), (~arrival.eqNullSafe(arrival_before)).alias("changed")
+    receiver = F.col("target").alias("node")
+
+    neighbours = links.where(from_origin).groupBy(receiver).agg(F.min("time").alias("reached_ts"))
+    state = neighbours.withColumns({"changed": F.lit(True), "hops": F.lit(1).cast("long")})
+    for hops in count(2):
+        fewest = F.coalesce(hops_before, F.lit(hops)).alias("hops")
+        state = network.send(state).where(usable).groupBy(receiver).agg(*news, fewest)
+        if hops % STEPS_PER_SAVE == 0:
+            state, settled = save_state(state)
+            if settled:
+                return state.drop("changed")
 
 
 def rumour_reach(stored: DataFrame, origin: str | None = None) -> DataFrame:

@@ -1,12 +1,11 @@
 """What the network studies have in common. Links lead from `node` to `target`; states have a row per `node`."""
 
-from collections.abc import Callable, Sequence
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.operators.skew import HeavyKeys, skew_join
+from fanpulse.operators.skew import HeavyKeys, salted_join, skew_join
 from fanpulse.scratch import materialize, materialize_measuring
 
 
@@ -23,13 +22,17 @@ class Network:
         self.size = measured["size"]
         self.hubs = HeavyKeys(self.links, ["node"])
 
+    def attach(self, nodes: DataFrame) -> DataFrame:
+        """Each link with the columns of the node that it starts from."""
+        return skew_join(self.links, nodes, ["node"], heavy=self.hubs)
+
     def send(self, state: DataFrame) -> DataFrame:
-        """Each link with the state of the node that it starts from. A hash join spares the links a sort."""
-        return skew_join(self.links, state, ["node"], heavy=self.hubs, hint="shuffle_hash")
+        """`attach` for a chain of steps. They share one shuffle of the links, and a hash join spares them a sort."""
+        return salted_join(self.links, state.hint("shuffle_hash"), ["node"], "inner", self.hubs)
 
     def contracted(self, labels: DataFrame) -> DataFrame:
         """The links of a symmetric network with both ends replaced by their `label`."""
-        starts = self.send(labels.select("node", "label")).drop("node").withColumnRenamed("label", "node")
+        starts = self.attach(labels.select("node", "label")).drop("node").withColumnRenamed("label", "node")
         ends = labels.select(F.col("node").alias("target"), "label")
         return skew_join(starts, ends, ["target"], heavy=self.hubs).drop("target").withColumnRenamed("label", "target")
 
@@ -50,15 +53,10 @@ def with_loops(links: DataFrame) -> DataFrame:
     return links.unionByName(nodes.withColumn("target", F.col("node")), allowMissingColumns=True)
 
 
-def settle(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], steps_per_save: int) -> DataFrame:
-    """Apply `step`, with numbers from 1, until it marks no row as `changed`."""
-    numbers = count(1)
-    while True:
-        for _ in range(steps_per_save):
-            state = step(state, next(numbers))
-        state, measured = materialize_measuring(state, changed=F.count_if("changed"))
-        if not measured["changed"]:
-            return state
+def save_state(state: DataFrame) -> tuple[DataFrame, bool]:
+    """Run the steps that lead to a state and save it. Also tells whether it has settled: no row is `changed`."""
+    saved, measured = materialize_measuring(state, changed=F.count_if("changed"))
+    return saved, not measured["changed"]
 
 
 def named_groups(levels: Sequence[DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from fanpulse.models.training import share
 from fanpulse.operators.figures import figure
 from fanpulse.operators.selection import is_retweet, latest_tweets
 from fanpulse.operators.skew import skew_join
+from fanpulse.scratch import materialize, materialize_measuring
 
 # Words that mark hearsay, in English, French and Portuguese.
 HEARSAY_WORDS = (
@@ -25,6 +26,8 @@ HEARSAY_WORDS = (
 )
 WORDING_WEIGHTS = {"hearsay": 0.4, "question": 0.25, "alarm": 0.15, "unsourced": 0.2}
 SPREAD_WEIGHTS = {"relayed": 0.3, "deep": 0.25, "fast": 0.2, "outsized": 0.25}
+# Equal scores may differ from their computed mean by this much.
+ROUNDING_ERROR = 1e-9
 
 
 def _weighted(marks: dict[str, Column], weights: dict[str, float]) -> Column:
@@ -54,12 +57,30 @@ def _spread_score() -> Column:
     return _weighted(marks, SPREAD_WEIGHTS)
 
 
-def rumour_detection(stored: DataFrame, min_retweets: int = 5, threshold: float = 0.5) -> DataFrame:
-    """Score each stored original whose cascade has `min_retweets` retweets, and flag those from `threshold` up.
+def rumour_detection(stored: DataFrame, min_retweets: int = 5, deviations: float = 1.5) -> DataFrame:
+    """Score each stored original whose cascade has `min_retweets` retweets, and flag those that stand out.
 
-    `wording_score` and `spread_score` lie between 0 and 1. `rumour_score` is their geometric mean, so a claim
-    must show marks of both kinds to be flagged.
+    `wording_score` and `spread_score` lie between 0 and 1, and `rumour_score` is their geometric mean. What is usual
+    differs from crowd to crowd, so claims are judged against each other: a likely rumour is above the mean in both
+    kinds of marks, and its `rumour_score` is so by some standard `deviations`.
     """
+    scored = (
+        _claims(stored, min_retweets)
+        .withColumns({"wording_score": _wording_score(), "spread_score": _spread_score()})
+        .withColumn("rumour_score", F.sqrt(F.col("wording_score") * F.col("spread_score")))
+    )
+    scored, bars = materialize_measuring(
+        scored,
+        wording_score=F.avg("wording_score"),
+        spread_score=F.avg("spread_score"),
+        rumour_score=F.avg("rumour_score") + F.stddev_pop("rumour_score") * deviations,
+    )
+    margin = F.least(*(F.col(name) - F.lit(bar) for name, bar in bars.items()))
+    return scored.withColumn("is_likely_rumour", margin > ROUNDING_ERROR)
+
+
+def _claims(stored: DataFrame, min_retweets: int) -> DataFrame:
+    """The widely retweeted originals, with the size, depth and speed of their cascades."""
     tweets = latest_tweets(stored, "user_handle", "created_ts", "is_retweet_id")
     retweets = tweets.where(is_retweet()).withColumnRenamed("is_retweet_id", "ancestor")
     traced = trace_roots(retweets).where("done")
@@ -76,10 +97,7 @@ def rumour_detection(stored: DataFrame, min_retweets: int = 5, threshold: float
         )
         .where(F.col("retweets") >= min_retweets)
     )
-    return (
-        latest_tweets(stored, "user_handle", "followers", "lang", "text")
-        .join(cascades, "tweet_id")
-        .withColumns({"wording_score": _wording_score(), "spread_score": _spread_score()})
-        .withColumn("rumour_score", F.sqrt(F.col("wording_score") * F.col("spread_score")))
-        .withColumn("is_likely_rumour", F.col("rumour_score") >= threshold)
-    )
+    # Few tweets are widely retweeted, so the join comes first and only their texts are merged by id.
+    said = ["user_handle", "followers", "lang", "text"]
+    deliveries = skew_join(stored.select("store_id", "tweet_id", *said), materialize(cascades), ["tweet_id"])
+    return latest_tweets(deliveries, *said, *cascades.drop("tweet_id").columns)

@@ -12,6 +12,7 @@ from fanpulse.models.training import Scored, report, share
 from fanpulse.operators.figures import figure
 from fanpulse.operators.places import count_by_host_city, from_host_cities
 from fanpulse.operators.selection import filter_retweets, latest_tweets
+from fanpulse.operators.skew import skew_join
 from fanpulse.scratch import materialize_measuring
 
 SENTIMENTS = ("negative", "neutral", "positive")
@@ -62,8 +63,11 @@ def _fit(training: DataFrame, sizes: Mapping[str, int]) -> Predictor:
 def train_sentiment(stored: DataFrame, labels: DataFrame) -> tuple[Predictor, float | None]:
     """Learn from the train fold. Returns a function that adds `predicted`, and its accuracy on the test fold."""
     sentiment, is_training = F.col("sentiment"), F.col("fold") == "train"
+    # Few tweets have a label, so the join comes first and only their texts are merged by id.
+    texts = stored.select("store_id", "tweet_id", "text", "lang")
+    deliveries = skew_join(texts, labels.where(sentiment.isin(*SENTIMENTS)), ["tweet_id"])
     labelled, sizes = materialize_measuring(
-        latest_tweets(stored, "text", "lang").join(labels.where(sentiment.isin(*SENTIMENTS)), "tweet_id"),
+        latest_tweets(deliveries, "text", "lang", "sentiment", "fold"),
         **{name: F.count_if(is_training & (sentiment == name)) for name in SENTIMENTS},
     )
     predict = _fit(labelled.where(is_training), {name: sizes[name] for name in SENTIMENTS if sizes[name]})

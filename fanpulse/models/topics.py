@@ -47,24 +47,33 @@ def _vocabulary(texts: DataFrame, max_share: float) -> DataFrame:
     return telling.select("lang", "word", word_id.alias("word_id"))
 
 
+def _sums(rows: DataFrame, key: str, topics: list[str]) -> DataFrame:
+    return rows.groupBy(key).sum(*topics).toDF(key, *topics)
+
+
+def _each(topics: list[str], formula: str) -> list[str]:
+    """SQL expressions that replace each topic's column by a formula of that `{topic}`."""
+    return [f"{formula.format(topic=topic)} AS {topic}" for topic in topics]
+
+
 def _word_weights(shared_uses: DataFrame, topics: list[str]) -> DataFrame:
     """Per word and topic, the logarithm of the word's share of the topic, given each use's memberships."""
-    counts = shared_uses.groupBy("word_id").agg(*((F.sum(topic) + SMOOTHING).alias(topic) for topic in topics))
-    language = Window.partitionBy(F.floor(F.col("word_id") / VOCABULARY_SIZE))
-    return counts.withColumns({topic: F.log(F.col(topic) / F.sum(topic).over(language)) for topic in topics})
+    block = f"word_id DIV {VOCABULARY_SIZE} AS block"
+    smoothed = _each(topics, f"double({{topic}}) + {SMOOTHING}")
+    counts = _sums(shared_uses, "word_id", topics).selectExpr("word_id", block, *smoothed)
+    return counts.selectExpr("word_id", *_each(topics, "ln({topic} / sum({topic}) OVER (PARTITION BY block))"))
 
 
 def _likelihoods(uses: DataFrame, weights: DataFrame, topics: list[str]) -> DataFrame:
     """Per text and topic, the logarithm of the text's likelihood, and the `best` of them."""
-    sums = uses.join(weights, "word_id").groupBy("text_id").agg(*(F.sum(topic).alias(topic) for topic in topics))
-    return sums.withColumn("best", F.greatest(*topics))
+    return _sums(uses.join(weights, "word_id"), "text_id", topics).withColumn("best", F.greatest(*topics))
 
 
 def _memberships(likelihoods: DataFrame, topics: list[str]) -> DataFrame:
     """Per text and topic, the chance that the text is about it."""
-    odds = likelihoods.withColumns({topic: F.exp(F.col(topic) - F.col("best")) for topic in topics})
-    summed = odds.withColumn("all", sum(map(F.col, topics)))
-    return summed.select("text_id", *((F.col(topic) / F.col("all")).alias(topic) for topic in topics))
+    odds = likelihoods.selectExpr("text_id", *_each(topics, "exp({topic} - best)"))
+    summed = odds.withColumn("total", F.expr(" + ".join(topics)))
+    return summed.selectExpr("text_id", *_each(topics, "{topic} / total"))
 
 
 def _typical_words(weights: DataFrame, topics: list[str]) -> DataFrame:

@@ -1,15 +1,17 @@
-"""Where the hand-typed match, goal and country tables disagree with each other."""
+"""Where the hand-typed match, goal and country tables disagree with each other, and what can be put right."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.goals import scoring_side
 from fanpulse.functions.times import parse_day
-from fanpulse.operators.football import is_group_game, scored_matches, team_games
+from fanpulse.operators.football import group_records, home_lead, scored_matches
+from fanpulse.operators.skew import skew_join
 from fanpulse.schemas import MATCH_KEY, SIDES
+from fanpulse.scratch import materialize
 
-POINTS_FOR_WIN = 3
-POINTS_FOR_DRAW = 1
+# The country table's flag for reaching each knock-out stage.
+STAGE_FLAGS = {"last16": "Last-16", "qfinals": "QFinals", "sfinals": "SFinals", "finals": "Final"}
 # How goal rows may name their match, the most plausible first: cause, sides exchanged, and days too late.
 SPELLINGS = ((None, False, 0), ("sides_swapped", True, 0), ("day_off", False, 1), ("day_off", False, -1))
 
@@ -42,6 +44,28 @@ def orphan_goals(goals: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def repair_goals(goals: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every goal row, with the typing errors put right that would lose it in the merge or the score.
+
+    An orphan moves to its likely match, and `refiled` gives the cause. A credited team that differs from a side only
+    in case or padding gets that side's spelling, and `respelled` tells so.
+    """
+    explained = orphan_goals(goals, matches).where(F.col("cause") != "unknown")
+    typed, swapped = F.col("team_scored"), F.col("cause") == "sides_swapped"
+    lookalikes = (F.when(F.upper(F.trim(typed)) == F.upper(F.trim(side)), F.col(side)) for side in SIDES)
+    team = F.coalesce(F.when(scoring_side() != "other", typed), *lookalikes, typed)
+    repairs = {
+        "match_date": F.coalesce("likely_date", "match_date"),
+        "home": F.when(swapped, F.col("away")).otherwise(F.col("home")),
+        "away": F.when(swapped, F.col("home")).otherwise(F.col("away")),
+        "team_scored": team,
+        "refiled": F.col("cause"),
+        "respelled": ~team.eqNullSafe(typed),
+    }
+    repaired = skew_join(goals, materialize(explained), MATCH_KEY, "left").withColumns(repairs)
+    return repaired.select(*goals.columns, "refiled", "respelled")
+
+
 def score_audit(matches: DataFrame, goals: DataFrame) -> DataFrame:
     """Declared scores that the goal rows of their match do not add up to."""
     declared = scored_matches(matches).select(*MATCH_KEY, "home_goals", "away_goals").distinct()
@@ -60,12 +84,7 @@ def score_audit(matches: DataFrame, goals: DataFrame) -> DataFrame:
 
 def group_points_audit(matches: DataFrame, countries: DataFrame) -> DataFrame:
     """Teams whose declared group points are missing or wrong, and teams that the country table lacks."""
-    points = F.when(F.col("margin") > 0, POINTS_FOR_WIN).when(F.col("margin") == 0, POINTS_FOR_DRAW).otherwise(0)
-    computed = (
-        team_games(scored_matches(matches).where(is_group_game()).distinct())
-        .groupBy(F.col("team").alias("country"))
-        .agg(F.sum(points).alias("computed_points"), F.count("*").alias("games"))
-    )
+    computed = group_records(matches).withColumnRenamed("points", "computed_points")
     declared = countries.select("country", F.col("group_score").alias("declared_points"), F.lit(True).alias("listed"))
     problem = (
         F.when(F.col("listed").isNull(), "not_listed")
@@ -79,3 +98,18 @@ def group_points_audit(matches: DataFrame, countries: DataFrame) -> DataFrame:
         .select("country", "declared_points", "computed_points", "games", problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )
+
+
+def progress_audit(matches: DataFrame, countries: DataFrame) -> DataFrame:
+    """The flags for reaching a stage or winning the final that a listed team's matches do not bear out."""
+    lead = F.when(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull(), home_lead())
+    sides = F.stack(F.lit(2), "home", lead > 0, "away", lead < 0).alias("country", "won")
+    reached = {flag: F.col("stage") == stage for flag, stage in STAGE_FLAGS.items()}
+    reached["winner"] = reached["finals"] & F.col("won")
+    earned = F.array_compact(F.array(*(F.when(F.bool_or(condition), flag) for flag, condition in reached.items())))
+    records = matches.select("stage", sides).groupBy("country").agg(earned.alias("earned"))
+
+    declared = countries.unpivot("country", list(reached), "flag", "declared").distinct()
+    computed = F.when(F.array_contains("earned", F.col("flag")), "Y").otherwise("N")
+    compared = declared.join(records, "country", "left").select(*declared.columns, computed.alias("computed"))
+    return compared.where(~F.col("declared").eqNullSafe(F.col("computed")))

@@ -67,9 +67,14 @@ def user_summary_per_file(lines: DataFrame) -> DataFrame:
     return user_summary(materialize(tweets), keys, "line_id")
 
 
+def most_retweeted_first() -> list[Column]:
+    """A sort order of stored rows that leaves no ties."""
+    return [F.desc_nulls_last("retweet_count"), F.asc_nulls_last("tweet_id"), F.asc("store_id")]
+
+
 def top_retweeted(tweets: DataFrame, k: int = TOP_TWEETS) -> DataFrame:
     """The `k` rows with the most retweets, ready to show. Repeated deliveries compete like any row."""
-    order = [F.desc_nulls_last("retweet_count"), F.asc_nulls_last("tweet_id"), "store_id"]
+    order = most_retweeted_first()
     client = source_label("source") if "source" in tweets.columns else F.lit(NO_SOURCE_COLUMN)
     leading = tweets.orderBy(*order).limit(k)
     return leading.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.functions.ordering import leader
 from fanpulse.functions.times import DAY, HOUR, MICROS, period_number, seconds_between
-from fanpulse.operators.figures import figure
+from fanpulse.operators.figures import figure, sums
 from fanpulse.operators.selection import filter_retweets, having, is_retweet, latest_tweets
 from fanpulse.operators.skew import HeavyKeys, skew_join
 
@@ -46,7 +46,7 @@ def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFra
     return (
         with_burst_start(pieces, ["user_handle"], gap_seconds)
         .groupBy("user_handle", "burst_start")
-        .agg(*time_span("first_ts", "last_ts"), *(F.sum(name).alias(name) for name in ("tweets", "retweet_rows")))
+        .agg(*time_span("first_ts", "last_ts"), *sums("tweets", "retweet_rows"))
         .drop("burst_start")
     )
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
+from fanpulse.functions.ordering import leader
 from fanpulse.functions.tags import tag_set, team_tag
 from fanpulse.functions.text import lower_text, word_tokens
 from fanpulse.functions.times import parse_day, utc_date
-from fanpulse.operators.figures import figure
+from fanpulse.operators.figures import figure, sums
 from fanpulse.operators.football import scored_matches, team_games
 from fanpulse.operators.selection import having
 from fanpulse.operators.skew import HeavyKeys, skew_join
@@ -93,27 +94,46 @@ def buzz_after_match(matches: DataFrame, tweets: DataFrame) -> DataFrame:
     )
 
 
+def fan_bases(countries: DataFrame, tweets: DataFrame) -> DataFrame:
+    """Per team: its `fans`, who tag it more often than any other, those who tag no other, and the fans' tweets on it.
+
+    A user who is torn goes to the first tag in code point order. Teams without fans are left out.
+    """
+    teams = countries.groupBy(team_tag("country").alias("tag")).agg(F.min("country").alias("country"))
+    uses = having(tweets, "user_handle").select("user_handle", F.explode(tag_set("hashtags")).alias("tag"))
+    fans = (
+        skew_join(uses.groupBy("user_handle", "tag").count(), teams, ["tag"], "left_semi", HeavyKeys(uses, ["tag"]))
+        .groupBy("user_handle")
+        .agg(leader("tag", "count").alias("tag"), F.count("*").alias("teams"), F.max("count").alias("fan_tweets"))
+    )
+    devoted = F.count_if(F.col("teams") == 1).alias("devoted_fans")
+    bases = fans.groupBy("tag").agg(F.count("*").alias("fans"), devoted, *sums("fan_tweets"))
+    return teams.join(bases, "tag").drop("tag")
+
+
 def scorer_mentions(goals: DataFrame, tweets: DataFrame) -> DataFrame:
     """Per date and scorer: the tweets and users that spell out the scorer's name on that date.
 
     Phrases of the texts are joined with the names on equality. To emit few phrases, a lookup table tells for
-    the hash of a date and word how long the names are that may start with it. The hash has a fixed range,
-    which bounds the table for any number of names; a collision only lets a phrase through to the exact join.
+    the hash of a date and word how long the names are that may start with it, and has a bit set for the hash of
+    each of them. The hashes have fixed ranges, which bounds the table for any number of names; a collision only
+    lets a phrase through to the exact join.
     """
 
     def bucket(first_word: Column | str) -> Column:
         return F.pmod(F.xxhash64("match_date", first_word), F.lit(NAME_BUCKETS)).alias("bucket")
 
+    bit = F.expr("shiftleft(1L, pmod(hash(phrase), 64))")
     names = (
         having(goals, "player_scored")
         .groupBy("match_date", "player_scored")
         .agg(F.count("*").alias("goals"))
         .withColumn("words", word_tokens(lower_text("player_scored")))
+        .withColumn("phrase", F.array_join("words", " "))
+        .where(F.col("phrase") != "")
     )
-    openings = (
-        names.where(F.size("words") > 0)
-        .groupBy(bucket(F.get("words", 0)))
-        .agg(F.min(F.size("words")).alias("shortest"), F.max(F.size("words")).alias("longest"))
+    openings = names.groupBy(bucket(F.get("words", 0))).agg(
+        F.min(F.size("words")).alias("shortest"), F.max(F.size("words")).alias("longest"), F.bit_or(bit).alias("bits")
     )
     texts = having(tweets, "date_only").withColumns(
         {"match_date": F.col("date_only"), "words": word_tokens(lower_text("text"))}
@@ -124,6 +144,7 @@ def scorer_mentions(goals: DataFrame, tweets: DataFrame) -> DataFrame:
         .join(F.broadcast(openings), "bucket")
         .withColumn("length", F.explode(F.sequence("shortest", "longest")))
         .withColumn("phrase", F.array_join(F.slice("words", F.col("index") + 1, F.col("length")), " "))
+        .where(F.col("bits").bitwiseAND(bit) != 0)
     )
     mentioned = (
         phrases.groupBy("match_date", "phrase", "user_handle")
@@ -131,6 +152,5 @@ def scorer_mentions(goals: DataFrame, tweets: DataFrame) -> DataFrame:
         .groupBy("match_date", "phrase")
         .agg(total("tweets").alias("tweets"), F.count("user_handle").alias("users"))
     )
-    spelled = names.withColumn("phrase", F.array_join("words", " ")).where(F.col("phrase") != "")
-    found = spelled.join(mentioned, ["match_date", "phrase"])
+    found = names.join(mentioned, ["match_date", "phrase"])
     return found.select("match_date", "player_scored", "goals", "tweets", "users")

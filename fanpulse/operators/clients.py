@@ -11,6 +11,9 @@ from fanpulse.operators.figures import figure, percent_of_total
 from fanpulse.operators.ranking import top
 from fanpulse.operators.selection import is_retweet
 
+PIE_SOURCES = 8
+TOP_SOURCES = 10
+
 
 def source_counts(tweets: DataFrame) -> DataFrame:
     """Rows per client. Anchors are counted first, so each different one is parsed only once."""
@@ -18,13 +21,13 @@ def source_counts(tweets: DataFrame) -> DataFrame:
     return anchors.groupBy(source_label("source").alias("source_clean")).agg(F.sum("count").alias("n"))
 
 
-def top_sources(tweets: DataFrame, k: int = 8) -> DataFrame:
+def top_sources(tweets: DataFrame, k: int = PIE_SOURCES) -> DataFrame:
     """The `k` leading clients, as slices of a pie: their percentages are of these `k` alone."""
     leading = top(source_counts(tweets), "source_clean", k)
     return top(leading.withColumn("pct", percent("n", F.sum("n").over(Window.partitionBy()))), "source_clean", k)
 
 
-def source_share(tweets: DataFrame, k: int = 10) -> DataFrame:
+def source_share(tweets: DataFrame, k: int = TOP_SOURCES) -> DataFrame:
     """The `k` leading clients, with their percentages of all tweets."""
     return top(percent_of_total(source_counts(tweets), tweets), "source_clean", k)
 

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from fanpulse.functions.text import word_keywords
 from fanpulse.functions.times import utc_date
-from fanpulse.operators.figures import figure
+from fanpulse.operators.figures import figure, sums
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import having
+from fanpulse.scratch import materialize
 
 # 2 ** 14 HyperLogLog registers take 16 KiB and give a standard error of 0.8%.
 REGISTER_BITS = 14
 ENGAGEMENT_METRICS = ("retweet_count", "favorite_count", "followers")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Every task that scans tweets sends a sketch per language. They are merged in this many lanes first, so that the last
+# merge stays small however many tasks there are.
+LANES = 1_024
+
+
+def _lane() -> Column:
+    return F.spark_partition_id() % LANES
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -68,43 +76,52 @@ def rolling_users(days: DataFrame) -> DataFrame:
 def approx_frequent_keywords(tweets: DataFrame, share: float = 0.002) -> DataFrame:
     """Per language, every keyword with at least `share` of all occurrences, and none with under half of it."""
     # A frequent-items sketch is off by at most 3.5 times the total over its size: under a quarter of `share`.
-    tracked = int(16 / share)
-    threshold = share * 0.75
-    sketch = F.call_function("approx_top_k", F.col("word"), F.lit(int(2 / share)), F.lit(tracked))
+    tracked, most_reported = F.lit(int(16 / share)), F.lit(int(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        tweets.select("lang", F.explode(word_keywords("text")).alias("word"))
+        tweets.select("lang", _lane().alias("lane"), "text")
+        .withColumn("word", F.explode(word_keywords("text")))
+        .groupBy("lang", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_words"))
         .groupBy("lang")
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_words"))
-        .select("lang", F.inline("frequent").alias("word", "n"), "total_words")
-        .where(F.col("n") >= F.col("total_words") * threshold)
+        .agg(merged.alias("sketch"), *sums("total_words"))
+        .select("lang", F.inline(frequent).alias("word", "n"), "total_words")
+        .where(F.col("n") >= F.col("total_words") * (share * 0.75))
     )
 
 
 def approx_engagement_quantiles(
-    tweets: DataFrame, metrics: Sequence[str] = ENGAGEMENT_METRICS, accuracy: int = 2_000
+    tweets: DataFrame, metrics: Sequence[str] = ENGAGEMENT_METRICS, sketch_size: int = 8_192
 ) -> DataFrame:
-    """Quantiles of each metric per language. Their ranks are off by at most the count over `accuracy`."""
+    """Quantiles of each metric per language, from KLL sketches. At the default size, ranks are off by about 0.04%."""
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values())))
 
     def summary(metric: str) -> Column:
-        estimates = F.percentile_approx(metric, list(QUANTILES.values()), accuracy)
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            F.count(metric).alias("n"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
-            F.max(metric).alias("max_value"),
-        )
+        sketch = F.kll_sketch_agg_bigint(metric, sketch_size).alias("sketch")
+        return F.struct(F.lit(metric).alias("metric"), F.count(metric).alias("n"), F.max(metric).alias("most"), sketch)
 
-    summaries = tweets.groupBy("lang").agg(F.array(*map(summary, metrics)).alias("summaries"))
-    return summaries.select("lang", F.inline("summaries")).where(F.col("n") > 0)
+    return (
+        tweets.select("lang", _lane().alias("lane"), *metrics)
+        .groupBy("lang", "lane")
+        .agg(F.array(*map(summary, metrics)).alias("summaries"))
+        .select("lang", F.inline("summaries"))
+        .where(F.col("n") > 0)
+        .groupBy("lang", "metric")
+        .agg(*sums("n"), F.max("most").alias("max_value"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+        .select("lang", "metric", "n", *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)), "max_value")
+    )
 
 
 def dashboard_sample(tweets: DataFrame, per_stratum: int = 100, seed: int = 0) -> DataFrame:
     """An even sample of each day and language, with the number of rows that each row stands for as `weight`.
 
-    The rows with the smallest hashes of `store_id` are drawn, so the sample does not depend on input order.
+    The rows with the smallest hashes of `store_id` are drawn, so the sample does not depend on input order. Only
+    ids take part in the draw; the texts of the winners are fetched afterwards.
     """
-    rows = tweets.select("store_id", "date_only", "lang", "user_handle", "text")
-    strata = rows.withColumn("stratum", F.struct("date_only", "lang"))
-    drawn = top_per_group(strata, ["date_only", "lang"], [F.xxhash64(F.lit(seed), "store_id"), "store_id"], per_stratum)
-    weight = F.col("count") / F.least("count", F.lit(per_stratum))
-    return drawn.join(strata.groupBy("stratum").count(), "stratum").select(*rows.columns, weight.alias("weight"))
+    ids = tweets.select("store_id", F.struct("date_only", "lang").alias("stratum"))
+    drawn = top_per_group(ids, ["stratum"], [F.xxhash64(F.lit(seed), "store_id"), "store_id"], per_stratum)
+    weight = (F.col("count") / F.least("count", F.lit(per_stratum))).alias("weight")
+    winners = materialize(drawn.join(ids.groupBy("stratum").count(), "stratum").select("store_id", weight))
+    return tweets.select("store_id", "date_only", "lang", "user_handle", "text").join(winners, "store_id")

@@ -26,6 +26,11 @@ def percent_of_total(counts: DataFrame, base: DataFrame) -> DataFrame:
     return counts.withColumn("pct", percent("n", row_count(base)))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates that add up columns under their own names."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     """Line up tables of counts by their keys. Null is a key like any other, and a missing count is 0."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
@@ -122,9 +127,7 @@ def filter_kpi_cube(tweets: DataFrame, langs: Sequence[str] = INGEST_LANGUAGES)
         .agg(*(total(F.when(is_chosen, F.col(name))).alias(name) for name in names))
     )
     dominant = F.when(F.max("tweets") > 0, language_label(leader("lang", "tweets")))
-    return by_language.groupBy("langs", "include_retweets").agg(
-        *(F.sum(name).alias(name) for name in names), dominant.alias("dominant_lang")
-    )
+    return by_language.groupBy("langs", "include_retweets").agg(*sums(*names), dominant.alias("dominant_lang"))
 
 
 def _choices(langs: list[str]) -> Column:

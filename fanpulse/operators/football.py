@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from fanpulse.functions.goals import added_minutes, goal_minute, scoring_side
 from fanpulse.functions.labels import percent, total
-from fanpulse.operators.ranking import slice_by_range, with_running, with_shared_place
+from fanpulse.operators.ranking import slice_by_range, with_place, with_running, with_shared_place
 from fanpulse.operators.selection import having
 from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.schemas import MATCH_KEY, SIDE_FIGURES, SIDES
 
 GAP_BAND = 10
+POINTS_FOR_WIN = 3
+POINTS_FOR_DRAW = 1
 
 
 def is_group_game() -> Column:
@@ -20,6 +22,12 @@ def is_group_game() -> Column:
     return F.coalesce(F.col("stage").startswith("Group"), F.lit(False))
 
 
+def home_lead() -> Column:
+    """Positive if the home side won a scored match, negative if it lost, and else 0. Shoot-outs decide draws."""
+    by_goals = F.nullif(F.col("home_goals") - F.col("away_goals"), F.lit(0))
+    return F.coalesce(by_goals, F.col("home_pk_made") - F.col("away_pk_made"), F.lit(0))
+
+
 def scored_matches(matches: DataFrame) -> DataFrame:
     """The match rows that have both scores."""
     return having(matches, "home_goals", "away_goals")
@@ -76,6 +84,31 @@ def team_statistics(matches: DataFrame) -> DataFrame:
     )
 
 
+def group_records(matches: DataFrame) -> DataFrame:
+    """The `games`, `points`, `goal_difference` and `goals_for` of each `country` in its scored group games."""
+    points = F.when(F.col("margin") > 0, POINTS_FOR_WIN).when(F.col("margin") == 0, POINTS_FOR_DRAW).otherwise(0)
+    games = team_games(scored_matches(matches).where(is_group_game()).distinct())
+    return games.groupBy(F.col("team").alias("country")).agg(
+        F.count("*").alias("games"),
+        F.sum(points).alias("points"),
+        F.sum("margin").alias("goal_difference"),
+        F.sum("goals_for").alias("goals_for"),
+    )
+
+
+def group_standings(matches: DataFrame, countries: DataFrame) -> DataFrame:
+    """The table of each group as its games give it, beside the best place that each team is listed with.
+
+    Teams are ordered by points, goal difference and goals scored, and then by name.
+    """
+    listed = having(countries, "group_name").groupBy("group_name", "country")
+    merits = ["points", "goal_difference", "goals_for"]
+    teams = listed.agg(F.min("group_ranking").alias("declared_place")).join(group_records(matches), "country", "left")
+    order = [*map(F.desc, merits), "country"]
+    placed = with_place(teams.fillna(0, ["games", *merits]), order, ["group_name"])
+    return placed.select("group_name", "place", "country", "games", *merits, "declared_place")
+
+
 def top_scorers(goals: DataFrame) -> DataFrame:
     """All scorers ranked by goals, own goals left out. Namesakes in different teams stay apart."""
     scorer = ["team_scored", "player_scored"]
@@ -118,12 +151,7 @@ def ranking_upsets(matches: DataFrame, countries: DataFrame) -> DataFrame:
     ranks = best_rankings(countries).select("team", F.col("world_ranking").alias("rank"))
     games = attach_teams(scored_matches(matches).distinct(), ranks, like=matches)
     gap = F.col("away_rank") - F.col("home_rank")
-    home_lead = F.coalesce(
-        F.nullif(F.col("home_goals") - F.col("away_goals"), F.lit(0)),
-        F.col("home_pk_made") - F.col("away_pk_made"),
-        F.lit(0),
-    )
-    favourite_lead = F.signum(home_lead) * F.signum(gap)
+    favourite_lead = F.signum(home_lead()) * F.signum(gap)
     return (
         games.where(gap != 0)
         .groupBy("stage", (F.abs(gap) - F.abs(gap) % GAP_BAND).alias("gap_band"))

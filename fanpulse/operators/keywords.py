@@ -1,32 +1,21 @@
 """Word frequencies."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanpulse.functions.text import MIN_KEYWORD_LENGTH, split_keywords, word_keywords
+from fanpulse.functions.text import Tokenizer, may_hold_keyword, split_keywords, text_pieces, word_keywords
 from fanpulse.operators.ranking import top, top_per_group
 from fanpulse.operators.selection import having
 
-Tokenizer = Callable[[str], Column]
 TOP_KEYWORDS = 20
 
 
-def text_pieces(tweets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row for each `piece` between plain spaces that is long enough to hold a keyword."""
-    pieces = tweets.select(*by, F.explode(F.split("text", " ")).alias("piece"))
-    return pieces.where(F.octet_length("piece") >= MIN_KEYWORD_LENGTH)
-
-
 def keyword_counts(tweets: DataFrame, tokenizer: Tokenizer, by: Sequence[str] = ()) -> DataFrame:
-    """Occurrences of each `word` that the tokenizer finds in the texts, optionally within groups.
-
-    No keyword spans a space, and cutting at spaces is cheap. So the pieces are counted first, and the costly
-    Unicode rules run once for each different piece instead of once for each occurrence.
-    """
-    pieces = text_pieces(tweets, by).groupBy(*by, "piece").count()
-    words = pieces.select(*by, F.explode(tokenizer("piece")).alias("word"), "count")
+    """Occurrences of each `word` that the tokenizer finds in the texts, optionally within groups."""
+    pieces = tweets.select(*by, F.explode(text_pieces("text")).alias("piece")).where(may_hold_keyword("piece"))
+    words = pieces.groupBy(*by, "piece").count().select(*by, F.explode(tokenizer("piece")).alias("word"), "count")
     return words.groupBy(*by, "word").agg(F.sum("count").alias("n"))
 
 

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import percent
+from fanpulse.functions.ordering import leader
 from fanpulse.functions.tags import town_key
 from fanpulse.operators.figures import figure, row_count
 from fanpulse.operators.ranking import top, with_place
 from fanpulse.operators.selection import with_location
 from fanpulse.operators.skew import skew_join
 
+TOP_LOCATIONS = 10
+
 
 def location_counts(tweets: DataFrame) -> DataFrame:
     """Rows, not users, per location as written."""
@@ -21,7 +24,7 @@ def ranked_locations(tweets: DataFrame) -> DataFrame:
     return with_place(location_counts(tweets), [F.desc("n"), "user_location"])
 
 
-def top_locations(tweets: DataFrame, k: int = 10) -> DataFrame:
+def top_locations(tweets: DataFrame, k: int = TOP_LOCATIONS) -> DataFrame:
     """The `k` most frequent locations."""
     return top(location_counts(tweets), "user_location", k)
 
@@ -31,6 +34,18 @@ def leading_location(tweets: DataFrame) -> DataFrame:
     return top_locations(tweets, 1)
 
 
+def town_counts(tweets: DataFrame) -> DataFrame:
+    """Tweets and users per town, whatever the case, padding or region that people write it with."""
+    located = tweets.withColumn("town", town_key("user_location")).where(F.col("town") != "")
+    spellings = (
+        located.groupBy("town", "user_location")
+        .count()
+        .groupBy("town")
+        .agg(F.count("*").alias("spellings"), leader("user_location", "count").alias("usual_spelling"))
+    )
+    return located.groupBy("town").agg(figure("tweets"), figure("users")).join(spellings, "town")
+
+
 def from_host_cities(tweets: DataFrame, cities: DataFrame) -> DataFrame:
     """The tweets whose location names a host city, with that name in lower case as `town`."""
     located = with_location(tweets).withColumn("town", town_key("user_location"))

@@ -16,8 +16,9 @@ from fanpulse.operators.skew import PIECES_PER_PARTITION, shuffle_width, skew_jo
 from fanpulse.scratch import materialize
 
 SLICE = "_slice"
-# Finer quantiles would make their sketch large.
+# The borders of slices are the quantiles of a sample, which these two numbers keep small.
 MAX_QUANTILE_SLICES = 8_192
+SAMPLED_ROWS_PER_SLICE = 100
 Order = Sequence[Column | str]
 
 
@@ -36,7 +37,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
 def slice_by_quantiles(rows: DataFrame, column: str, slices: int | None = None) -> DataFrame:
     """Add `SLICE`, cutting a non-null number into stretches of about equal size. Nothing is shuffled."""
     slices = slices or min(shuffle_width(rows) * PIECES_PER_PARTITION, MAX_QUANTILE_SLICES)
-    borders = rows.approxQuantile(column, [i / slices for i in range(slices)], 0.25 / slices)
+    fraction = min(slices * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1), 1.0)
+    sample = rows.select(column).sample(fraction, seed=0)
+    borders = sample.approxQuantile(column, [i / slices for i in range(slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(borders) or {0.0}), math.inf]
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol=SLICE).transform(rows)
     return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
@@ -73,9 +76,9 @@ def with_running(
     return joined.withColumns({name: running(name) for name in values}).drop(SLICE, "_carried")
 
 
-def with_place(rows: DataFrame, order: Order) -> DataFrame:
-    """Number all rows from 1 as `place`. `order` must leave no ties."""
-    return with_running(slice_by_range(rows, order), order, place=F.lit(1))
+def with_place(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
+    """Number all rows, or those of each group, from 1 as `place`. `order` must leave no ties."""
+    return with_running(slice_by_range(rows, [*keys, *order]), order, keys, place=F.lit(1))
 
 
 def with_shared_place(rows: DataFrame, score: str) -> DataFrame:

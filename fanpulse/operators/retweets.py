@@ -72,25 +72,44 @@ def retweet_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def early_retweets(events: DataFrame, within_seconds: int = HOUR) -> DataFrame:
-    """Per original in some `retweet_events`: the retweets that followed it within a given time.
+def early_pairs(arrived: DataFrame, known: DataFrame | None = None, within_seconds: int = HOUR) -> DataFrame:
+    """The retweets among some `retweet_events` that followed a posting of their original within a given time.
+
+    Events that are `known` already serve as partners, but pairs among themselves need not be given again.
 
     Deliveries of one original may disagree about its time, and any of them counts. In slots of the given
     length, a retweet need only be compared with the first posting of its slot and the last of the slot
     before, so that it meets one row, however many postings there are.
     """
-    key = ["original_id", "slot"]
+    events = arrived.withColumn("is_new", F.lit(True))
+    if known is not None:
+        events = known.withColumn("is_new", F.lit(False)).unionByName(events)
     events = events.withColumn("slot", period_number("created_ts", within_seconds))
     ahead, time = F.col("ahead"), F.col("created_ts")
     postings = (
         events.where(F.col("retweet_id").isNull())
         .withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
         .groupBy("original_id", (F.col("slot") + ahead).alias("slot"))
-        .agg(F.min(F.when(ahead == 0, time)).alias("first_here"), F.max(F.when(ahead == 1, time)).alias("last_before"))
+        .agg(
+            F.min(F.when(ahead == 0, time)).alias("first_here"),
+            F.max(F.when(ahead == 1, time)).alias("last_before"),
+            F.bool_or("is_new").alias("has_new_posting"),
+        )
     )
     return (
-        skew_join(having(events, "retweet_id"), postings, key)
+        skew_join(having(events, "retweet_id"), postings, ["original_id", "slot"])
+        .where(F.col("is_new") | F.col("has_new_posting"))
         .where((F.col("first_here") <= time) | (seconds_between("last_before", time) <= within_seconds))
-        .groupBy("original_id")
-        .agg(F.count_distinct("retweet_id").alias("retweets"), figure("users"), F.min(time).alias("first_retweet_ts"))
+        .select(*arrived.columns)
     )
+
+
+def count_early_pairs(pairs: DataFrame) -> DataFrame:
+    """Per original in some `early_pairs`: its retweets, their users and the first of them. Repeats count once."""
+    retweets, first = F.count_distinct("retweet_id").alias("retweets"), F.min("created_ts").alias("first_retweet_ts")
+    return pairs.groupBy("original_id").agg(retweets, figure("users"), first)
+
+
+def early_retweets(events: DataFrame, within_seconds: int = HOUR) -> DataFrame:
+    """Per original in some `retweet_events`: the retweets that followed it within a given time."""
+    return count_early_pairs(early_pairs(events, within_seconds=within_seconds))

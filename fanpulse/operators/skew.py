@@ -9,19 +9,21 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Less than this is never worth splitting.
-MIN_HEAVY_ROWS = 20_000
-MIN_SKEWED_BYTES = 1 << 20
+MIN_HEAVY_ROWS = 5_000
+MIN_SKEWED_BYTES = 1 << 18
+# Heavy keys are looked for in a sample that holds about this many rows of the smallest of them.
+SAMPLED_HEAVY_ROWS = 50
 # Any further key holds under a thousandth of the rows. It is joined unsalted, with the same result.
 MAX_HEAVY_KEYS = 1_000
-SKETCH_ITEMS = 10_000
 # Heavy keys are cut into pieces of which this many fill an average shuffle partition.
 PIECES_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 1_000_000
 SALT = "_salt"
+SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -30,63 +32,78 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
+    # PySpark prints this figure in `explain("cost")`, but has no accessor for it.
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark puts the rows under the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return threshold >= 0 and _estimated_bytes(rows) <= threshold
 
 
+def are_few(row_count: int) -> bool:
+    """Whether so many narrow rows fit into the memory of any one task."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark rows of bounded width for broadcast if they are few. Otherwise the join shuffles as usual."""
+    return F.broadcast(narrow_rows) if are_few(row_count) else narrow_rows
+
+
 class HeavyKeys:
     """The keys of a frame that would overload a task. They are looked for once, and only if a join needs them."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-        self._rows = rows
+        self._rows, self._keys = rows, keys
 
     @cached_property
     def pieces(self) -> dict[int, int]:
-        """Into how many pieces to cut each heavy key, by its hash. Takes one pass with a sketch of fixed size."""
+        """Into how many pieces to cut each heavy key, by its hash. Takes one pass over the key columns."""
         if _estimated_bytes(self._rows) < MIN_SKEWED_BYTES:
             return {}
-        sketch = F.call_function("approx_top_k", F.col("hash"), F.lit(MAX_HEAVY_KEYS), F.lit(SKETCH_ITEMS))
-        large = F.filter(sketch, lambda entry: entry["count"] >= MIN_HEAVY_ROWS)
-        total, frequent = self._hashes.agg(F.count("*"), large).first()
-        piece = total / (shuffle_width(self._rows) * PIECES_PER_PARTITION)
-        return {key: math.ceil(count / piece) for key, count in frequent if count > piece}
+        fraction = min(SAMPLED_HEAVY_ROWS / MIN_HEAVY_ROWS, 1.0)
+        sample = self._rows.select(F.xxhash64(*self._keys).alias("hash")).sample(fraction, seed=0)
+        # The rollup adds the sample's size, under a null hash.
+        large = sample.rollup("hash").count().where(F.col("count") >= MIN_HEAVY_ROWS * fraction)
+        counts = dict(large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1))
+        piece = counts.pop(None, 0) / (shuffle_width(self._rows) * PIECES_PER_PARTITION)
+        return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
+
+    def salt_count(self, keys: Sequence[str]) -> Column:
+        """The number of salts for a row's key: 1 unless the key is heavy."""
+        key = F.xxhash64(*keys)
+        # Spark searches a literal map entry by entry, so a set lookup keeps ordinary keys away from it.
+        pieces = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in self.pieces.items())})")
+        return F.when(key.isin(*self.pieces), pieces[key]).otherwise(1)
+
+
+def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str, heavy: HeavyKeys) -> DataFrame:
+    """A shuffled equi-join that salts the heavy keys of `many` and copies their partners once per salt.
+
+    The salt comes from a row's content and partition, not from chance or row order: exact copies are spread
+    too, and a task that is run again sends every row to the same place.
+    """
+    if how not in SALTABLE_JOINS:
+        raise ValueError(f"a {how} join would repeat the copied rows")
+    if not heavy.pieces:
+        return many.join(few, list(on), how)
+    salts = heavy.salt_count(on)
+    lot = F.hash(F.spark_partition_id(), *many.columns)
+    salted = many.withColumn(SALT, F.when(salts > 1, F.pmod(lot, salts)).otherwise(0))
+    copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*on, SALT], how).drop(SALT)
 
 
 def skew_join(
-    many: DataFrame,
-    few: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    heavy: HeavyKeys | None = None,
-    hint: str | None = None,
+    many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
 ) -> DataFrame:
     """An equi-join in which a key may have any number of rows in `many`, but only a few in `few`.
 
-    Unless `few` is under Spark's broadcast threshold, rows of heavy keys are salted and their partners copied
-    once per salt, and `hint` chooses how the shuffled join is done. The salt comes from a row's content and
-    partition, not from chance or row order: exact copies are spread too, and a task that is run again sends
-    every row to the same place. `heavy` affects balance alone, never the result, so it may come from a cheaper
-    frame with similar keys.
+    It is a broadcast join if `few` is under the session's threshold, and else a `salted_join`. `heavy` affects
+    balance alone, never the result, so it may come from a cheaper frame with similar keys.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied rows")
-    if _will_be_broadcast(few):
+    if how in SALTABLE_JOINS and fits_broadcast(few):
         return many.join(few, list(on), how)
-
-    if pieces := (heavy or HeavyKeys(many, on)).pieces:
-        salts = F.when(F.xxhash64(*on).isin(*pieces), max(pieces.values())).otherwise(1)
-        lot = F.hash(F.spark_partition_id(), *many.columns)
-        many = many.withColumn(SALT, F.when(salts > 1, F.pmod(lot, salts)).otherwise(0))
-        few = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        on = [*on, SALT]
-    return many.join(few.hint(hint) if hint else few, list(on), how).drop(SALT)
-
-
-def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark rows of bounded width for broadcast if they are few. Otherwise the join shuffles as usual."""
-    return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
+    return salted_join(many, few, on, how, heavy or HeavyKeys(many, on))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.operators.cleaning import deleted_ids, tweets_from_lines
 from fanpulse.operators.figures import side_by_side
-from fanpulse.operators.selection import having, latest_tweets
+from fanpulse.operators.selection import having
 from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.scratch import materialize
 from fanpulse.sources.store import STORE_ROW, with_store_ids
@@ -23,24 +23,28 @@ def upsert_tweets(lines: DataFrame, store: Table, load: Load) -> DataFrame:
     Returns the store's rows with their `outcome`: inserted, updated or kept. A merge that stopped can be run
     again under the same name.
     """
-    before, last_id = store.read(), store.contents().last_serial
+    before, last_old_id = store.read(), store.contents().last_serial
     incoming = materialize(with_store_ids(tweets_from_lines(lines), store))
     everything = before.unionByName(incoming)
-    no_id, is_new = F.col("tweet_id").isNull(), F.col("store_id") > last_id
-
-    tweets_without_id(store).append(everything.where(no_id), load)
-    unsettled = (
-        everything.groupBy("tweet_id")
-        .agg(F.collect_set(store.partition).alias("days"), ((F.count("*") > 1) | F.bool_or(is_new)).alias("changes"))
-        .where(no_id | F.col("changes"))
-    )
-    days = unsettled.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0]
-    columns = [name for name in STORE_ROW.names if name != "tweet_id"]
-    store.rewrite(days, latest_tweets(store.read(days).unionByName(incoming), *columns), load)
-
-    known = having(before, "tweet_id").select("tweet_id", F.lit(True).alias("known")).distinct()
-    outcome = F.when(~is_new, "kept").when(F.col("known"), "updated").otherwise("inserted")
-    return store.read().join(known, "tweet_id", "left").select(*STORE_ROW.names, outcome.alias("outcome"))
+    tweets_without_id(store).append(everything.where(F.col("tweet_id").isNull()), load)
+
+    # Only tweets with several deliveries are listed. After the first merge they are few, and can be broadcast.
+    ends = F.min("store_id").alias("first_id"), F.max("store_id").alias("last_id")
+    deliveries = having(everything, "tweet_id").groupBy("tweet_id").agg(*ends)
+    repeated = materialize(deliveries.where(F.col("first_id") < F.col("last_id")))
+    heavy = HeavyKeys(everything, ["tweet_id"])
+    stays = F.col("tweet_id").isNotNull() & (F.col("store_id") == F.coalesce("last_id", "store_id"))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, repeated, ["tweet_id"], "left", heavy)
+
+    days = store.partitions_of(compared(before.select("store_id", "tweet_id", "date_only")).where(~stays))
+    store.rewrite(days, compared(store.read(days).unionByName(incoming)).where(stays), load)
+
+    after, is_old = store.read(), F.col("store_id") <= last_old_id
+    outcome = F.when(F.col("first_id") <= last_old_id, "updated").otherwise("inserted").alias("outcome")
+    merged_in = after.where(~is_old).join(repeated, "tweet_id", "left").select(*STORE_ROW.names, outcome)
+    return after.where(is_old).withColumn("outcome", F.lit("kept")).union(merged_in)
 
 
 def apply_delete_notices(lines: DataFrame, store: Table) -> DataFrame:

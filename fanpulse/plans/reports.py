@@ -1,104 +1,86 @@
 """The tables behind the two dashboards.
 
-A report is a dictionary of small, lazy panels. Each panel reads only its own columns of the store, so all of
-them together cost about one pass over it.
+A dashboard comes as one table of `panel, label, n, pct` in display order. It takes one scan of the store, and the
+most retweeted tweets take a second.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import language_label
 from fanpulse.functions.text import split_keywords, word_keywords
-from fanpulse.operators.authors import retweet_impact, top_retweeted
-from fanpulse.operators.clients import source_share, top_sources
-from fanpulse.operators.figures import figure, language_counts, language_share
-from fanpulse.operators.hashtags import top_hashtags
-from fanpulse.operators.keywords import Tokenizer, top_keywords
-from fanpulse.operators.places import leading_location, top_locations
-from fanpulse.operators.ranking import top
+from fanpulse.operators.authors import top_retweeted
+from fanpulse.operators.clients import PIE_SOURCES, TOP_SOURCES
+from fanpulse.operators.hashtags import TOP_HASHTAGS
+from fanpulse.operators.keywords import TOP_KEYWORDS
+from fanpulse.operators.panels import LABEL_COLUMNS, Panel, count_labels, fill_panels, label_entries, top_tweet_entries
+from fanpulse.operators.places import TOP_LOCATIONS
 from fanpulse.operators.selection import select_tweets
-from fanpulse.operators.timeline import daily_timeline
 
+COMMON_PANELS = (
+    Panel("day", "day"),
+    Panel("language", "language", share_of="tweets"),
+    Panel("hashtag", "hashtag", TOP_HASHTAGS, share_of="tweets"),
+    Panel("keyword", "keyword", TOP_KEYWORDS),
+)
+
+OVERVIEW_FIGURES = ("tweets", "users")
+OVERVIEW_PANELS = (
+    Panel("kpi", "kpi"),
+    Panel("dominant", "language", 1),
+    *COMMON_PANELS,
+    Panel("source", "source", TOP_SOURCES, share_of="tweets"),
+    Panel("source_pie", "source", PIE_SOURCES, share_of="panel"),
+)
+
+ENGAGEMENT_FIGURES = ("tweets", "users", "retweets", "locations")
+ENGAGEMENT_PANELS = (
+    Panel("kpi", "kpi"),
+    *COMMON_PANELS,
+    Panel("source", "source", PIE_SOURCES, share_of="panel"),
+    Panel("top_tweet", "top_tweet"),
+    Panel("impact", "impact"),
+    Panel("location", "location", TOP_LOCATIONS),
+    Panel("leading_location", "location", 1),
+)
+
+
+class Engagement(NamedTuple):
+    """The engagement dashboard: its panels, and its top tweets with author, text, day, language and client."""
+
+    panels: DataFrame
+    top_tweets: DataFrame
+
+
+def overview_report(tweets: DataFrame, langs: Sequence[str] | None = None) -> DataFrame:
+    """Key figures, daily volume, languages, hashtags, keywords and clients for a choice of languages."""
+    return overview_from_counts(_count_present_labels(select_tweets(tweets, langs).drop("user_location")))
 
-@dataclass(frozen=True)
-class Panel:
-    """A table in display order, and how to read it as labelled numbers.
 
-    `rank` restates the order for `stack_panels`. It defaults to falling values, and labels break ties.
-    """
+def engagement_report(
+    tweets: DataFrame, langs: Sequence[str] | None = None, include_retweets: bool = True
+) -> Engagement:
+    """Like the overview, with a retweet switch, the most retweeted tweets, their authors and locations."""
+    chosen = select_tweets(tweets, langs, include_retweets)
+    return engagement_from_counts(_count_present_labels(chosen), top_retweeted(chosen))
 
-    table: DataFrame
-    label: str
-    value: str = "n"
-    rank: Column | None = None
 
+def _count_present_labels(chosen: DataFrame) -> DataFrame:
+    """An export may lack a column, such as `source`. Its panels are then left out."""
+    return count_labels(chosen, [kind for kind, column in LABEL_COLUMNS.items() if column in chosen.columns])
 
-Report = dict[str, Panel]
 
+def overview_from_counts(counts: DataFrame) -> DataFrame:
+    """The overview dashboard for the result of `count_labels`."""
+    panels = fill_panels(label_entries(counts, split_keywords), OVERVIEW_PANELS, OVERVIEW_FIGURES)
+    label = F.when(F.col("panel") == "dominant", language_label("label")).otherwise(F.col("label"))
+    return panels.withColumn("label", label)
 
-def overview_report(tweets: DataFrame, langs: Sequence[str] | None = None) -> Report:
-    """Key figures, daily volume, languages, hashtags, keywords and clients for a choice of languages."""
-    chosen = select_tweets(tweets, langs)
-    dominant = top(language_counts(chosen), "lang", 1).withColumn("lang", language_label("lang"))
-    report = {
-        "kpi": _key_figures(chosen, ["tweets", "users"]),
-        "dominant": Panel(dominant, "lang"),
-        **_common_panels(chosen, split_keywords),
-    }
-    if "source" in chosen.columns:
-        report["source"] = Panel(source_share(chosen), "source_clean")
-        report["source_pie"] = Panel(top_sources(chosen), "source_clean")
-    return report
-
-
-def engagement_report(tweets: DataFrame, langs: Sequence[str] | None = None, include_retweets: bool = True) -> Report:
-    """Like the overview, with a retweet switch, the most retweeted tweets, their authors and locations."""
-    chosen = select_tweets(tweets, langs, include_retweets)
-    report = {
-        "kpi": _key_figures(chosen, ["tweets", "users", "retweets", "locations"]),
-        **_common_panels(chosen, word_keywords),
-    }
-    if "source" in chosen.columns:
-        report["source"] = Panel(top_sources(chosen), "source_clean")
-    return report | {
-        "top_tweet": Panel(top_retweeted(chosen), "place", "retweet_count", rank=F.col("place")),
-        "impact": Panel(retweet_impact(chosen), "user_handle", "retweets", rank=F.col("retweets")),
-        "location": Panel(top_locations(chosen), "user_location"),
-        "leading_location": Panel(leading_location(chosen), "user_location"),
-    }
-
-
-def _key_figures(chosen: DataFrame, names: list[str]) -> Panel:
-    figures = chosen.agg(*map(figure, names)).unpivot([], names, "figure", "n")
-    return Panel(figures, "figure", rank=F.array_position(F.lit(names), F.col("figure")))
-
-
-def _common_panels(chosen: DataFrame, tokenizer: Tokenizer) -> Report:
-    return {
-        "day": Panel(daily_timeline(chosen), "date_only", rank=F.lit(0)),
-        "language": Panel(language_share(chosen).orderBy(F.desc("n"), "lang"), "lang"),
-        "hashtag": Panel(top_hashtags(chosen), "hashtag"),
-        "keyword": Panel(top_keywords(chosen, tokenizer), "word"),
-    }
-
-
-def stack_panels(report: Report) -> DataFrame:
-    """A whole report as one table of `panel, label, n, pct` in display order, computed by one query."""
-
-    def rows(position: int, name: str, panel: Panel) -> DataFrame:
-        share = F.col("pct") if "pct" in panel.table.columns else F.lit(None).cast("double")
-        return panel.table.select(
-            F.lit(position).alias("position"),
-            (-F.col(panel.value) if panel.rank is None else panel.rank).alias("rank"),
-            F.lit(name).alias("panel"),
-            F.col(panel.label).cast("string").alias("label"),
-            F.col(panel.value).alias("n"),
-            share.alias("pct"),
-        )
-
-    stacked = reduce(DataFrame.union, (rows(i, name, panel) for i, (name, panel) in enumerate(report.items())))
-    return stacked.orderBy("position", "rank", "label").drop("position", "rank")
+
+def engagement_from_counts(counts: DataFrame, top_tweets: DataFrame) -> Engagement:
+    """The engagement dashboard for the results of `count_labels` and `top_retweeted`."""
+    entries = label_entries(counts, word_keywords).union(top_tweet_entries(top_tweets))
+    return Engagement(fill_panels(entries, ENGAGEMENT_PANELS, ENGAGEMENT_FIGURES), top_tweets)

@@ -1,53 +1,58 @@
 """Stored summaries that follow new loads without reading the tweets of earlier ones again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
 from fanpulse.operators.estimates import daily_user_sketches, merge_user_sketches
-from fanpulse.operators.figures import figure
+from fanpulse.operators.figures import figure, sums
 from fanpulse.operators.selection import having, is_retweet
-from fanpulse.schemas import STORED_TWEET
-from fanpulse.sources.table import Load, Table, by_day, no_rows
+from fanpulse.sources.table import UNPARTITIONED, Load, Table, by_day
 
 Step = Callable[[DataFrame], DataFrame]
 FOLLOWS_FACTS = "facts"
+
+ROLLUP_KEY = "date_only string, lang string, is_retweet boolean"
+ROLLUP_FACT = f"{ROLLUP_KEY}, user_handle string, tweets bigint, retweets bigint, favorites bigint"
+ROLLUP_ROW = f"{ROLLUP_KEY}, tweets bigint, users bigint, retweets bigint, favorites bigint"
+FIGURES_HEAD = "date_only string, lang string, tweets bigint, originals bigint"
+FIGURES_FACT = f"{FIGURES_HEAD}, user_handle string, user_location string, retweets bigint"
+FIGURES_ROW = f"{FIGURES_HEAD}, users bigint, locations bigint, retweets bigint"
 USER_SKETCH_ROW = "tweet_day date, tweets bigint, sketch binary"
 
 
+@dataclass(frozen=True)
 class Summary:
     """A result table, and the table of facts that it is computed from.
 
     Exact distinct counts cannot be added up from load to load. So `condense` reduces each load to facts, such
-    as one row per user and day, and `finish` recomputes the result for the partitions that got new facts.
-    `partition` must apply to facts and results alike, and `finish` must not look across partitions.
+    as one row per user and day, and `finish` recomputes the result for the partitions that got new facts. It must
+    not look across partitions. A large result is partitioned like the facts, and a small one not at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, condense: Step, finish: Step, partition: Column):
-        no_facts = condense(no_rows(spark, STORED_TWEET))
-        self._condense, self._finish = condense, finish
-        self.facts = Table(spark, f"{path}/facts", no_facts.schema, partition)
-        self.result = Table(spark, f"{path}/result", finish(no_facts).schema, partition)
+    facts: Table
+    result: Table
+    condense: Step
+    finish: Step
 
-    def refresh(self, tweets: DataFrame, load: Load) -> None:
+    def refresh(self, rows: DataFrame, load: Load) -> None:
         """Take in a load, once. Whatever an interrupted refresh left undone is made up for as well."""
-        self.facts.append(self._condense(tweets), load)
+        self.facts.append(self.condense(rows), load)
         self.facts.compact()
         facts = self.facts.contents()
         if stale := facts.partitions(written_after=self.result.contents().last_step(FOLLOWS_FACTS)):
-            self.result.rewrite(stale, self._finish(self.facts.read(stale)), Load(FOLLOWS_FACTS, facts.version))
+            unchanged = self.result.read([UNPARTITIONED]).where(~self.facts.partition.isin(*stale))
+            current = self.finish(self.facts.read(stale)).unionByName(unchanged)
+            self.result.rewrite({*stale, UNPARTITIONED}, current, Load(FOLLOWS_FACTS, facts.version))
 
     def read(self) -> DataFrame:
         """The current result."""
         return self.result.read()
 
 
-def _sums(names: Sequence[str]) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def daily_rollup(spark: SparkSession, path: str) -> Summary:
     """Tweets, users, retweets and favourites per day, language and kind of tweet."""
     group = ["date_only", "lang", "is_retweet"]
@@ -57,9 +62,10 @@ def daily_rollup(spark: SparkSession, path: str) -> Summary:
         return rows.agg(figure("tweets"), figure("retweets"), total("favorite_count").alias("favorites"))
 
     def per_group(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*group).agg(*_sums(["tweets"]), figure("users"), *_sums(["retweets", "favorites"]))
+        return facts.groupBy(*group).agg(figure("users"), *sums("tweets", "retweets", "favorites"))
 
-    return Summary(spark, path, per_user, per_group, by_day("date_only"))
+    facts = Table(spark, f"{path}/facts", ROLLUP_FACT, by_day("date_only"))
+    return Summary(facts, Table(spark, f"{path}/result", ROLLUP_ROW), per_user, per_group)
 
 
 def daily_key_figures(spark: SparkSession, path: str) -> Summary:
@@ -71,15 +77,14 @@ def daily_key_figures(spark: SparkSession, path: str) -> Summary:
         return rows.agg(figure("tweets"), F.count_if(~is_retweet()).alias("originals"), figure("retweets"))
 
     def per_group(facts: DataFrame) -> DataFrame:
-        distinct = figure("users"), figure("locations")
-        return facts.groupBy(*group).agg(*_sums(["tweets", "originals"]), *distinct, *_sums(["retweets"]))
+        return facts.groupBy(*group).agg(figure("users"), figure("locations"), *sums("tweets", "originals", "retweets"))
 
-    return Summary(spark, path, per_user_and_place, per_group, by_day("date_only"))
+    facts = Table(spark, f"{path}/facts", FIGURES_FACT, by_day("date_only"))
+    return Summary(facts, Table(spark, f"{path}/result", FIGURES_ROW), per_user_and_place, per_group)
 
 
 def refresh_user_sketches(tweets: DataFrame, path: str, load: Load) -> Table:
     """Fold a load into the table of daily user sketches, from which `rolling_users` answers day ranges."""
     table = Table(tweets.sparkSession, path, USER_SKETCH_ROW)
-    merged = merge_user_sketches(table.read().unionByName(daily_user_sketches(tweets)))
-    table.rewrite(table.contents().partitions(), merged, load)
+    table.rewrite([UNPARTITIONED], merge_user_sketches(table.read().unionByName(daily_user_sketches(tweets))), load)
     return table

@@ -83,6 +83,20 @@ def leading_location(spark: SparkSession, data_dir: str) -> DataFrame:
 LEADING_LOCATION_SQL = f"SELECT user_location, n FROM ({LOCATION_COUNTS_SQL}) WHERE place = 1"
 
 
+def town_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweets and users per town, with the many spellings of each merged."""
+    return places.town_counts(read_tweets(spark, data_dir))
+
+
+_TOWN = lower("trim(split_part(user_location, ',', 1), ' ')")
+
+TOWN_COUNTS_SQL = f"""
+SELECT town, count(*) AS tweets, count(DISTINCT user_handle) AS users, count(DISTINCT user_location) AS spellings,
+    first(user_location ORDER BY uses DESC, user_location) AS usual_spelling
+FROM (SELECT *, {_TOWN} AS town, count(*) OVER (PARTITION BY user_location) AS uses FROM stored_tweets)
+WHERE town <> '' GROUP BY town"""
+
+
 def host_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the located activity comes from each host city."""
     return places.host_city_activity(read_tweets(spark, data_dir), read_table(spark, data_dir, "host_cities"))
@@ -91,5 +105,5 @@ def host_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 HOST_CITY_ACTIVITY_SQL = f"""
 SELECT city, count(store_id) AS tweets, count(DISTINCT user_handle) AS users,
     100 * count(store_id) / (SELECT nullif(count(user_location), 0) FROM stored_tweets) AS pct
-FROM host_cities LEFT JOIN stored_tweets ON {lower("trim(split_part(user_location, ',', 1), ' ')")} = {lower("city")}
+FROM host_cities LEFT JOIN stored_tweets ON {_TOWN} = {lower("city")}
 GROUP BY city"""

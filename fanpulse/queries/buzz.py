@@ -44,6 +44,22 @@ SELECT CASE sign(margin) WHEN 1 THEN 'win' WHEN 0 THEN 'draw' ELSE 'loss' END AS
 FROM mentions GROUP BY ALL"""
 
 
+def fan_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's fans: the users who tag it more often than any other team."""
+    return buzz.fan_bases(*read_tables(spark, data_dir, "countries", "stored_tweets"))
+
+
+FAN_BASES_SQL = f"""
+WITH {STORED},
+teams AS (SELECT {team_tag("country")} AS tag, min(country) AS country FROM countries GROUP BY ALL),
+fans AS (
+    SELECT country, count(*) AS n, count(*) OVER (PARTITION BY user_handle) AS teams_tagged
+    FROM tagged JOIN teams USING (tag) WHERE user_handle IS NOT NULL GROUP BY user_handle, tag, country
+    QUALIFY row_number() OVER (PARTITION BY user_handle ORDER BY n DESC, tag) = 1)
+SELECT country, count(*) AS fans, count(*) FILTER (teams_tagged = 1) AS devoted_fans, sum(n)::BIGINT AS fan_tweets
+FROM fans GROUP BY country"""
+
+
 def scorer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweets that name each scorer on the day of the goal."""
     return buzz.scorer_mentions(*read_tables(spark, data_dir, "match_goals", "stored_tweets"))

@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fanpulse.functions import labels
 from fanpulse.operators import figures
 from fanpulse.plans import reports
+from fanpulse.plans.report_cache import ReportCache
 from fanpulse.queries.sql import CLIENT, SPLIT_KEYWORDS, WORD_KEYWORDS
+from fanpulse.scratch import scratch_path
 from fanpulse.sources.datasets import read_tweets, table_path
 from fanpulse.sources.store import load_tweets
+from fanpulse.sources.table import Load
 
 _OF_ALL = "100 * n / (SELECT count(*) FROM chosen)"
 _OF_PANEL = "100 * n / sum(n) OVER ()"
@@ -30,7 +33,7 @@ UNION ALL SELECT 'kpi', 'users', count(DISTINCT user_handle), NULL FROM chosen
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel of the overview dashboard over the whole store, as one table in display order."""
-    return reports.stack_panels(reports.overview_report(load_tweets(spark, table_path(data_dir, "stored_tweets"))))
+    return reports.overview_report(load_tweets(spark, table_path(data_dir, "stored_tweets")))
 
 
 OVERVIEW_REPORT_SQL = f"""
@@ -45,7 +48,7 @@ UNION ALL (
 
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel of the engagement dashboard over the whole store, as one table in display order."""
-    return reports.stack_panels(reports.engagement_report(load_tweets(spark, table_path(data_dir, "stored_tweets"))))
+    return reports.engagement_report(load_tweets(spark, table_path(data_dir, "stored_tweets"))).panels
 
 
 _TOP_TEN = """(
@@ -68,6 +71,17 @@ UNION ALL SELECT 'impact', user_handle, coalesce(sum(retweet_count), 0)::BIGINT,
 ENGAGEMENT_REPORT_SQL = f"WITH chosen AS (FROM stored_tweets) {ENGAGEMENT_PANELS}"
 
 
+def cached_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engagement dashboard for French and Portuguese originals, answered from counts stored for all filters."""
+    cache = ReportCache(spark, scratch_path(spark, "report-cache"))
+    cache.add(read_tweets(spark, data_dir), Load("stored_tweets"))
+    return cache.engagement_report(["fr", "pt"], include_retweets=False).panels
+
+
+CACHED_ENGAGEMENT_REPORT_SQL = f"""
+WITH chosen AS (FROM stored_tweets WHERE lang IN ('fr', 'pt') AND is_retweet_id IS NULL) {ENGAGEMENT_PANELS}"""
+
+
 def filter_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures for every choice of languages and of the retweet switch."""
     return figures.filter_kpi_cube(read_tweets(spark, data_dir))

@@ -34,6 +34,28 @@ SELECT team, count(*) AS games,
 FROM games GROUP BY team"""
 
 
+def group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each group as its games give it, beside the places that were declared."""
+    return football.group_standings(*read_tables(spark, data_dir, "match_results", "countries"))
+
+
+GROUP_STANDINGS_SQL = f"""
+WITH {_GAMES},
+listed AS (
+    SELECT group_name, country, min(group_ranking) AS declared_place
+    FROM countries WHERE group_name IS NOT NULL GROUP BY ALL),
+records AS (
+    SELECT group_name, country, count(team) AS games,
+        3 * count(*) FILTER (scored > conceded) + count(*) FILTER (scored = conceded) AS points,
+        coalesce(sum(scored - conceded), 0)::BIGINT AS goal_difference, coalesce(sum(scored), 0)::BIGINT AS goals_for,
+        declared_place
+    FROM listed LEFT JOIN games ON team = country AND stage LIKE 'Group%' GROUP BY ALL)
+SELECT group_name,
+    row_number() OVER (PARTITION BY group_name ORDER BY [points, goal_difference, goals_for] DESC, country) AS place,
+    * EXCLUDE (group_name)
+FROM records"""
+
+
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scorers ranked by goals, own goals left out."""
     return football.top_scorers(read_table(spark, data_dir, "match_goals"))
@@ -111,6 +133,23 @@ SELECT match_date, home, away, goals,
 FROM searched"""
 
 
+def repair_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every goal row, filed under its likely match and with its team spelled as that match does."""
+    return audits.repair_goals(*read_tables(spark, data_dir, "match_goals", "match_results"))
+
+
+REPAIR_GOALS_SQL = f"""
+WITH read_as AS (
+    SELECT *, CASE WHEN team_scored IN (home, away) THEN team_scored
+        WHEN upper(trim(team_scored, ' ')) = upper(trim(home, ' ')) THEN home
+        WHEN upper(trim(team_scored, ' ')) = upper(trim(away, ' ')) THEN away ELSE team_scored END AS team
+    FROM match_goals LEFT JOIN ({ORPHAN_GOALS_SQL}) USING (match_date, home, away))
+SELECT coalesce(likely_date, match_date) AS match_date, stage, if(cause = 'sides_swapped', away, home) AS home,
+    if(cause = 'sides_swapped', home, away) AS away, team AS team_scored, player_scored, goal_time, own_goal, penalty,
+    nullif(cause, 'unknown') AS refiled, team IS DISTINCT FROM team_scored AS respelled
+FROM read_as"""
+
+
 def score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches whose declared score disagrees with their goal rows."""
     return audits.score_audit(*read_tables(spark, data_dir, "match_results", "match_goals"))
@@ -144,3 +183,24 @@ SELECT DISTINCT country, group_score AS declared_points,
     if(group_score IS NULL, 'no_points', 'wrong_points') AS problem
 FROM countries LEFT JOIN earned USING (country) WHERE group_score IS DISTINCT FROM computed_points
 UNION ALL SELECT country, NULL, points, n, 'not_listed' FROM earned ANTI JOIN countries USING (country)"""
+
+
+def progress_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams whose declared progress in the knock-out stages does not follow from their matches."""
+    return audits.progress_audit(*read_tables(spark, data_dir, "match_results", "countries"))
+
+
+PROGRESS_AUDIT_SQL = """
+WITH earned AS (
+    SELECT unnest([home, away]) AS country, CASE stage WHEN 'Last-16' THEN 'last16' WHEN 'QFinals' THEN 'qfinals'
+        WHEN 'SFinals' THEN 'sfinals' WHEN 'Final' THEN 'finals' END AS flag
+    FROM match_results
+    UNION SELECT CASE WHEN home_goals > away_goals THEN home WHEN home_goals < away_goals THEN away
+        WHEN home_pk_made > away_pk_made THEN home WHEN home_pk_made < away_pk_made THEN away END, 'winner'
+    FROM match_results WHERE stage = 'Final' AND home_goals + away_goals IS NOT NULL),
+listed AS (
+    SELECT DISTINCT country, unnest(['last16', 'qfinals', 'sfinals', 'finals', 'winner']) AS flag,
+        unnest([last16, qfinals, sfinals, finals, winner]) AS declared
+    FROM countries)
+SELECT listed.*, if(earned.flag IS NULL, 'N', 'Y') AS computed
+FROM listed LEFT JOIN earned USING (country, flag) WHERE declared IS DISTINCT FROM computed"""

@@ -18,6 +18,9 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that repeat their steps then reuse the generated code. No job adds artifacts to its session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fanpulse.folders import Folder
 from fanpulse.operators.cleaning import file_order, is_input_file, parse_lines
-from fanpulse.operators.ranking import SLICE, slice_by_range, with_running
-from fanpulse.operators.skew import broadcast_if_few
+from fanpulse.operators.ranking import slice_by_range, with_running
+from fanpulse.operators.skew import are_few
 from fanpulse.schemas import RAW_TWEET
 
 log = logging.getLogger(__name__)
@@ -57,14 +57,13 @@ def _without_line_end(line: str) -> Column:
 
 
 def _first_ids(files: DataFrame, max_files: int | None) -> DataFrame:
-    """The `start` of each file's range of line ids. A listing of unknown length is summed in slices."""
+    """The `start` of each file's range of line ids. A listing that is too long to broadcast is summed in slices."""
     width = F.col("file_size") + TASK_LINES
-    if max_files is None:
-        sliced = slice_by_range(files, file_order())
-        ranges, max_files = with_running(sliced, file_order(), end=width), sliced.count()
-    else:
+    start = (F.col("end") - width).alias("start")
+    if are_few(max_files or files.count()):
         ranges = files.withColumn("end", F.sum(width).over(Window.orderBy(*file_order())))
-    return broadcast_if_few(ranges.select("file_name", (F.col("end") - width).alias("start")), max_files)
+        return F.broadcast(ranges.select("file_name", start))
+    return with_running(slice_by_range(files, file_order()), file_order(), end=width).select("file_name", start)
 
 
 def number_lines(lines: DataFrame, files: DataFrame, max_files: int | None = None) -> DataFrame:

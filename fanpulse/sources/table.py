@@ -16,7 +16,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,6 +27,8 @@ from fanpulse.folders import Folder
 from fanpulse.functions.times import parse_day
 
 PART = "part"
+# The one partition of a table that is given no rule for them.
+UNPARTITIONED = "all"
 CONTENTS_FILE = "_contents.json"
 PUBLISHED = "[0-9]*-{add,edit}"
 
@@ -38,7 +40,7 @@ class Load(NamedTuple):
     step: int = 0
 
 
-@dataclass
+@dataclass(frozen=True)
 class Contents:
     """One version of a table: its live folders, the last step of each load, and its greatest serial."""
 
@@ -50,9 +52,18 @@ class Contents:
     def last_step(self, name: str) -> int:
         return self.steps.get(name, -1)
 
+    def has(self, load: Load | None) -> bool:
+        return load is not None and load.step <= self.last_step(load.name)
+
     def partitions(self, written_after: int = 0) -> set[str]:
         return {_partition(folder) for folder in self.folders if _version(folder) > written_after}
 
+    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        return [folder for folder in self.folders if partitions is None or _partition(folder) in partitions]
+
+    def without(self, folders: Collection[str]) -> Self:
+        return replace(self, folders=sorted(set(self.folders) - set(folders)))
+
 
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])
@@ -62,6 +73,10 @@ def _partition(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _was_appended(folder: str) -> bool:
+    return folder.partition("/")[0].endswith("-add")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame. The limit tells Spark that it is empty, so reading it runs no job."""
     return spark.createDataFrame([], schema).limit(0)
@@ -107,7 +122,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
-        self.partition = F.lit("all") if partition is None else partition.cast("string")
+        self.partition = F.lit(UNPARTITIONED) if partition is None else partition.cast("string")
         self._serial = F.lit(0) if serial is None else F.col(serial)
         self._spread_by = spread_by
         self._folder = Folder(spark, self.path)
@@ -127,11 +142,13 @@ class Table:
 
     def has(self, load: Load | None) -> bool:
         """Whether a load was applied already."""
-        return load is not None and load.step <= self.contents().last_step(load.name)
+        return self.contents().has(load)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or of some of its partitions."""
-        folders = [f for f in self.contents().folders if partitions is None or _partition(f) in partitions]
+        return self._read(self.contents().folders_of(partitions))
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
@@ -146,15 +163,15 @@ class Table:
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows."""
-        if not self.has(load):
-            self._publish("add", self.contents(), rows, load)
+        old = self.contents()
+        if not old.has(load):
+            self._publish("add", old, rows, load)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None) -> None:
-        """Exchange the rows of some partitions for new ones, which may be computed from the old."""
-        if not self.has(load):
-            kept = self.contents()
-            kept.folders = [folder for folder in kept.folders if _partition(folder) not in partitions]
-            self._publish("edit", kept, rows, load)
+        """Drop the rows of some partitions and add new rows, to any partition. They may be computed from the old."""
+        old = self.contents()
+        if not old.has(load):
+            self._publish("edit", old.without(old.folders_of(partitions)), rows, load)
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh with these rows, forgetting all earlier loads."""
@@ -163,11 +180,12 @@ class Table:
         self._publish("edit" if old.version else "add", kept, rows, None)
 
     def compact(self, max_folders: int = 32) -> None:
-        """Rewrite the partitions that many small appends have scattered."""
-        sizes = Counter(map(_partition, self.contents().folders))
-        scattered = {partition for partition, folders in sizes.items() if folders > max_folders}
-        if scattered:
-            self.rewrite(scattered, self.read(scattered))
+        """Merge the appends to each partition that has more than `max_folders` of them. No row is merged twice."""
+        old = self.contents()
+        appended = list(filter(_was_appended, old.folders))
+        appends = Counter(map(_partition, appended))
+        if scattered := [folder for folder in appended if appends[_partition(folder)] > max_folders]:
+            self._publish("edit", old.without(scattered), self._read(scattered), None)
 
     def unused_paths(self) -> list[str]:
         """Folders of old versions and unfinished writes. They may be removed while the table is idle."""

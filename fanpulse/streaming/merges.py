@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fanpulse.functions.times import day_string
+from fanpulse.functions.times import HOUR, day_string
 from fanpulse.operators.bursts import SESSION_GAP, merge_sessions, session_pieces
-from fanpulse.operators.retweets import early_retweets, retweet_events
+from fanpulse.operators.retweets import count_early_pairs, early_pairs, retweet_events
 from fanpulse.operators.selection import having
+from fanpulse.plans.report_cache import ReportCache
 from fanpulse.plans.summaries import Summary, daily_key_figures
 from fanpulse.sources.table import Load, Table, by_day, by_id_range
 from fanpulse.streaming.runner import start_batches
@@ -22,6 +23,8 @@ LATEST_TWEET_ROW = """
     user_handle string, created_ts timestamp, retweet_count bigint, favorite_count bigint
 """
 SESSION_ROW = "user_handle string, first_ts timestamp, last_ts timestamp, tweets bigint, retweet_rows bigint"
+RETWEET_EVENT_ROW = "original_id string, retweet_id string, user_handle string, created_ts timestamp"
+EARLY_RETWEETS_ROW = "original_id string, retweets bigint, users bigint, first_retweet_ts timestamp"
 
 
 def open_latest_tweets(spark: SparkSession, path: str) -> Table:
@@ -85,12 +88,33 @@ def stream_dashboard_counts(tweets: DataFrame, path: str, every: str | None = No
     return start_batches(needed, daily_key_figures(tweets.sparkSession, path).refresh, path, every)
 
 
+def stream_report_cache(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep a `ReportCache` current."""
+    return start_batches(tweets, ReportCache(tweets.sparkSession, path).add, path, every)
+
+
 def open_early_retweets(spark: SparkSession, path: str) -> Summary:
     """One row per original that was retweeted within its first hour."""
-    return Summary(spark, path, retweet_events, early_retweets, by_id_range("original_id"))
+    pairs = Table(spark, f"{path}/pairs", RETWEET_EVENT_ROW, by_id_range("original_id"))
+    result = Table(spark, f"{path}/result", EARLY_RETWEETS_ROW, pairs.partition)
+    return Summary(pairs, result, lambda found: found, count_early_pairs)
 
 
 def stream_early_retweets(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the summary of `open_early_retweets` current. Original and retweet may arrive in any order."""
-    needed = tweets.select("tweet_id", "is_retweet_id", "user_handle", "created_ts")
-    return start_batches(needed, open_early_retweets(tweets.sparkSession, path).refresh, path, every)
+    """Keep the summary of `open_early_retweets` current. Original and retweet may arrive in any order.
+
+    Postings and retweets wait for partners in a table by day, and a batch only looks at the days within an hour of
+    its own rows. So retweets of old tweets, which every batch has, do not make it read the whole history.
+    """
+    summary = open_early_retweets(tweets.sparkSession, path)
+    events = Table(tweets.sparkSession, f"{path}/events", RETWEET_EVENT_ROW, by_day(day_string("created_ts")))
+    reach = F.array(*(F.timestamp_seconds(F.unix_seconds("created_ts") + shift) for shift in (-HOUR, HOUR)))
+
+    def pair(batch: DataFrame, load: Load) -> None:
+        arrived = retweet_events(batch)
+        nearby = events.partitions_of(having(batch, "created_ts").select(F.explode(reach).alias("created_ts")))
+        summary.refresh(early_pairs(arrived, events.read(nearby)), load)
+        events.append(arrived, load)
+        events.compact()
+
+    return start_batches(tweets.select("tweet_id", "is_retweet_id", "user_handle", "created_ts"), pair, path, every)

@@ -16,7 +16,8 @@ from fanpulse.operators.football import best_rankings
 from fanpulse.operators.hashtags import TOP_HASHTAGS, explode_hashtags
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import having
-from fanpulse.sources.table import Load, Table, by_day
+from fanpulse.operators.skew import fits_broadcast
+from fanpulse.sources.table import Load, Table, by_month
 from fanpulse.streaming.runner import start_batches
 
 HASHTAG_WINDOW_ROW = "window_start timestamp, place bigint, hashtag string, n bigint"
@@ -29,20 +30,20 @@ def _timed(tweets: DataFrame, lateness: str | None) -> DataFrame:
 
 
 def _upsert(table: Table, changed: DataFrame, merge: Callable[[DataFrame], DataFrame], load: Load) -> None:
-    """Merge changed counts with the table's rows of the same days."""
+    """Merge changed counts with the table's rows of the same months."""
     # Spark commits a batch's state only if the batch is computed in full, so even a replayed batch is.
     changed.persist()
     try:
-        if days := table.partitions_of(changed):
+        if months := table.partitions_of(changed):
             # The table comes first, because the batch's own session has adaptive execution switched off.
-            table.rewrite(days, merge(table.read(days).select(*changed.columns).union(changed)), load)
+            table.rewrite(months, merge(table.read(months).select(*changed.columns).union(changed)), load)
     finally:
         changed.unpersist()
 
 
 def open_hashtag_windows(spark: SparkSession, path: str) -> Table:
     """The leading hashtags of each hour-long window. A window starts every ten minutes."""
-    return Table(spark, path, HASHTAG_WINDOW_ROW, by_day(day_string("window_start")))
+    return Table(spark, path, HASHTAG_WINDOW_ROW, by_month(day_string("window_start")))
 
 
 def stream_hashtag_windows(
@@ -67,7 +68,7 @@ def stream_hashtag_windows(
 
 def open_team_buzz(spark: SparkSession, path: str) -> Table:
     """The tweets that tag each team in each UTC hour, with the team's best world ranking."""
-    return Table(spark, path, TEAM_BUZZ_ROW, by_day(day_string("hour_start")))
+    return Table(spark, path, TEAM_BUZZ_ROW, by_month(day_string("hour_start")), spread_by=["country"])
 
 
 def stream_team_buzz(
@@ -76,11 +77,14 @@ def stream_team_buzz(
     """Keep the table of `open_team_buzz` current, for a country table that stands still."""
     table = open_team_buzz(tweets.sparkSession, path)
     teams = best_rankings(countries).withColumns({"country": F.col("team"), "tag": team_tag("team")})
+    uses = _timed(tweets, lateness).select("created_ts", F.explode(tag_set("hashtags")).alias("tag"))
+    # Where it costs no shuffle, tags that name no team are kept out of the state.
+    team_tags = countries.select(team_tag("country").alias("tag"))
+    if fits_broadcast(team_tags):
+        uses = uses.join(F.broadcast(team_tags), "tag", "left_semi")
     # Counting comes before the join, so a popular tag brings one row per hour to it.
     counts = (
-        _timed(tweets, lateness)
-        .select("created_ts", F.explode(tag_set("hashtags")).alias("tag"))
-        .groupBy(F.window("created_ts", "1 hour"), "tag")
+        uses.groupBy(F.window("created_ts", "1 hour"), "tag")
         .agg(F.count("*").alias("tweets"))
         .join(teams, "tag")
         .select("country", F.col("window.start").alias("hour_start"), "tweets", "world_ranking")

@@ -1,11 +1,15 @@
 """The session and datasets that all tests share."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager, nullcontext
+
 import pytest
 
 from fanpulse.operators import skew
+from fanpulse.queries import sql_for
 from fanpulse.session import build_session
 from tests.odd_data import write_odd_dataset
-from tests.support import write_dataset
+from tests.support import assert_matches_sql, assert_scalable_plan, sample_dir, write_dataset
 
 # Plans as on a large cluster: every join shuffles, and no shuffle collapses into one partition.
 LARGE_DATA_SETTINGS = {
@@ -13,6 +17,7 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
 }
+QUERIES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +25,9 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Tests are short, so quick compilation serves them better than fast code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "ERROR",
         # Far from UTC and not on the hour, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -27,28 +35,56 @@ def spark():
     return build_session("fanpulse-tests", settings)
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
+@contextmanager
+def changed_settings(spark, settings: dict[str, str]):
+    with ExitStack() as undo:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
             spark.conf.set(key, value)
+        yield
+
+
+@contextmanager
+def plans_of_large_data(spark):
+    with changed_settings(spark, LARGE_DATA_SETTINGS), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_HEAVY_ROWS", 2)
+        patch.setattr(skew, "MIN_SKEWED_BYTES", 0)
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+        yield
+
 
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
+def as_if_large(spark):
     """Make small inputs take the paths of large ones: shuffled joins, several slices and salted keys."""
-    configure(LARGE_DATA_SETTINGS)
-    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 2)
-    monkeypatch.setattr(skew, "MIN_SKEWED_BYTES", 0)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    with plans_of_large_data(spark):
+        yield
+
+
+@pytest.fixture(scope="module", params=["sample data", "odd rows with the plans of large data", "empty tables"])
+def comparisons(request, spark, odd_dir, empty_dir):
+    """Compare the `query` of each selected test of a module with its SQL, and give the outcomes as futures.
+
+    A query on small data leaves most cores idle, so several run at once.
+    """
+    is_odd = request.param.startswith("odd")
+    data_dir = odd_dir if is_odd else empty_dir if request.param.startswith("empty") else sample_dir("sf0.01")
+    selected = [getattr(item, "callspec", None) for item in request.session.items if item.module is request.module]
+    queries = [test.params["query"] for test in selected if test and test.params.get("comparisons") == request.param]
+
+    def compare(query) -> None:
+        result = query(spark, data_dir)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, data_dir, sql_for(query))
+
+    with plans_of_large_data(spark) if is_odd else nullcontext(), ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        return {query: pool.submit(compare, query) for query in queries}
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,8 @@ import io
 import json
 import math
 import os
+import re
+import threading
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -18,6 +20,7 @@ from fanpulse.schemas import DATASET_TABLES
 from fanpulse.sources.datasets import table_path
 
 KICK_OFF = datetime(2025, 6, 2, 12)
+STANDARD_OUTPUT = threading.Lock()
 
 
 def sample_dir(name: str) -> str:
@@ -97,11 +100,16 @@ def _sort_key(value):
 
 def physical_plan(result: DataFrame) -> str:
     """What `explain` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with STANDARD_OUTPUT, redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
 
 
+def assert_scalable_plan(result: DataFrame) -> None:
+    """The plan has no cross join and calls no Python function per row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with a dataset's tables as views."""
     with duckdb.connect() as connection:

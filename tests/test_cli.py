@@ -31,6 +31,7 @@ def test_a_store_from_first_load_to_dashboard(run, tmp_path):
     assert ("kpi", "tweets", 1, None) in run("overview", store, "--langs", "fr")
     assert run("delete", tuesday, store) == [("2025-06-02", 2, 1, 1)]
     assert ("kpi", "retweets", 4, None) in run("engagement", store, "--no-retweets")
+    assert run("engagement", store, "--top-tweets") == [(1, None, 4, "4", "goal", "2025-06-02", "EN", "Unknown")]
 
 
 def test_an_export_must_be_imported_before_it_can_be_changed(run, tmp_path):
@@ -55,6 +56,9 @@ def test_results_and_live_tables(spark, run, tmp_path):
     assert tuples(daily_key_figures(spark, counts).read(), "tweets") == [(1,)]
     assert tuples(open_team_buzz(spark, teams).read(), "country", "world_ranking") == [("Ostia", 4)]
 
+    main(["follow", "report-cache", store, str(tmp_path / "cache")])
+    assert ("hashtag", "Ostia", 1, 100) in run("overview", tmp_path / "cache", "--cached")
+
 
 def test_queries_are_listed_and_run_by_name(run, capsys):
     main(["queries"])

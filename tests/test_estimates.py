@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from fanpulse.operators.estimates import QUANTILES, dashboard_sample, rolling_users
+from fanpulse.operators.estimates import QUANTILES, approx_engagement_quantiles, dashboard_sample, rolling_users
 from fanpulse.plans.summaries import refresh_user_sketches
 from fanpulse.queries import estimates
 from fanpulse.queries.sql import STORED, WORD_KEYWORDS
@@ -100,6 +100,12 @@ def test_engagement_quantiles(spark, data_dir):
             assert first - slack <= quantile * len(values) <= last + slack
 
 
+def test_quantiles_are_stored_values_even_where_a_double_could_not_tell_them_apart(spark):
+    huge = 2**62
+    tweets = stored(spark, *({"followers": huge + number} for number in range(1, 10))).repartition(3)
+    assert tuples(approx_engagement_quantiles(tweets)) == [("en", "followers", 9, huge + 5, *[huge + 9] * 3)]
+
+
 def test_the_sample_is_even_weighted_and_repeatable(spark, data_dir):
     placed = """
         SELECT store_id, date_only, lang, user_handle, text, count(*) OVER (PARTITION BY date_only, lang) AS size,

@@ -4,7 +4,6 @@ import pytest
 
 from fanpulse.operators.cleaning import dropped_lines, input_lines, tweets_from_lines
 from fanpulse.plans import ingest
-from fanpulse.plans.reports import stack_panels
 from fanpulse.sources import feed
 from fanpulse.sources.datasets import read_table
 from fanpulse.sources.store import load_tweets, open_store
@@ -87,7 +86,7 @@ def test_a_missing_folder_leaves_the_store_and_an_empty_one_empties_it(spark, fo
 
 def test_the_report_is_filtered_but_the_store_is_not(spark, folder, store_path):
     report = ingest.ingest_and_report(spark, folder, store_path, ["fr"], include_retweets=False)
-    assert set(tuples(stack_panels(report), "panel", "n")) == {("kpi", 0)}
+    assert set(tuples(report.panels, "panel", "n")) == {("kpi", 0)}
     assert stored_ids(spark, store_path) == IN_ORDER
 
 

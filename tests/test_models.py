@@ -209,3 +209,10 @@ def test_a_rumour_needs_both_the_wording_and_the_spread(spark, as_if_large):
     assert (rumour["retweets"], rumour["users"], rumour["max_depth"], rumour["first_hour_share"]) == (6, 6, 6, 1)
     assert rumour["wording_score"] == pytest.approx(1)
     assert found["news"]["rumour_score"] == 0
+
+
+def test_only_a_small_share_of_claims_stands_out(spark):
+    claims = records(queries.rumour_detection(spark, sample_dir("sf0.01")))
+    flagged, others = ([row["rumour_score"] for row in claims if row["is_likely_rumour"] is it] for it in (True, False))
+    assert 0 < len(flagged) < len(claims) / 5
+    assert min(flagged) > sorted(others)[len(others) * 9 // 10]

@@ -1,29 +1,12 @@
 """Every ready-made query that has a DuckDB statement returns what the statement does."""
 
-import re
-
 import pytest
 
 from fanpulse.queries import catalogue, sql_for
-from tests.support import assert_matches_sql, physical_plan, sample_dir
 
 STATED = {name: query for name, query in catalogue().items() if sql_for(query)}
-each_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-
-
-@each_query
-def test_on_sample_data(spark, query):
-    data_dir = sample_dir("sf0.001")
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_for(query))
-
-
-@each_query
-def test_on_odd_rows_with_the_plans_of_large_data(spark, as_if_large, odd_dir, query):
-    result = query(spark, odd_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, odd_dir, sql_for(query))
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql_for(query))
+@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

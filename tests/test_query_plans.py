@@ -20,9 +20,11 @@ def test_the_dashboard_filters_reach_the_scan(plan):
     assert "IsNull(is_retweet_id)" in pushed
 
 
-@pytest.mark.parametrize("name", ["overview_report", "engagement_report"])
-def test_a_report_reads_the_texts_once(plan, name):
-    assert len(re.findall(r"ReadSchema: .*\btext:", plan(name))) == 1
+@pytest.mark.parametrize(("name", "scans"), [("overview_report", 1), ("engagement_report", 2)])
+def test_a_report_shares_its_scan_among_panels_and_reads_the_texts_once(plan, name, scans):
+    schemas = re.findall(r"ReadSchema: (.*)", plan(name))
+    assert len(schemas) == scans
+    assert sum("text:" in schema for schema in schemas) == 1
 
 
 @pytest.mark.parametrize("name", ["hashtag_counts", "filter_kpi_cube", "retweet_spread", "store_quality_by_day"])
@@ -43,7 +45,10 @@ def test_top_lists_do_not_sort_everything(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_top_hashtags", "trending_hashtags", "daily_distinctive_keywords", "dashboard_sample"]
+    "name",
+    ["daily_top_hashtags", "trending_hashtags", "daily_distinctive_keywords", "dashboard_sample", "overview_report"],
 )
-def test_top_lists_per_group_are_cut_before_the_shuffle(plan, name):
+def test_top_lists_per_group_are_cut_before_the_shuffle(plan, monkeypatch, name):
+    # Saving the draw of the sample would hide its plan.
+    monkeypatch.setattr("fanpulse.operators.estimates.materialize", lambda rows: rows)
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))

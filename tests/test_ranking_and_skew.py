@@ -79,6 +79,13 @@ def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure,
     assert max(sizes) < 60_000 / 8
 
 
+def test_a_sample_finds_the_heavy_keys_and_cuts_each_by_its_own_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HEAVY_ROWS", 1_000)
+    key = F.when(F.col("id") < 62_000, -1).when(F.col("id") < 75_000, -2).otherwise(F.col("id"))
+    heavy = skew.HeavyKeys(spark.range(100_000).withColumn("key", key), ["key"])
+    assert sorted(heavy.pieces.values()) == [2, 8]
+
+
 def test_joins_that_would_repeat_copied_rows_are_refused(table):
     with pytest.raises(ValueError, match="full"):
         skew.skew_join(table, table, ["key"], "full")

@@ -2,9 +2,12 @@
 
 import pytest
 
-from fanpulse.plans.reports import engagement_report, overview_report, stack_panels
+from fanpulse.plans.report_cache import ReportCache
+from fanpulse.plans.reports import engagement_report, overview_report
+from fanpulse.sources.datasets import read_tweets
 from fanpulse.sources.store import load_tweets
-from tests.support import at, records, stored
+from fanpulse.sources.table import Load
+from tests.support import Crash, at, crash, records, stored
 
 PHONE = '<a href="u">Phone</a>'
 NEXT_DAY = at(86_400)
@@ -27,7 +30,7 @@ def tweets(spark):
 
 def panels(report) -> dict[str, list[tuple]]:
     found = {}
-    for row in records(stack_panels(report)):
+    for row in records(getattr(report, "panels", report)):
         share = () if row["pct"] is None else (pytest.approx(row["pct"]),)
         found.setdefault(row["panel"], []).append((row["label"], row["n"], *share))
     return found
@@ -58,7 +61,7 @@ def test_engagement_panels(tweets):
 
 
 def test_top_tweets_come_with_their_details(tweets):
-    first, *_ = records(engagement_report(tweets)["top_tweet"].table)
+    first, *_ = records(engagement_report(tweets).top_tweets)
     assert list(first.values()) == [1, "ana", 1_007, "1,007", ROWS[2][3], "2025-06-03", "EN", "Unknown"]
 
 
@@ -79,10 +82,36 @@ def test_a_store_without_a_source_column_has_no_source_panels(spark, tweets, tmp
     tweets.drop("source").write.partitionBy("date_only").parquet(path)
     export = load_tweets(spark, path)
     assert not {"source", "source_pie"} & {*panels(overview_report(export)), *panels(engagement_report(export))}
-    assert {row["source_clean"] for row in records(engagement_report(export)["top_tweet"].table)} == {"N/A"}
+    assert {row["source_clean"] for row in records(engagement_report(export).top_tweets)} == {"N/A"}
 
 
 def test_an_empty_folder_is_an_empty_store_but_a_missing_one_is_an_error(spark, tmp_path):
     assert load_tweets(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileNotFoundError):
         load_tweets(spark, str(tmp_path / "missing"))
+
+
+def test_all_days_are_shown_and_ten_top_tweets_are_in_numeric_order(spark):
+    tweets = stored(spark, *({"created_ts": at(day * 86_400), "retweet_count": 1} for day in range(30, 0, -1)))
+    found = panels(engagement_report(tweets))
+    assert found["day"] == [(at(day * 86_400).date().isoformat(), 1) for day in range(1, 31)]
+    assert found["top_tweet"] == [(str(place), 1) for place in range(1, 11)]
+
+
+def test_the_cache_answers_like_the_store_and_counts_each_load_once(spark, odd_dir, tmp_path, monkeypatch):
+    tweets, cache = read_tweets(spark, odd_dir), ReportCache(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        cache.overview_report()
+
+    early, late = tweets.where("store_id < 4e11"), tweets.where("store_id >= 4e11")
+    with monkeypatch.context() as patch:
+        patch.setattr(cache.top_tweets, "append", crash)
+        with pytest.raises(Crash):
+            cache.add(early, Load("early"))
+    cache.add(early, Load("early"))
+    cache.add(late, Load("late"))
+
+    assert records(cache.overview_report(["en", "pt"])) == records(overview_report(tweets, ["en", "pt"]))
+    for filters in ((None, True), (["fr"], False), ([], True)):
+        for cached, computed in zip(cache.engagement_report(*filters), engagement_report(tweets, *filters)):
+            assert records(cached) == records(computed)

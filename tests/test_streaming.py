@@ -28,7 +28,7 @@ def run_but_die_after(method: str, start) -> None:
             start().awaitTermination()
 
 
-def play(spark, folder: Path, job, first: list[dict], second: list[dict], **options) -> str:
+def play(spark, folder: Path, job, first: list[dict], second: list[dict], die_after: str = "rewrite", **options) -> str:
     """Deliver two batches, of which the first is replayed after a crash, and return the table's path."""
     inbox, path = str(folder / "inbox"), str(folder / "live")
 
@@ -36,7 +36,7 @@ def play(spark, folder: Path, job, first: list[dict], second: list[dict], **opti
         return job(follow_tweets(spark, inbox), path=path, **options)
 
     stored(spark, *first).write.parquet(f"{inbox}/1")
-    run_but_die_after("rewrite", start)
+    run_but_die_after(die_after, start)
     start().awaitTermination()
     stored(spark, *second).write.parquet(f"{inbox}/2")
     start().awaitTermination()
@@ -96,10 +96,20 @@ def test_a_late_row_joins_two_sessions_across_midnight(spark, tmp_path):
 
 def test_a_retweet_may_arrive_before_its_original(spark, tmp_path):
     retweet = {"tweet_id": "r", "is_retweet_id": "o", "created_ts": at(3_600)}
-    path = play(spark, tmp_path, merges.stream_early_retweets, [retweet], [{"tweet_id": "o"}, retweet])
+    path = play(spark, tmp_path, merges.stream_early_retweets, [retweet], [{"tweet_id": "o"}, retweet], "append")
     assert tuples(merges.open_early_retweets(spark, path).read()) == [("o", 1, 1, at(3_600))]
 
 
+def test_retweets_pair_across_midnight_and_late_ones_leave_old_results_alone(spark, tmp_path):
+    midnight, week, old = 12 * 3_600, 7 * 86_400, str(1 << 50)
+    first = [{"tweet_id": old, "created_ts": at(-week)}, {"is_retweet_id": old, "created_ts": at(-week)}]
+    first += [{"tweet_id": "o", "created_ts": at(midnight - 3_600)}]
+    second = [{"is_retweet_id": "o", "created_ts": at(midnight)}, {"is_retweet_id": old, "created_ts": at(week)}]
+    summary = merges.open_early_retweets(spark, play(spark, tmp_path, merges.stream_early_retweets, first, second))
+    assert tuples(summary.read()) == [(old, 1, 1, at(-week)), ("o", 1, 1, at(midnight))]
+    assert summary.result.contents().partitions(written_after=1) == {"other"}
+
+
 def test_a_hashtag_can_overtake_the_leader_in_a_later_batch(spark, tmp_path):
     first = [{"hashtags": ["a", "a", "a", "b", "b", None]}]
     path = play(spark, tmp_path, windows.stream_hashtag_windows, first, [{"hashtags": ["b", "b"]}], k=1)

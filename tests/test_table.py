@@ -110,6 +110,17 @@ def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
     assert table.has(Load("a", 2))
 
 
+def test_compaction_leaves_what_it_has_merged_before(spark, table):
+    merged_files = []
+    for _ in range(2):
+        for number in range(2):
+            table.append(rows(spark, (number, MONDAY)))
+        table.compact(max_folders=1)
+        merged_files.append(set(table.read().inputFiles()))
+    assert merged_files[0] < merged_files[1]
+    assert tuples(table.read(), "id") == [(0,), (0,), (1,), (1,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     saved, measured = scratch.materialize_measuring(spark.range(5), total=F.sum("id"))
     shared = Folder(spark, scratch.shared_folder(spark)).uri()
