@@ -1,50 +1,97 @@
-"""Influence in the retweet network, as weighted PageRank."""
+"""Influence in the retweet network, as weighted PageRank.
+
+Nodes without links out give to all nodes alike, just as the random jump does. Scores are therefore proportional to
+the mass that solves `mass = 1 + damping * inflow`, and no step needs a global sum.
+
+Most users only retweet, and so have a mass of 1; others are only retweeted, and so affect nobody. The steps run on
+the core that remains, with numbers in place of names.
+"""
 
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
-from fanpulse.graph.steps import Network, is_loop, save_state, with_loops
+from fanpulse.graph.steps import Network, is_loop, save_state
 from fanpulse.operators.retweets import retweet_links
+from fanpulse.operators.skew import HeavyKeys, skew_join
+from fanpulse.scratch import materialize_measuring
 
 # A multiple of the lengths of the commonest cycles, as `_leap` needs.
 STEPS_PER_SAVE = 6
 
 
-def page_rank(weighted: Network, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
-    """Each node's `score`, with a relative error below `tolerance`. Links have a positive `weight`.
-
-    Nodes without links out give to all nodes alike, just as the random jump does. Scores are therefore
-    proportional to the mass that solves `mass = 1 + damping * inflow`, and no step needs a global sum.
+def page_rank(weighted: Network, damping: float = 0.85, tolerance: float = 0.00099) -> DataFrame:
+    """Each node's `score`, with a relative error below `tolerance`, and its `incoming` weight.
 
-    If the last step changed no node by more than `a + b * mass`, no relative error exceeds `a + b * path length`.
-    The second term spares large hubs from settling to the last digit.
+    Links must have a positive `weight` and lead to another node.
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
-    outgoing = weighted.links.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    nodes, measured = materialize_measuring(_numbered_nodes(weighted.links), size=F.count("*"))
+    flows = Network(_flows(weighted, nodes, damping))
+    # A score is a mass over the sum of all masses, so each of the two may take half of the error.
+    core = _settle(Network(_core(flows.links)), damping, tolerance / 2, _path_length_bound(measured["size"], damping))
+
+    sent = skew_join(flows.links, core.select("node", "mass"), ["node"], "left", flows.hubs).fillna({"mass": 1.0})
+    inflows = sent.groupBy(F.col("target").alias("id")).agg(_inflow().alias("inflow"))
+    masses = nodes.join(inflows, "id", "left").withColumn("mass", F.coalesce(F.col("inflow") + 1, F.lit(1.0)))
+    masses, measured = materialize_measuring(masses, mass=total("mass"))
+    return masses.select("node", (F.col("mass") / measured["mass"]).alias("score"), "incoming")
+
+
+def _inflow() -> Column:
+    return total(F.col("share") * F.col("mass"))
+
+
+def _numbered_nodes(links: DataFrame) -> DataFrame:
+    ends = links.select(F.stack(F.lit(2), "node", F.lit(True), "target", F.lit(False)).alias("node", "sends"), "weight")
+    sends, weight = F.col("sends"), F.col("weight")
+    weights = total(F.when(sends, weight)).alias("outgoing"), total(F.when(~sends, weight)).alias("incoming")
+    return ends.groupBy("node").agg(*weights).withColumn("id", F.monotonically_increasing_id())
+
+
+def _flows(weighted: Network, nodes: DataFrame, damping: float) -> DataFrame:
+    """The links between ids, with the `share` of its start's mass that each carries, and which ends lie in the core."""
+    in_core = (F.col("incoming") > 0) & (F.col("outgoing") > 0)
+    starts = nodes.select("node", "id", "outgoing", in_core.alias("from_core"))
+    ends = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"), in_core.alias("to_core"))
+    joined = skew_join(weighted.attach(starts), ends, ["target"], heavy=HeavyKeys(weighted.links, ["target"]))
     share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
-    flows = Network(with_loops(weighted.attach(outgoing).select("node", "target", share)))
+    return joined.select(F.col("id").alias("node"), F.col("target_id").alias("target"), share, "from_core", "to_core")
+
+
+def _core(flows: DataFrame) -> DataFrame:
+    """The links within the core, and for each of its nodes a loop with the `base` mass that it gets from outside."""
+    arriving = flows.where("to_core")
+    base = (total(F.when(~F.col("from_core"), F.col("share"))) + 1).alias("base")
+    loops = arriving.groupBy("target").agg(base).withColumn("node", F.col("target"))
+    return arriving.where("from_core").select("node", "target", "share").unionByName(loops, allowMissingColumns=True)
 
-    mass = total(F.col("share") * F.col("mass")) + 1
-    growth = mass - F.max(F.when(is_loop(), F.col("mass")))
-    allowed = (1 + mass / _path_length_bound(flows.size, damping)) * (tolerance / 2)
-    received = mass.alias("mass"), (F.abs(growth) > allowed).alias("changed")
+
+def _settle(core: Network, damping: float, tolerance: float, path_length: float) -> DataFrame:
+    """Each core node's `mass`, with a relative error below `tolerance`.
+
+    If the last step changed no node by more than `a + b * mass`, no relative error exceeds `a + b * path_length`.
+    The second term spares large hubs from settling to the last digit.
+    """
+    mass = F.max("base") + _inflow()
+    change = F.abs(mass - F.max(F.when(is_loop(), F.col("mass"))))
+    received = mass.alias("mass"), (change > (1 + mass / path_length) * (tolerance / 2)).alias("changed")
 
     decay = damping**STEPS_PER_SAVE
     # A leap can enlarge other errors by 2 / (1 - decay), so the steps between two leaps must gain well over that.
     saves_per_leap = math.ceil(math.log((1 - decay) / 20, decay))
-    masses = flows.links.where(is_loop()).select("node", F.lit(1.0).alias("mass"))
+    masses = core.links.where(is_loop()).select("node", F.col("base").alias("mass"))
     for saves in count(1):
         earlier = masses
         for _ in range(STEPS_PER_SAVE):
-            masses = flows.send(masses.select("node", "mass")).groupBy(F.col("target").alias("node")).agg(*received)
+            masses = core.send(masses.select("node", "mass")).groupBy(F.col("target").alias("node")).agg(*received)
         masses, settled = save_state(masses)
         if settled:
-            return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
+            return masses
         if saves % saves_per_leap == 0:
             masses = _leap(earlier, masses, decay)
 
@@ -70,5 +117,4 @@ def retweet_influence(stored: DataFrame) -> DataFrame:
     """Each linked user's influence, which flows from retweeters to authors, and their `times_retweeted`."""
     ends = F.col("retweeter").alias("node"), F.col("author").alias("target")
     network = Network(retweet_links(stored).groupBy(*ends).agg(F.count("*").alias("weight")))
-    received = network.links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("times_retweeted"))
-    return page_rank(network).join(received, "node", "left").fillna(0).withColumnRenamed("node", "user_handle")
+    return page_rank(network).toDF("user_handle", "score", "times_retweeted")

@@ -7,7 +7,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.functions.text import WORD, lower_text
+from fanpulse.functions.text import LINK, WORD, lower_text
 from fanpulse.models.training import Scored, report, share
 from fanpulse.operators.figures import figure
 from fanpulse.operators.places import count_by_host_city, from_host_cities
@@ -16,8 +16,8 @@ from fanpulse.operators.skew import skew_join
 from fanpulse.scratch import materialize_measuring
 
 SENTIMENTS = ("negative", "neutral", "positive")
-# Words, hashtags and mentions are terms, and so are emoji and other symbols.
-TERM = rf"[@#]?{WORD}|\p{{So}}"
+# Words, hashtags, emoji and other symbols are terms. Links and mentions are matched only to be passed over.
+TERM = rf"(?U){LINK}\S+|@{WORD}|(#?{WORD}|\p{{So}})"
 MAX_TERMS = 20_000
 # The chi-squared value that chance alone exceeds once in twenty, with three classes.
 MIN_CHI_SQUARED = 5.99
@@ -26,8 +26,9 @@ Predictor = Callable[[DataFrame], DataFrame]
 
 
 def _terms() -> Column:
-    words = F.array_distinct(F.regexp_extract_all(lower_text("text"), F.lit(TERM), 0))
-    return F.transform(words, lambda word: F.concat_ws(":", "lang", word))
+    """A tweet's terms, each once, and its language. What an emoji or a loan word means is learned for all languages."""
+    words = F.array_remove(F.regexp_extract_all(lower_text("text"), F.lit(TERM), 1), "")
+    return F.array_union(words, F.array(F.concat_ws(":", F.lit("lang"), "lang")))
 
 
 def _telling_terms(training: DataFrame, sizes: Mapping[str, int]) -> list[str]:

@@ -23,7 +23,8 @@ QUERIES_AT_ONCE = 6
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # Tests are short, so quick compilation serves them better than fast code.

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -77,6 +78,19 @@ def test_a_failed_write_raises_and_changes_nothing(spark, table):
     assert tuples(table.read()) == [(1, MONDAY)]
 
 
+def test_tasks_that_die_midway_and_run_again_leave_and_count_each_row_once(spark, table):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    flaky = spark.range(1_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    table.append(flaky.withColumn("day", F.lit(MONDAY)))
+    saved, measured = scratch.materialize_measuring(flaky, rows=F.count("*"))
+    assert tuples(table.read(), "id") == tuples(saved) == [(number,) for number in range(1_000)]
+    assert measured == {"rows": 1_000}
+
+
 def test_a_crash_just_before_publishing_leaves_no_rows(spark, table, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "rename", crash)
