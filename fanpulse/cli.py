@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse.operators.figures import total_tweets
 from fanpulse.operators.quality import store_quality_by_day
-from fanpulse.plans import ingest, maintenance, reports, results
+from fanpulse.plans import ingest, maintenance, reports, results, summaries
 from fanpulse.plans.report_cache import ReportCache
 from fanpulse.queries import catalogue
 from fanpulse.schemas import RESULT_KINDS, STORED_TWEET
 from fanpulse.session import build_session
+from fanpulse.sources.datasets import read_table
 from fanpulse.sources.feed import read_lines
 from fanpulse.sources.result_files import read_csv_typed
 from fanpulse.sources.store import import_store, load_tweets, open_store
@@ -24,13 +25,23 @@ from fanpulse.streaming.runner import follow_tweets
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-LIVE_TABLES = {
+FOLLOWERS = {
     "latest-tweets": merges.stream_latest_tweets,
     "dashboard-counts": merges.stream_dashboard_counts,
-    "report-cache": merges.stream_report_cache,
+    "daily-rollup": merges.stream_daily_rollup,
     "user-sessions": merges.stream_user_sessions,
     "early-retweets": merges.stream_early_retweets,
-    "hashtag-windows": windows.stream_hashtag_windows,
+    "report-cache": merges.stream_report_cache,
+}
+
+LIVE_TABLES = {
+    "latest-tweets": merges.open_latest_tweets,
+    "dashboard-counts": summaries.daily_key_figures,
+    "daily-rollup": summaries.daily_rollup,
+    "user-sessions": merges.open_user_sessions,
+    "early-retweets": merges.open_early_retweets,
+    "hashtags": windows.open_hashtag_windows,
+    "teams": windows.open_team_buzz,
 }
 
 ARGUMENTS = {
@@ -38,9 +49,9 @@ ARGUMENTS = {
     "store": {"help": "path of the tweet store"},
     "export": {"help": "Parquet file or folder of clean tweets with a store_id"},
     "target": {"help": "path of the table to keep"},
-    "results": {"help": "path of the typed result tables"},
     "data_dir": {"help": "dataset folder with one <table>.parquet per table"},
     "query": {"help": "a name that the `queries` command lists"},
+    "follower": {"choices": FOLLOWERS},
     "live_table": {"choices": LIVE_TABLES},
     **{kind: {"help": f"CSV file or folder of {kind}"} for kind in RESULT_KINDS},
     "--name": {"required": True, "help": "name of this load; each name is applied once"},
@@ -50,6 +61,7 @@ ARGUMENTS = {
     "--top-tweets": {"action": "store_true", "help": "give the most retweeted tweets in full instead of the panels"},
     "--cached": {"action": "store_true", "help": "the path is a cache that `follow report-cache` keeps"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
+    "--lateness": {"help": "close windows after this long, such as '4 days' (default: every late row counts)"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--show": {"type": int, "default": 200, "help": "rows to show (default: 200)"},
 }
@@ -126,7 +138,7 @@ def _ingest_and_report(spark, args):
 def _load_results(spark, args):
     """Load match, goal and country CSV files into typed tables and profile them."""
     typed = {kind: read_csv_typed(spark, getattr(args, kind), kind) for kind in RESULT_KINDS}
-    return results.load_results(typed, args.results)
+    return results.load_results(typed, args.data_dir)
 
 
 def _merge_results(spark, args):
@@ -145,13 +157,30 @@ def _arrivals(spark, args):
 
 def _follow(spark, args):
     """Keep a live table current with the tweets that are added to the store."""
-    LIVE_TABLES[args.live_table](_arrivals(spark, args), args.target, args.every).awaitTermination()
+    FOLLOWERS[args.follower](_arrivals(spark, args), args.target, args.every).awaitTermination()
+
+
+def _follow_hashtags(spark, args):
+    """Keep a live table of the leading hashtags of each sliding hour."""
+    windows.stream_hashtag_windows(_arrivals(spark, args), args.target, args.every, args.lateness).awaitTermination()
 
 
 def _follow_teams(spark, args):
     """Keep a live table of tweets per team and hour."""
-    countries = results.open_results(spark, args.results, "countries").existing().read()
-    windows.stream_team_buzz(_arrivals(spark, args), countries, args.target, args.every).awaitTermination()
+    countries = read_table(spark, args.data_dir, "countries")
+    stream = windows.stream_team_buzz(_arrivals(spark, args), countries, args.target, args.every, args.lateness)
+    stream.awaitTermination()
+
+
+def _show(spark, args):
+    """Read a live table."""
+    return LIVE_TABLES[args.live_table](spark, args.target).existing().read()
+
+
+def _unused(spark, args):
+    """List the store's folders that no longer hold live rows, for a retention job to remove."""
+    for path in _store(spark, args).unused_paths():
+        print(path)
 
 
 def _query(spark, args):
@@ -171,11 +200,14 @@ COMMANDS: dict[str, tuple[Job, list[str]]] = {
     "overview": (_overview, ["store", "--langs", "--cached"]),
     "engagement": (_engagement, ["store", "--langs", "--no-retweets", "--top-tweets", "--cached"]),
     "ingest-and-report": (_ingest_and_report, ["folder", "store", "--langs", "--no-retweets", "--top-tweets"]),
-    "load-results": (_load_results, [*RESULT_KINDS, "results"]),
+    "load-results": (_load_results, [*RESULT_KINDS, "data_dir"]),
     "merge-results": (_merge_results, [*RESULT_KINDS]),
     "watch": (_watch, ["folder", "store", "--every"]),
-    "follow": (_follow, ["live_table", "store", "target", "--every"]),
-    "follow-teams": (_follow_teams, ["store", "results", "target", "--every"]),
+    "follow": (_follow, ["follower", "store", "target", "--every"]),
+    "follow-hashtags": (_follow_hashtags, ["store", "target", "--every", "--lateness"]),
+    "follow-teams": (_follow_teams, ["store", "data_dir", "target", "--every", "--lateness"]),
+    "show": (_show, ["live_table", "target"]),
+    "unused": (_unused, ["store"]),
     "query": (_query, ["query", "data_dir"]),
 }
 

@@ -11,34 +11,35 @@ from fanpulse.operators.matches import enrich_matches
 from fanpulse.operators.quality import profile_columns
 from fanpulse.operators.selection import having, latest_per_key
 from fanpulse.operators.skew import HeavyKeys, skew_join
-from fanpulse.schemas import MATCH, MATCH_KEY, NUMBER, RESULT_KINDS
+from fanpulse.schemas import MATCH, MATCH_KEY, NUMBER, RESULT_KINDS, RESULT_TABLES
 from fanpulse.scratch import materialize
+from fanpulse.sources.datasets import table_path
 from fanpulse.sources.result_files import delivered_strings, delivered_typed, read_csv_strings
 from fanpulse.sources.table import Load, Table, by_month
 
 DELIVERED_MATCH = StructType([StructField("file_id", NUMBER), StructField("line_no", NUMBER), *MATCH])
 
 
-def open_results(spark: SparkSession, path: str, kind: str) -> Table:
-    """The typed table of `matches`, `goals` or `countries` below a path."""
+def open_results(spark: SparkSession, data_dir: str, kind: str) -> Table:
+    """The typed table of `matches`, `goals` or `countries` in a dataset."""
     schema = RESULT_KINDS[kind]
     partition = by_month("match_date") if "match_date" in schema.names else None
-    return Table(spark, f"{path}/{kind}", schema, partition, spread_by=schema.names)
+    return Table(spark, table_path(data_dir, RESULT_TABLES[kind]), schema, partition, spread_by=schema.names)
 
 
-def load_results(typed: Mapping[str, DataFrame], path: str) -> DataFrame:
+def load_results(typed: Mapping[str, DataFrame], data_dir: str) -> DataFrame:
     """Replace the table of each given kind, and profile every column of what was written."""
     profiles = []
     for kind, rows in typed.items():
-        table = open_results(rows.sparkSession, path, kind)
+        table = open_results(rows.sparkSession, data_dir, kind)
         table.replace(rows)
         profiles.append(profile_columns(table.read()).select(F.lit(kind).alias("kind"), "*"))
     return reduce(DataFrame.union, profiles)
 
 
-def load_deliveries(files: DataFrame, path: str) -> DataFrame:
+def load_deliveries(files: DataFrame, data_dir: str) -> DataFrame:
     """`load_results` for a table of delivered CSV files. Files of unknown kinds are ignored."""
-    return load_results({kind: delivered_typed(files, kind) for kind in RESULT_KINDS}, path)
+    return load_results({kind: delivered_typed(files, kind) for kind in RESULT_KINDS}, data_dir)
 
 
 def merge_csv_files(spark: SparkSession, matches: str, goals: str, countries: str) -> DataFrame:

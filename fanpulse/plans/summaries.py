@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ class Summary:
             current = self.finish(self.facts.read(stale)).unionByName(unchanged)
             self.result.rewrite({*stale, UNPARTITIONED}, current, Load(FOLLOWS_FACTS, facts.version))
 
+    def existing(self) -> Self:
+        """This summary, for jobs in which a mistyped path must not pass for an empty one."""
+        self.facts.existing()
+        return self
+
     def read(self) -> DataFrame:
         """The current result."""
         return self.result.read()

@@ -112,6 +112,7 @@ COUNTRY = _struct(
 )
 
 RESULT_KINDS = {"matches": MATCH, "goals": GOAL, "countries": COUNTRY}
+RESULT_TABLES = {"matches": "match_results", "goals": "match_goals", "countries": "countries"}
 
 DATASET_TABLES = {
     "stored_tweets": STORED_TWEET,

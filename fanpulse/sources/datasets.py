@@ -1,8 +1,12 @@
-"""A dataset is a folder with one Parquet file or folder per table, named `<table>.parquet`."""
+"""A dataset is a folder with one entry per table, named `<table>.parquet`.
+
+An entry is a plain Parquet file or folder, or a table that the jobs of this library keep, such as a tweet store.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse.schemas import DATASET_TABLES
+from fanpulse.sources.table import Table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,7 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of a dataset's tables with its declared schema."""
-    return spark.read.schema(DATASET_TABLES[name]).parquet(table_path(data_dir, name))
+    table = Table(spark, table_path(data_dir, name), DATASET_TABLES[name])
+    return table.read() if table.exists() else spark.read.schema(table.schema).parquet(table.path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

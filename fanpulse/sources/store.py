@@ -56,7 +56,7 @@ def load_tweets(
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"no tweet store at {path}")
     store = open_store(spark, path)
-    if store.contents().version:
+    if store.exists():
         return store.read(days).select(*columns)
 
     tweets = spark.read.schema(STORED_TWEET).parquet(path)

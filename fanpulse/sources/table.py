@@ -134,9 +134,13 @@ class Table:
             return Contents()
         return Contents(**json.loads(self._folder.read_text(f"{latest}/{CONTENTS_FILE}")))
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self._folder.find_last(PUBLISHED) is not None
+
     def existing(self) -> Self:
         """This table, for jobs in which a mistyped path must not pass for an empty table."""
-        if not self.contents().version:
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
         return self
 

@@ -13,7 +13,7 @@ from fanpulse.operators.bursts import SESSION_GAP, merge_sessions, session_piece
 from fanpulse.operators.retweets import count_early_pairs, early_pairs, retweet_events
 from fanpulse.operators.selection import having
 from fanpulse.plans.report_cache import ReportCache
-from fanpulse.plans.summaries import Summary, daily_key_figures
+from fanpulse.plans.summaries import Summary, daily_key_figures, daily_rollup
 from fanpulse.sources.table import Load, Table, by_day, by_id_range
 from fanpulse.streaming.runner import start_batches
 
@@ -88,6 +88,12 @@ def stream_dashboard_counts(tweets: DataFrame, path: str, every: str | None = No
     return start_batches(needed, daily_key_figures(tweets.sparkSession, path).refresh, path, every)
 
 
+def stream_daily_rollup(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep the summary of `daily_rollup` current."""
+    needed = tweets.select("date_only", "lang", "user_handle", "is_retweet_id", "retweet_count", "favorite_count")
+    return start_batches(needed, daily_rollup(tweets.sparkSession, path).refresh, path, every)
+
+
 def stream_report_cache(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep a `ReportCache` current."""
     return start_batches(tweets, ReportCache(tweets.sparkSession, path).add, path, every)

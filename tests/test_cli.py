@@ -19,8 +19,8 @@ def run(spark, tmp_path_factory):
     return run_command
 
 
-def test_a_store_from_first_load_to_dashboard(run, tmp_path):
-    store = tmp_path / "store"
+def test_a_store_from_first_load_to_dashboard(run, tmp_path, capsys):
+    store = table_path(str(tmp_path), "stored_tweets")
     monday = write_feed(tmp_path / "monday", {"p1.json": [tweet_line("a"), tweet_line("b", lang="fr")]})
     notice = '{"delete":{"status":{"id_str":"b"}}}'
     tuesday = write_feed(tmp_path / "tuesday", {"p1.json": [tweet_line("a", retweet_count=4), notice]})
@@ -32,6 +32,11 @@ def test_a_store_from_first_load_to_dashboard(run, tmp_path):
     assert run("delete", tuesday, store) == [("2025-06-02", 2, 1, 1)]
     assert ("kpi", "retweets", 4, None) in run("engagement", store, "--no-retweets")
     assert run("engagement", store, "--top-tweets") == [(1, None, 4, "4", "goal", "2025-06-02", "EN", "Unknown")]
+    assert run("query", "daily_volume", tmp_path) == [("2025-06-02", 1)]
+
+    main(["unused", store])
+    superseded = [f"{store}/{version}/part=2025-06-02" for version in ("0000000001-add", "0000000002-edit")]
+    assert capsys.readouterr().out.splitlines() == superseded
 
 
 def test_an_export_must_be_imported_before_it_can_be_changed(run, tmp_path):
@@ -55,6 +60,14 @@ def test_results_and_live_tables(spark, run, tmp_path):
     main(["follow-teams", store, str(tmp_path / "results"), teams])
     assert tuples(daily_key_figures(spark, counts).read(), "tweets") == [(1,)]
     assert tuples(open_team_buzz(spark, teams).read(), "country", "world_ranking") == [("Ostia", 4)]
+    assert run("query", "country_role", tmp_path / "results") == [("Ostia", 4, None)]
+
+    main(["follow", "daily-rollup", store, str(tmp_path / "rollup")])
+    main(["follow-hashtags", store, str(tmp_path / "hashtags"), "--lateness", "4 days"])
+    assert run("show", "daily-rollup", tmp_path / "rollup") == [("2025-06-02", "en", False, 1, 0, 0, 0)]
+    assert [row[1:] for row in run("show", "hashtags", tmp_path / "hashtags")] == [(1, "Ostia", 1)] * 6
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run("show", "daily-rollup", tmp_path / "mistyped")
 
     main(["follow", "report-cache", store, str(tmp_path / "cache")])
     assert ("hashtag", "Ostia", 1, 100) in run("overview", tmp_path / "cache", "--cached")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fanpulse.models import bots, outcomes, popularity, rumours, sentiment, topics
 from fanpulse.operators.football import is_group_game
 from fanpulse.queries import models as queries
+from fanpulse.queries.retweets import RETWEET_CASCADES_SQL
 from fanpulse.queries.sql import STORED
 from fanpulse.sources.datasets import read_tables, read_tweets
 from tests.support import at, frame, records, run_sql, sample_dir, stored, tuples
@@ -19,6 +20,10 @@ def exact(sql: str, data_dir: str | None = None) -> pd.DataFrame:
     return run_sql(data_dir or sample_dir("sf0.1"), f"WITH {STORED} {sql}").to_pandas()
 
 
+def exact_rows(sql: str, data_dir: str) -> list[tuple]:
+    return sorted(exact(sql, data_dir).itertuples(index=False, name=None))
+
+
 def area(scores: pd.Series, outcomes: pd.Series) -> float:
     hits, misses = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
@@ -153,10 +158,38 @@ SCORED_ROWS = {
 @pytest.mark.parametrize("query", SCORED_ROWS)
 def test_odd_rows_all_get_a_chance(spark, odd_dir, query):
     rows = tuples(query(spark, odd_dir))
-    assert [row[:-1] for row in rows] == sorted(exact(SCORED_ROWS[query], odd_dir).itertuples(index=False, name=None))
+    assert [row[:-1] for row in rows] == exact_rows(SCORED_ROWS[query], odd_dir)
     assert all(0 <= row[-1] <= 1 for row in rows)
 
 
+def test_odd_rows_all_get_a_sentiment(spark, as_if_large, odd_dir):
+    rows = tuples(queries.tweet_sentiment(spark, odd_dir))
+    assert [row[:-1] for row in rows] == exact_rows("SELECT tweet_id, lang FROM tweets", odd_dir)
+    assert {row[-1] for row in rows} <= set(sentiment.SENTIMENTS)
+
+    cities = tuples(queries.host_city_sentiment(spark, odd_dir))
+    originals = """
+        SELECT city, count(tweet_id) FROM host_cities LEFT JOIN tweets
+        ON is_retweet_id IS NULL AND lower(trim(split_part(user_location, ',', 1), ' ')) = lower(city) GROUP BY city"""
+    assert [row[:2] for row in cities] == exact_rows(originals, odd_dir)
+    for _, tweets, negative, neutral, positive, mood in cities:
+        assert negative + neutral + positive == tweets
+        assert mood == ((positive - negative) / tweets if tweets else None)
+
+
+def test_odd_rows_all_get_a_topic(spark, as_if_large, odd_dir):
+    found = topics.tweet_topics(read_tweets(spark, odd_dir), passes=2, max_word_share=0.5)
+    dated = "SELECT lang, date_only, count(*) FROM tweets WHERE date_only IS NOT NULL GROUP BY ALL"
+    assert tuples(found.groupBy("lang", "date_only").sum("tweets")) == exact_rows(dated, odd_dir)
+
+
+def test_claims_among_odd_rows_have_their_whole_cascades(spark, as_if_large, odd_dir):
+    claims = rumours.rumour_detection(read_tweets(spark, odd_dir), min_retweets=1)
+    traced = f"SELECT root_id, count(*), max(depth) FROM ({RETWEET_CASCADES_SQL}) WHERE root_stored GROUP BY root_id"
+    assert tuples(claims, "tweet_id", "retweets", "max_depth") == exact_rows(traced, odd_dir) != []
+    assert all(0 <= score <= 1 for (score,) in tuples(claims, "rumour_score"))
+
+
 @pytest.mark.parametrize(
     "query", [*SCORED_ROWS, queries.tweet_sentiment, queries.tweet_topics, queries.rumour_detection]
 )
