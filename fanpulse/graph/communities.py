@@ -1,13 +1,17 @@
-"""Subjects among hashtags, by a parallel form of the Louvain method (Blondel and others, 2008)."""
+"""Subjects among hashtags, by a parallel form of the Louvain method (Blondel and others, 2008).
+
+Link weights are whole numbers and all sums are exact, so the result does not depend on partitioning.
+"""
 
 import logging
-from itertools import chain, repeat
+import math
+from itertools import chain, count, repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
-from fanpulse.graph.steps import Network, both_ways, is_loop, named_groups
+from fanpulse.graph.steps import Network, both_ways, final_labels, is_loop, named_groups
 from fanpulse.operators.hashtags import tag_links
 from fanpulse.operators.skew import skew_join
 from fanpulse.scratch import materialize_measuring
@@ -18,35 +22,19 @@ log = logging.getLogger(__name__)
 # time crowd into large communities, so the first levels charge more for size than modularity does.
 FIRST_LEVELS = ((3.0, 6), (1.5, 3))
 LATER_LEVELS = (1.0, 2)
+# The gains in modularity that are worth another level, and another sweep of the original nodes.
+MIN_LEVEL_GAIN = 0.02
+MIN_SWEEP_GAIN = 0.01
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
-    """Each node of symmetric links with its `strength`, its community's first node as `group`, and `group_size`.
-
-    Nodes move to the neighbouring community that raises modularity most. The communities then become the
-    nodes of a smaller network, until a level gains less than `min_gain`; a level that loses is discarded. Link
-    weights are whole numbers, so all sums are exact and the result does not depend on partitioning.
-    """
+def find_communities(links: DataFrame) -> DataFrame:
+    """Each node of symmetric links with its `strength`, its community's first node as `group`, and `group_size`."""
     network = Network(links)
-    nodes, weight, modularity = _singletons(network)
-    levels = []
-    for resolution, sweeps in chain(FIRST_LEVELS, repeat(LATER_LEVELS)) if weight else ():
-        members = nodes
-        for _ in range(sweeps):
-            swept = _sweep(network, members, resolution / weight)
-            members, measured = materialize_measuring(swept, moved=F.count_if("moved"))
-            if not measured["moved"]:
-                break
-        smaller = Network(network.contracted(members).groupBy("node", "target").agg(F.sum("weight").alias("weight")))
-        merged, _, reached = _singletons(smaller)
-        gain = reached - modularity
-        if gain > 0:
-            levels.append(members)
-            network, nodes, modularity = smaller, merged, reached
-        if resolution == 1 and gain < min_gain:
-            break
-    log.info("modularity %.3f after %d levels", modularity, len(levels))
-    return named_groups(levels or [nodes]).select("node", "strength", "group", "group_size")
+    members, weight, alone = _singletons(network)
+    if weight:
+        members, gain = _refine(network, _merge_by_levels(network, members, weight, alone), weight)
+        log.info("modularity %.3f", alone + gain)
+    return named_groups(members).select("node", "strength", "group", "group_size")
 
 
 def _singletons(network: Network) -> tuple[DataFrame, int, float]:
@@ -63,8 +51,54 @@ def _singletons(network: Network) -> tuple[DataFrame, int, float]:
     return nodes.select("node", "strength", F.col("node").alias("label")), weight, modularity
 
 
-def _sweep(network: Network, members: DataFrame, price: float) -> DataFrame:
-    """Move all nodes at once. They only move into larger communities, so no two of them swap places."""
+def _merge_by_levels(network: Network, nodes: DataFrame, weight: int, modularity: float) -> DataFrame:
+    """Let nodes gather, and make their communities the nodes of a smaller network, for as long as that gains.
+
+    Nodes only move into larger communities, so no two of them swap places. A level that loses is discarded.
+    """
+    levels = []
+    for resolution, sweeps in chain(FIRST_LEVELS, repeat(LATER_LEVELS)):
+        members = nodes
+        for _ in range(sweeps):
+            swept = _sweep(network, members, resolution / weight, may_step_down=F.lit(False))
+            members, measured = materialize_measuring(swept, moved=F.count("gain"))
+            if not measured["moved"]:
+                break
+        smaller = Network(network.contracted(members).groupBy("node", "target").agg(F.sum("weight").alias("weight")))
+        merged, _, reached = _singletons(smaller)
+        gain = reached - modularity
+        if gain > 0:
+            levels.append(members)
+            network, nodes, modularity = smaller, merged, reached
+        if resolution == 1 and gain < MIN_LEVEL_GAIN:
+            return final_labels(levels or [nodes])
+
+
+def _refine(network: Network, members: DataFrame, weight: int) -> tuple[DataFrame, float]:
+    """Let the original nodes change communities again, because in a noisy network many early merges were wrong.
+
+    Returns the best division seen, and how far its modularity lies above that of nodes on their own. In each sweep
+    only half of the nodes may move to a smaller community, so that neighbours do not swap places for ever.
+    """
+    exact_sums = {name: total(F.col(name).cast("decimal(28, 6)")) for name in ("hold", "gain")}
+    best, best_modularity = members, -math.inf
+    for number in count():
+        swept = _sweep(network, members, 1 / weight, may_step_down=F.xxhash64(F.lit(number), "node") > 0)
+        swept, measured = materialize_measuring(swept, **exact_sums)
+        modularity, promised = float(measured["hold"]) / weight, 2 * float(measured["gain"]) / weight
+        if modularity <= best_modularity:
+            return best, best_modularity
+        if promised < MIN_SWEEP_GAIN:
+            return members, modularity
+        best, best_modularity, members = members, modularity, swept
+
+
+def _sweep(network: Network, members: DataFrame, price: float, may_step_down: Column) -> DataFrame:
+    """Move all nodes at once, each to the community that raises modularity most if nobody else moves.
+
+    A community's pull on a node is their ties, less a `price` for both their sizes. `hold` is the pull of the node's
+    old community, and `gain` is by how much the new one pulls harder; null for a node that stays.
+    """
     volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
     community = F.struct("volume", F.xxhash64("label").alias("lot"), "label")
     placed = skew_join(members, volumes, ["label"]).select("node", "strength", community.alias("home"))
@@ -75,14 +109,15 @@ def _sweep(network: Network, members: DataFrame, price: float) -> DataFrame:
     )
     home, offer, ties = F.col("home"), F.col("offer"), F.col("ties")
     cost = F.col("strength") * price
-    option = F.struct((ties - cost * offer["volume"]).alias("gain"), offer.alias("offer"))
-    best = F.max(F.when(offer > home, option))
-    staying = total(F.when(offer == home, ties)) - cost * (home["volume"] - F.col("strength"))
-    moves = best["gain"] > staying
+    option = F.struct((ties - cost * offer["volume"]).alias("pull"), offer.alias("offer"))
+    best = F.max(F.when((offer > home) | (may_step_down & (offer < home)), option))
+    hold = total(F.when(offer == home, ties)) - cost * (home["volume"] - F.col("strength"))
+    moves = best["pull"] > hold
+    label = F.when(moves, best["offer"]).otherwise(home)["label"]
     return (
         skew_join(offers, placed, ["node"], heavy=network.hubs)
         .groupBy("node", "strength", "home")
-        .agg(F.when(moves, best["offer"]).otherwise(home)["label"].alias("label"), moves.alias("moved"))
+        .agg(label.alias("label"), hold.alias("hold"), F.when(moves, best["pull"] - hold).alias("gain"))
         .drop("home")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.graph.steps import Network, both_ways, is_loop, named_groups
+from fanpulse.graph.steps import Network, both_ways, final_labels, is_loop, named_groups
 from fanpulse.operators.retweets import retweet_links
 from fanpulse.scratch import materialize
 
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while network.size or not levels:
         levels.append(_nearby_leaders(network, len(levels)))
         network = Network(_simple_with_loops(network.contracted(levels[-1])))
-    return named_groups(levels).select("node", "group", "group_size")
+    return named_groups(final_labels(levels)).select("node", "group", "group_size")
 
 
 def _simple_with_loops(links: DataFrame) -> DataFrame:

@@ -59,17 +59,17 @@ def save_state(state: DataFrame) -> tuple[DataFrame, bool]:
     return saved, not measured["changed"]
 
 
-def named_groups(levels: Sequence[DataFrame]) -> DataFrame:
-    """Follow each node's `label` up through the levels, where the labels of one are the nodes of the next.
-
-    The first level's rows get `group`, the first node that ends at the same label, and `group_size`.
-    """
+def final_labels(levels: Sequence[DataFrame]) -> DataFrame:
+    """The first level's rows, with each `label` followed up through the levels, where it is the next one's node."""
     *lower, members = levels
     for level in reversed(lower):
         above = members.select(F.col("node").alias("label"), F.col("label").alias("final"))
         joined = skew_join(level, above, ["label"], "left")
         members = joined.withColumn("label", F.coalesce("final", "label")).drop("final")
-    if lower:
-        members = materialize(members)
+    return materialize(members) if lower else members
+
+
+def named_groups(members: DataFrame) -> DataFrame:
+    """Give each node `group`, the first node with the same `label`, and `group_size`."""
     groups = members.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("group_size"))
     return skew_join(members, groups, ["label"])

@@ -141,7 +141,7 @@ def sequential_louvain_modularity(ties: dict) -> float:
     return modularity(ties, community) if len(merged) == len(ties) else sequential_louvain_modularity(merged)
 
 
-def test_communities_come_close_to_the_sequential_method(spark, data_dir):
+def assert_communities_are_good(spark, data_dir: str) -> None:
     ties = defaultdict(Counter)
     for pair in sql_records(data_dir, f"{HASHTAG_PAIRS_SQL} ORDER BY ALL"):
         ties[pair["tag_a"]][pair["tag_b"]] = ties[pair["tag_b"]][pair["tag_a"]] = pair["n"]
@@ -157,6 +157,21 @@ def test_communities_come_close_to_the_sequential_method(spark, data_dir):
         assert reached > sequential_louvain_modularity(ties) - 0.05
 
 
+def test_communities_come_close_to_the_sequential_method(spark, data_dir):
+    assert_communities_are_good(spark, data_dir)
+
+
+def test_communities_are_found_although_many_links_are_noise(spark, tmp_path):
+    draw = random.Random(1)
+
+    def tags(subject: int) -> list[str]:
+        other = subject if draw.random() < 0.55 else draw.randrange(8)
+        return [f"{subject}-{draw.randrange(300)}", f"{other}-{draw.randrange(300)}"]
+
+    rows = stored_rows(*({"hashtags": tags(number % 8)} for number in range(24_000)))
+    assert_communities_are_good(spark, write_dataset(tmp_path, stored_tweets=rows))
+
+
 def test_communities_do_not_depend_on_partitioning(spark, configure):
     tweets = stored(spark, *awkward_rows())
     first = tuples(communities.hashtag_communities(tweets))
