@@ -47,10 +47,9 @@ def input_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_input_file("file_name"))
 
 
-def without_negative_ids(lines: DataFrame) -> DataFrame:
-    """Shift all line ids up, if need be, so that the store can number tweets by them."""
-    lowest = lines.agg(F.least(F.min("line_id"), F.lit(0))).scalar()
-    return lines.withColumn("line_id", F.col("line_id") - lowest)
+def numbered_from_zero(lines: DataFrame) -> DataFrame:
+    """Shift line ids of any origin so that the first is 0, as the store needs to number tweets by them."""
+    return lines.withColumn("line_id", F.col("line_id") - lines.agg(F.min("line_id")).scalar())
 
 
 def parse_lines(lines: DataFrame, schema: StructType = RAW_TWEET) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse.functions import times
 from fanpulse.operators import quality, selection
-from fanpulse.operators.cleaning import tweets_from_lines, without_negative_ids
+from fanpulse.operators.cleaning import numbered_from_zero, tweets_from_lines
 from fanpulse.plans import maintenance
 from fanpulse.plans.ingest import append_load
 from fanpulse.plans.summaries import daily_rollup
@@ -36,7 +36,7 @@ def _working_copy(spark: SparkSession, data_dir: str) -> Table:
 
 
 def _waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without_negative_ids(read_table(spark, data_dir, "tweet_lines"))
+    return numbered_from_zero(read_table(spark, data_dir, "tweet_lines"))
 
 
 def load_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

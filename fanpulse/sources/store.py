@@ -29,8 +29,9 @@ def import_store(stored_tweets: DataFrame, path: str) -> Table:
 
 def with_store_ids(tweets: DataFrame, store: Table) -> DataFrame:
     """Number new tweets after all stored ones, in the order of their `line_id`, which must not be negative."""
-    position = F.when(F.col("line_id") >= 0, F.col("line_id")).otherwise(F.raise_error("line_id must not be negative"))
-    return tweets.withColumn("store_id", position + store.contents().last_serial + 1).drop("line_id")
+    store_id = F.when(F.col("line_id") >= 0, F.try_add("line_id", F.lit(store.contents().last_serial + 1)))
+    refusal = F.raise_error("a line_id is negative, or too large to follow the stored ids")
+    return tweets.withColumn("store_id", F.coalesce(store_id, refusal)).drop("line_id")
 
 
 def append_tweets(tweets: DataFrame, store: Table, load: Load | None = None) -> None:

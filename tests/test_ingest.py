@@ -1,14 +1,15 @@
 """Loading feed folders. All tweets and broken lines are made up for the tests."""
 
 import pytest
+from pyspark.errors import PySparkException
 
-from fanpulse.operators.cleaning import dropped_lines, input_lines, tweets_from_lines
+from fanpulse.operators.cleaning import dropped_lines, input_lines, numbered_from_zero, tweets_from_lines
 from fanpulse.plans import ingest
 from fanpulse.sources import feed
 from fanpulse.sources.datasets import read_table
-from fanpulse.sources.store import load_tweets, open_store
+from fanpulse.sources.store import import_store, load_tweets, open_store
 from fanpulse.sources.table import Load
-from tests.support import Crash, at, crash, feed_lines, tuples, tweet_line, write_feed
+from tests.support import Crash, at, crash, feed_lines, stored, tuples, tweet_line, write_feed
 
 FILES = {
     "p10.json": [tweet_line("e", day=4), tweet_line("a"), tweet_line("x", lang="de")],
@@ -119,6 +120,17 @@ def test_append_keeps_repeats_but_applies_a_named_load_once(spark, store_path):
     assert tuples(ingest.append_load(lines, store, Load("second"))) == [("2025-06-02", "en", 3, 3, 6, 1)]
 
 
+@pytest.mark.parametrize("first_line_id", [-5, 2**62])
+def test_line_ids_that_cannot_follow_the_stored_ones_are_refused_until_shifted(spark, store_path, first_line_id):
+    store = import_store(stored(spark, {"tweet_id": "old", "store_id": 2**62}), store_path)
+    lines = feed_lines(spark, tweet_line("a"), tweet_line("b"))
+    lines = lines.withColumn("line_id", lines.line_id + first_line_id)
+    with pytest.raises(PySparkException, match="line_id"):
+        ingest.append_load(lines, store)
+    ingest.append_load(numbered_from_zero(lines), store)
+    assert stored_ids(spark, store_path) == ["old", "a", "b"]
+
+
 def test_every_input_line_is_either_loaded_or_quarantined(spark, odd_dir):
     lines = read_table(spark, odd_dir, "tweet_lines")
     accounted = tuples(tweets_from_lines(lines), "line_id") + tuples(dropped_lines(lines), "line_id")
