@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.functions.goals import clock_order, goal_struct
 from fanpulse.functions.ordering import nulls_last_fields
-from fanpulse.operators.skew import HeavyKeys, skew_join
+from fanpulse.operators.skew import HeavyKeys, multiplying_join, skew_join
 from fanpulse.schemas import MATCH_KEY
 
 LEADING_COLUMNS = ["away", "home", "match_date"]
@@ -46,12 +46,12 @@ def country_role(countries: DataFrame, side: Literal["home", "away"]) -> DataFra
 
 def attach_home_country(matches: DataFrame, countries: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """Add `home_rank` and `home_group`: null for an unlisted team, and one row for each of its listings."""
-    return skew_join(matches, country_role(countries, "home"), ["home"], "left", heavy)
+    return multiplying_join(matches, country_role(countries, "home"), ["home"], heavy)
 
 
 def attach_away_country(matches: DataFrame, countries: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """Add `away_rank`: null for an unlisted team, and one row for each of its listings."""
-    return skew_join(matches, country_role(countries, "away"), ["away"], "left", heavy)
+    return multiplying_join(matches, country_role(countries, "away"), ["away"], heavy)
 
 
 def enrich_matches(matches: DataFrame, goals: DataFrame, countries: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ the other side is an aggregate on the same key.
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,3 +108,16 @@ def skew_join(
     if how in SALTABLE_JOINS and fits_broadcast(few):
         return many.join(few, list(on), how)
     return salted_join(many, few, on, how, heavy or HeavyKeys(many, on))
+
+
+def multiplying_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: HeavyKeys | None = None) -> DataFrame:
+    """A left equi-join in which a key may have any number of rows on either side.
+
+    For the heavy keys of `right`, the two sides change roles. Such a key is sure to find a partner, unless it is null.
+    """
+    crowded = HeavyKeys(right, on)
+    if fits_broadcast(right) or not crowded.pieces:
+        return skew_join(left, right, on, "left", heavy)
+    is_crowded = reduce(and_, (F.col(key).isNotNull() for key in on), crowded.salt_count(on) > 1)
+    usual = skew_join(left.where(~is_crowded), right.where(~is_crowded), on, "left", heavy)
+    return usual.unionByName(salted_join(right.where(is_crowded), left.where(is_crowded), on, "inner", crowded))

@@ -10,7 +10,7 @@ from fanpulse.operators.cleaning import tweets_from_lines
 from fanpulse.sources.feed import number_lines, scan_lines
 from fanpulse.sources.store import append_tweets, open_store
 from fanpulse.sources.table import Load
-from fanpulse.streaming.runner import FILES_PER_BATCH, start_batches
+from fanpulse.streaming.runner import FILES_PER_BATCH, file_stream, start_batches
 
 
 def stream_ingest_tweets(
@@ -28,7 +28,7 @@ def stream_ingest_tweets(
         append_tweets(tweets_from_lines(number_lines(lines, files, files_per_batch)), store, load)
         store.compact()
 
-    lines = scan_lines(spark, folder, spark.readStream.option("maxFilesPerTrigger", files_per_batch))
+    lines = scan_lines(spark, folder, file_stream(spark, files_per_batch))
     # Each folder has a checkpoint and a run of batch ids of its own.
     name = f"feed-{hashlib.sha256(Folder(spark, folder).uri().encode()).hexdigest()[:16]}"
     return start_batches(lines, append, store.path, every, name)

@@ -3,18 +3,24 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fanpulse.schemas import STORED_TWEET
 from fanpulse.sources.table import Load
 
 FILES_PER_BATCH = 10_000
+# By default Spark ignores a file that is a week older than the newest, such as one restored from a backup.
+ANY_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file once, however old it is when it appears."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
 
 
 def follow_tweets(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the stored tweets in Parquet files that appear at a path, such as a store's `appended_paths`."""
-    reader = spark.readStream.schema(STORED_TWEET)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(path)
+    return file_stream(spark, files_per_batch).schema(STORED_TWEET).option("recursiveFileLookup", True).parquet(path)
 
 
 def start_batches(

@@ -86,6 +86,14 @@ def test_a_sample_finds_the_heavy_keys_and_cuts_each_by_its_own_size(spark, monk
     assert sorted(heavy.pieces.values()) == [2, 8]
 
 
+def test_a_key_that_is_hot_on_the_right_is_spread_and_unmatched_rows_stay(spark, table):
+    left = spark.createDataFrame(pa.table({"key": ["hot", "hot", "a", "unknown", None], "note": list(range(5))}))
+    right = table.withColumn("key", F.when(F.col("key").isin("hot", "a"), F.col("key")))
+    joined = skew.multiplying_join(left, right, ["key"])
+    assert tuples(joined) == tuples(left.join(right, "key", "left"))
+    assert len({task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == "hot"}) > 1
+
+
 def test_joins_that_would_repeat_copied_rows_are_refused(table):
     with pytest.raises(ValueError, match="full"):
         skew.skew_join(table, table, ["key"], "full")

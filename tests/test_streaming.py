@@ -1,5 +1,6 @@
 """Streams count late rows, and survive restarts and replayed batches. All tweets are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,7 @@ def test_raw_files_reach_the_store_and_its_followers_exactly_once(spark, tmp_pat
     start().awaitTermination()
     follow()
     write_feed(tmp_path / "feed", {"p0.json": [tweet_line("late", day=1)]})
+    os.utime(tmp_path / "feed" / "p0.json", (1e9, 1e9))
     start().awaitTermination()
     store.compact(max_folders=1)
     follow()
