@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
-from fanpulse.graph.steps import Network, is_loop, save_state
+from fanpulse.graph.steps import Network, is_loop
 from fanpulse.operators.retweets import retweet_links
 from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.scratch import materialize_measuring
 
 # A multiple of the lengths of the commonest cycles, as `_leap` needs.
 STEPS_PER_SAVE = 6
+# A leap that guesses wrong costs about one save, so there are only two.
+LEAP_AFTER_SAVES = (4, 8)
 
 
 def page_rank(weighted: Network, damping: float = 0.85, tolerance: float = 0.00099) -> DataFrame:
@@ -79,27 +81,26 @@ def _settle(core: Network, damping: float, tolerance: float, path_length: float)
     """
     mass = F.max("base") + _inflow()
     change = F.abs(mass - F.max(F.when(is_loop(), F.col("mass"))))
-    received = mass.alias("mass"), (change > (1 + mass / path_length) * (tolerance / 2)).alias("changed")
+    received = mass.alias("mass"), change.alias("change")
+    unsettled = F.count_if(F.col("change") > (1 + F.col("mass") / path_length) * (tolerance / 2))
 
-    decay = damping**STEPS_PER_SAVE
-    # A leap can enlarge other errors by 2 / (1 - decay), so the steps between two leaps must gain well over that.
-    saves_per_leap = math.ceil(math.log((1 - decay) / 20, decay))
-    masses = core.links.where(is_loop()).select("node", F.col("base").alias("mass"))
+    masses, earlier_change = core.links.where(is_loop()).select("node", F.col("base").alias("mass")), math.inf
     for saves in count(1):
         earlier = masses
         for _ in range(STEPS_PER_SAVE):
             masses = core.send(masses.select("node", "mass")).groupBy(F.col("target").alias("node")).agg(*received)
-        masses, settled = save_state(masses)
-        if settled:
+        masses, measured = materialize_measuring(masses, unsettled=unsettled, change=total("change"))
+        if not measured["unsettled"]:
             return masses
-        if saves % saves_per_leap == 0:
-            masses = _leap(earlier, masses, decay)
+        if saves in LEAP_AFTER_SAVES:
+            masses = _leap(earlier, masses, min(measured["change"] / earlier_change, damping**STEPS_PER_SAVE))
+        earlier_change = measured["change"]
 
 
 def _leap(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
-    """Add all the growth still to come, supposing that it falls by `decay` from save to save.
+    """Add all the growth still to come, supposing that it goes on falling by `decay` from save to save.
 
-    That holds for users who only retweet each other, who settle slowest (Haveliwala and others, 2003).
+    That holds for users who mostly retweet each other, and they settle slowest (Kamvar and others, 2003).
     """
     both = later.join(earlier.select("node", F.col("mass").alias("before")), "node")
     return both.select("node", ((F.col("mass") - F.col("before") * decay) / (1 - decay)).alias("mass"))

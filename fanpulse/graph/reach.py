@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.ordering import leader
-from fanpulse.graph.steps import Network, is_loop, save_state, with_loops
+from fanpulse.graph.steps import Network, is_loop, with_loops
 from fanpulse.operators.retweets import retweet_links
 from fanpulse.operators.selection import having
-from fanpulse.scratch import materialize
+from fanpulse.scratch import materialize, materialize_measuring
 
 STEPS_PER_SAVE = 7
 
@@ -36,8 +36,8 @@ def earliest_arrivals(links: DataFrame, origin: str | None) -> DataFrame:
         fewest = F.coalesce(hops_before, F.lit(hops)).alias("hops")
         state = network.send(state).where(usable).groupBy(receiver).agg(*news, fewest)
         if hops % STEPS_PER_SAVE == 0:
-            state, settled = save_state(state)
-            if settled:
+            state, measured = materialize_measuring(state, changed=F.count_if("changed"))
+            if not measured["changed"]:
                 return state.drop("changed")
 
 

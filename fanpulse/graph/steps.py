@@ -53,12 +53,6 @@ def with_loops(links: DataFrame) -> DataFrame:
     return links.unionByName(nodes.withColumn("target", F.col("node")), allowMissingColumns=True)
 
 
-def save_state(state: DataFrame) -> tuple[DataFrame, bool]:
-    """Run the steps that lead to a state and save it. Also tells whether it has settled: no row is `changed`."""
-    saved, measured = materialize_measuring(state, changed=F.count_if("changed"))
-    return saved, not measured["changed"]
-
-
 def final_labels(levels: Sequence[DataFrame]) -> DataFrame:
     """The first level's rows, with each `label` followed up through the levels, where it is the next one's node."""
     *lower, members = levels
