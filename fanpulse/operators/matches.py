@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fanpulse.functions.goals import clock_order, goal_struct
 from fanpulse.functions.ordering import nulls_last_fields
 from fanpulse.operators.skew import HeavyKeys, multiplying_join, skew_join
-from fanpulse.schemas import MATCH_KEY
+from fanpulse.schemas import MATCH_KEY, SIDES
 
 LEADING_COLUMNS = ["away", "home", "match_date"]
 
@@ -56,7 +56,9 @@ def attach_away_country(matches: DataFrame, countries: DataFrame, heavy: HeavyKe
 
 def enrich_matches(matches: DataFrame, goals: DataFrame, countries: DataFrame) -> DataFrame:
     """Every match with its goals, the home team's rank and group, and the away team's rank."""
-    enriched = attach_goals(matches, nest_goals(goals))
-    enriched = attach_home_country(enriched, countries, HeavyKeys(matches, ["home"]))
-    enriched = attach_away_country(enriched, countries, HeavyKeys(matches, ["away"]))
+    homes = HeavyKeys(matches, ["home"])
+    # A much-listed home team multiplies the rows of its guests, so heavy away teams are looked for after that join.
+    aways = HeavyKeys(attach_home_country(matches.select(*SIDES), countries, homes), ["away"])
+    with_goals = attach_goals(matches, nest_goals(goals))
+    enriched = attach_away_country(attach_home_country(with_goals, countries, homes), countries, aways)
     return enriched.select(*LEADING_COLUMNS, *(name for name in enriched.columns if name not in LEADING_COLUMNS))

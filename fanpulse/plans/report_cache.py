@@ -38,8 +38,8 @@ class ReportCache:
         # The leaders are found by their ids first, so that no text has to be sorted.
         leaders = materialize(top_per_group(cells, CELL, most_retweeted_first(), TOP_TWEETS).select("store_id"))
         self.top_tweets.append(tweets.join(leaders, "store_id", "left_semi"), load)
-        for table in (self.counts, self.top_tweets):
-            table.compact()
+        self.counts.compact(condense=lambda counts: _added_up(counts, by=CELL))
+        self.top_tweets.compact()
 
     def overview_report(self, langs: Sequence[str] | None = None) -> DataFrame:
         """What `reports.overview_report` gives for all loads together."""
@@ -52,5 +52,8 @@ class ReportCache:
 
     def _chosen_counts(self, langs: Sequence[str] | None, include_retweets: bool) -> DataFrame:
         cells = select_languages(self.counts.existing().read(), langs)
-        chosen = cells if include_retweets else cells.where(~F.col("is_retweet"))
-        return chosen.groupBy("kind", "label").agg(*sums("n", "retweets"))
+        return _added_up(cells if include_retweets else cells.where(~F.col("is_retweet")))
+
+
+def _added_up(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return counts.groupBy(*by, "kind", "label").agg(*sums("n", "retweets"))

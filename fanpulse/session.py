@@ -21,6 +21,8 @@ DEFAULTS = {
     # Jobs that repeat their steps then reuse the generated code. No job adds artifacts to its session.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Writes report their figures through this queue, which must not overflow in a job with very many tasks.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -13,9 +13,10 @@ needs a file system that renames folders atomically.
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from fanpulse.folders import Folder
 from fanpulse.functions.times import parse_day
 
+log = logging.getLogger(__name__)
+
 PART = "part"
 # The one partition of a table that is given no rule for them.
 UNPARTITIONED = "all"
@@ -183,13 +186,16 @@ class Table:
         kept = Contents(old.version, last_serial=old.last_serial)
         self._publish("edit" if old.version else "add", kept, rows, None)
 
-    def compact(self, max_folders: int = 32) -> None:
-        """Merge the appends to each partition that has more than `max_folders` of them. No row is merged twice."""
+    def compact(self, max_folders: int = 32, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the appends to each partition that has more than `max_folders` of them. No row is merged twice.
+
+        `condense` may turn the merged rows into fewer that mean the same, such as by adding up counts.
+        """
         old = self.contents()
         appended = list(filter(_was_appended, old.folders))
         appends = Counter(map(_partition, appended))
         if scattered := [folder for folder in appended if appends[_partition(folder)] > max_folders]:
-            self._publish("edit", old.without(scattered), self._read(scattered), None)
+            self._publish("edit", old.without(scattered), condense(self._read(scattered)), None)
 
     def unused_paths(self) -> list[str]:
         """Folders of old versions and unfinished writes. They may be removed while the table is idle."""
@@ -206,8 +212,8 @@ class Table:
         pending = f"_pending-{uuid.uuid4().hex}"
         written = Observation()
         labelled = rows.select(*self.schema.names).to(self.schema).withColumn(PART, self.partition)
-        observed = self._balanced(labelled).observe(written, F.max(self._serial).alias("serial"))
-        observed.write.partitionBy(PART).parquet(f"{self.path}/{pending}")
+        measures = F.max(self._serial).alias("serial"), F.count("*").alias("rows")
+        self._balanced(labelled).observe(written, *measures).write.partitionBy(PART).parquet(f"{self.path}/{pending}")
 
         name = f"{kept.version + 1:010d}-{kind}"
         added = [folder.replace(pending, name) for folder in self._folder.find(f"{pending}/{PART}=*")]
@@ -221,3 +227,4 @@ class Table:
         if self.contents().version != kept.version:
             raise RuntimeError(f"another job changed {self.path} during this write; nothing was published")
         self._folder.rename(pending, name)
+        log.info("wrote %d rows to %s/%s", written.get["rows"], self.path, name)

@@ -124,6 +124,13 @@ def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
     assert table.has(Load("a", 2))
 
 
+def test_compaction_can_condense_the_rows(spark, table):
+    for number in (1, 2):
+        table.append(rows(spark, (number, MONDAY)))
+    table.compact(max_folders=1, condense=lambda merged: merged.groupBy("day").agg(F.sum("id").alias("id")))
+    assert tuples(table.read()) == [(3, MONDAY)]
+
+
 def test_compaction_leaves_what_it_has_merged_before(spark, table):
     merged_files = []
     for _ in range(2):
