@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # Java's \s and \w cover ASCII only, so the Unicode classes are spelled out.
 WHITE_SPACE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x85]+"
-WORD = r"[\p{L}\p{N}_]+"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
+WORD = f"{WORD_CHARACTER}+"
 
 # What makes a keyword. Shorter stop words need no entry, because the length rule already drops them.
 MIN_KEYWORD_LENGTH = 4
@@ -36,9 +37,9 @@ def split_tokens(text: Column | str) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
-def word_tokens(text: Column | str) -> Column:
-    """The longest runs of Unicode letters, numbers and underscores."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def word_tokens(text: Column | str, min_length: int = 1) -> Column:
+    """The longest runs of Unicode letters, numbers and underscores, from `min_length` characters up."""
+    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}{{{min_length},}}"), 0)
 
 
 def _is_telling(token: Column, stop_words: Sequence[str]) -> Column:
@@ -54,9 +55,14 @@ def clean_split_tokens(tokens: Column, stop_words: Sequence[str] = SPLIT_STOP_WO
     return F.transform(kept, lambda t: F.btrim(t, F.lit(EDGE_PUNCTUATION)))
 
 
+def is_word_keyword(token: Column, stop_words: Sequence[str] = WORD_STOP_WORDS) -> Column:
+    """Whether a lower-case word is neither short, nor a stop word, nor made of decimal digits alone."""
+    return _is_telling(token, stop_words) & token.rlike(r"\P{Nd}")
+
+
 def clean_word_tokens(tokens: Column, stop_words: Sequence[str] = WORD_STOP_WORDS) -> Column:
     """Drop short words, stop words and words made of decimal digits alone."""
-    return F.filter(tokens, lambda t: _is_telling(t, stop_words) & t.rlike(r"\P{Nd}"))
+    return F.filter(tokens, lambda token: is_word_keyword(token, stop_words))
 
 
 def split_keywords(text: Column | str) -> Column:
@@ -66,7 +72,7 @@ def split_keywords(text: Column | str) -> Column:
 
 def word_keywords(text: Column | str) -> Column:
     """A text's keywords under the engagement dashboard's rules."""
-    return clean_word_tokens(word_tokens(lower_text(text)))
+    return clean_word_tokens(word_tokens(lower_text(text), MIN_KEYWORD_LENGTH))
 
 
 def text_pieces(text: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanpulse.functions.text import word_keywords
+from fanpulse.functions.text import MIN_KEYWORD_LENGTH, is_word_keyword, lower_text, word_tokens
 from fanpulse.functions.times import utc_date
 from fanpulse.operators.figures import figure, sums
 from fanpulse.operators.ranking import top_per_group
@@ -82,7 +82,8 @@ def approx_frequent_keywords(tweets: DataFrame, share: float = 0.002) -> DataFra
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
         tweets.select("lang", _lane().alias("lane"), "text")
-        .withColumn("word", F.explode(word_keywords("text")))
+        .withColumn("word", F.explode(word_tokens(lower_text("text"), MIN_KEYWORD_LENGTH)))
+        .where(is_word_keyword(F.col("word")))
         .groupBy("lang", "lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("total_words"))
         .groupBy("lang")

@@ -129,6 +129,7 @@ class Table:
         self._serial = F.lit(0) if serial is None else F.col(serial)
         self._spread_by = spread_by
         self._folder = Folder(spark, self.path)
+        self._last_read: Contents | None = None
 
     def contents(self) -> Contents:
         """The current version."""
@@ -153,7 +154,8 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or of some of its partitions."""
-        return self._read(self.contents().folders_of(partitions))
+        self._last_read = self.contents()
+        return self._read(self._last_read.folders_of(partitions))
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -175,8 +177,11 @@ class Table:
             self._publish("add", old, rows, load)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None) -> None:
-        """Drop the rows of some partitions and add new rows, to any partition. They may be computed from the old."""
-        old = self.contents()
+        """Drop the rows of some partitions and add new rows, to any partition.
+
+        The new rows may be computed from the old. It is an error if another job changed the table since they were read.
+        """
+        old = self._last_read or self.contents()
         if not old.has(load):
             self._publish("edit", old.without(old.folders_of(partitions)), rows, load)
 
@@ -227,4 +232,5 @@ class Table:
         if self.contents().version != kept.version:
             raise RuntimeError(f"another job changed {self.path} during this write; nothing was published")
         self._folder.rename(pending, name)
+        self._last_read = None
         log.info("wrote %d rows to %s/%s", written.get["rows"], self.path, name)

@@ -115,6 +115,15 @@ def test_a_write_that_was_overtaken_is_refused(spark, table, monkeypatch):
     assert tuples(table.read()) == [(2, TUESDAY)]
 
 
+def test_a_rewrite_cannot_drop_rows_that_arrived_after_it_read_the_table(spark, table):
+    table.append(rows(spark, (1, MONDAY)))
+    remaining = table.read([MONDAY]).where("id > 1")
+    Table(spark, table.path, table.schema, table.partition).append(rows(spark, (2, MONDAY)))
+    with pytest.raises(RuntimeError, match="another job"):
+        table.rewrite([MONDAY], remaining)
+    assert tuples(table.read(), "id") == [(1,), (2,)]
+
+
 def test_compaction_keeps_the_rows_in_fewer_folders(spark, table):
     for number in range(3):
         table.append(rows(spark, (number, MONDAY)), Load("a", number))
