@@ -13,7 +13,7 @@ from fanpulse.functions.text import prose, word_keywords
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import having, latest_tweets
 from fanpulse.operators.skew import broadcast_if_few
-from fanpulse.scratch import materialize, materialize_measuring
+from fanpulse.scratch import cached, materialize, materialize_measuring
 
 VOCABULARY_SIZE = 2_000
 SMOOTHING = 0.5
@@ -104,8 +104,7 @@ def tweet_topics(
     uses = words.join(small(vocabulary), ["lang", "word"]).select("text_id", "guess", "word_id")
     # Once the uses are partitioned by text, a pass shuffles only its sums per word.
     tasks = max(stored.sparkSession.sparkContext.defaultParallelism, texts.count() // TEXTS_PER_TASK)
-    uses = uses.repartition(tasks, "text_id").sortWithinPartitions("text_id").persist()
-    try:
+    with cached(uses.repartition(tasks, "text_id").sortWithinPartitions("text_id")) as uses:
         guessed = {topic: (F.col("guess") == index).cast("int") for index, topic in enumerate(topics)}
         weights = materialize(_word_weights(uses.withColumns(guessed), topics))
         for _ in range(passes if measured["size"] else 0):
@@ -113,8 +112,6 @@ def tweet_topics(
             weights = materialize(_word_weights(uses.join(memberships.hint("merge"), "text_id"), topics))
         likeliest = F.array_position(F.array(*topics), F.col("best")).alias("topic")
         assigned = materialize(_likelihoods(uses, small(weights), topics).select("text_id", likeliest))
-    finally:
-        uses.unpersist()
 
     daily = (
         texts.join(assigned, "text_id", "left")

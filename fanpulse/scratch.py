@@ -6,6 +6,8 @@ table is read column by column and has a known size, so Spark can choose the joi
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,3 +55,12 @@ def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataF
     observation = Observation()
     saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return saved, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors within a block. That suits short lineages, as lost rows are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 TASK_LINES = 1 << 27
 # monotonically_increasing_id keeps the row's number within its task in the lower 33 bits.
 ROW_IN_TASK_MASK = (1 << 33) - 1
+# What scanned lines must keep, besides their order and `file_name`, until they are numbered.
+PLACE_IN_FILE = ("file_size", "file_block_start")
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, *columns) -> DataFrame:
@@ -76,7 +78,7 @@ def number_lines(lines: DataFrame, files: DataFrame, max_files: int | None = Non
     return (
         lines.withColumn("position", position)
         .join(_first_ids(files, max_files), "file_name")
-        .select((F.col("start") + F.col("position")).alias("line_id"), "file_name", "raw_line")
+        .select((F.col("start") + F.col("position")).alias("line_id"), *lines.drop(*PLACE_IN_FILE).columns)
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fanpulse.folders import Folder
-from fanpulse.operators.cleaning import tweets_from_lines
-from fanpulse.sources.feed import number_lines, scan_lines
+from fanpulse.operators.cleaning import clean_tweets, parse_lines
+from fanpulse.scratch import cached
+from fanpulse.sources.feed import PLACE_IN_FILE, number_lines, scan_lines
 from fanpulse.sources.store import append_tweets, open_store
 from fanpulse.sources.table import Load
 from fanpulse.streaming.runner import FILES_PER_BATCH, file_stream, start_batches
@@ -23,12 +24,14 @@ def stream_ingest_tweets(
     """Append each input file of a feed folder to the store exactly once. Files must appear whole."""
     store = open_store(spark, store_path)
 
-    def append(lines: DataFrame, load: Load) -> None:
-        files = lines.select("file_name", "file_size").distinct()
-        append_tweets(tweets_from_lines(number_lines(lines, files, files_per_batch)), store, load)
+    def append(batch: DataFrame, load: Load) -> None:
+        with cached(batch):
+            files = batch.select("file_name", "file_size").distinct()
+            append_tweets(number_lines(batch, files, files_per_batch), store, load)
         store.compact()
 
     lines = scan_lines(spark, folder, file_stream(spark, files_per_batch))
+    tweets = clean_tweets(parse_lines(lines), keep=["file_name", *PLACE_IN_FILE])
     # Each folder has a checkpoint and a run of batch ids of its own.
     name = f"feed-{hashlib.sha256(Folder(spark, folder).uri().encode()).hexdigest()[:16]}"
-    return start_batches(lines, append, store.path, every, name)
+    return start_batches(tweets, append, store.path, every, name)

@@ -17,6 +17,7 @@ from fanpulse.operators.hashtags import TOP_HASHTAGS, explode_hashtags
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import having
 from fanpulse.operators.skew import fits_broadcast
+from fanpulse.scratch import cached
 from fanpulse.sources.table import Load, Table, by_month
 from fanpulse.streaming.runner import start_batches
 
@@ -32,13 +33,10 @@ def _timed(tweets: DataFrame, lateness: str | None) -> DataFrame:
 def _upsert(table: Table, changed: DataFrame, merge: Callable[[DataFrame], DataFrame], load: Load) -> None:
     """Merge changed counts with the table's rows of the same months."""
     # Spark commits a batch's state only if the batch is computed in full, so even a replayed batch is.
-    changed.persist()
-    try:
+    with cached(changed):
         if months := table.partitions_of(changed):
             # The table comes first, because the batch's own session has adaptive execution switched off.
             table.rewrite(months, merge(table.read(months).select(*changed.columns).union(changed)), load)
-    finally:
-        changed.unpersist()
 
 
 def open_hashtag_windows(spark: SparkSession, path: str) -> Table:

@@ -68,6 +68,17 @@ def test_raw_files_reach_the_store_and_its_followers_exactly_once(spark, tmp_pat
     assert tuples(merges.open_latest_tweets(spark, live).read(), "tweet_id", "deliveries") == [("a", 2), ("late", 1)]
 
 
+def test_a_batch_of_split_and_packed_files_is_read_once_and_stored_in_order(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "10"})
+    lines = [tweet_line(str(number), lang="en" if number % 4 else "de") for number in range(200)]
+    folder = write_feed(tmp_path / "feed", {"p1.json": lines[:3], "p2.json": lines[3:120], "p10.json": lines[120:]})
+    store = open_store(spark, str(tmp_path / "store"))
+    stream = stream_ingest_tweets(spark, folder, store.path)
+    stream.awaitTermination()
+    assert [int(name) for _, name in tuples(store.read(), "store_id", "tweet_id")] == [n for n in range(200) if n % 4]
+    assert stream.lastProgress["numInputRows"] == len(lines)
+
+
 def test_the_greatest_store_id_wins_whenever_it_arrives(spark, tmp_path):
     def delivery(store_id, tweet_id, retweet_count):
         return {"store_id": store_id, "tweet_id": tweet_id, "retweet_count": retweet_count}
