@@ -39,6 +39,10 @@ class Folder:
         found = self._glob(pattern)
         return found[-1].getPath().getName() if found else None
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The size in bytes of each of the folder's own files that matches a glob pattern."""
+        return {status.getPath().getName(): status.getLen() for status in self._glob(pattern) if status.isFile()}
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._child(pattern)) or []
 
@@ -50,10 +54,13 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
+        self.write_new_bytes(name, text.encode())
+
+    def write_new_bytes(self, name: str, content: bytes) -> None:
         """Write a small file. It is an error if the file exists."""
         stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
