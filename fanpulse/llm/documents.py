@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fanpulse.operators.skew import skew_join
 from fanpulse.scratch import materialize_measuring
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -30,8 +31,21 @@ def saved_lookup(findings: DataFrame, further_bytes: Column | int = 0) -> DataFr
 
     `further_bytes` is the size of a row's lists and strings. Beyond `MAX_BROADCAST_BYTES` the join shuffles.
     """
+    saved, is_small = _saved(findings, further_bytes)
+    return F.broadcast(saved) if is_small else saved
+
+
+def join_lookup(
+    rows: DataFrame, findings: DataFrame, key: str, how: str = "inner", further_bytes: Column | int = 0
+) -> DataFrame:
+    """Join with a `saved_lookup` on a key that any number of the rows may share. Beyond a broadcast, it is salted."""
+    saved, is_small = _saved(findings, further_bytes)
+    return rows.join(F.broadcast(saved), key, how) if is_small else skew_join(rows, saved, [key], how)
+
+
+def _saved(findings: DataFrame, further_bytes: Column | int) -> tuple[DataFrame, bool]:
     saved, measured = materialize_measuring(findings, size=F.sum(F.lit(ROW_BYTES).cast("long") + further_bytes))
-    return F.broadcast(saved) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else saved
+    return saved, (measured["size"] or 0) <= MAX_BROADCAST_BYTES
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.llm.arrays import distinct, offsets, ranges, scramble
 from fanpulse.llm.components import smallest_reachable
-from fanpulse.llm.documents import saved_lookup, texts, without
+from fanpulse.llm.documents import join_lookup, saved_lookup, texts, without
 from fanpulse.llm.postings import Company, shared_keys
 from fanpulse.llm.tasks import Columns, as_columns, as_rows, map_batches
 from fanpulse.llm.words import FOLDED_WORDS, gram_hashes
@@ -42,6 +42,7 @@ HEADROOM = 1.25
 HEADROOM_DEVIATIONS = 4
 CROWDED_HOLDERS = 2**31 - 1
 MEMBERS_PER_LANE = 256
+CIRCLES = "doc_id long, note long, circle long, holders int"
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,12 @@ class PartEnum:
             postings.append((keys, np.repeat(doc_ids, counts), np.repeat(2 * spare + below, counts)))
         return tuple(map(np.concatenate, zip(*postings)))
 
+    def post_shingles(self, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The postings of the shingles themselves, with each document's `label` as the note."""
+        sets = self.shingle_sets(docs["text"].to_pylist())
+        sizes = [len(one) for one in sets]
+        return np.concatenate(sets), *(np.repeat(docs[name].to_numpy(), sizes) for name in ("doc_id", "label"))
+
     def verify(self, pairs: pa.RecordBatch) -> Columns:
         """The rows of (id, text, other id, other text) whose sets reach the threshold, as pairs of ids."""
         rows = list(as_rows(pairs))
@@ -93,9 +100,9 @@ class PartEnum:
 
         return as_columns((a, b) for a, a_text, b, b_text in rows if are_linked(sets[a_text], sets[b_text]))
 
-    def sizes_allow_link(self, one: str, other: str) -> Column:
-        """Whether two sets of these sizes can reach the threshold."""
-        return F.least(one, other) * self.threshold.denominator >= F.greatest(one, other) * self.threshold.numerator
+    def reaches_threshold(self, common: Column, together: Column) -> Column:
+        """Whether an intersection of `common` shingles suffices for two sets whose sizes add up to `together`."""
+        return common * self.threshold.denominator >= (together - common) * self.threshold.numerator
 
     @cached_property
     def _band_tops(self) -> np.ndarray:
@@ -140,14 +147,15 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: f
     words has none and is linked with nothing. Shingles are compared by 64-bit hashes.
 
     Equal sets are joined through one representative. The holders of a signature are first compared with one of
-    them, and after that only across the classes found so far, so a group of near copies costs linear work.
+    them, so a group of near copies costs linear work. Where that leaves a signature's holders in several classes,
+    an exact check of those documents finds the remaining links without forming all their pairs.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     scheme, docs = PartEnum(shingle_words, Fraction(threshold).limit_denominator(10**6)), texts(docs)
     sets = materialize(map_batches(docs, scheme.describe, "doc_id long, n_shingles long, digest binary"))
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    members = skew_join(sets, firsts.where("n > 1"), ["digest"], "left")
+    members = join_lookup(sets, firsts.where("n > 1"), "digest", "left", further_bytes=48)
     members, measured = materialize_measuring(
         members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative")),
         shingles=F.sum("n_shingles"),
@@ -155,15 +163,16 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: f
     docs = without(docs, members.where("doc_id != representative"))
 
     signatures = 1.5 * (measured["shingles"] or 0)
-    held = shared_keys(docs, scheme.sign, signatures, _circles, "doc_id long, note int, circle long, holders int")
-    candidates = materialize(_rarest(held).join(members.select("doc_id", "n_shingles").distinct(), "doc_id"))
+    held = _ranked(shared_keys(docs, scheme.sign, signatures, _circles, CIRCLES))
+    rarest = held.where(F.col("reached") > F.shiftright("note", 1)).drop("note", "reached")
+    candidates = materialize(rarest.join(members.select("doc_id", "n_shingles").distinct(), "doc_id"))
     docs = materialize(docs.join(saved_lookup(candidates.select("doc_id").distinct()), "doc_id", "left_semi"))
 
-    classes = smallest_reachable(_links(_pairs_with_centres(candidates), docs, scheme))
-    further = _links(_pairs_across_classes(candidates, classes), docs, scheme)
+    classes = smallest_reachable(_links(_pairs_with_centres(candidates, scheme), docs, scheme))
+    further = _links(_pairs_across_classes(_undecided(candidates, classes, docs, scheme), scheme), docs, scheme)
     if not further.isEmpty():
         classes = smallest_reachable(further.union(classes))
-    classed = skew_join(members, classes.toDF("representative", "component_id"), ["representative"], "left")
+    classed = join_lookup(members, classes.toDF("representative", "component_id"), "representative", "left")
     return classed.select("doc_id", "n_shingles", F.coalesce("component_id", "representative").alias("component_id"))
 
 
@@ -173,59 +182,85 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 def _circles(company: Company) -> Columns:
-    """Name each signature after the circle of its holders, so that those with the same holders fall together."""
+    """Name each key after the circle of its holders, so that those with the same holders fall together."""
     names = np.add.reduceat(scramble(company.doc_ids), company.starts).view(np.int64)
     circles = np.where(company.is_crowded, company.keys[company.starts], names)
     holders = np.where(company.is_crowded, CROWDED_HOLDERS, company.sizes).astype(np.int32)
     return company.doc_ids, company.notes, np.repeat(circles, company.sizes), np.repeat(holders, company.sizes)
 
 
-def _rarest(held: DataFrame) -> DataFrame:
-    """The circles that each document stays in after dropping its spare signatures, and how `typical` it is."""
+def _circles_across_classes(company: Company) -> Columns:
+    is_mixed = np.minimum.reduceat(company.notes, company.starts) < np.maximum.reduceat(company.notes, company.starts)
+    return [column[np.repeat(is_mixed | company.is_crowded, company.sizes)] for column in _circles(company)]
+
+
+def _ranked(held: DataFrame) -> DataFrame:
+    """Each set's circles, with the number of its keys `reached` from the commonest down, and how `typical` it is."""
     of_set = Window.partitionBy("doc_id", "note")
     circles = held.repartition("doc_id").groupBy("doc_id", "note", "holders", "circle").count()
-    ranked = circles.withColumns(
+    return circles.withColumns(
         {
             "reached": F.sum("count").over(of_set.orderBy(F.desc("holders"), "circle")),
             "typical": F.sum(F.col("count") * F.ceil(F.log2("holders"))).over(of_set),
         }
-    )
-    return ranked.where(F.col("reached") > F.shiftright("note", 1)).select("doc_id", "circle", "holders", "typical")
+    ).drop("count")
 
 
-def _pairs_with_centres(candidates: DataFrame) -> DataFrame:
-    """Each document with the most typical member of each of its circles."""
+def _pairs_with_centres(candidates: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Each document with the most typical member of each of its circles, where their sizes allow a link."""
     centre = F.max(F.struct("typical", F.col("doc_id").alias("other_id"), F.col("n_shingles").alias("other_size")))
     centres = candidates.groupBy("circle").agg(centre.alias("centre"))
-    return skew_join(candidates, centres.select("circle", "centre.other_id", "centre.other_size"), ["circle"])
+    pairs = join_lookup(candidates, centres.select("circle", "centre.other_id", "centre.other_size"), "circle")
+    sizes = F.col("n_shingles"), F.col("other_size")
+    return pairs.where(scheme.reaches_threshold(F.least(*sizes), sum(sizes)) & (F.col("doc_id") != F.col("other_id")))
 
 
-def _pairs_across_classes(candidates: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs within a circle that could still join two classes. Its largest class is never paired with itself."""
-    members = candidates.where("holders > 2").join(classes, "doc_id", "left")
+def _undecided(candidates: DataFrame, classes: DataFrame, docs: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The documents that share a signature with another class, in the circles of their rarest shingles.
+
+    Two sets have no more shingles in common than either has `reached` at the rarest of them. This bound clears those
+    that share only boilerplate, and those that just miss a large class, without a look at their pairs.
+    """
+    members = candidates.where("holders > 2").join(saved_lookup(classes), "doc_id", "left")
     members = members.select("circle", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("label"))
-    circles = members.groupBy("circle", "label").count().groupBy("circle").agg(
-        F.max(F.struct("count", "label")).getField("label").alias("largest"),
-        F.ceil(F.sum("count") / MEMBERS_PER_LANE).alias("lanes"),
+    members = join_lookup(members, _divided_circles(members), "circle", "left_semi")
+    suspects = saved_lookup(members.drop("circle").distinct())
+    shingles = suspects.agg(F.sum("n_shingles")).first()[0] or 0
+    held = shared_keys(docs.join(suspects, "doc_id"), scheme.post_shingles, shingles, _circles_across_classes, CIRCLES)
+    ranked = _ranked(held).select("doc_id", "circle", "reached").join(suspects, "doc_id")
+    return materialize(ranked.where(scheme.reaches_threshold(F.col("reached"), F.expr("n_shingles + reached"))))
+
+
+def _divided_circles(members: DataFrame) -> DataFrame:
+    """The circles with several classes: the label of the `largest`, the `least_size` of a set, and how many `lanes`."""
+    classes = members.groupBy("circle", "label").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least_size"))
+    circles = classes.groupBy("circle").agg(
+        F.max(F.struct("n", "label")).getField("label").alias("largest"),
+        F.min("least_size").alias("least_size"),
+        F.ceil(F.sum("n") / MEMBERS_PER_LANE).alias("lanes"),
         F.count("*").alias("classes"),
     )
-    divided = circles.where("classes > 1")
-    members = materialize(skew_join(members, divided, ["circle"], heavy=HeavyKeys(candidates, ["circle"])))
+    return circles.where("classes > 1").drop("classes")
+
+
+def _pairs_across_classes(members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The pairs within a circle that could still join two classes. Its largest class is never paired with itself."""
+    members = join_lookup(members, _divided_circles(members), "circle")
+    members = members.where(scheme.reaches_threshold(F.col("reached"), F.expr("n_shingles + least_size")))
     others = members.where("label != largest").select(
         "circle",
         F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
         F.col("doc_id").alias("other_id"),
-        F.col("n_shingles").alias("other_size"),
-        F.col("label").alias("other_label"),
+        F.struct("n_shingles", "reached", "label").alias("other"),
     )
-    laned = members.withColumn("lane", F.pmod(F.xxhash64("doc_id"), "lanes"))
-    return laned.join(others, ["circle", "lane"]).where("label = largest or label < other_label")
+    pairs = members.withColumn("lane", F.pmod(F.xxhash64("doc_id"), "lanes")).join(others, ["circle", "lane"])
+    may_link = scheme.reaches_threshold(F.least("reached", "other.reached"), F.expr("n_shingles + other.n_shingles"))
+    return pairs.where("label = largest or label < other.label").where(may_link)
 
 
 def _links(pairs: DataFrame, docs: DataFrame, scheme: PartEnum) -> DataFrame:
     """The pairs of `doc_id` and `other_id` whose texts are similar enough."""
-    possible = pairs.where((F.col("doc_id") != F.col("other_id")) & scheme.sizes_allow_link("n_shingles", "other_size"))
-    pairs, measured = materialize_measuring(possible.select("doc_id", "other_id").distinct(), count=F.count("*"))
+    pairs, measured = materialize_measuring(pairs.select("doc_id", "other_id").distinct(), count=F.count("*"))
     if not measured["count"]:
         return pairs
     with_text = skew_join(pairs, docs, ["doc_id"])

@@ -29,7 +29,7 @@ CROWD = 16
 # million meet a stranger at any scale. That costs a check and never loses a match.
 KEY_BITS = 40
 
-_POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("note", "<i4"), ("kind", "u1")])
+_POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("note", "<i8"), ("kind", "u1")])
 _PLAIN, _CROWDED, _MARKER = range(3)
 Poster = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -51,7 +51,7 @@ def shared_keys(
 ) -> DataFrame:
     """What `summarise` makes of the postings that have company.
 
-    `post` turns a batch of documents into arrays of keys, doc_ids and notes, which are any 32-bit numbers.
+    `post` turns a batch of documents into arrays of keys, doc_ids and notes, which are any whole numbers.
     """
     needed = max(math.ceil(expected_postings / BUCKET_POSTINGS), shuffle_width(docs) * PIECES_PER_PARTITION)
     buckets = min(needed, 1 << (64 - KEY_BITS))

@@ -164,7 +164,7 @@ def _seeds(docs: DataFrame, scheme: Winnowing) -> DataFrame:
 
 
 def _seeds_of_bucket(company: Company) -> Columns:
-    doc_ids, positions = company.doc_ids, company.notes
+    doc_ids, positions = company.doc_ids, company.notes.astype(np.int32)
     of_keys = company.starts, company.sizes, company.is_crowded
     first, size, is_crowded = (np.repeat(values, company.sizes) for values in of_keys)
     spans_documents = doc_ids[first] != doc_ids[first + size - 1]
