@@ -19,7 +19,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def eight_bytes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The first eight bytes of each stretch of `data` as a number. `data` must go on for eight bytes from each start."""
+    """The first eight bytes of each stretch as a number. `data` must go on for eight bytes from each start."""
     overlapping = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     return overlapping[starts] | _PADDING.take(lengths, mode="clip")
 

@@ -52,7 +52,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, mi
         "n_hit": F.col(cut)["n_removed"],
         "item_ids": F.coalesce(F.sort_array(F.col(hits)["item_ids"]), F.array()),
     }
-    return joined.withColumn(cut, cut_spans(F.col(hits)["spans"], ALPHANUMERIC_WORDS)).withColumns(outcome).drop(hits, cut)
+    judged = joined.withColumn(cut, cut_spans(F.col(hits)["spans"], ALPHANUMERIC_WORDS))
+    return judged.withColumns(outcome).drop(hits, cut)
 
 
 def _item_groups(benchmark: DataFrame, min_words: int, min_coverage: float) -> Iterator[list[Item]]:

@@ -26,6 +26,7 @@ COSINE_SLACK = 1e-12
 DISTANCE_SLACK = 1e-6
 NO_NEIGHBOUR = np.iinfo(np.int64).max
 INDEX = "dimensions int, vec_ids array<long>, vectors binary, rings array<double>"
+FOUND = "query_id long, vec_id long, score double"
 
 
 def build_index(vectors: DataFrame, shard_values: int = 1 << 21) -> DataFrame:
@@ -57,7 +58,7 @@ def search(
     cell = ["dimensions", "shard", "block"]
     rows = shards.join(numbers, "dimensions").withColumn("block", F.explode("block"))
     columns = blocks.join(names, "dimensions").withColumn("shard", F.explode("shard"))
-    found = map_partitions(rows.join(columns, cell), partial(_search_cells, k, relaxation), "query_id long, vec_id long, score double")
+    found = map_partitions(rows.join(columns, cell), partial(_search_cells, k, relaxation), FOUND)
     nearest = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return nearest.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")
 
@@ -124,7 +125,8 @@ def _build_shard(group: pa.Table) -> Columns:
 
 def _search_cells(k: int, relaxation: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for cell in (cell for batch in batches for cell in batch.to_pylist()):
-        vectors, queries = (np.frombuffer(cell[name]).reshape(-1, cell["dimensions"]) for name in ("vectors", "queries"))
+        shape = -1, cell["dimensions"]
+        vectors, queries = (np.frombuffer(cell[name]).reshape(shape) for name in ("vectors", "queries"))
         walk = _TreeWalk(np.array(cell["vec_ids"]), vectors, np.array(cell["query_ids"]), queries, k)
         yield walk.run(np.reshape(cell["rings"], (-1, 2)), relaxation)
 
@@ -155,7 +157,8 @@ class _TreeWalk:
                 if len(asking) and not is_leaf:
                     away, middle = _distances(self._directions[asking] @ self._points[start]), (start + 1 + end) // 2
                     is_inside = away <= rings[2 * node, 1]
-                    for child, rows, home in ((2 * node, (start + 1, middle), is_inside), (2 * node + 1, (middle, end), ~is_inside)):
+                    halves = ((start + 1, middle), is_inside), ((middle, end), ~is_inside)
+                    for child, (rows, home) in enumerate(halves, start=2 * node):
                         outside_ring = np.maximum(rings[child, 0] - away, away - rings[child, 1])
                         waiting.append((child, *rows, asking, np.maximum(bounds, outside_ring), is_home & home))
         query, place = np.nonzero(self._best_cosines > -np.inf)

@@ -33,7 +33,9 @@ def pack_documents(
     return pack_lengths(count_tokens(docs, tokenizer_path).withColumn("n_tokens", F.col("n_tokens") + 1), costs)
 
 
-def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS, share_pieces: int = 20_000) -> DataFrame:
+def pack_lengths(
+    lengths: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS, share_pieces: int = 20_000
+) -> DataFrame:
     """Where each piece of each row of `lengths` (`doc_id`, `n_tokens`) goes. `costs` prices the permitted lengths.
 
     A piece is `n_tokens` of the document from `token_start`. It lies at `bin_offset` in the sequence `bin_id`, whose
@@ -45,9 +47,8 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS,
     longest, total = max(costs), F.col("n_tokens").cast("long")
     starts = F.explode(F.sequence(F.lit(0), total - 1, F.lit(longest)))
     cut = identified(lengths).where(total > 0).select(F.col("doc_id").cast("long"), starts.alias("token_start"), total)
-    pieces, measured = materialize_measuring(
-        cut.withColumn("n_tokens", F.least(total - F.col("token_start"), F.lit(longest)).cast("int")), count=F.count("*")
-    )
+    size = F.least(total - F.col("token_start"), F.lit(longest)).cast("int")
+    pieces, measured = materialize_measuring(cut.withColumn("n_tokens", size), count=F.count("*"))
     shares = max(math.ceil(measured["count"] / share_pieces), 1)
     dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "token_start"), F.lit(shares)))
     return map_groups(dealt, ["share"], partial(_pack_share, dict(costs)), PLACEMENTS)

@@ -72,7 +72,9 @@ _ALPHANUMERIC_WORDS_SQL = rf"regexp_extract_all({_LOWER_ASCII_SQL}, '[^\x00-\x2F
 
 BENCHMARK_CONTAMINATION_SQL = f"""
 with docs as (select doc_id, {_ALPHANUMERIC_WORDS_SQL} as words from documents),
-items as (select item_id::varchar as item, {_ALPHANUMERIC_WORDS_SQL} as words, least(len(words), 10) as n from benchmark),
+items as (
+    select item_id::varchar as item, {_ALPHANUMERIC_WORDS_SQL} as words, least(len(words), 10) as n from benchmark
+),
 item_windows as (
     select item, n, unnest([array_to_string(words[i:i + n - 1], ' ') for i in range(1, len(words) - n + 2)]) as phrase
     from items where n > 0
@@ -84,7 +86,9 @@ doc_windows as (
 ),
 hits as (
     select doc_id, count(distinct word) as n_hit, list_sort(list(distinct item)) as found
-    from (select doc_id, item, unnest(range(place, place + n)) as word from doc_windows join item_windows using (phrase))
+    from (
+        select doc_id, item, unnest(range(place, place + n)) as word from doc_windows join item_windows using (phrase)
+    )
     group by doc_id
 )
 select doc_id, len(words) as n_words, coalesce(n_hit, 0) as n_hit, coalesce(len(found), 0) as n_items,
@@ -152,7 +156,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JACCARD_CLASSES_SQL = rf"""
-with recursive docs as (select doc_id, regexp_extract_all({_LOWER_ASCII_SQL}, '[^\x20\x09-\x0D]+') as words from documents),
+with recursive docs as (
+    select doc_id, regexp_extract_all({_LOWER_ASCII_SQL}, '[^\x20\x09-\x0D]+') as words from documents
+),
 shingles as (
     select distinct doc_id,
         unnest([array_to_string(words[i:i + 4], ' ') for i in range(1, greatest(len(words) - 3, 2))]) as shingle

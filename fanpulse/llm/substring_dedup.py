@@ -110,7 +110,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     matches = _matches(texts(docs), min_words).withColumn("shift", F.col("source_start") - F.col("start"))
     repeats = _maximal(matches, "doc_id", "source_id", "shift")
-    return repeats.select("doc_id", "start", "end", "source_id", (F.col("start") + F.col("shift")).alias("source_start"))
+    source_start = (F.col("start") + F.col("shift")).alias("source_start")
+    return repeats.select("doc_id", "start", "end", "source_id", source_start)
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:

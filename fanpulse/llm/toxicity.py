@@ -97,7 +97,8 @@ class _ClauseMatcher:
         symbols = bytes(map(self._symbol, tokens)) + bytes([Symbol.CLAUSE_END])
         clauses, end = {}, 0
         while hit := self._possible_hit.search(symbols, end):
-            start, end = symbols.rfind(Symbol.CLAUSE_END, 0, hit.start()) + 1, symbols.find(Symbol.CLAUSE_END, hit.end())
+            start = symbols.rfind(Symbol.CLAUSE_END, 0, hit.start()) + 1
+            end = symbols.find(Symbol.CLAUSE_END, hit.end())
             clauses[" ".join(tokens[start:end])] = self._grammar.score(map(self._entry, tokens[start:end]))
         words = len(symbols) - sum(map(symbols.count, MARKS))
         return words, len(clauses), math.fsum(clauses.values()), max(clauses, key=clauses.get, default=None)
@@ -133,7 +134,8 @@ def _learn_insults(sample: DataFrame) -> DataFrame:
     toxic_share = (1 + (total["toxic"] or 0)) / (2 + (total["toxic"] or 0) + (total["clean"] or 0))
     against = math.log(toxic_share * INSULT_ENRICHMENT + 1 - toxic_share)
     evidence = F.sum("in_toxic") * (math.log(INSULT_ENRICHMENT) - against) - F.sum("in_clean") * against
-    judged = entries.groupBy("entry").agg((evidence + math.log(INSULT_PRIOR)).alias("log_odds"), F.count("*").alias("n"))
+    log_odds = (evidence + math.log(INSULT_PRIOR)).alias("log_odds")
+    judged = entries.groupBy("entry").agg(log_odds, F.count("*").alias("n"))
     likely = judged.where((F.col("log_odds") > 0) & (~F.col("entry").endswith("*") | (F.col("n") > 2)))
     return likely.select("entry", 1 / (1 + F.exp(-F.col("log_odds"))))
 

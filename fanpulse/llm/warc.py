@@ -29,6 +29,7 @@ from fanpulse.scratch import materialize
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Stands for a missing URL, which the format does not allow.
 UNKNOWN_URL = "about:invalid"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 COMPRESSION_LEVEL = 4
 RECORDS = (
     "file string, record_id string, record_type string, page_id long, url string, "
@@ -53,10 +54,12 @@ def write_archives(
     captures = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")
     )
-    revisits = saved_lookup(_revisits(captures, min_revisit_bytes), F.coalesce(F.octet_length("original_url"), F.lit(0)))
+    url_bytes = F.coalesce(F.octet_length("original_url"), F.lit(0))
+    revisits = saved_lookup(_revisits(captures, min_revisit_bytes), url_bytes)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = captures.join(revisits, "page_id", "left")
-    write_binary_files(map_partitions(records, partial(_fill_files, date, file_bytes), "content binary"), path, ".warc.gz")
+    files = map_partitions(records, partial(_fill_files, date, file_bytes), "content binary")
+    write_binary_files(files, path, ".warc.gz")
 
 
 def read_records(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -125,7 +128,7 @@ def _capture_record(
     date: str, page_id: int, url: str | None, payload: bytes, original_id: int | None, original_url: str | None
 ) -> bytes:
     digest = _labelled_digest(payload)
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "response" if original_id is None else "revisit",
         "WARC-Record-ID": _record_id(page_id, digest, date),
@@ -198,12 +201,19 @@ def _row(name: str, fields: dict[str, str], block: bytes, with_payload: bool) ->
     kind, record_id, url = fields["warc-type"], fields.get("warc-record-id"), fields.get("warc-target-uri")
     page_id = int(fields["warc-page-id"]) if re.fullmatch(r"-?\d+", fields.get("warc-page-id", "")) else None
     identity = name, record_id, kind, page_id, None if url == UNKNOWN_URL else url
-    algorithm, _, value = fields.get("warc-payload-digest", "").lower().partition(":")
-    declared = (base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value) if algorithm == "sha1" else None
+    declared = _sha1_as_hex(fields.get("warc-payload-digest", ""))
     if kind == "revisit":
         return *identity, declared, None, None
-    payload = block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").startswith("application/http") else block
+    is_http = fields.get("content-type", "").startswith("application/http")
+    payload = block.partition(b"\r\n\r\n")[2] if is_http else block
     digest = hashlib.sha1(payload).hexdigest()
     if declared not in (None, digest):
         raise ValueError(f"the payload of {record_id} in {name} does not match its digest")
     return *identity, digest, len(payload), payload if with_payload else None
+
+
+def _sha1_as_hex(labelled: str) -> str | None:
+    algorithm, _, value = labelled.lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value
