@@ -11,7 +11,8 @@ A block is `BLOCK_HEADER`, the gaps between its distinct ids, the range code, an
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,116 +20,121 @@ from fanpulse.llm.arrays import distinct, offsets, ranges
 
 BLOCK_IDS = 4096
 LANES = 2048
+# The encoder models this many blocks at a time, which stay in the cache.
+STRIP_LANES = 8
 # The number of ids, the sizes of the gaps and of the code, and the CRC-32 of the ids.
 BLOCK_HEADER = struct.Struct(">HIHI")
 CHECKSUM = struct.Struct(">I")
 # Order-0 counts and mixing weights are brought up to date after this many ids; orders 1 and 2 after every id.
 REFRESH_POINTS = (0, 48, 192, 512, 1152, 2304)
 ORDER_2_BITS = 11
-MAX_WEIGHT = 1 << 20
+MAX_WEIGHT = 1 << 19
 # The range is kept between 2**30 and 2**62, and moves out 32 bits at a time.
 RANGE_BITS = 30
 WORD_BITS = 32
 
 _SYMBOL_BITS = 12
 _SYMBOL_MASK = (1 << _SYMBOL_BITS) - 1
-# An order-1 context is new, met once, wrong last time or right last time. Entry 2 * confidence + hit is the next.
-_NEXT_CONFIDENCE = np.array([1, 1, 2, 3, 2, 3, 2, 3]) << _SYMBOL_BITS
-# Each confidence goes with an order-2 prediction that is missing, agrees or disagrees.
+# An order-1 context is new, met once, wrong last time or right last time; order 2 is silent, agrees or disagrees.
 _STATES = 4 * 3
+# A stretch's start, its length and the total each fit into this many bits.
+_STRETCH_BITS = 21
+_STRETCH_MASK = (1 << _STRETCH_BITS) - 1
 
 
 class CorruptBlock(ValueError):
     """Stored ids do not match their checksum."""
 
 
-class _Model:
-    """The predictions for many blocks at once. A symbol is an id's place among the distinct ids of its block.
+class _Forecast(NamedTuple):
+    """The symbols that orders 1 and 2 expect, the weights that they have in this state, and the sum of all weights."""
 
-    Symbols own stretches of a line of length `total`, in order. A stretch is as long as the symbol's order-0 count,
-    plus the weights of the higher orders that predict it.
+    guess_one: np.ndarray
+    guess_two: np.ndarray
+    state: np.ndarray
+    weight_one: np.ndarray
+    weight_two: np.ndarray
+    total: np.ndarray
+
+
+class _Mixer:
+    """Mixes the three orders for many blocks at once. A symbol is an id's place among the distinct ids of its block.
+
+    Symbols own stretches of a line, in order. A stretch is as long as the symbol's order-0 count, plus the weights
+    of the higher orders that expect it. All arrays must broadcast against the `alphabet_sizes`.
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray, steps: int):
-        lanes = np.arange(len(alphabet_sizes))
-        self._sizes, self._first = alphabet_sizes, offsets(alphabet_sizes)[:-1]
-        self._first_pair, self._first_state = lanes << ORDER_2_BITS, lanes * _STATES
+    def __init__(self, alphabet_sizes: np.ndarray):
+        shape = alphabet_sizes.shape
+        self._sizes, self.first = alphabet_sizes, offsets(alphabet_sizes)[:-1].reshape(shape).astype(np.int32)
+        self._first_state = np.arange(alphabet_sizes.size, dtype=np.int32).reshape(shape) * _STATES
         self._counts = np.ones(alphabet_sizes.sum(), np.int32)
-        self._after_one = np.zeros(len(self._counts), np.int16)
-        self._after_two = np.full(len(lanes) << ORDER_2_BITS, -1, np.int32)
-        self._tally = np.zeros((len(lanes) * _STATES, 4), np.int64)
-        self._last = self._pair = np.zeros(len(lanes), np.int64)
-        self._step = self._counted = 0
-        self.history = np.empty((steps, len(lanes)), np.int16)
-
-    def predict(self) -> np.ndarray:
-        """Look up the contexts of the next symbols, and give each lane's `total`."""
-        if self._step in REFRESH_POINTS:
-            self._refresh()
-        self._slot_one = self._first + self._last
-        hashed = self._pair * 0x9E3779B1 & 0xFFFFFF
-        self._slot_two, self._check = self._first_pair + (hashed >> (24 - ORDER_2_BITS)), hashed & 0xFFFF
-        one = self._after_one.take(self._slot_one).astype(np.int64)
-        two = self._after_two.take(self._slot_two).astype(np.int64)
-        has_two = two >> _SYMBOL_BITS == self._check
-        self._confidence, self._guess_one = one >> _SYMBOL_BITS, one & _SYMBOL_MASK
-        dissent = ((two & _SYMBOL_MASK) - self._guess_one) * has_two
-        self._guess_two = self._guess_one + dissent
-        self._state = self._first_state + 3 * self._confidence + has_two + (dissent != 0)
-        self._weight_one, self._weight_two = self._weights_one.take(self._state), self._weights_two.take(self._state)
-        return self._seen + self._weight_one + self._weight_two
-
-    def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbols whose stretches hold the points."""
-        if self._owners is None:
-            self._owners = np.repeat(ranges(0, self._sizes).astype(np.int16), self._counts)
-        points = points + self._base
-        two_leads = self._guess_two < self._guess_one
-        past_one = points - self._below.take(self._first + self._guess_one) - self._weight_two * two_leads
-        past_two = points - self._below.take(self._first + self._guess_two) - self._weight_one * ~two_leads
-        points -= np.minimum(np.maximum(past_one, 0), self._weight_one)
-        points -= np.minimum(np.maximum(past_two, 0), self._weight_two)
-        return self._owners.take(points).astype(np.int64)
-
-    def accept(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Give the start and length of each symbol's stretch, and learn from it."""
-        places = self._first + symbols
-        below = self._below.take(places).astype(np.int64)
-        hit_one, hit_two = symbols == self._guess_one, symbols == self._guess_two
-        starts = below - self._base
-        starts += self._weight_one * (self._guess_one < symbols) + self._weight_two * (self._guess_two < symbols)
-        lengths = self._below[1:].take(places) - below + self._weight_one * hit_one + self._weight_two * hit_two
-
-        self._after_one[self._slot_one] = _NEXT_CONFIDENCE.take(2 * self._confidence + hit_one) | symbols
-        self._after_two[self._slot_two] = self._check << _SYMBOL_BITS | symbols
-        np.add.at(self._tally.ravel(), 4 * self._state + (2 * hit_two.view(np.uint8) + hit_one), 1)
-        self._pair, self._last = self._last << _SYMBOL_BITS | symbols, symbols
-        self.history[self._step] = symbols
-        self._step += 1
-        return starts, lengths
-
-    def _refresh(self) -> None:
-        for start in range(self._counted, self._step, 128):
-            recent = self.history[start : min(start + 128, self._step)] + self._first
-            np.add.at(self._counts, recent.ravel(), np.int32(1))
-        self._counted, self._owners = self._step, None
         self._below = np.zeros(len(self._counts) + 1, np.int32)
+        self._tally = np.zeros(alphabet_sizes.size * _STATES * 4, np.int32)
+        self._symbols = self._owners = None
+
+    def refresh(self, step: int) -> None:
+        """Put into effect what was learned from the first `step` symbols."""
         np.cumsum(self._counts, dtype=np.int32, out=self._below[1:])
-        self._base, self._seen = self._below[self._first].astype(np.int64), self._sizes + self._step
-        # An order weighs as much, against order 0, as its hits against the misses of both.
-        misses, only_one, only_two, both = self._tally.T
+        self._base, self._seen, self._owners = self._below[self.first], (self._sizes + step).astype(np.int32), None
+        # An order weighs as much, against order 0, as its hits against the misses of both. The hits that it would
+        # have had by chance count for order 0.
+        misses, only_one, only_two, both = self._tally.reshape(-1, 4).T.astype(np.int64)
         seen = np.repeat(self._seen, _STATES)
-        self._weights_one = np.minimum(seen * only_one // (misses + 1), MAX_WEIGHT)
-        self._weights_two = np.minimum(seen * (only_two + both) // (misses + 1), MAX_WEIGHT)
+        alike = np.repeat(np.add.reduceat(self._counts * self._counts, self.first.ravel(), dtype=np.int32), _STATES)
+        lucky = np.minimum(misses * alike // (seen * seen - alike + 1), only_two + both)
+        self._weights_one, self._weights_two = (
+            (seen * (hits - lucky) // (misses + lucky + 1)).clip(0, MAX_WEIGHT).astype(np.int32)
+            for hits in (only_one, only_two + both)
+        )
+
+    def forecast(self, one: np.ndarray, two: np.ndarray, check: np.ndarray) -> _Forecast:
+        """Weigh what the two contexts remember: a symbol below a confidence, and a symbol below a context's check."""
+        guess_one, has_two = one & _SYMBOL_MASK, (two >> _SYMBOL_BITS == check).astype(np.int32)
+        dissent = ((two & _SYMBOL_MASK) - guess_one) * has_two
+        state = self._first_state + 3 * (one >> _SYMBOL_BITS) + has_two + (dissent != 0)
+        weight_one, weight_two = _look_up(self._weights_one, state), _look_up(self._weights_two, state)
+        total = self._seen + weight_one + weight_two
+        return _Forecast(guess_one, guess_one + dissent, state, weight_one, weight_two, total)
+
+    def stretches(self, expected: _Forecast, symbols: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of each symbol's stretch."""
+        places = (self.first + symbols).astype(np.intp)
+        below, above = _look_up(self._below, places), _look_up(self._below[1:], places)
+        hit_one, hit_two = symbols == expected.guess_one, symbols == expected.guess_two
+        if learn:
+            outcomes = 4 * expected.state + (2 * hit_two.view(np.uint8) + hit_one.view(np.uint8))
+            np.add.at(self._counts, places.ravel(), np.int32(1))
+            np.add.at(self._tally, outcomes.ravel().astype(np.intp), np.int32(1))
+        starts = below - self._base + expected.weight_one * (expected.guess_one < symbols)
+        starts += expected.weight_two * (expected.guess_two < symbols)
+        return starts, above - below + expected.weight_one * hit_one + expected.weight_two * hit_two
+
+    def symbols_at(self, expected: _Forecast, points: np.ndarray) -> np.ndarray:
+        """The symbols whose stretches hold the points."""
+        if self._symbols is None:
+            self._symbols = ranges(0, self._sizes).astype(np.int16)
+        if self._owners is None:
+            self._owners = np.repeat(self._symbols, self._counts)
+        guess_one, guess_two, _, weight_one, weight_two, _ = expected
+        points, two_leads = points.astype(np.int32) + self._base, (guess_two - guess_one) >> 31
+        past_one = points - _look_up(self._below, self.first + guess_one) - (weight_two & two_leads)
+        past_two = points - _look_up(self._below, self.first + guess_two) - (weight_one & ~two_leads)
+        points -= np.minimum(past_one & ~(past_one >> 31), weight_one)
+        points -= np.minimum(past_two & ~(past_two >> 31), weight_two)
+        return _look_up(self._owners, points).astype(np.int32)
 
 
 def encode_blocks(ids: np.ndarray) -> Iterator[bytes]:
     """Code ids in blocks of `BLOCK_IDS`."""
     steps = min(BLOCK_IDS, len(ids))
     for group in batched((ids[start : start + steps] for start in range(0, len(ids), BLOCK_IDS)), LANES):
-        alphabets, symbols = _to_symbols(group, steps)
-        codes = _encode_lanes(symbols, np.array([len(alphabet) for alphabet in alphabets]))
-        for block, alphabet, code in zip(group, alphabets, codes):
+        alphabets, stretches = [], np.empty((steps, len(group)), np.int64)
+        for strip in batched(group, STRIP_LANES):
+            own = [distinct(block.astype(np.int32)) for block in strip]
+            stretches[:, len(alphabets) : len(alphabets) + len(own)] = _model_strip(strip, own, steps).T
+            alphabets += own
+        for block, alphabet, code in zip(group, alphabets, _encode_lanes(stretches)):
             gaps = _write_gaps(alphabet)
             content = BLOCK_HEADER.pack(len(block), len(gaps), len(code), ids_crc32(block)) + gaps + code
             yield content + CHECKSUM.pack(zlib.crc32(content))
@@ -163,57 +169,118 @@ def ids_crc32(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
 
 
-def _encode_lanes(symbols: np.ndarray, alphabet_sizes: np.ndarray) -> Iterator[bytes]:
-    steps, lanes = symbols.shape
-    model = _Model(alphabet_sizes, steps)
-    low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << RANGE_BITS)
-    words, carries = np.zeros((lanes, steps), np.uint32), np.zeros((lanes, steps), np.uint8)
-    cursor = np.arange(lanes) * steps
-    for row in symbols:
-        unit = width // model.predict()
-        starts, lengths = model.accept(row.astype(np.int64))
-        low += unit * starts
-        width = unit * lengths
+def _model_strip(blocks: Sequence[np.ndarray], alphabets: Sequence[np.ndarray], steps: int) -> np.ndarray:
+    """The packed stretch of every id, in a row per block. A short block is filled up with symbol 0.
+
+    The encoder knows all symbols in advance, so it finds by sorting what the decoder will find in its tables.
+    """
+    padded = np.zeros((len(blocks), steps + 2), np.int32)
+    place = np.empty(max(alphabet[-1] for alphabet in alphabets) + 1, np.int32)
+    for block, alphabet, row in zip(blocks, alphabets, padded):
+        place[alphabet] = np.arange(len(alphabet))
+        row[2 : 2 + len(block)] = _look_up(place, block)
+    symbols, last = padded[:, 2:].copy(), padded[:, 1:-1]
+    slots, check = _pair_context(padded[:, :-2], last)
+    one, two = np.zeros(symbols.size, np.int32), np.full(symbols.size, -1, np.int32)
+
+    order, is_known = _by_context(last)
+    met = _look_up(symbols.ravel(), order)
+    was_known, was_right = np.append(np.int32(0), is_known)[:-1], np.append(False, met[1:] == met[:-1])[:-1]
+    one[order[1:]] = _order_1_entry(met[:-1], was_known, was_right) * is_known
+    order, is_known = _by_context(slots)
+    two[order[1:]] = _look_up((check << _SYMBOL_BITS | symbols).ravel(), order[:-1]) | (is_known - 1)
+
+    mixer, packed = _Mixer(np.array([[len(alphabet)] for alphabet in alphabets])), np.empty(symbols.shape, np.int64)
+    for start, end in pairwise([*(point for point in REFRESH_POINTS if point < steps), steps]):
+        mixer.refresh(start)
+        expected = mixer.forecast(*(part.reshape(symbols.shape)[:, start:end] for part in (one, two, check)))
+        starts, lengths = mixer.stretches(expected, symbols[:, start:end], learn=end < steps)
+        packed[:, start:end] = (starts.astype(np.int64) << _STRETCH_BITS | lengths) << _STRETCH_BITS | expected.total
+    return packed
+
+
+def _by_context(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions by block, context and time, and for each but the first whether it shares the context before."""
+    lanes, steps = contexts.shape
+    in_block = contexts << _SYMBOL_BITS | np.arange(steps, dtype=np.int32)
+    in_block.sort()
+    order = (in_block & _SYMBOL_MASK) + np.arange(0, lanes * steps, steps, dtype=np.int32)[:, None]
+    is_known = (np.diff(in_block.ravel() >> _SYMBOL_BITS) == 0).astype(np.int32)
+    is_known[steps - 1 :: steps] = 0
+    return order.ravel().astype(np.intp), is_known
+
+
+def _pair_context(before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of two symbols in a block's order-2 table, and the check that tells apart those in one slot."""
+    hashed = (before_last << _SYMBOL_BITS | last) * 0x9E3779 & 0xFFFFFF
+    return hashed >> (2 * _SYMBOL_BITS - ORDER_2_BITS), hashed & 0xFFFF
+
+
+def _order_1_entry(symbols: np.ndarray, was_known: np.ndarray, was_right: np.ndarray) -> np.ndarray:
+    return (1 + was_known + (was_known & was_right)) << _SYMBOL_BITS | symbols
+
+
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # All places are in range, and this mode has the fastest loop.
+    return table.take(places, mode="wrap")
+
+
+def _encode_lanes(stretches: np.ndarray) -> Iterator[bytes]:
+    """The range code of each column. The words that leave a column overwrite the stretches that it is done with."""
+    lanes, words = stretches.shape[1], stretches.ravel()
+    low, width, cursor = np.zeros(lanes, np.int64), np.full(lanes, 1 << RANGE_BITS), np.arange(lanes)
+    for row in stretches:
+        unit = width // (row & _STRETCH_MASK)
+        low += unit * (row >> 2 * _STRETCH_BITS)
+        width = unit * (row >> _STRETCH_BITS & _STRETCH_MASK)
         narrow = (width < 1 << RANGE_BITS).nonzero()[0]
-        leaving, at = low.take(narrow), cursor.take(narrow)
-        words.ravel()[at] = leaving >> RANGE_BITS
-        carries.ravel()[at[leaving >= 1 << (RANGE_BITS + WORD_BITS)]] = 1
-        cursor[narrow] = at + 1
+        leaving, at = low[narrow], cursor[narrow]
+        words[at], cursor[narrow] = leaving >> RANGE_BITS, at + lanes
         low[narrow] = (leaving & ((1 << RANGE_BITS) - 1)) << WORD_BITS
-        width[narrow] = width.take(narrow) << WORD_BITS
-    for lane, count in enumerate((cursor - np.arange(lanes) * steps).tolist()):
-        # Carries into words that have already left are added afterwards, in one long addition.
-        digits, carried = (int.from_bytes(part[lane, :count].astype(">u4").tobytes()) for part in (words, carries))
-        code = ((digits + (carried << WORD_BITS)) << (RANGE_BITS + WORD_BITS)) + int(low[lane])
+        width[narrow] <<= WORD_BITS
+    for lane, count in enumerate((cursor // lanes).tolist()):
+        # A word's 33rd bit is a carry into those before it. All carries are settled in one long addition.
+        carries, digits = (int.from_bytes(half.tobytes()) for half in _halves(stretches[:count, lane]))
+        code = ((digits + (carries << WORD_BITS)) << (RANGE_BITS + WORD_BITS)) + int(low[lane])
         yield code.to_bytes(4 * (count + 1))
 
 
+def _halves(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(">i8").view(">u4").reshape(-1, 2).T
+
+
 def _decode_lanes(codes: Sequence[bytes], alphabet_sizes: np.ndarray, steps: int) -> np.ndarray:
-    model = _Model(alphabet_sizes, steps)
+    """The symbols of the codes, in a column for each."""
+    mixer, lanes = _Mixer(alphabet_sizes), len(codes)
+    after_one, after_two = np.zeros(alphabet_sizes.sum(), np.int16), np.full(lanes << ORDER_2_BITS, -1, np.int32)
+    first_slot, history = np.arange(lanes, dtype=np.int32) << ORDER_2_BITS, np.empty((steps, lanes), np.int16)
     words = np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
     cursor = offsets([len(code) // 4 for code in codes])[:-1]
-    above_low, width = words[cursor].astype(np.int64), np.full(len(codes), 1 << RANGE_BITS)
-    for _ in range(steps):
-        unit = width // model.predict()
-        starts, lengths = model.accept(model.symbols_at(above_low // unit))
+    above_low, width = words[cursor].astype(np.int64), np.full(lanes, 1 << RANGE_BITS)
+    before_last = last = np.zeros(lanes, np.int32)
+    for step in range(steps):
+        if step in REFRESH_POINTS:
+            mixer.refresh(step)
+        slots, check = _pair_context(before_last, last)
+        at_one, at_two = (mixer.first + last).astype(np.intp), (first_slot + slots).astype(np.intp)
+        one = _look_up(after_one, at_one).astype(np.int32)
+        expected = mixer.forecast(one, _look_up(after_two, at_two), check)
+        unit = width // expected.total
+        symbols = mixer.symbols_at(expected, above_low // unit)
+        starts, lengths = mixer.stretches(expected, symbols, learn=step < REFRESH_POINTS[-1])
+
+        was_known = (one > _SYMBOL_MASK).astype(np.int32)
+        after_one[at_one] = _order_1_entry(symbols, was_known, symbols == expected.guess_one).astype(np.int16)
+        after_two[at_two] = check << _SYMBOL_BITS | symbols
+        before_last, last, history[step] = last, symbols, symbols
+
         above_low -= unit * starts
         width = unit * lengths
         narrow = (width < 1 << RANGE_BITS).nonzero()[0]
-        cursor[narrow] = at = cursor.take(narrow) + 1
-        above_low[narrow] = above_low.take(narrow) << WORD_BITS | words.take(at)
-        width[narrow] = width.take(narrow) << WORD_BITS
-    return model.history
-
-
-def _to_symbols(blocks: Sequence[np.ndarray], steps: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each block's distinct ids, and a column of symbols for each. A short block is filled up with symbol 0."""
-    place = np.zeros(max(int(block.max()) for block in blocks) + 1, np.int16)
-    alphabets, symbols = [], np.zeros((len(blocks), steps), np.int16)
-    for block, lane in zip(blocks, symbols):
-        alphabets.append(distinct(block.astype(np.int32)))
-        place[alphabets[-1]] = np.arange(len(alphabets[-1]))
-        lane[: len(block)] = place.take(block)
-    return alphabets, _transposed(symbols)
+        cursor[narrow] = at = cursor[narrow] + 1
+        above_low[narrow] = above_low[narrow] << WORD_BITS | words[at]
+        width[narrow] <<= WORD_BITS
+    return history
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:

@@ -3,12 +3,15 @@
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import batched, chain
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,11 +21,18 @@ from fanpulse.folders import Folder
 from fanpulse.llm.arrays import eight_bytes, offsets, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHE_SLOT_BITS = 21
-CACHED_IDS = 1 << 23
+# The cache takes up to 160 MiB in each Python worker.
+CACHE_SLOT_BITS = 22
+CACHED_IDS = 1 << 25
 LONGEST_CACHED_PIECE = 16
 # How many characters the pre-tokenizers look beyond the end of a word, at most.
 LOOK_AHEAD = 4
+# Latin, Greek and Cyrillic words, which the byte-level pre-tokenizer leaves in one piece in any Unicode version.
+SINGLE_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+\z"
+
+# Bytes that are visible in Latin-1 stand for themselves, and the others for the characters from U+0100 on.
+_IS_VISIBLE = np.isin(np.arange(256), [ord(character) for character in ByteLevel.alphabet()])
+_BYTE_ALPHABET = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 class SplicePoints(NamedTuple):
@@ -87,7 +97,7 @@ class CachingEncoder(Encoder):
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-            and not any(token[key] for token in definition["added_tokens"] for key in ("lstrip", "rstrip", "single_word"))
+            and not any(one["lstrip"] or one["rstrip"] or one["single_word"] for one in definition["added_tokens"])
             and model["vocab"].keys() >= set(ByteLevel.alphabet())
         )
 
@@ -103,7 +113,8 @@ class CachingEncoder(Encoder):
         self._make_room(len(data))
         known_head, known_tail, entries = self._slots.take(slot, axis=0).T
         missed = np.flatnonzero((known_head != head) | (known_tail != tail) | (lengths > LONGEST_CACHED_PIECE))
-        entries[missed] = self._learn([data[a:b] for a, b in zip(starts[missed].tolist(), cuts[missed + 1].tolist())])
+        pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(data))
+        entries[missed] = self._learn(pieces.take(missed).dictionary_encode())
         short = missed[lengths[missed] <= LONGEST_CACHED_PIECE]
         winners = short[np.unique(slot[short], return_index=True)[1]]
         self._slots[slot[winners]] = np.column_stack([head[winners], tail[winners], entries[winners]])
@@ -147,16 +158,30 @@ class CachingEncoder(Encoder):
             self._slots.fill(-1)
             self._pool, self._used = np.empty(max(CACHED_IDS, ids), self._pool.dtype), 0
 
-    def _learn(self, pieces: list[bytes]) -> np.ndarray:
+    def _learn(self, pieces: pa.DictionaryArray) -> np.ndarray:
         """Add the library's ids for the pieces to the pool. Gives each piece's start there, times 2**32, plus count."""
-        numbers: dict[bytes, int] = {}
-        which = [numbers.setdefault(piece, len(numbers)) for piece in pieces]
-        lists = list(batched(map(bytes.decode, numbers), 256))
+        is_word = pc.match_substring_regex(pieces.dictionary, SINGLE_WORD).to_numpy(zero_copy_only=False)
+        words, others = pieces.dictionary.filter(is_word), pieces.dictionary.filter(~is_word)
+        # Single words go straight to the BPE model, which takes less than half the time of the whole pipeline.
+        tokens = chain.from_iterable(map(self.tokenizer.model.tokenize, _in_byte_alphabet(words.to_pylist())))
+        lists = list(batched(others.to_pylist(), 256))
         encoded = self.tokenizer.encode_batch_fast(lists, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(one.ids for one in encoded), np.int64)
-        borders = self._used + np.searchsorted(offsets(self._token_bytes[ids]), offsets(list(map(len, numbers))))
+        entries = np.empty(len(is_word), np.int64)
+        entries[is_word] = self._store(words, map(attrgetter("id"), tokens))
+        entries[~is_word] = self._store(others, chain.from_iterable(one.ids for one in encoded))
+        return entries[pieces.indices.to_numpy()]
+
+    def _store(self, pieces: pa.Array, their_ids: Iterable[int]) -> np.ndarray:
+        ids, sizes = np.fromiter(their_ids, np.int64), pc.binary_length(pieces).to_numpy()
+        borders = self._used + np.searchsorted(offsets(self._token_bytes[ids]), offsets(sizes))
         self._pool[self._used : borders[-1]], self._used = ids, borders[-1]
-        return (borders[:-1] << 32 | np.diff(borders))[which]
+        return borders[:-1] << 32 | np.diff(borders)
+
+
+def _in_byte_alphabet(words: list[str]) -> list[str]:
+    """The words with one visible character for each byte, as byte-level vocabularies spell them."""
+    spelled = _BYTE_ALPHABET[np.frombuffer("|".join(words).encode(), np.uint8)]
+    return spelled.tobytes().decode("utf-16-le").split("|")
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
