@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.llm.arrays import distinct
-from fanpulse.llm.documents import identified, saved_lookup, texts
+from fanpulse.llm.documents import identified, join_lookup, saved_lookup, texts
 from fanpulse.llm.tasks import Columns, map_batches, map_partitions
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.scratch import materialize
@@ -96,10 +96,15 @@ def fit_language_model(
     languages in turn. With nothing to learn from, the model calls every text `und`.
     """
     labels = identified(docs).select("doc_id", F.col("lang").cast("string")).dropna()
-    drawn = top_per_group(labels, ["lang"], [F.xxhash64("doc_id"), "doc_id"], rows_per_language)
+    # A first cut by each language's size keeps a dominant one from being ranked whole in one task.
+    sized = join_lookup(labels, labels.groupBy("lang").count(), "lang", further_bytes=F.octet_length("lang"))
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = sized.where(lot * F.col("count") <= 1.1 * rows_per_language + 100)
+    drawn = top_per_group(likely.drop("count"), ["lang"], [lot, "doc_id"], rows_per_language)
     sample = texts(docs, "string").join(saved_lookup(drawn, F.octet_length("lang")), "doc_id")
     sample = materialize(sample.where(F.col("text").rlike(r"\p{L}")).hint("rebalance"))
-    passage = F.substring("text", F.greatest((F.length("text") - LANDMARK_CHARS) / 2, F.lit(1)).cast("int"), LANDMARK_CHARS)
+    start = F.greatest((F.length("text") - LANDMARK_CHARS) / 2, F.lit(1)).cast("int")
+    passage = F.substring("text", start, LANDMARK_CHARS)
     passages = sample.select("place", "lang", passage.alias("text")).orderBy("place", "lang", "text").take(landmarks)
     if not passages:
         return LanguageModel([UNDETERMINED], StringKernel([""]), np.zeros((1, 1)))
