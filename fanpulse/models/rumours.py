@@ -1,9 +1,8 @@
-"""Screening widely retweeted claims for the marks of a rumour.
+"""Telling which widely retweeted claims are rumours, from their wording and the way they spread.
 
-There are no labels to learn from, so the score weighs marks that published studies found: hedged or
-questioning wording and no link to a source (Castillo and others, 2011), and spread that is fast, deep and out
-of proportion to the author's following (Vosoughi and others, 2018). It tells fact checkers where to look
-first; it does not tell whether a claim is false.
+A logistic regression learns from fact checkers' verdicts how much each mark counts. The marks of spread are those
+that Vosoughi and others (2018) studied: depth, speed and reach beyond the author's following. Which words give a
+rumour away is learned from the claims themselves.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,71 +11,50 @@ from pyspark.sql import functions as F
 from fanpulse.functions.text import has_link, lower_text, prose, word_tokens
 from fanpulse.functions.times import HOUR, seconds_between
 from fanpulse.graph.cascades import trace_roots
-from fanpulse.models.training import share
+from fanpulse.models.training import Scored, area_under_curve, fit_chance, log_size, report, share
 from fanpulse.operators.figures import figure
 from fanpulse.operators.selection import is_retweet, latest_tweets
 from fanpulse.operators.skew import skew_join
 from fanpulse.scratch import materialize, materialize_measuring
 
-# Words that mark hearsay, in English, French and Portuguese.
-HEARSAY_WORDS = (
-    *("allegedly", "apparently", "breaking", "leaked", "reportedly", "rumor", "rumour", "unconfirmed"),
-    *("apparemment", "aurait", "fuite", "paraît", "rumeur", "serait"),
-    *("aparentemente", "boato", "dizem", "supostamente", "teria", "vazou"),
-)
-WORDING_WEIGHTS = {"hearsay": 0.4, "question": 0.25, "alarm": 0.15, "unsourced": 0.2}
-SPREAD_WEIGHTS = {"relayed": 0.3, "deep": 0.25, "fast": 0.2, "outsized": 0.25}
-# Equal scores may differ from their computed mean by this much.
-ROUNDING_ERROR = 1e-9
+# A word's record counts for half once it has stood in this many checked claims.
+WORD_PRIOR_CLAIMS = 20
+PENALTY = 0.01
 
 
-def _weighted(marks: dict[str, Column], weights: dict[str, float]) -> Column:
-    return sum(F.coalesce(marks[name].cast("double"), F.lit(0.0)) * weight for name, weight in weights.items())
-
-
-def _wording_score() -> Column:
-    said = lower_text(prose("text"))
-    marks = {
-        "hearsay": F.arrays_overlap(word_tokens(said), F.lit(list(HEARSAY_WORDS))),
-        "question": said.contains("?"),
-        "alarm": said.contains("!!"),
-        "unsourced": ~has_link("text"),
-    }
-    return _weighted(marks, WORDING_WEIGHTS)
+def rumour_detection(stored: DataFrame, labels: DataFrame, min_retweets: int = 5) -> Scored:
+    """Each stored original whose cascade has `min_retweets` retweets, with its marks and its `rumour_score`.
 
+    The score is the chance of a rumour, learned from the train fold of `labels`, and above a half the claim
+    `is_likely_rumour`. Without both verdicts to learn from, all claims score alike. The quality is the area under
+    the curve on the test fold.
+    """
+    claims = _claims(stored, min_retweets)
+    verdict = F.when(F.col("fold") == "train", F.col("is_rumour"))
+    checked, measured = materialize_measuring(claims.join(labels, "tweet_id", "left"), usual=share(verdict))
+    marked = materialize(checked.join(_wording(checked, verdict, measured["usual"] or 0.0), "tweet_id"))
+    scored = marked.withColumn("rumour_score", fit_chance(marked, _marks(), verdict, PENALTY))
+    quality = area_under_curve(scored.where(F.col("fold") == "test"), F.col("rumour_score"), F.col("is_rumour"))
+    flagged = scored.withColumn("is_likely_rumour", F.col("rumour_score") > 0.5).drop("is_rumour", "fold")
+    return report(flagged, "area under the curve for rumours on the test fold", quality)
 
-def _spread_score() -> Column:
-    # The yardstick is one retweeter per hundred followers.
-    expected_users = F.abs("followers") / 100
-    marks = {
-        "relayed": F.col("relayed_share"),
-        "deep": 1 - 1 / F.col("max_depth"),
-        "fast": F.col("first_hour_share"),
-        "outsized": F.try_divide("users", F.col("users") + expected_users),
-    }
-    return _weighted(marks, SPREAD_WEIGHTS)
 
+def _marks() -> list[Column]:
+    sizes = map(log_size, ("retweets", "users", "followers", "max_depth", "median_delay"))
+    shares = map(F.col, ("relayed_share", "first_hour_share", "wording_score"))
+    return [*sizes, *shares, has_link("text"), prose("text").contains("?"), prose("text").contains("!")]
 
-def rumour_detection(stored: DataFrame, min_retweets: int = 5, deviations: float = 1.5) -> DataFrame:
-    """Score each stored original whose cascade has `min_retweets` retweets, and flag those that stand out.
 
-    `wording_score` and `spread_score` lie between 0 and 1, and `rumour_score` is their geometric mean. What is usual
-    differs from crowd to crowd, so claims are judged against each other: a likely rumour is above the mean in both
-    kinds of marks, and its `rumour_score` is so by some standard `deviations`.
-    """
-    scored = (
-        _claims(stored, min_retweets)
-        .withColumns({"wording_score": _wording_score(), "spread_score": _spread_score()})
-        .withColumn("rumour_score", F.sqrt(F.col("wording_score") * F.col("spread_score")))
-    )
-    scored, bars = materialize_measuring(
-        scored,
-        wording_score=F.avg("wording_score"),
-        spread_score=F.avg("spread_score"),
-        rumour_score=F.avg("rumour_score") + F.stddev_pop("rumour_score") * deviations,
-    )
-    margin = F.least(*(F.col(name) - F.lit(bar) for name, bar in bars.items()))
-    return scored.withColumn("is_likely_rumour", margin > ROUNDING_ERROR)
+def _wording(claims: DataFrame, verdict: Column, usual_share: float) -> DataFrame:
+    """Each claim's `wording_score`: how much more often than usual its words stood in other claims found false."""
+    words = F.explode_outer(F.array_distinct(word_tokens(lower_text(prose("text")))))
+    surprise = F.coalesce(verdict.cast("double") - usual_share, F.lit(0.0))
+    uses = claims.select("tweet_id", words.alias("word"), surprise.alias("own"), verdict.isNotNull().alias("checked"))
+    records = uses.groupBy("word").agg(F.sum("own").alias("surprise"), F.count_if("checked").alias("claims"))
+    # A claim's own verdict is left out, or the regression would trust the wording far too much.
+    others = (F.col("surprise") - F.col("own")) / (F.col("claims") - F.col("checked").cast("int") + WORD_PRIOR_CLAIMS)
+    score = F.coalesce(F.sum(others), F.lit(0.0)).alias("wording_score")
+    return skew_join(uses, records, ["word"], "left").groupBy("tweet_id").agg(score)
 
 
 def _claims(stored: DataFrame, min_retweets: int) -> DataFrame:
@@ -85,6 +63,7 @@ def _claims(stored: DataFrame, min_retweets: int) -> DataFrame:
     retweets = tweets.where(is_retweet()).withColumnRenamed("is_retweet_id", "ancestor")
     traced = trace_roots(retweets).where("done")
     posted = tweets.select(F.col("tweet_id").alias("ancestor"), F.col("created_ts").alias("posted_ts"))
+    delay = seconds_between("posted_ts", "created_ts")
     cascades = (
         skew_join(traced, posted, ["ancestor"])
         .groupBy(F.col("ancestor").alias("tweet_id"))
@@ -93,7 +72,8 @@ def _claims(stored: DataFrame, min_retweets: int) -> DataFrame:
             figure("users"),
             F.max("depth").alias("max_depth"),
             share(F.col("depth") > 1).alias("relayed_share"),
-            share(seconds_between("posted_ts", "created_ts") <= HOUR).alias("first_hour_share"),
+            share(delay <= HOUR).alias("first_hour_share"),
+            F.percentile_approx(delay, 0.5).alias("median_delay"),
         )
         .where(F.col("retweets") >= min_retweets)
     )

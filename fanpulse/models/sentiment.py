@@ -1,12 +1,15 @@
-"""The mood of tweets, learned from hand labels by naive Bayes over the words that tell the classes apart."""
+"""The mood of tweets, learned from hand labels by naive Bayes over the words that tell the classes apart.
 
+The weights of the terms stay in a table, so the vocabulary may have any size.
+"""
+
+import math
 from collections.abc import Callable, Mapping
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fanpulse.functions.labels import total
 from fanpulse.functions.text import LINK, WORD, lower_text
 from fanpulse.models.training import Scored, report, share
 from fanpulse.operators.figures import figure
@@ -18,7 +21,8 @@ from fanpulse.scratch import materialize_measuring
 SENTIMENTS = ("negative", "neutral", "positive")
 # Words, hashtags, emoji and other symbols are terms. Links and mentions are matched only to be passed over.
 TERM = rf"(?U){LINK}\S+|@{WORD}|(#?{WORD}|\p{{So}})"
-MAX_TERMS = 20_000
+# Weights are whole numbers of this unit, so that their sums do not depend on the order of adding.
+WEIGHT_UNIT = 1e-9
 # The chi-squared value that chance alone exceeds once in twenty, with three classes.
 MIN_CHI_SQUARED = 5.99
 
@@ -31,38 +35,41 @@ def _terms() -> Column:
     return F.array_union(words, F.array(F.concat_ws(":", F.lit("lang"), "lang")))
 
 
-def _telling_terms(training: DataFrame, sizes: Mapping[str, int]) -> list[str]:
-    def deviation(sentiment: str) -> Column:
-        expected = F.count("*") * (sizes[sentiment] / sum(sizes.values()))
-        return (F.count_if(F.col("sentiment") == sentiment) - expected) ** 2 / expected
+def _fit(training: DataFrame, sizes: Mapping[str, int]) -> Predictor:
+    """Bernoulli naive Bayes. The predictor takes rows that differ in some other column than `text`, which it drops."""
+    if len(sizes) < 2:
+        return lambda tweets: tweets.drop("text").withColumn("predicted", F.lit(next(iter(sizes), "neutral")))
 
-    uses = training.select("sentiment", F.explode("terms").alias("term"))
-    scored = uses.groupBy("term").agg(sum(map(deviation, sizes)).alias("chi_squared"))
-    telling = scored.where(F.col("chi_squared") >= MIN_CHI_SQUARED).orderBy(F.desc("chi_squared"), "term")
-    return [row.term for row in telling.take(MAX_TERMS)]
+    def deviation(sentiment: str) -> Column:
+        expected = sum(map(F.col, sizes)) * (sizes[sentiment] / sum(sizes.values()))
+        return (F.col(sentiment) - expected) ** 2 / expected
 
+    def chance(sentiment: str) -> Column:
+        return (F.col(sentiment) + 1) / (sizes[sentiment] + 2)
 
-def _fit(training: DataFrame, sizes: Mapping[str, int]) -> Predictor:
-    training = training.withColumn("terms", _terms())
-    vocabulary = _telling_terms(training, sizes) if len(sizes) > 1 else []
-    if not vocabulary:
-        commonest = max(sizes, key=sizes.get, default="neutral")
-        return lambda tweets: tweets.withColumn("predicted", F.lit(commonest))
+    uses = training.select("sentiment", F.explode(_terms()).alias("term"))
+    counts = uses.groupBy("term").agg(*(F.count_if(F.col("sentiment") == name).alias(name) for name in sizes))
+    telling, all_absent = materialize_measuring(
+        counts.where(sum(map(deviation, sizes)) >= MIN_CHI_SQUARED),
+        **{name: F.sum(F.log1p(-chance(name))) for name in sizes},
+    )
+    log_odds = ((F.log(chance(name) / (1 - chance(name))) / WEIGHT_UNIT).cast("long").alias(name) for name in sizes)
+    weights = telling.select("term", *log_odds)
 
-    classes = F.lit(list(sizes))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    examples = vectors.transform(training).withColumn("label", F.array_position(classes, F.col("sentiment")) - 1)
-    model = NaiveBayes(modelType="bernoulli", probabilityCol="", rawPredictionCol="").fit(examples)
+    def likelihood(name: str) -> Column:
+        without_terms = round((math.log(sizes[name]) + (all_absent[name] or 0)) / WEIGHT_UNIT)
+        return F.struct((total(name) + without_terms).alias("likelihood"), F.lit(name).alias("sentiment"))
 
     def predict(tweets: DataFrame) -> DataFrame:
-        scored = model.transform(vectors.transform(tweets.withColumn("terms", _terms())))
-        return scored.select(*tweets.columns, F.get(classes, F.col("prediction").cast("int")).alias("predicted"))
+        row = tweets.drop("text").columns
+        weighed = skew_join(tweets.select(*row, F.explode_outer(_terms()).alias("term")), weights, ["term"], "left")
+        return weighed.groupBy(*row).agg(F.greatest(*map(likelihood, sizes))["sentiment"].alias("predicted"))
 
     return predict
 
 
 def train_sentiment(stored: DataFrame, labels: DataFrame) -> tuple[Predictor, float | None]:
-    """Learn from the train fold. Returns a function that adds `predicted`, and its accuracy on the test fold."""
+    """Learn from the train fold. Returns a function that turns `text` into `predicted`, and its test accuracy."""
     sentiment, is_training = F.col("sentiment"), F.col("fold") == "train"
     # Few tweets have a label, so the join comes first and only their texts are merged by id.
     texts = stored.select("store_id", "tweet_id", "text", "lang")
@@ -80,7 +87,8 @@ def tweet_sentiment(stored: DataFrame, labels: DataFrame) -> Scored:
     """Call every tweet negative, neutral or positive, judging by its text and language alone."""
     predict, accuracy = train_sentiment(stored, labels)
     # Deliveries are classified before they are merged, so that no text has to be shuffled.
-    return report(latest_tweets(predict(stored), "lang", "predicted"), "sentiment accuracy on the test fold", accuracy)
+    deliveries = predict(stored.select("store_id", "tweet_id", "lang", "text"))
+    return report(latest_tweets(deliveries, "lang", "predicted"), "sentiment accuracy on the test fold", accuracy)
 
 
 def host_city_sentiment(stored: DataFrame, labels: DataFrame, cities: DataFrame) -> Scored:

@@ -1,10 +1,15 @@
 """The subjects that people tweet about.
 
 A tweet is too short to mix subjects, so the model is a mixture of unigrams (Nigam and others, 2000): each text
-has one subject, and each subject its own word frequencies. Expectation-maximisation fits it for all languages
-at once, with two joins and two aggregations per pass.
+has one subject, and each subject its own popularity and word frequencies. Expectation-maximisation fits it for all
+languages at once. The vocabulary stays in a table, so it may have any size.
 """
 
+import logging
+import math
+from functools import partial
+from itertools import combinations, count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,114 +17,54 @@ from fanpulse.functions.labels import percent
 from fanpulse.functions.text import prose, word_keywords
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import having, latest_tweets
-from fanpulse.operators.skew import broadcast_if_few
+from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.scratch import cached, materialize, materialize_measuring
 
-VOCABULARY_SIZE = 2_000
-SMOOTHING = 0.5
+log = logging.getLogger(__name__)
+
+SMOOTHING = 0.02
+# A longer text weighs no more than one of this many words, so that a few long ones cannot shape the topics.
+FULL_WEIGHT_WORDS = 10
 TYPICAL_WORDS = 8
 TEXTS_PER_TASK = 1_000_000
-# The topic of tweets that have no word of the vocabulary.
+# Two topics are one if the cosine of their word counts reaches this.
+TWIN_SIMILARITY = 0.8
+# The topic of tweets that have no telling word.
 NO_TOPIC = 0
 
 
-def _distinct_texts(stored: DataFrame) -> DataFrame:
-    """One row per language and set of words, with its tweets per day. Copies of a text teach nothing new."""
-    words = F.sort_array(F.array_distinct(word_keywords(prose("text"))))
-    tweets = having(latest_tweets(stored, "lang", "date_only", "text"), "date_only")
-    return materialize(
-        tweets.groupBy("lang", words.alias("words"), "date_only")
-        .agg(F.count("*").alias("tweets"))
-        .groupBy("lang", "words")
-        .agg(F.collect_list(F.struct("date_only", "tweets")).alias("days"))
-        .withColumn("text_id", F.monotonically_increasing_id())
-    )
-
-
-def _vocabulary(texts: DataFrame, max_share: float) -> DataFrame:
-    """Each language's most frequent words, except those so common that they belong to no subject."""
-    counts = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-    frequent = top_per_group(counts.where(F.col("n") > 1), ["lang"], [F.desc("n"), "word"], VOCABULARY_SIZE)
-    # Each language gets a block of ids, so that the passes work on numbers alone.
-    languages = texts.groupBy("lang").count().withColumn("block", F.row_number().over(Window.orderBy("lang")))
-    word_id = F.col("block") * VOCABULARY_SIZE + F.col("place") - 1
-    telling = frequent.join(languages, "lang").where(F.col("n") <= F.col("count") * max_share)
-    return telling.select("lang", "word", word_id.alias("word_id"))
-
-
-def _sums(rows: DataFrame, key: str, topics: list[str]) -> DataFrame:
-    return rows.groupBy(key).sum(*topics).toDF(key, *topics)
-
-
-def _each(topics: list[str], formula: str) -> list[str]:
-    """SQL expressions that replace each topic's column by a formula of that `{topic}`."""
-    return [f"{formula.format(topic=topic)} AS {topic}" for topic in topics]
-
-
-def _word_weights(shared_uses: DataFrame, topics: list[str]) -> DataFrame:
-    """Per word and topic, the logarithm of the word's share of the topic, given each use's memberships."""
-    block = f"word_id DIV {VOCABULARY_SIZE} AS block"
-    smoothed = _each(topics, f"double({{topic}}) + {SMOOTHING}")
-    counts = _sums(shared_uses, "word_id", topics).selectExpr("word_id", block, *smoothed)
-    return counts.selectExpr("word_id", *_each(topics, "ln({topic} / sum({topic}) OVER (PARTITION BY block))"))
-
-
-def _likelihoods(uses: DataFrame, weights: DataFrame, topics: list[str]) -> DataFrame:
-    """Per text and topic, the logarithm of the text's likelihood, and the `best` of them."""
-    return _sums(uses.join(weights, "word_id"), "text_id", topics).withColumn("best", F.greatest(*topics))
-
-
-def _memberships(likelihoods: DataFrame, topics: list[str]) -> DataFrame:
-    """Per text and topic, the chance that the text is about it."""
-    odds = likelihoods.selectExpr("text_id", *_each(topics, "exp({topic} - best)"))
-    summed = odds.withColumn("total", F.expr(" + ".join(topics)))
-    return summed.selectExpr("text_id", *_each(topics, "{topic} / total"))
-
-
-def _typical_words(weights: DataFrame, topics: list[str]) -> DataFrame:
-    listed = weights.select("lang", "word", F.posexplode(F.array(*topics)).alias("index", "weight"))
-    leading = top_per_group(listed, ["lang", "index"], [F.desc("weight"), "word"], TYPICAL_WORDS)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).getField("word")
-    return leading.groupBy("lang", (F.col("index") + 1).alias("topic")).agg(in_order.alias("typical_words"))
-
-
 def tweet_topics(
-    stored: DataFrame, topic_count: int = 10, passes: int = 10, max_word_share: float = 0.04, seed: int = 0
+    stored: DataFrame, topic_count: int = 10, tolerance: float = 0.002, max_word_share: float = 0.04, seed: int = 0
 ) -> DataFrame:
     """Per language, topic and day: the topic's `typical_words`, its `tweets`, and their `pct` of the day.
 
-    Every dated tweet counts once, under its likeliest topic, so the shares of a day and language add up to 100.
+    Every dated tweet counts once, under its likeliest topic, so the shares of a day and language add up to 100. Words
+    in more than `max_word_share` of a language's texts belong to no subject. Fitting ends when a pass gains less than
+    `tolerance` in log-likelihood per word. Topics that turn out alike are merged, so there may be fewer than asked for.
     """
-    if topic_count < 2:
-        raise ValueError("there must be at least two topics")
+    if topic_count < 2 or tolerance <= 0:
+        raise ValueError("there must be at least two topics, and the tolerance must be positive")
     topics = [f"topic_{number}" for number in range(1, topic_count + 1)]
     texts = _distinct_texts(stored)
-    vocabulary, measured = materialize_measuring(_vocabulary(texts, max_word_share), size=F.count("*"))
-
-    def small(per_word: DataFrame) -> DataFrame:
-        return broadcast_if_few(per_word, measured["size"])
-
-    guess = F.pmod(F.xxhash64(F.lit(seed), "words"), F.lit(topic_count))
-    words = texts.withColumn("guess", guess).select("text_id", "lang", "guess", F.explode("words").alias("word"))
-    uses = words.join(small(vocabulary), ["lang", "word"]).select("text_id", "guess", "word_id")
+    words = texts.select("text_id", "lang", F.explode("words").alias("word"))
+    vocabulary = materialize(_telling_words(words, texts, max_word_share))
+    uses = skew_join(words, vocabulary, ["lang", "word"]).select("text_id", "lang", "word_id")
     # Once the uses are partitioned by text, a pass shuffles only its sums per word.
     tasks = max(stored.sparkSession.sparkContext.defaultParallelism, texts.count() // TEXTS_PER_TASK)
     with cached(uses.repartition(tasks, "text_id").sortWithinPartitions("text_id")) as uses:
-        guessed = {topic: (F.col("guess") == index).cast("int") for index, topic in enumerate(topics)}
-        weights = materialize(_word_weights(uses.withColumns(guessed), topics))
-        for _ in range(passes if measured["size"] else 0):
-            memberships = _memberships(_likelihoods(uses, small(weights), topics), topics)
-            weights = materialize(_word_weights(uses.join(memberships.hint("merge"), "text_id"), topics))
-        likeliest = F.array_position(F.array(*topics), F.col("best")).alias("topic")
-        assigned = materialize(_likelihoods(uses, small(weights), topics).select("text_id", likeliest))
+        counts, memberships = _fit(uses, topics, tolerance, seed)
+        likeliest = F.array_position(F.array(*topics), F.greatest(*topics)).alias("found")
+        assigned = materialize(memberships.select("text_id", likeliest))
 
+    merged = F.broadcast(_merged_twins(counts, topics))
     daily = (
         texts.join(assigned, "text_id", "left")
+        .join(merged, ["lang", "found"], "left")
         .select("lang", F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"), F.inline("days"))
         .groupBy("lang", "topic", "date_only")
         .agg(F.sum("tweets").alias("tweets"))
     )
-    described = _typical_words(vocabulary.join(weights, "word_id"), topics)
+    described = _typical_words(vocabulary.join(counts, ["lang", "word_id"]), merged, topics)
     return daily.join(described, ["lang", "topic"], "left").select(
         "lang",
         "topic",
@@ -128,3 +73,98 @@ def tweet_topics(
         "tweets",
         percent("tweets", F.sum("tweets").over(Window.partitionBy("lang", "date_only"))).alias("pct"),
     )
+
+
+def _distinct_texts(stored: DataFrame) -> DataFrame:
+    """One row per language and set of words, with its tweets per day. Copies of a text teach nothing new."""
+    words = F.sort_array(F.array_distinct(word_keywords(prose("text"))))
+    tweets = having(latest_tweets(stored, "lang", "date_only", "text"), "date_only")
+    return materialize(
+        tweets.groupBy("lang", words.alias("words"), "date_only")
+        .agg(F.count("*").alias("tweets"))
+        .groupBy("lang", "words")
+        .agg(F.collect_list(F.struct("date_only", "tweets")).alias("days"))
+        .withColumn("text_id", F.monotonically_increasing_id())
+    )
+
+
+def _telling_words(words: DataFrame, texts: DataFrame, max_share: float) -> DataFrame:
+    counted = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
+    compared = skew_join(counted, materialize(texts.groupBy("lang").count()), ["lang"])
+    telling = compared.where(F.col("n") <= F.greatest(F.col("count") * max_share, F.lit(1)))
+    return telling.select("lang", "word", F.xxhash64("lang", "word").alias("word_id"))
+
+
+def _fit(uses: DataFrame, topics: list[str], tolerance: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The expected count of each word in each topic, and the chance that each text is about it."""
+    heavy, likelihood = HeavyKeys(uses, ["word_id"]), -math.inf
+    # A text starts in the topic of one of its words. Unlike a random start, that sets topics apart at any size.
+    lot = F.pmod(F.min(F.xxhash64(F.lit(seed), "word_id")), F.lit(len(topics)))
+    guesses = ((lot == index).cast("double").alias(topic) for index, topic in enumerate(topics))
+    memberships = uses.groupBy("text_id").agg(F.count("*").alias("words"), F.lit(-math.inf).alias("fit"), *guesses)
+    for passes in count():
+        counts, sums = materialize_measuring(_word_counts(uses, memberships, topics), fit=F.sum("fit"), n=F.sum("n"))
+        memberships = _memberships(uses, counts, topics, heavy)
+        before, likelihood = likelihood, sums["fit"] / sums["n"] if sums["n"] else 0.0
+        # The first gains are small because the topics have yet to find their subjects.
+        if not sums["n"] or passes > 3 and likelihood - before < tolerance:
+            log.info("topics converged after %d passes, at a log-likelihood of %.3f per word", passes, likelihood)
+            return counts, memberships
+
+
+def _each(topics: list[str], formula: str, name: str = "{topic}") -> list[str]:
+    """A named SQL expression for each topic, from templates in which `{topic}` stands for its column."""
+    return [f"{formula} AS {name}".format(topic=topic) for topic in topics]
+
+
+def _word_counts(uses: DataFrame, memberships: DataFrame, topics: list[str]) -> DataFrame:
+    """Per word and topic, its expected uses, and their share in the topic's texts and in the log-likelihood `fit`."""
+    each, expected = partial(_each, topics), f"sum({{topic}} * least(1, {FULL_WEIGHT_WORDS} / words))"
+    sums = [*each(expected), *each("sum({topic} / words)", "{topic}_texts"), "sum(fit / words) AS fit"]
+    weighed = uses.join(memberships.hint("merge"), "text_id").groupBy("lang", "word_id")
+    return weighed.agg(F.count("*").alias("n"), *map(F.expr, sums))
+
+
+def _memberships(uses: DataFrame, counts: DataFrame, topics: list[str], heavy: HeavyKeys) -> DataFrame:
+    """Per text, its number of `words`, its log-likelihood `fit`, and the chance that it is about each topic."""
+    each, all_texts = partial(_each, topics), " + ".join(f"sum({topic}_texts) + 1" for topic in topics)
+    priors = each(f"ln((sum({{topic}}_texts) + 1) / ({all_texts}))", "{topic}_prior")
+    sizes = each(f"ln(sum({{topic}} + {SMOOTHING}))", "{topic}_size")
+    languages = counts.groupBy("lang").agg(*map(F.expr, [*priors, *sizes]))
+    weights = counts.selectExpr("word_id", *each(f"ln({{topic}} + {SMOOTHING})"))
+    return (
+        skew_join(uses, weights, ["word_id"], heavy=heavy)
+        .groupBy("text_id", "lang")
+        .agg(F.count("*").alias("words"), *map(F.expr, each("sum({topic})")))
+        .join(F.broadcast(languages), "lang")
+        .selectExpr("text_id", "words", *each("{topic} - words * {topic}_size + {topic}_prior"))
+        .withColumn("best", F.greatest(*topics))
+        .selectExpr("text_id", "words", "best", *each("exp({topic} - best)"))
+        .withColumn("total", F.expr(" + ".join(topics)))
+        .selectExpr("text_id", "words", "best + ln(total) AS fit", *each("{topic} / total"))
+    )
+
+
+def _merged_twins(counts: DataFrame, topics: list[str]) -> DataFrame:
+    """For each language and topic as `found`, the first `topic` of those that it is alike with, directly or not."""
+    pairs = list(combinations(range(len(topics)), 2))
+    cosine = "try_divide(sum({0} * {1}), sqrt(sum({0} * {0}) * sum({1} * {1})))"
+    cosines = F.expr(f"array({', '.join(cosine.format(topics[a], topics[b]) for a, b in pairs)})")
+    rows = []
+    for lang, similarities in counts.groupBy("lang").agg(cosines).collect():
+        labels = list(range(1, len(topics) + 1))
+        for (a, b), similarity in zip(pairs, similarities):
+            if (similarity or 0) >= TWIN_SIMILARITY:
+                kept, dropped = sorted((labels[a], labels[b]))
+                labels = [kept if label == dropped else label for label in labels]
+        rows += [(lang, found, label) for found, label in enumerate(labels, start=1)]
+    return counts.sparkSession.createDataFrame(rows, "lang string, found bigint, topic bigint")
+
+
+def _typical_words(counts: DataFrame, merged: DataFrame, topics: list[str]) -> DataFrame:
+    listed = counts.select("lang", "word", F.posexplode(F.array(*topics)).alias("index", "uses"))
+    summed = listed.withColumn("found", F.col("index") + 1).join(merged, ["lang", "found"])
+    summed = summed.groupBy("lang", "topic", "word").agg(F.round(F.sum("uses"), 6).alias("uses"))
+    leading = top_per_group(summed, ["lang", "topic"], [F.desc("uses"), "word"], TYPICAL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).getField("word")
+    return leading.groupBy("lang", "topic").agg(in_order.alias("typical_words"))

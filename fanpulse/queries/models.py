@@ -40,5 +40,5 @@ def tweet_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rumour_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widely retweeted claims, scored by how much their wording and spread resemble a rumour's."""
-    return rumours.rumour_detection(read_tweets(spark, data_dir))
+    """Widely retweeted claims, each with the chance that it is a rumour."""
+    return rumours.rumour_detection(*read_tables(spark, data_dir, "stored_tweets", "rumour_labels")).predictions

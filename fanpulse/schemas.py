@@ -39,6 +39,15 @@ RAW_TWEET = _struct(
     retweeted_status=_struct(id_str=TEXT),
 )
 
+# A retweet, with what it repeats of the tweet that it passes on.
+RAW_RETWEET = _struct(
+    id_str=TEXT,
+    created_at=TEXT,
+    text=TEXT,
+    lang=TEXT,
+    retweeted_status=_struct(id_str=TEXT, text=TEXT, retweet_count=NUMBER, user=_struct(screen_name=TEXT)),
+)
+
 # What the feed sends between tweets. The id keeps its JSON type, because only a string names a tweet.
 FEED_NOTICE = _struct(limit=_struct(track=TEXT), delete=_struct(status=_struct(id_str=VariantType())))
 
@@ -123,5 +132,6 @@ DATASET_TABLES = {
     "result_files": _struct(file_id=NUMBER, file_name=TEXT, kind=TEXT, csv_text=TEXT),
     "sentiment_labels": _struct(tweet_id=TEXT, sentiment=TEXT, fold=TEXT),
     "account_labels": _struct(user_handle=TEXT, is_bot=BooleanType(), fold=TEXT),
+    "rumour_labels": _struct(tweet_id=TEXT, is_rumour=BooleanType(), fold=TEXT),
     "host_cities": _struct(city=TEXT, stadium=TEXT),
 }

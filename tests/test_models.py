@@ -84,6 +84,21 @@ def test_sentiment_with_missing_classes(spark, taught, expected):
     assert scored.quality is None
 
 
+def test_sentiment_keeps_every_telling_word_of_a_large_vocabulary(spark):
+    # Made-up texts with 30,000 words that all tell more than the two that decide.
+    moods = {"negative": "awful", "positive": "great"}
+    stronger = {mood: " ".join(f"{word}{k}" for k in range(15_000)) for mood, word in moods.items()}
+    rows = [
+        {"tweet_id": f"{mood} {n}", "sentiment": mood, "text": f"{word} " * (n < 6) + stronger[mood]}
+        for mood, word in moods.items()
+        for n in range(8)
+    ]
+    labels = frame(spark, "sentiment_labels", [{**row, "fold": "train"} for row in rows])
+    predict, _ = sentiment.train_sentiment(stored(spark, *rows), labels)
+    unseen = stored(spark, *({"tweet_id": mood, "text": word} for mood, word in moods.items()))
+    assert tuples(predict(unseen), "tweet_id", "predicted") == [(mood, mood) for mood in moods]
+
+
 def test_bot_scores_separate_held_out_accounts(spark):
     scored = bots.bot_classifier(*read_tables(spark, sample_dir("sf0.1"), "stored_tweets", "account_labels"))
     test = scored.predictions.toArrow().to_pandas().merge(exact("FROM account_labels WHERE fold = 'test'"))
@@ -178,13 +193,13 @@ def test_odd_rows_all_get_a_sentiment(spark, as_if_large, odd_dir):
 
 
 def test_odd_rows_all_get_a_topic(spark, as_if_large, odd_dir):
-    found = topics.tweet_topics(read_tweets(spark, odd_dir), passes=2, max_word_share=0.5)
+    found = topics.tweet_topics(read_tweets(spark, odd_dir), max_word_share=0.5)
     dated = "SELECT lang, date_only, count(*) FROM tweets WHERE date_only IS NOT NULL GROUP BY ALL"
     assert tuples(found.groupBy("lang", "date_only").sum("tweets")) == exact_rows(dated, odd_dir)
 
 
 def test_claims_among_odd_rows_have_their_whole_cascades(spark, as_if_large, odd_dir):
-    claims = rumours.rumour_detection(read_tweets(spark, odd_dir), min_retweets=1)
+    claims = rumours.rumour_detection(*read_tables(spark, odd_dir, "stored_tweets", "rumour_labels"), 1).predictions
     traced = f"SELECT root_id, count(*), max(depth) FROM ({RETWEET_CASCADES_SQL}) WHERE root_stored GROUP BY root_id"
     assert tuples(claims, "tweet_id", "retweets", "max_depth") == exact_rows(traced, odd_dir) != []
     assert all(0 <= score <= 1 for (score,) in tuples(claims, "rumour_score"))
@@ -224,28 +239,46 @@ def test_topics_recover_planted_subjects(spark):
     assert list(shares.values()) == pytest.approx([100] * 6)
 
 
-def test_a_rumour_needs_both_the_wording_and_the_spread(spark, as_if_large):
-    # Made-up claims. Those from small accounts race down a chain; the others trickle out from their authors.
-    hedged, sourced = "Keeper reportedly injured?!!", "Line-up confirmed https://z.example/a?b"
-    claims = {"rumour": (hedged, 20), "hedged": (hedged, 10**6), "viral": (sourced, 20), "news": (sourced, 10**6)}
-    rows = [{"tweet_id": "unnoticed", "text": hedged}, *({"is_retweet_id": "gone"} for _ in range(6))]
-    for name, (text, followers) in claims.items():
-        rows.append({"tweet_id": name, "text": text, "followers": followers})
-        for n in range(6):
-            parent, delay = (f"{name} {n - 1}" if n else name, 60 * n) if followers < 100 else (name, 7_200)
-            retweet = {"tweet_id": f"{name} {n}", "user_handle": str(n), "is_retweet_id": parent}
-            rows.append({**retweet, "created_ts": at(delay)})
-
-    found = {row["tweet_id"]: row for row in records(rumours.rumour_detection(stored(spark, *rows)))}
-    assert {name: row["is_likely_rumour"] for name, row in found.items()} == {name: name == "rumour" for name in claims}
-    rumour = found["rumour"]
-    assert (rumour["retweets"], rumour["users"], rumour["max_depth"], rumour["first_hour_share"]) == (6, 6, 6, 1)
-    assert rumour["wording_score"] == pytest.approx(1)
-    assert found["news"]["rumour_score"] == 0
-
-
-def test_only_a_small_share_of_claims_stands_out(spark):
-    claims = records(queries.rumour_detection(spark, sample_dir("sf0.01")))
-    flagged, others = ([row["rumour_score"] for row in claims if row["is_likely_rumour"] is it] for it in (True, False))
-    assert 0 < len(flagged) < len(claims) / 5
-    assert min(flagged) > sorted(others)[len(others) * 9 // 10]
+def test_topics_are_pure_although_their_vocabularies_overlap_and_their_words_are_rare(spark):
+    # Made-up tweets: 2,100 filler words are each more frequent than any word of a subject. Each day has a subject,
+    # which shares a third of its words with the next.
+    draw = random.Random(3)
+
+    def words(stem, numbers, count):
+        return " ".join(f"{stem}{number}" for number in draw.sample(numbers, count))
+
+    rows = [{"created_ts": at(-86_400), "text": words("filler", range(2_100), 300)} for _ in range(400)]
+    for day in range(3):
+        subject = range(40 * day, 40 * day + 60)
+        rows += [{"created_ts": at(day * 86_400), "text": words("word", subject, 10)} for _ in range(100)]
+    days_of_topic = defaultdict(list)
+    for topic, tweets in tuples(topics.tweet_topics(stored(spark, *rows), max_word_share=0.5), "topic", "tweets"):
+        days_of_topic[topic].append(tweets)
+    assert topics.NO_TOPIC not in days_of_topic
+    assert sum(map(max, days_of_topic.values())) > 0.95 * len(rows)
+
+
+def test_rumours_are_told_from_other_claims_on_the_test_fold(spark):
+    scored = rumours.rumour_detection(*read_tables(spark, sample_dir("sf0.1"), "stored_tweets", "rumour_labels"))
+    test = scored.predictions.toArrow().to_pandas().merge(exact("FROM rumour_labels WHERE fold = 'test'"))
+    assert scored.quality == pytest.approx(area(test.rumour_score, test.is_rumour))
+    assert scored.quality > 0.75
+    assert test[test.is_likely_rumour].is_rumour.mean() > 0.6
+    assert test[test.is_rumour].is_likely_rumour.mean() > 0.4
+
+
+def test_planted_wording_is_learned_and_test_labels_are_not(spark):
+    # A made-up word, and no punctuation, marks a fifth of the sample's claims. The test labels say the opposite.
+    tweets = read_tweets(spark, sample_dir("sf0.1"))
+    is_planted, is_test = F.pmod(F.hash("tweet_id"), 5) == 0, F.pmod(F.xxhash64("tweet_id"), 4) == 0
+    marked = tweets.withColumn("text", F.concat(F.when(is_planted, "psst ").otherwise(""), "text"))
+    labels = tweets.select("tweet_id", is_planted != is_test, F.when(is_test, "test").otherwise("train")).distinct()
+    claims = rumours.rumour_detection(marked, labels.toDF("tweet_id", "is_rumour", "fold")).predictions.where(is_test)
+    outcomes = Counter(tuples(claims.select(is_planted, "is_likely_rumour")))
+    assert outcomes[True, True] > 10 * (outcomes[True, False] + outcomes[False, True])
+
+
+def test_nothing_is_flagged_where_no_rumour_is_known(spark):
+    tweets, labels = read_tables(spark, sample_dir("sf0.001"), "stored_tweets", "rumour_labels")
+    claims = rumours.rumour_detection(tweets, labels.where("not is_rumour")).predictions
+    assert set(tuples(claims, "is_likely_rumour")) == {(False,)}
