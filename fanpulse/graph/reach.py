@@ -1,44 +1,59 @@
 """How far news can travel along retweets, given that nobody passes on what has not reached them yet."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.functions.ordering import leader
-from fanpulse.graph.steps import Network, is_loop, with_loops
 from fanpulse.operators.retweets import retweet_links
 from fanpulse.operators.selection import having
+from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.scratch import materialize, materialize_measuring
 
-STEPS_PER_SAVE = 7
+HOPS_PER_PRUNING = 16
 
 
 def earliest_arrivals(links: DataFrame, origin: str | None) -> DataFrame:
     """The nodes that paths from `origin` reach along links whose `time` never falls.
 
-    After k steps the state holds the earliest `reached_ts` over paths of at most k links. The step in which
-    a node first appears is thus its fewest `hops`, even if a longer path later turns out to be earlier. Only
-    nodes whose time has just improved pass anything on.
+    The frontier of hop k holds the nodes that k links reach earlier than fewer links did, and only their links are
+    followed. A node's first frontier thus gives its fewest `hops`, and its last the earliest `reached_ts`. From time
+    to time, the links that can no longer improve on an arrival are dropped, and earlier frontiers with them.
     """
-    from_origin, to_origin = F.col("node") == F.lit(origin), F.col("target") == F.lit(origin)
-    network = Network(with_loops(links.where(~to_origin)))
-
-    usable = is_loop() | (F.col("changed") & (F.col("time") >= F.col("reached_ts")))
-    arrival = F.min(F.coalesce("time", "reached_ts"))
-    arrival_before, hops_before = (F.min(F.when(is_loop(), F.col(name))) for name in ("reached_ts", "hops"))
-    news = arrival.alias("reached_ts"), (~arrival.eqNullSafe(arrival_before)).alias("changed")
-    receiver = F.col("target").alias("node")
-
-    neighbours = links.where(from_origin).groupBy(receiver).agg(F.min("time").alias("reached_ts"))
-    state = neighbours.withColumns({"changed": F.lit(True), "hops": F.lit(1).cast("long")})
-    for hops in count(2):
-        fewest = F.coalesce(hops_before, F.lit(hops)).alias("hops")
-        state = network.send(state).where(usable).groupBy(receiver).agg(*news, fewest)
-        if hops % STEPS_PER_SAVE == 0:
-            state, measured = materialize_measuring(state, changed=F.count_if("changed"))
-            if not measured["changed"]:
-                return state.drop("changed")
+    receiver, arrival = F.col("target").alias("node"), F.min("time").alias("reached_ts")
+    frontier = links.where(F.col("node") == F.lit(origin)).groupBy(receiver).agg(arrival)
+    hubs, links = HeavyKeys(links, ["node"]), _by_sender(links.where(F.col("target") != F.lit(origin)))
+    settled, recent = [], []
+    for hops in count(1):
+        numbered = frontier.withColumn("hops", F.lit(hops).cast("long"))
+        frontier, ends = materialize_measuring(numbered, first=F.min("node"), last=F.max("node"))
+        recent.append(frontier)
+        if ends["first"] is None:
+            return _best([*settled, *recent])
+        if len(recent) == HOPS_PER_PRUNING:
+            settled, recent = [*settled, materialize(_best(recent))], []
+            compared = skew_join(links, settled[-1].toDF("target", "known_ts", "hops"), ["target"], "left")
+            links = _by_sender(compared.where("known_ts is null or time < known_ts").select(*links.columns))
+
+        in_range = links.where(F.col("node").between(ends["first"], ends["last"]))
+        onward = skew_join(in_range, frontier, ["node"], heavy=hubs)
+        offers = onward.where(F.col("time") >= F.col("reached_ts")).select(receiver, "time")
+        known = (earlier.select("node", F.col("reached_ts").alias("known_ts")) for earlier in recent)
+        both = reduce(lambda a, b: a.unionByName(b, True), known, offers.withColumn("known_ts", F.lit(None)))
+        compared = both.groupBy("node").agg(arrival, F.min("known_ts").alias("known_ts"))
+        frontier = compared.where("known_ts is null or reached_ts < known_ts").drop("known_ts")
+
+
+def _by_sender(links: DataFrame) -> DataFrame:
+    """Save links in the order of their senders, so that a narrow frontier reads few of them."""
+    return materialize(links.repartitionByRange("node", "target").sortWithinPartitions("node"))
+
+
+def _best(frontiers: list[DataFrame]) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("reached_ts", "hops"))
+    return reduce(DataFrame.union, frontiers).groupBy("node").agg(*firsts)
 
 
 def rumour_reach(stored: DataFrame, origin: str | None = None) -> DataFrame:

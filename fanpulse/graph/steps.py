@@ -43,16 +43,6 @@ def both_ways(pairs: DataFrame, a: str, b: str, *columns: Column | str) -> DataF
     return pairs.select(F.inline(F.array(*ends)), *columns)
 
 
-def with_loops(links: DataFrame) -> DataFrame:
-    """Add a link from each node to itself, with null in all further columns.
-
-    A node then hands its own state to the next step. Each step reads the state once, so the plan of several
-    steps is a chain, not a tree that doubles with each of them.
-    """
-    nodes = links.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-    return links.unionByName(nodes.withColumn("target", F.col("node")), allowMissingColumns=True)
-
-
 def final_labels(levels: Sequence[DataFrame]) -> DataFrame:
     """The first level's rows, with each `label` followed up through the levels, where it is the next one's node."""
     *lower, members = levels

@@ -62,7 +62,7 @@ def hyperactive_users(stored: DataFrame, min_tweets: int = 10, within_seconds: i
     )
     habits = tweets.groupBy("user_handle").agg(
         figure("tweets"),
-        F.count_distinct("text").alias("distinct_texts"),
+        F.count_distinct(F.unhex(F.sha2("text", 256))).alias("distinct_texts"),
         F.count_distinct(period_number("created_ts", DAY)).alias("active_days"),
     )
     return peaks.join(habits, "user_handle")

@@ -13,10 +13,13 @@ from fanpulse.operators.football import scored_matches, team_games
 from fanpulse.operators.selection import having
 from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.schemas import MATCH_KEY, SIDES
-from fanpulse.scratch import materialize
+from fanpulse.scratch import materialize, materialize_measuring
 
 TEAM_DAY = ["match_date", "tag"]
-NAME_BUCKETS = 1_000_000
+# The sieve of names is broadcast. Each of its rows is one 64-bit word.
+SIEVE_BITS_PER_NAME = 32
+MAX_SIEVE_WORDS = 1 << 23
+OPENING_BUCKETS = 1_000_000
 
 
 def match_buzz(matches: DataFrame, tweets: DataFrame) -> DataFrame:
@@ -114,43 +117,49 @@ def fan_bases(countries: DataFrame, tweets: DataFrame) -> DataFrame:
 def scorer_mentions(goals: DataFrame, tweets: DataFrame) -> DataFrame:
     """Per date and scorer: the tweets and users that spell out the scorer's name on that date.
 
-    Phrases of the texts are joined with the names on equality. To emit few phrases, a lookup table tells for
-    the hash of a date and word how long the names are that may start with it, and has a bit set for the hash of
-    each of them. The hashes have fixed ranges, which bounds the table for any number of names; a collision only
-    lets a phrase through to the exact join.
+    Phrases of the texts are joined with the names on equality. Two lookup tables of bounded size keep that join
+    small: one tells for the hash of a date and word how long the names are that may start with it, and a sieve
+    with room for all the names has a bit set for each. A collision only lets a phrase through to the exact join.
     """
-
-    def bucket(first_word: Column | str) -> Column:
-        return F.pmod(F.xxhash64("match_date", first_word), F.lit(NAME_BUCKETS)).alias("bucket")
-
-    bit = F.expr("shiftleft(1L, pmod(hash(phrase), 64))")
-    names = (
+    key = ["match_date", "phrase"]
+    names, measured = materialize_measuring(
         having(goals, "player_scored")
         .groupBy("match_date", "player_scored")
         .agg(F.count("*").alias("goals"))
         .withColumn("words", word_tokens(lower_text("player_scored")))
         .withColumn("phrase", F.array_join("words", " "))
-        .where(F.col("phrase") != "")
-    )
-    openings = names.groupBy(bucket(F.get("words", 0))).agg(
-        F.min(F.size("words")).alias("shortest"), F.max(F.size("words")).alias("longest"), F.bit_or(bit).alias("bits")
+        .where(F.col("phrase") != ""),
+        names=F.count("*"),
     )
+
+    def bucket(first_word: Column | str) -> Column:
+        return F.pmod(F.xxhash64("match_date", first_word), F.lit(OPENING_BUCKETS)).alias("bucket")
+
+    sieve_words = min(measured["names"] * SIEVE_BITS_PER_NAME // 64 + 1, MAX_SIEVE_WORDS)
+    sieve_word = F.pmod(F.xxhash64(*key), F.lit(sieve_words)).alias("sieve_word")
+    bit = F.expr("shiftleft(1L, pmod(hash(phrase), 64))")
+    sieve = names.groupBy(sieve_word).agg(F.bit_or(bit).alias("bits"))
+    lengths = F.min(F.size("words")).alias("shortest"), F.max(F.size("words")).alias("longest")
+    openings = names.groupBy(bucket(F.get("words", 0))).agg(*lengths)
     texts = having(tweets, "date_only").withColumns(
         {"match_date": F.col("date_only"), "words": word_tokens(lower_text("text"))}
     )
-    phrases = (
+    phrases = materialize(
         texts.select("*", F.posexplode_outer("words").alias("index", "word"))
         .select("*", bucket("word"))
         .join(F.broadcast(openings), "bucket")
         .withColumn("length", F.explode(F.sequence("shortest", "longest")))
         .withColumn("phrase", F.array_join(F.slice("words", F.col("index") + 1, F.col("length")), " "))
+        .select(*key, "user_handle", "store_id", sieve_word)
+        .join(F.broadcast(sieve), "sieve_word")
         .where(F.col("bits").bitwiseAND(bit) != 0)
+        .drop("sieve_word", "bits")
     )
     mentioned = (
-        phrases.groupBy("match_date", "phrase", "user_handle")
+        skew_join(phrases, names.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key, "user_handle")
         .agg(F.count_distinct("store_id").alias("tweets"))
-        .groupBy("match_date", "phrase")
+        .groupBy(*key)
         .agg(total("tweets").alias("tweets"), F.count("user_handle").alias("users"))
     )
-    found = names.join(mentioned, ["match_date", "phrase"])
-    return found.select("match_date", "player_scored", "goals", "tweets", "users")
+    return names.join(mentioned, key).select("match_date", "player_scored", "goals", "tweets", "users")

@@ -6,6 +6,7 @@ the other side is an aggregate on the same key.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import and_
@@ -18,8 +19,6 @@ MIN_HEAVY_ROWS = 5_000
 MIN_SKEWED_BYTES = 1 << 18
 # Heavy keys are looked for in a sample that holds about this many rows of the smallest of them.
 SAMPLED_HEAVY_ROWS = 50
-# Any further key holds under a thousandth of the rows. It is joined unsalted, with the same result.
-MAX_HEAVY_KEYS = 1_000
 # Heavy keys are cut into pieces of which this many fill an average shuffle partition.
 PIECES_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 1_000_000
@@ -68,16 +67,21 @@ class HeavyKeys:
         sample = self._rows.select(F.xxhash64(*self._keys).alias("hash")).sample(fraction, seed=0)
         # The rollup adds the sample's size, under a null hash.
         large = sample.rollup("hash").count().where(F.col("count") >= MIN_HEAVY_ROWS * fraction)
-        counts = dict(large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS + 1))
-        piece = counts.pop(None, 0) / (shuffle_width(self._rows) * PIECES_PER_PARTITION)
+        # A heavy key is larger than a piece, so there are fewer of them than pieces.
+        all_pieces = shuffle_width(self._rows) * PIECES_PER_PARTITION
+        counts = dict(large.orderBy(F.desc("count")).take(all_pieces + 1))
+        piece = counts.pop(None, 0) / all_pieces
         return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
 
     def salt_count(self, keys: Sequence[str]) -> Column:
-        """The number of salts for a row's key: 1 unless the key is heavy."""
-        key = F.xxhash64(*keys)
-        # Spark searches a literal map entry by entry, so a set lookup keeps ordinary keys away from it.
-        pieces = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in self.pieces.items())})")
-        return F.when(key.isin(*self.pieces), pieces[key]).otherwise(1)
+        """The number of salts for a row's key: its pieces rounded up to a power of two, or 1 unless it is heavy."""
+        # Spark searches a literal map entry by entry, whereas a few sets serve any number of keys.
+        by_salts = defaultdict(list)
+        for hashed, pieces in self.pieces.items():
+            by_salts[1 << (pieces - 1).bit_length()].append(f"{hashed}L")
+        key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+        cases = (f"WHEN {key} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in by_salts.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], how: str, heavy: HeavyKeys) -> DataFrame:
