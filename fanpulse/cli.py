@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from fanpulse.sources.store import import_store, load_tweets, open_store
 from fanpulse.sources.table import Load, Table
 from fanpulse.streaming import merges, windows
 from fanpulse.streaming.ingest import stream_ingest_tweets
-from fanpulse.streaming.runner import follow_tweets
+from fanpulse.streaming.runner import follow_store, live_table_path
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -31,12 +32,11 @@ FOLLOWERS = {
     "daily-rollup": merges.stream_daily_rollup,
     "user-sessions": merges.stream_user_sessions,
     "early-retweets": merges.stream_early_retweets,
-    "report-cache": merges.stream_report_cache,
 }
 
 LIVE_TABLES = {
     "latest-tweets": merges.open_latest_tweets,
-    "dashboard-counts": summaries.daily_key_figures,
+    "dashboard-counts": merges.open_dashboard_counts,
     "daily-rollup": summaries.daily_rollup,
     "user-sessions": merges.open_user_sessions,
     "early-retweets": merges.open_early_retweets,
@@ -59,7 +59,7 @@ ARGUMENTS = {
     "--langs": {"nargs": "*", "help": "languages to report on (default: all)"},
     "--no-retweets": {"dest": "include_retweets", "action": "store_false", "help": "report on originals only"},
     "--top-tweets": {"action": "store_true", "help": "give the most retweeted tweets in full instead of the panels"},
-    "--cached": {"action": "store_true", "help": "the path is a cache that `follow report-cache` keeps"},
+    "--cached": {"action": "store_true", "help": "the path is a cache that `refresh-cache` keeps"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
     "--lateness": {"help": "close windows after this long, such as '4 days' (default: every late row counts)"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -146,35 +146,44 @@ def _merge_results(spark, args):
     return results.merge_csv_files(spark, args.matches, args.goals, args.countries)
 
 
+def _publish_matches(spark, args):
+    """Publish one current row per match from CSV files, in which later files correct earlier ones."""
+    return results.publish_csv_files(spark, args.matches, args.goals, args.countries, args.target).read()
+
+
 def _watch(spark, args):
     """Load raw files into the store as they arrive."""
     stream_ingest_tweets(spark, args.folder, args.store, args.every).awaitTermination()
 
 
-def _arrivals(spark, args):
-    return follow_tweets(spark, _store(spark, args).appended_paths())
-
-
 def _follow(spark, args):
-    """Keep a live table current with the tweets that are added to the store."""
-    FOLLOWERS[args.follower](_arrivals(spark, args), args.target, args.every).awaitTermination()
+    """Keep a live table in step with the store."""
+    follow_store(_store(spark, args), args.target, partial(FOLLOWERS[args.follower], every=args.every))
 
 
 def _follow_hashtags(spark, args):
     """Keep a live table of the leading hashtags of each sliding hour."""
-    windows.stream_hashtag_windows(_arrivals(spark, args), args.target, args.every, args.lateness).awaitTermination()
+    start = partial(windows.stream_hashtag_windows, every=args.every, lateness=args.lateness)
+    follow_store(_store(spark, args), args.target, start)
 
 
 def _follow_teams(spark, args):
     """Keep a live table of tweets per team and hour."""
-    countries = read_table(spark, args.data_dir, "countries")
-    stream = windows.stream_team_buzz(_arrivals(spark, args), countries, args.target, args.every, args.lateness)
-    stream.awaitTermination()
+
+    def start(tweets, path):
+        return windows.stream_team_buzz(tweets, read_table(spark, args.data_dir, "countries"), path, args.every)
+
+    follow_store(_store(spark, args), args.target, start)
+
+
+def _refresh_cache(spark, args):
+    """Bring the cached counts behind both dashboards in step with the store."""
+    ReportCache(spark, args.target).catch_up(_store(spark, args))
 
 
 def _show(spark, args):
     """Read a live table."""
-    return LIVE_TABLES[args.live_table](spark, args.target).existing().read()
+    return LIVE_TABLES[args.live_table](spark, live_table_path(spark, args.target)).existing().read()
 
 
 def _unused(spark, args):
@@ -202,10 +211,12 @@ COMMANDS: dict[str, tuple[Job, list[str]]] = {
     "ingest-and-report": (_ingest_and_report, ["folder", "store", "--langs", "--no-retweets", "--top-tweets"]),
     "load-results": (_load_results, [*RESULT_KINDS, "data_dir"]),
     "merge-results": (_merge_results, [*RESULT_KINDS]),
+    "publish-matches": (_publish_matches, [*RESULT_KINDS, "target"]),
     "watch": (_watch, ["folder", "store", "--every"]),
     "follow": (_follow, ["follower", "store", "target", "--every"]),
     "follow-hashtags": (_follow_hashtags, ["store", "target", "--every", "--lateness"]),
-    "follow-teams": (_follow_teams, ["store", "data_dir", "target", "--every", "--lateness"]),
+    "follow-teams": (_follow_teams, ["store", "data_dir", "target", "--every"]),
+    "refresh-cache": (_refresh_cache, ["store", "target"]),
     "show": (_show, ["live_table", "target"]),
     "unused": (_unused, ["store"]),
     "query": (_query, ["query", "data_dir"]),

@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers lack, on any file system that Spark knows."""
 
+import uuid
+from typing import Self
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +10,8 @@ class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_class, self._file_util = hadoop.Path, hadoop.FileUtil
         self._fs = self._path_class(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._fs.makeQualified(self._path_class(path))
 
@@ -70,9 +74,20 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise OSError(f"cannot rename {name} to {new_name} in {self.uri()}")
 
+    def copy_to(self, name: str, target: Self, new_name: str) -> None:
+        """Copy a file into another folder, where it appears whole or not at all."""
+        unfinished = f".{uuid.uuid4().hex}"
+        source, copy = self._child(name), target._child(unfinished)
+        self._file_util.copy(self._fs, source, target._fs, copy, False, self._fs.getConf())
+        target.rename(unfinished, new_name)
+
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._fs.mkdirs(self._root)
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.uri())
-        self._fs.mkdirs(self._root)
+        self.create()
         self._fs.deleteOnExit(self._root)

@@ -1,4 +1,4 @@
-"""Who tweets: summaries, most retweeted tweets, impact and retention."""
+"""Who tweets: summaries, most retweeted tweets, impact, retention and profile history."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from fanpulse.functions.ordering import leader
 from fanpulse.functions.times import utc_date
 from fanpulse.operators.cleaning import tweets_from_lines
 from fanpulse.operators.figures import figure
-from fanpulse.operators.ranking import SLICE, slice_by_quantiles, with_running, with_shared_place
+from fanpulse.operators.ranking import SLICE, slice_by_quantiles, slice_by_range, with_running, with_shared_place
 from fanpulse.operators.selection import filter_retweets, having, latest_tweets
 from fanpulse.scratch import materialize
 
@@ -119,3 +119,36 @@ def user_retention(tweets: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("users").over(Window.partitionBy("cohort_day")))
         .withColumn("pct", percent("users", "cohort_size"))
     )
+
+
+def user_profile_history(stored: DataFrame) -> DataFrame:
+    """Each author's periods of one declared location, with their tweets and first and last known follower counts.
+
+    A null location is a value of its own. A period is valid until the next begins, and the last has no end.
+    Tweets are cut into ordered slices, so a prolific author's periods are found and numbered by many tasks.
+    """
+    order, author = ["created_ts", "store_id"], "user_handle"
+    tweets = having(latest_tweets(stored, author, *order, "user_location", "followers"), author, "created_ts")
+    # Wrapped in a struct, a null location differs from having no previous tweet.
+    sliced = slice_by_range(tweets.drop("tweet_id"), [author, *order]).withColumn("place", F.struct("user_location"))
+    endings = sliced.groupBy(author, SLICE).agg(F.max_by("place", F.struct(*order)).alias("place"))
+    handed_on = F.lag("place").over(Window.partitionBy(author).orderBy(SLICE)).alias("handed_on")
+    previous = F.coalesce(F.lag("place").over(Window.partitionBy(author, SLICE).orderBy(*order)), "handed_on")
+    marked = sliced.join(endings.select(author, SLICE, handed_on), [author, SLICE])
+    marked = marked.withColumn("moves", (~F.col("place").eqNullSafe(previous)).cast("int"))
+
+    if_counted = F.when(F.col("followers").isNotNull(), F.struct(*order))
+    periods = materialize(
+        with_running(marked, order, [author], period_no=F.col("moves"))
+        .groupBy(author, "period_no", "user_location")
+        .agg(
+            F.min("created_ts").alias("valid_from"),
+            figure("tweets"),
+            F.min_by("followers", if_counted).alias("first_followers"),
+            F.max_by("followers", if_counted).alias("last_followers"),
+        )
+    )
+    successors = periods.select(author, F.col("period_no") - 1, "valid_from").toDF(author, "period_no", "valid_to")
+    return periods.join(successors, [author, "period_no"], "left").select(
+        author, "period_no", "user_location", "valid_from", "valid_to", "tweets", "first_followers", "last_followers"
+    )

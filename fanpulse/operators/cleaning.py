@@ -1,15 +1,15 @@
 """From raw feed lines to clean tweets. Every step is a projection or a filter, so nothing is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from fanpulse.functions.ordering import natural_key
 from fanpulse.functions.tags import hashtag_texts
 from fanpulse.functions.times import day_string, parse_created_at
-from fanpulse.schemas import FEED_NOTICE, RAW_TWEET, TEXT, TWEET
+from fanpulse.schemas import FEED_NOTICE, NUMBER, RAW_TWEET, TEXT, TWEET
 
 # The languages that the store takes.
 INGEST_LANGUAGES = ("en", "fr", "pt")
@@ -57,19 +57,50 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW_TWEET) -> DataFrame:
 
     Other lines give nulls throughout. A field of the wrong type is null and does not harm its neighbours.
     """
-    # from_json ignores whatever follows the first value. Inside an envelope, such leftovers are an error.
-    enveloped = F.concat(F.lit('{"values":['), "raw_line", F.lit('],"closed":true}'))
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType()).add("doubtful", TEXT)
-    # Filters are not pushed through a generator, so they cannot make Spark parse the line once per filter.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(enveloped, envelope, STRICT_JSON))))
+    # from_json ignores whatever follows the first value. Inside an envelope, such leftovers are an error. The
+    # envelope is sealed with the line's hash, which the line itself cannot supply.
+    seal = F.xxhash64("raw_line")
+    enveloped = F.concat(F.lit('{"values":['), "raw_line", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+
+    def opened(text: Column, content: DataType) -> Column:
+        envelope = StructType().add("values", ArrayType(content)).add("seal", NUMBER).add("doubtful", TEXT)
+        return F.from_json(text, envelope, STRICT_JSON)
+
+    def only_value(envelope: Column) -> Column:
+        is_whole = envelope["doubtful"].isNull() & (envelope["seal"] == seal) & (F.array_size(envelope["values"]) == 1)
+        return F.when(is_whole, F.get(envelope["values"], 0))
 
-    # from_json has doubts about both bad syntax and wrong types. For those few lines, a second parser decides.
-    is_sound = F.col("closed") & (F.col("doubtful").isNull() | F.try_parse_json("doubtful").isNotNull())
-    only_value = F.when(is_sound & (F.array_size("values") == 1), F.col("values"))
-    checked = parsed.withColumn("object", F.explode_outer(only_value))
+    # Filters are not pushed through a generator, so they cannot make Spark parse the line once per filter.
+    parsed = lines.withColumn("envelope", F.explode(F.array(opened(enveloped, schema))))
+    # from_json has doubts about both bad syntax and wrong types. Those few lines are read again, level by level.
+    doubtful = F.col("envelope.doubtful")
+    reread = _read_by_level(_let(opened(doubtful, TEXT), only_value), schema)
+    is_second_try = doubtful.isNotNull() & F.col("raw_line").rlike(r"^\s*\{")
+    content = F.when(is_second_try, reread).otherwise(only_value(F.col("envelope")))
+    checked = parsed.withColumn("object", F.explode(F.array(content)))
     return checked.select(*lines.columns, F.col("object").isNotNull().alias("is_object"), "object.*")
 
 
+def _read_by_level(json: Column, kind: StructType | ArrayType) -> Column:
+    """Parse an object or a list of objects, keeping what is nested as text at first, so that no fault spreads."""
+    if isinstance(kind, ArrayType):
+        return F.transform(F.from_json(json, ArrayType(TEXT)), lambda item: _read_by_level(item, kind.elementType))
+    nested = {field.name: field.dataType for field in kind if isinstance(field.dataType, StructType | ArrayType)}
+    level = StructType([StructField(field.name, TEXT) if field.name in nested else field for field in kind])
+
+    def completed(found: Column) -> Column:
+        fields = {name: _read_by_level(found[name], inner) for name, inner in nested.items()}
+        return F.struct(*(fields.get(name, found[name]).alias(name) for name in kind.names))
+
+    parsed = F.from_json(json, level)
+    return F.when(json.startswith("{"), _let(parsed, completed) if nested else parsed)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def flatten_tweets(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The thirteen fields that reports need, out of a nested raw tweet, after the columns in `keep`."""
     lifted = {column: F.col(path) for column, path in RAW_PATHS.items()}

@@ -9,7 +9,9 @@ from fanpulse.operators.cleaning import FEED_COLUMNS, file_order, flatten_tweets
 from fanpulse.operators.figures import side_by_side
 from fanpulse.operators.ranking import slice_by_quantiles, with_place, with_running
 from fanpulse.operators.selection import having
+from fanpulse.operators.skew import skew_join
 from fanpulse.schemas import NUMBER
+from fanpulse.scratch import materialize
 
 # The number of files that a capped load takes.
 FILE_CAP = 2_285
@@ -27,6 +29,14 @@ def input_manifest(lines: DataFrame, max_files: int = FILE_CAP) -> DataFrame:
     return placed.select("file_name", "place", "line_count", (F.col("place") <= max_files).alias("within_cap"))
 
 
+def in_load_order(lines: DataFrame) -> DataFrame:
+    """The input lines with new ids from 1, as a folder load orders them: by file, then within the file."""
+    files = input_manifest(lines).select("file_name", F.col("place").alias("file_place"))
+    placed = skew_join(input_lines(lines), materialize(files), ["file_name"])
+    numbered = with_place(placed, ["file_place", "line_id"])
+    return numbered.select(F.col("place").alias("line_id"), "file_name", "raw_line")
+
+
 def file_field_coverage(lines: DataFrame) -> DataFrame:
     """Per input file, the tweet columns that none of its JSON objects fills: a sign of schema drift."""
     fields = flatten_tweets(parse_lines(input_lines(lines)), keep=["file_name", "is_object"])

@@ -1,11 +1,11 @@
 """Both dashboards for any setting of their filters, without another look at the tweets.
 
-A reader who ticks a language should not set off a scan of the whole store. So each load is reduced once to its label
-counts and top tweets per cell, where a cell is a language's originals or its retweets. Every filter is a choice of
-cells, and the answers are exact.
+A reader who ticks a language should not set off a scan of the whole store. So each day of the store is reduced to its
+label counts and top tweets per cell, where a cell is a language's originals or its retweets. Every filter is a choice
+of cells, and the answers are exact.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,29 +17,39 @@ from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import is_retweet, select_languages, select_tweets
 from fanpulse.plans.reports import Engagement, engagement_from_counts, overview_from_counts
 from fanpulse.schemas import STORED_TWEET
-from fanpulse.scratch import materialize
-from fanpulse.sources.table import Load, Table
+from fanpulse.sources.table import Load, Table, by_day
 
-CELL = ["lang", "is_retweet"]
-COUNT_ROW = "lang string, is_retweet boolean, kind string, label string, n bigint, retweets bigint"
+CELL = ["store_day", "lang", "is_retweet"]
+COUNT_ROW = "store_day string, lang string, is_retweet boolean, kind string, label string, n bigint, retweets bigint"
+FOLLOWS_STORE = "store"
 
 
 class ReportCache:
-    """The cache at a path. It only ever adds, so build a new one after tweets were merged or deleted."""
+    """The cache at a path. Fill it either from one store with `catch_up`, or load by load with `add`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.counts = Table(spark, f"{path}/counts", COUNT_ROW, spread_by=["label"])
-        self.top_tweets = Table(spark, f"{path}/top_tweets", STORED_TWEET)
+        self.counts = Table(spark, f"{path}/counts", COUNT_ROW, F.col("store_day"))
+        self.top_tweets = Table(spark, f"{path}/top_tweets", STORED_TWEET, by_day("date_only"))
 
     def add(self, tweets: DataFrame, load: Load) -> None:
         """Take in a load of stored tweets, once. An interrupted call can be repeated."""
-        cells = tweets.withColumn("is_retweet", is_retweet())
-        self.counts.append(count_labels(cells, by=CELL), load)
-        # The leaders are found by their ids first, so that no text has to be sorted.
-        leaders = materialize(top_per_group(cells, CELL, most_retweeted_first(), TOP_TWEETS).select("store_id"))
-        self.top_tweets.append(tweets.join(leaders, "store_id", "left_semi"), load)
+        self.counts.append(_cell_counts(tweets), load)
+        self.top_tweets.append(_cell_leaders(tweets), load)
+        self._compact()
+
+    def catch_up(self, store: Table) -> None:
+        """Make the cache agree with the store, whatever happened to it. An interrupted call can be repeated.
+
+        Added rows are counted by themselves. Only a day from which rows went is counted afresh.
+        """
+        version = store.existing().contents().version
+        _follow(store, version, self.counts, _cell_counts)
+        _follow(store, version, self.top_tweets, _cell_leaders)
+        self._compact()
+
+    def _compact(self) -> None:
         self.counts.compact(condense=lambda counts: _added_up(counts, by=CELL))
-        self.top_tweets.compact()
+        self.top_tweets.compact(condense=_cell_leaders)
 
     def overview_report(self, langs: Sequence[str] | None = None) -> DataFrame:
         """What `reports.overview_report` gives for all loads together."""
@@ -55,5 +65,32 @@ class ReportCache:
         return _added_up(cells if include_retweets else cells.where(~F.col("is_retweet")))
 
 
+def _follow(store: Table, version: int, table: Table, reduce_rows: Callable[[DataFrame], DataFrame]) -> None:
+    seen = table.contents().last_step(FOLLOWS_STORE)
+    if seen >= version:
+        return
+    before, now, load = store.contents(max(seen, 0)), store.contents(version), Load(FOLLOWS_STORE, version)
+    stale_days = before.without(now.folders).partitions()
+    rows = reduce_rows(store.read_folders({*now.without(before.folders).folders, *now.folders_of(stale_days)}))
+    if stale_days:
+        table.rewrite(stale_days, rows, load)
+    else:
+        table.append(rows, load)
+
+
+def _cells(tweets: DataFrame) -> DataFrame:
+    return tweets.withColumns({"store_day": by_day("date_only"), "is_retweet": is_retweet()})
+
+
+def _cell_counts(tweets: DataFrame) -> DataFrame:
+    return count_labels(_cells(tweets), by=CELL)
+
+
+def _cell_leaders(tweets: DataFrame) -> DataFrame:
+    # The leaders are found by their ids first, so that no text has to be sorted. The calendar bounds their number.
+    leaders = top_per_group(_cells(tweets), CELL, most_retweeted_first(), TOP_TWEETS).select("store_id")
+    return tweets.join(F.broadcast(leaders), "store_id", "left_semi")
+
+
 def _added_up(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, "kind", "label").agg(*sums("n", "retweets"))

@@ -14,7 +14,13 @@ from fanpulse.operators.skew import HeavyKeys, skew_join
 from fanpulse.schemas import MATCH, MATCH_KEY, NUMBER, RESULT_KINDS, RESULT_TABLES
 from fanpulse.scratch import materialize
 from fanpulse.sources.datasets import table_path
-from fanpulse.sources.result_files import delivered_strings, delivered_typed, read_csv_strings
+from fanpulse.sources.result_files import (
+    delivered_revisions,
+    delivered_strings,
+    delivered_typed,
+    read_csv_revisions,
+    read_csv_strings,
+)
 from fanpulse.sources.table import Load, Table, by_month
 
 DELIVERED_MATCH = StructType([StructField("file_id", NUMBER), StructField("line_no", NUMBER), *MATCH])
@@ -54,6 +60,38 @@ def merge_deliveries(files: DataFrame) -> DataFrame:
     return enrich_matches(materialize(matches), goals, countries)
 
 
+def publish_matches(matches: DataFrame, goals: DataFrame, countries: DataFrame, path: str) -> Table:
+    """Replace the table at `path` with one enriched row per match, from rows that have `file_id` and `line_no`.
+
+    Tournaments get sent again, so the last word counts: a match or country is its last line in the last file that
+    has it, and a match's goals are all its rows in the last file that has any. `file_id` names the match's file.
+    """
+
+    def current(rows: DataFrame, keys: list[str]) -> DataFrame:
+        others = rows.drop(*keys, "line_no").columns
+        return materialize(latest_per_key(having(rows, *keys), keys, F.struct("file_id", "line_no"), others))
+
+    goals = materialize(having(goals, *MATCH_KEY))
+    last_files = goals.groupBy(*MATCH_KEY).agg(F.max("file_id").alias("file_id"))
+    goals = skew_join(goals, last_files, [*MATCH_KEY, "file_id"], "left_semi")
+    enriched = enrich_matches(current(matches, MATCH_KEY), goals, current(countries, ["country"]))
+    rows = enriched.select(*enriched.drop("file_id").columns, "file_id")
+    table = Table(rows.sparkSession, path, rows.schema, by_month("match_date"), spread_by=MATCH_KEY)
+    table.replace(rows)
+    return table
+
+
+def publish_csv_files(spark: SparkSession, matches: str, goals: str, countries: str, path: str) -> Table:
+    """`publish_matches` for three paths of CSV files. Of each kind, a file counts as later by natural name order."""
+    paths = {"matches": matches, "goals": goals, "countries": countries}
+    return publish_matches(*(read_csv_revisions(spark, paths[kind], kind) for kind in RESULT_KINDS), path)
+
+
+def publish_deliveries(files: DataFrame, path: str) -> Table:
+    """`publish_matches` for a table of delivered CSV files."""
+    return publish_matches(*(delivered_revisions(files, kind) for kind in RESULT_KINDS), path)
+
+
 def matches_without_key(matches: Table) -> Table:
     """Where `upsert_matches` sets aside the delivered rows that do not name a match in full."""
     return Table(matches.spark, f"{matches.path}/without_key", DELIVERED_MATCH)

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
 from fanpulse.operators.estimates import daily_user_sketches, merge_user_sketches
 from fanpulse.operators.figures import figure, sums
-from fanpulse.operators.selection import having, is_retweet
+from fanpulse.operators.selection import is_retweet
 from fanpulse.sources.table import UNPARTITIONED, Load, Table, by_day
 
 Step = Callable[[DataFrame], DataFrame]
@@ -19,9 +18,6 @@ FOLLOWS_FACTS = "facts"
 ROLLUP_KEY = "date_only string, lang string, is_retweet boolean"
 ROLLUP_FACT = f"{ROLLUP_KEY}, user_handle string, tweets bigint, retweets bigint, favorites bigint"
 ROLLUP_ROW = f"{ROLLUP_KEY}, tweets bigint, users bigint, retweets bigint, favorites bigint"
-FIGURES_HEAD = "date_only string, lang string, tweets bigint, originals bigint"
-FIGURES_FACT = f"{FIGURES_HEAD}, user_handle string, user_location string, retweets bigint"
-FIGURES_ROW = f"{FIGURES_HEAD}, users bigint, locations bigint, retweets bigint"
 USER_SKETCH_ROW = "tweet_day date, tweets bigint, sketch binary"
 
 
@@ -31,7 +27,7 @@ class Summary:
 
     Exact distinct counts cannot be added up from load to load. So `condense` reduces each load to facts, such
     as one row per user and day, and `finish` recomputes the result for the partitions that got new facts. It must
-    not look across partitions. A large result is partitioned like the facts, and a small one not at all.
+    not look across partitions.
     """
 
     facts: Table
@@ -74,21 +70,6 @@ def daily_rollup(spark: SparkSession, path: str) -> Summary:
     return Summary(facts, Table(spark, f"{path}/result", ROLLUP_ROW), per_user, per_group)
 
 
-def daily_key_figures(spark: SparkSession, path: str) -> Summary:
-    """The dashboards' key figures per day and language."""
-    group = ["date_only", "lang"]
-
-    def per_user_and_place(tweets: DataFrame) -> DataFrame:
-        rows = having(tweets, "date_only").groupBy(*group, "user_handle", "user_location")
-        return rows.agg(figure("tweets"), F.count_if(~is_retweet()).alias("originals"), figure("retweets"))
-
-    def per_group(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*group).agg(figure("users"), figure("locations"), *sums("tweets", "originals", "retweets"))
-
-    facts = Table(spark, f"{path}/facts", FIGURES_FACT, by_day("date_only"))
-    return Summary(facts, Table(spark, f"{path}/result", FIGURES_ROW), per_user_and_place, per_group)
-
-
 def refresh_user_sketches(tweets: DataFrame, path: str, load: Load) -> Table:
     """Fold a load into the table of daily user sketches, from which `rolling_users` answers day ranges."""
     table = Table(tweets.sparkSession, path, USER_SKETCH_ROW)

@@ -113,3 +113,23 @@ bursts AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY text ORDER BY cr
 SELECT text, min(created_ts) AS first_ts, max(created_ts) AS last_ts, count(*) AS tweets,
     count(DISTINCT user_handle) AS users, first(user_handle ORDER BY created_ts, user_handle) AS first_user
 FROM bursts GROUP BY text, burst HAVING users >= 5"""
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which location each author declared from when to when, and how their followers changed meanwhile."""
+    return authors.user_profile_history(read_tweets(spark, data_dir))
+
+
+USER_PROFILE_HISTORY_SQL = f"""
+WITH {STORED},
+marked AS (
+    SELECT *, row_number() OVER timeline AS tweet_no,
+        tweet_no = 1 OR user_location IS DISTINCT FROM lag(user_location) OVER timeline AS moves
+    FROM tweets WHERE user_handle IS NOT NULL AND created_ts IS NOT NULL
+    WINDOW timeline AS (PARTITION BY user_handle ORDER BY created_ts, store_id)),
+numbered AS (
+    SELECT *, count(*) FILTER (moves) OVER (PARTITION BY user_handle ORDER BY tweet_no) AS period_no FROM marked)
+SELECT user_handle, period_no, user_location, min(created_ts) AS valid_from,
+    lead(min(created_ts)) OVER (PARTITION BY user_handle ORDER BY period_no) AS valid_to, count(*) AS tweets,
+    arg_min(followers, tweet_no) AS first_followers, arg_max(followers, tweet_no) AS last_followers
+FROM numbered GROUP BY user_handle, period_no, user_location"""

@@ -136,3 +136,23 @@ WITH winners AS (
 SELECT *, 'kept' AS outcome FROM match_results ANTI JOIN winners USING (match_date, home, away)
 UNION ALL SELECT *, 'updated' FROM winners SEMI JOIN match_results USING (match_date, home, away)
 UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN match_results USING (match_date, home, away)"""
+
+
+def publish_match_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per match of the delivered CSV files, with its goals and ranks, as published."""
+    files = read_table(spark, data_dir, "result_files")
+    return results.publish_deliveries(files, scratch_path(spark, "matches")).read()
+
+
+def _last_sql(kind: str, key: str, order: str) -> str:
+    return f"""(
+    SELECT * EXCLUDE (line_no) FROM {delivered(kind, typed=True, by_header=True)}
+    WHERE {key.replace(",", " ||")} IS NOT NULL QUALIFY rank() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"""
+
+
+_PUBLISHED = _enriched_sql(
+    _last_sql("matches", "match_date, home, away", "file_id DESC, line_no DESC"),
+    _last_sql("goals", "match_date, home, away", "file_id DESC"),
+    _last_sql("countries", "country", "file_id DESC, line_no DESC"),
+)
+PUBLISH_MATCH_TABLE_SQL = f"SELECT * EXCLUDE (file_id), file_id FROM ({_PUBLISHED})"

@@ -78,19 +78,31 @@ loaded AS (
     SELECT *, {created_instant('created_at')} AS created_ts, strftime(created_ts, '%Y-%m-%d') AS date_only
     FROM flat WHERE text IS NOT NULL AND lang IN ('en', 'fr', 'pt'))"""
 
+# A subquery, for use after `LOADED`, of the ids that delete notices name.
+DELETED_IDS = """(
+    SELECT doc ->> '$.delete.status.id_str' AS tweet_id
+    FROM lines WHERE json_type(doc, '$.delete.status.id_str') = 'VARCHAR')"""
 
-def delivered(kind: str, typed: bool) -> str:
+
+def _csv_fields(line: str) -> str:
+    return f"""[trim(f, '"') FOR f IN regexp_extract_all({line} || ',', '("[^"]*"|[^,]*),', 1)]"""
+
+
+def delivered(kind: str, typed: bool, by_header: bool = False) -> str:
     """A subquery for the rows in all delivered CSV files of a kind, with `file_id` and `line_no`."""
     columns = []
     for position, field in enumerate(RESULT_KINDS[kind], start=1):
-        value = f"""nullif(trim(fields[{position}], '"'), '')"""
+        place = f"list_position(names, '{field.name}')" if by_header else position
+        value = f"nullif(fields[{place}], '')"
         if typed and field.dataType == NUMBER:
             value = f"CASE WHEN regexp_full_match({value}, '[+-]?[0-9]+') THEN try_cast({value} AS BIGINT) END"
         columns.append(f"{value} AS {field.name}")
     return rf"""(
         SELECT file_id, line_no, {', '.join(columns)}
-        FROM (SELECT *, regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1) AS fields
-            FROM (SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        FROM (SELECT *, {_csv_fields('line')} AS fields,
+                [CASE n WHEN 'date' THEN 'match_date' WHEN 'time' THEN 'goal_time' WHEN 'group' THEN 'group_name'
+                    ELSE n END FOR n IN {_csv_fields('lower(header)')}] AS names
+            FROM (SELECT file_id, lines[1] AS header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
                 FROM (SELECT file_id, regexp_split_to_array(csv_text, '\r?\n') AS lines
                     FROM result_files WHERE kind = '{kind}'))
             WHERE line_no > 1 AND line <> ''))"""

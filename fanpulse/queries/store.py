@@ -1,14 +1,20 @@
 """The tweet store: extracts, checks, and dry runs of the jobs that change it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanpulse.functions import times
 from fanpulse.operators import quality, selection
 from fanpulse.operators.cleaning import numbered_from_zero, tweets_from_lines
 from fanpulse.plans import maintenance
 from fanpulse.plans.ingest import append_load
+from fanpulse.plans.report_cache import ReportCache
 from fanpulse.plans.summaries import daily_rollup
-from fanpulse.queries.sql import LOADED, STORED, TWEET_COLUMNS, created_instant
+from fanpulse.queries.dashboards import ENGAGEMENT_PANELS
+from fanpulse.queries.feed import IN_LOAD_ORDER
+from fanpulse.queries.sql import DELETED_IDS, LOADED, STORED, TWEET_COLUMNS, created_instant
 from fanpulse.schemas import TWEET
 from fanpulse.scratch import scratch_path
 from fanpulse.sources import store
@@ -193,3 +199,36 @@ SELECT date_only, lang, is_retweet_id IS NOT NULL AS is_retweet,
     count(*) AS tweets, count(DISTINCT user_handle) AS users,
     coalesce(sum(retweet_count), 0)::BIGINT AS retweets, coalesce(sum(favorite_count), 0)::BIGINT AS favorites
 FROM together GROUP BY ALL"""
+
+
+def follow_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cached engagement dashboard after each of a first load, an append, deletions and a rebuild of the store."""
+    copy, cache = _working_copy(spark, data_dir), ReportCache(spark, scratch_path(spark, "report-cache"))
+    lines = quality.in_load_order(read_table(spark, data_dir, "tweet_lines"))
+
+    def report(phase: str) -> DataFrame:
+        cache.catch_up(copy)
+        return cache.engagement_report().panels.select(F.lit(phase).alias("phase"), "*")
+
+    reports = [report("initial")]
+    store.append_tweets(tweets_from_lines(lines), copy, WAITING_LOAD)
+    reports.append(report("appended"))
+    maintenance.apply_delete_notices(lines, copy)
+    reports.append(report("deleted"))
+    store.replace_tweets(tweets_from_lines(lines), copy)
+    reports.append(report("rebuilt"))
+    return reduce(DataFrame.union, reports)
+
+
+_PHASE_PANELS = " UNION ALL ".join(
+    f"SELECT '{phase}' AS phase, * FROM (WITH chosen AS (FROM rows_{phase}) {ENGAGEMENT_PANELS})"
+    for phase in ("initial", "appended", "deleted", "rebuilt")
+)
+
+FOLLOW_STORE_CHANGES_SQL = f"""
+WITH {STORED}, {LOADED},
+rows_initial AS (SELECT {TWEET_COLUMNS}, [0, store_id] AS store_id FROM stored),
+rows_rebuilt AS MATERIALIZED (SELECT * REPLACE ([1, store_id] AS store_id) FROM {IN_LOAD_ORDER}),
+rows_appended AS (FROM rows_initial UNION ALL FROM rows_rebuilt),
+rows_deleted AS MATERIALIZED (FROM rows_appended ANTI JOIN {DELETED_IDS} USING (tweet_id))
+{_PHASE_PANELS}"""

@@ -1,11 +1,12 @@
 """The raw feed: a folder of JSON Lines files, named so that natural order is the order of capture.
 
-Files are read as text and parsed afterwards, so that broken lines can be counted and set aside. As
-everywhere in Spark, names that start with an underscore are taken for bookkeeping and are not seen.
+Files are read as text and parsed afterwards, so that broken lines can be counted and set aside. Spark takes
+names that start with an underscore for bookkeeping, so such files are read from copies with a prefix.
 """
 
-import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,7 @@ from fanpulse.operators.cleaning import file_order, is_input_file, parse_lines
 from fanpulse.operators.ranking import slice_by_range, with_running
 from fanpulse.operators.skew import are_few
 from fanpulse.schemas import RAW_TWEET
-
-log = logging.getLogger(__name__)
+from fanpulse.scratch import scratch_path
 
 # Room for the lines that one task reads. A task reads 128 MiB by default, and a line takes a byte at least.
 TASK_LINES = 1 << 27
@@ -25,33 +25,83 @@ TASK_LINES = 1 << 27
 ROW_IN_TASK_MASK = (1 << 33) - 1
 # What scanned lines must keep, besides their order and `file_name`, until they are numbered.
 PLACE_IN_FILE = ("file_size", "file_block_start")
-
-
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, *columns) -> DataFrame:
-    root = Folder(spark, folder)
-    if not root.is_folder():
-        raise FileNotFoundError(f"no feed folder at {folder}")
-    # Recursive lookup keeps a subfolder named like `a=b` from being taken for a partition. The filters
-    # depend on file metadata alone, so Spark applies them to the listing and opens no other file.
-    files = reader.option("recursiveFileLookup", True).load(folder)
-    at_top_level = F.col("_metadata.file_path").rlike(rf"^[^:/]+:(?://[^/]*)?+(?:/[^/]++){{{root.depth() + 1}}}\z")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    named = files.where(at_top_level).select(name.alias("file_name"), "_metadata.file_size", *columns)
-    return named.where(is_input_file("file_name"))
+COPY_PREFIX = "copy"
+
+
+class Feed:
+    """The input files of a feed folder. Those with an underscore are copied to `copies`, or to scratch space."""
+
+    def __init__(self, spark: SparkSession, folder: str, copies: str | None = None):
+        self._spark, self._root = spark, Folder(spark, folder)
+        if not self._root.is_folder():
+            raise FileNotFoundError(f"no feed folder at {folder}")
+        self._copies = None
+        if copies or self._root.find_last("_*.json"):
+            self._copies = Folder(spark, copies or scratch_path(spark, "feed"))
+            self._copies.create()
+            self.copy_new_files()
+
+    def copy_new_files(self) -> None:
+        """Make the copies that are still missing."""
+        made = {name.removeprefix(COPY_PREFIX) for name in self._copies.find(f"{COPY_PREFIX}*")}
+        for name in self._root.sizes("_*.json").keys() - made:
+            self._root.copy_to(name, self._copies, COPY_PREFIX + name)
+
+    def files(self) -> DataFrame:
+        """The `file_name` and `file_size` of each non-empty input file. No content is read."""
+        # Spark plans tasks by file size, which is far too many when only names are read.
+        return self._scan(self._spark.read.format("binaryFile")).coalesce(self._spark.sparkContext.defaultParallelism)
+
+    def all_files(self) -> DataFrame:
+        """`files` with the empty ones too. They give no row in a scan, so they are taken from Spark's own listing."""
+
+        def listed(folder: Folder) -> DataFrame:
+            scan = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.uri())
+            paths = self._spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
+            return self._input_files(folder, paths, F.col("path"), F.substring_index("path", "/", -1))
+
+        return self._of_each_folder(listed).join(self.files(), "file_name", "left").fillna({"file_size": 0})
+
+    def lines(self, reader: DataStreamReader | None = None, names: Sequence[str] | None = None) -> DataFrame:
+        """The lines of all input files, or of some, not yet numbered. Pass a stream reader to follow the folder."""
+        text = (reader or self._spark.read).format("text").option("lineSep", "\n")
+        return self._scan(text, "_metadata.file_block_start", _without_line_end("value"), names=names)
+
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, *columns: Column | str, names: Sequence[str] | None = None
+    ) -> DataFrame:
+        def scanned(folder: Folder) -> DataFrame | None:
+            paths = folder.uri() if names is None else self._paths(folder, names)
+            if not paths:
+                return None
+            # Recursive lookup keeps a subfolder named like `a=b` from being taken for a partition. The filters
+            # depend on file metadata alone, so Spark applies them to the listing and opens no other file.
+            files = reader.option("recursiveFileLookup", True).load(paths)
+            path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+            return self._input_files(folder, files, path, name, "_metadata.file_size", *columns)
+
+        return self._of_each_folder(scanned)
+
+    def _of_each_folder(self, rows: Callable[[Folder], DataFrame | None]) -> DataFrame:
+        parts = (rows(folder) for folder in (self._root, self._copies) if folder)
+        return reduce(DataFrame.union, (part for part in parts if part is not None))
+
+    def _paths(self, folder: Folder, names: Sequence[str]) -> list[str]:
+        prefix = COPY_PREFIX if folder is self._copies else ""
+        start, escaped = f"{folder.uri()}/{prefix}", partial(re.sub, r"[\\*?\[\]{}]", r"\\\g<0>")
+        return [start + escaped(name) for name in names if name.startswith("_") == bool(prefix)]
+
+    def _input_files(self, folder: Folder, rows: DataFrame, path: Column, name: Column, *columns) -> DataFrame:
+        at_top_level = path.rlike(rf"^[^:/]+:(?://[^/]*)?+(?:/[^/]++){{{folder.depth() + 1}}}\z")
+        name, is_copy = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), folder is self._copies
+        own_name = F.substr(name, F.lit(len(COPY_PREFIX) + 1)) if is_copy else name
+        named = rows.where(at_top_level).select(own_name.alias("file_name"), *columns)
+        return named.where(is_input_file("file_name") & (F.col("file_name").startswith("_") == is_copy))
 
 
 def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `file_size` of each non-empty input file. No content is read."""
-    # Spark plans tasks by file size, which is far too many when only names are read.
-    return _scan(spark, spark.read.format("binaryFile"), folder).coalesce(spark.sparkContext.defaultParallelism)
-
-
-def scan_lines(spark: SparkSession, folder: str, reader: DataStreamReader | None = None) -> DataFrame:
-    """The lines of all input files, not yet numbered. Pass a stream reader to follow the folder."""
-    if unseen := Folder(spark, folder).find_last("_*.json"):
-        log.warning("files in %s that start with an underscore, such as %s, are not loaded", folder, unseen)
-    text = (reader or spark.read).format("text").option("lineSep", "\n")
-    return _scan(spark, text, folder, "_metadata.file_block_start", _without_line_end("value"))
+    """The `file_name` and `file_size` of each input file. No content is read."""
+    return Feed(spark, folder).all_files()
 
 
 def _without_line_end(line: str) -> Column:
@@ -74,9 +124,11 @@ def number_lines(lines: DataFrame, files: DataFrame, max_files: int | None = Non
     Each file gets a range of ids as wide as its size. A task that reads part of a file starts at that
     part's byte offset, so large files stay splittable and the lines need neither a sort nor a count.
     """
-    position = F.col("file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK)
+    refusal = F.raise_error("a task reads too many lines to number them; lower spark.sql.files.maxPartitionBytes")
+    position = F.col("file_block_start") + F.when(F.col("row") < TASK_LINES, F.col("row")).otherwise(refusal)
     return (
-        lines.withColumn("position", position)
+        lines.withColumn("row", F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK_MASK))
+        .withColumn("position", position)
         .join(_first_ids(files, max_files), "file_name")
         .select((F.col("start") + F.col("position")).alias("line_id"), *lines.drop(*PLACE_IN_FILE).columns)
     )
@@ -91,16 +143,17 @@ def first_files(files: DataFrame, count: int) -> list[str]:
 
 def read_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A feed folder as `line_id, file_name, raw_line`; with `max_files`, its earliest files only."""
-    lines, files = scan_lines(spark, folder), list_input_files(spark, folder)
+    feed = Feed(spark, folder)
+    lines, files = feed.lines(), feed.files()
     if max_files is not None:
-        chosen = F.col("file_name").isin(first_files(files, max_files))
+        chosen = F.col("file_name").isin(first_files(feed.all_files(), max_files))
         lines, files = lines.where(chosen), files.where(chosen)
     return number_lines(lines, files, max_files)
 
 
 def read_raw_tweets(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a feed folder as a nested raw tweet. A line that holds none gives a row of nulls."""
-    return parse_lines(scan_lines(spark, folder)).select(*RAW_TWEET.names)
+    return parse_lines(Feed(spark, folder).lines()).select(*RAW_TWEET.names)
 
 
 def union_batches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

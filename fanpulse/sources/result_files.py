@@ -1,17 +1,24 @@
 """Match, goal and country CSV files, on disk or delivered as rows of a table.
 
-Columns are taken by position, whatever the header calls them. CRLF and LF may mix within a file. Empty
-lines are skipped, missing fields are null, extra fields are ignored and nothing is trimmed.
+CRLF and LF may mix within a file. Empty lines are skipped, missing fields are null, extra fields are ignored
+and nothing is trimmed. Where columns are found by name, each file's own header counts, whatever its case: absent
+columns are null, unknown ones are ignored, and of a repeated name the first is taken.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanpulse.functions.ordering import natural_key
+from fanpulse.operators.ranking import with_place
+from fanpulse.operators.skew import skew_join
 from fanpulse.schemas import NUMBER, RESULT_KINDS, as_text
+from fanpulse.scratch import materialize, materialize_measuring
 
 # A quote is escaped by doubling it. Multi-line mode stays off: it loses rows where the line ends change.
 CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "multiLine": "false"}
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+# The headers' names for three of the columns.
+HEADER_NAMES = {"date": "match_date", "time": "goal_time", "group": "group_name"}
 
 
 def with_numbers(rows: DataFrame, kind: str) -> DataFrame:
@@ -21,8 +28,11 @@ def with_numbers(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def read_csv_strings(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read CSV files of kind `matches`, `goals` or `countries` with every column as text."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=as_text(RESULT_KINDS[kind]), header=True)
+    """Read CSV files of kind `matches`, `goals` or `countries` with every column as text, found by name.
+
+    A file whose header names none of the columns is read by position.
+    """
+    return _by_header(*_files_on_disk(spark, path), kind, else_by_position=True).drop("file_id", "line_no")
 
 
 def read_csv_typed(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -30,12 +40,22 @@ def read_csv_typed(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return with_numbers(read_csv_strings(spark, path, kind), kind)
 
 
+def read_csv_revisions(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """`read_csv_typed`, with a `file_id` that rises in natural name order and a `line_no` that rises within a file."""
+    body, headers = _files_on_disk(spark, path)
+    order = with_place(materialize(headers), [natural_key("file_id"), "file_id"])
+    rows = _by_header(body, order, kind, else_by_position=True)
+    return with_numbers(rows.withColumn("file_id", F.col("place")).drop("place"), kind)
+
+
+def delivered_revisions(files: DataFrame, kind: str) -> DataFrame:
+    """Like `delivered_typed`, with the columns found by name."""
+    return with_numbers(_by_header(*_deliveries(files, kind), kind, else_by_position=False), kind)
+
+
 def delivered_strings(files: DataFrame, kind: str) -> DataFrame:
-    """The rows in the `csv_text` of all deliveries of one kind, as text, with `file_id` and `line_no`."""
-    header_first = F.array_remove(F.split("csv_text", r"\r?\n"), "")
-    lines = files.where(F.col("kind") == kind).select("file_id", F.posexplode(header_first).alias("line_no", "line"))
-    # A delivery is one cell, however large, so its lines are spread over the cluster before they are parsed.
-    body = lines.where(F.col("line_no") > 0).repartition("file_id", "line_no")
+    """The rows of all deliveries of one kind, by position and as text, with `file_id` and `line_no`."""
+    body, _ = _deliveries(files, kind)
     fields = F.from_csv("line", as_text(RESULT_KINDS[kind]).simpleString(), CSV_OPTIONS)
     return body.select("file_id", "line_no", F.inline(F.array(fields)))
 
@@ -43,3 +63,44 @@ def delivered_strings(files: DataFrame, kind: str) -> DataFrame:
 def delivered_typed(files: DataFrame, kind: str) -> DataFrame:
     """Like `delivered_strings`, with the declared types."""
     return with_numbers(delivered_strings(files, kind), kind)
+
+
+def _deliveries(files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The `file_id`, `line_no` and `line` of all rows, and each file's `header`."""
+    files, header_first = files.where(F.col("kind") == kind), F.array_remove(F.split("csv_text", r"\r?\n"), "")
+    lines = files.select("file_id", F.posexplode(header_first).alias("line_no", "line"))
+    # A delivery is one cell, however large, so its lines are spread over the cluster before they are parsed.
+    body = lines.where(F.col("line_no") > 0).repartition("file_id", "line_no")
+    return body, files.select("file_id", F.get(header_first, 0).alias("header"))
+
+
+def _files_on_disk(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Like `_deliveries`, with the path as `file_id`. Large files stay splittable."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    scan = spark.read.text(path).select("_metadata.file_path", place, "value").toDF("file_id", "line_no", "line")
+    lines = materialize(scan.where(F.col("line") != ""))
+    first = F.min(F.struct(F.col("line_no").alias("header_no"), F.col("line").alias("header"))).alias("first")
+    return lines, lines.where("line_no.file_block_start = 0").groupBy("file_id").agg(first).select("file_id", "first.*")
+
+
+def _by_header(lines: DataFrame, headers: DataFrame, kind: str, else_by_position: bool) -> DataFrame:
+    """The kind's columns as text, after those of `lines` and `headers` that say where a row is from."""
+    columns = RESULT_KINDS[kind].names
+    headers, measured = materialize_measuring(headers, commas=F.max(F.regexp_count("header", F.lit(","))))
+    slots = [f"field_{number}" for number in range(max((measured["commas"] or 0) + 1, len(columns)))]
+
+    def with_fields(rows: DataFrame, text: Column) -> DataFrame:
+        parsed = F.from_csv(text, ", ".join(f"{slot} string" for slot in slots), CSV_OPTIONS)
+        return rows.select("*", F.inline(F.array(parsed))).select(*rows.columns, F.array(*slots).alias("fields"))
+
+    renamed = F.create_map(*(F.lit(name) for pair in HEADER_NAMES.items() for name in pair))
+    named = with_fields(headers, F.lower(F.ltrim("header", F.lit("\ufeff"))))
+    named = named.withColumn("fields", F.transform("fields", lambda name: F.coalesce(renamed[name], name)))
+    places = F.transform(F.lit(columns), lambda column: F.array_position("fields", column).cast("int") - 1)
+    if else_by_position:
+        places = F.when(F.array_max(places) >= 0, places).otherwise(F.lit(list(range(len(columns)))))
+    rows = skew_join(lines, named.withColumn("places", places).drop("header", "fields"), ["file_id"])
+    if "header_no" in rows.columns:
+        rows = rows.where(F.col("line_no") != F.col("header_no")).drop("header_no")
+    values = (F.get("fields", F.col("places")[number]).alias(name) for number, name in enumerate(columns))
+    return with_fields(rows, F.col("line")).select(*rows.drop("line", "places").columns, *values)

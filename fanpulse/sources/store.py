@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from fanpulse.folders import Folder
 from fanpulse.schemas import STORED_TWEET, TEXT
-from fanpulse.sources.table import Load, Table, by_day
+from fanpulse.sources.table import Load, Table
 
 # Each row remembers the raw file that it came from.
 STORE_ROW = StructType([*STORED_TWEET, StructField("file_name", TEXT)])
@@ -17,7 +17,7 @@ STORE_ROW = StructType([*STORED_TWEET, StructField("file_name", TEXT)])
 
 def open_store(spark: SparkSession, path: str) -> Table:
     """The store at a path. It is created by its first write."""
-    return Table(spark, path, STORE_ROW, partition=by_day("date_only"), serial="store_id")
+    return Table(spark, path, STORE_ROW, serial="store_id", day="date_only")
 
 
 def import_store(stored_tweets: DataFrame, path: str) -> Table:

@@ -18,6 +18,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +33,7 @@ log = logging.getLogger(__name__)
 PART = "part"
 # The one partition of a table that is given no rule for them.
 UNPARTITIONED = "all"
+UNDATED = "undated"
 CONTENTS_FILE = "_contents.json"
 PUBLISHED = "[0-9]*-{add,edit}"
 
@@ -51,6 +53,8 @@ class Contents:
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
     last_serial: int = 0
+    # The last version that dropped or replaced rows, rather than just adding or moving them.
+    last_removal: int = 0
 
     def last_step(self, name: str) -> int:
         return self.steps.get(name, -1)
@@ -87,7 +91,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def by_day(day: Column | str) -> Column:
     """Partition on a `yyyy-MM-dd` text. All other values share one partition."""
-    return F.coalesce(parse_day(day).cast("string"), F.lit("undated"))
+    return F.coalesce(parse_day(day).cast("string"), F.lit(UNDATED))
 
 
 def by_month(day: Column | str) -> Column:
@@ -111,6 +115,8 @@ class Table:
     memory, so they must come from a small range, such as the calendar. `serial` names a column whose
     greatest value is remembered, so that new rows can be numbered without a scan. Where partitions are few,
     `spread_by` names columns by which to share the writing among more tasks.
+
+    In place of `partition`, `day` may name a `yyyy-MM-dd` column. Filters on that column then prune partitions.
     """
 
     def __init__(
@@ -121,19 +127,21 @@ class Table:
         partition: Column | None = None,
         serial: str | None = None,
         spread_by: Sequence[str] = (),
+        day: str | None = None,
     ):
+        partition = by_day(day) if day else partition
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.partition = F.lit(UNPARTITIONED) if partition is None else partition.cast("string")
         self._serial = F.lit(0) if serial is None else F.col(serial)
-        self._spread_by = spread_by
+        self._spread_by, self._day = spread_by, day
         self._folder = Folder(spark, self.path)
         self._last_read: Contents | None = None
 
-    def contents(self) -> Contents:
-        """The current version."""
-        latest = self._folder.find_last(PUBLISHED)
+    def contents(self, version: int | None = None) -> Contents:
+        """The current version, or an earlier one."""
+        latest = self._folder.find_last(PUBLISHED if version is None else f"{version:010d}-{{add,edit}}")
         if latest is None:
             return Contents()
         return Contents(**json.loads(self._folder.read_text(f"{latest}/{CONTENTS_FILE}")))
@@ -155,16 +163,23 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or of some of its partitions."""
         self._last_read = self.contents()
-        return self._read(self._last_read.folders_of(partitions))
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
-
-    def appended_paths(self) -> str:
-        """A glob pattern that a file stream can follow: the first content and all appends, but no other changes."""
-        return f"{self.path}/[0-9]*-add"
+        return self.read_folders(self._last_read.folders_of(partitions))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders of any version."""
+        dated = [folder for folder in folders if self._day and _partition(folder) != UNDATED]
+        scans = []
+        if dated:
+            # Spark takes the day from the folder names, which lie below several versions.
+            reader = self.spark.read.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+            days = reader.schema(StructType([*self.schema]).add(PART, "string")).parquet(*self._paths(dated))
+            scans.append(days.withColumn(self._day, F.col(PART)).drop(PART))
+        if others := sorted(set(folders) - set(dated)):
+            scans.append(self.spark.read.schema(self.schema).parquet(*self._paths(others)))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, self.schema)
+
+    def _paths(self, folders: Collection[str]) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in folders]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that some rows belong in."""
@@ -183,12 +198,13 @@ class Table:
         """
         old = self._last_read or self.contents()
         if not old.has(load):
-            self._publish("edit", old.without(old.folders_of(partitions)), rows, load)
+            kept = old.without(old.folders_of(partitions))
+            self._publish("edit", replace(kept, last_removal=old.version + 1), rows, load)
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh with these rows, forgetting all earlier loads."""
         old = self.contents()
-        kept = Contents(old.version, last_serial=old.last_serial)
+        kept = Contents(old.version, last_serial=old.last_serial, last_removal=old.version + 1)
         self._publish("edit" if old.version else "add", kept, rows, None)
 
     def compact(self, max_folders: int = 32, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
@@ -200,7 +216,7 @@ class Table:
         appended = list(filter(_was_appended, old.folders))
         appends = Counter(map(_partition, appended))
         if scattered := [folder for folder in appended if appends[_partition(folder)] > max_folders]:
-            self._publish("edit", old.without(scattered), condense(self._read(scattered)), None)
+            self._publish("edit", old.without(scattered), condense(self.read_folders(scattered)), None)
 
     def unused_paths(self) -> list[str]:
         """Folders of old versions and unfinished writes. They may be removed while the table is idle."""
@@ -227,6 +243,7 @@ class Table:
             folders=kept.folders + added,
             steps=kept.steps | ({load.name: load.step} if load else {}),
             last_serial=max(kept.last_serial, written.get["serial"] or 0),
+            last_removal=kept.last_removal,
         )
         self._folder.write_new_text(f"{pending}/{CONTENTS_FILE}", json.dumps(asdict(contents)))
         if self.contents().version != kept.version:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fanpulse.folders import Folder
 from fanpulse.operators.cleaning import clean_tweets, parse_lines
 from fanpulse.scratch import cached
-from fanpulse.sources.feed import PLACE_IN_FILE, number_lines, scan_lines
+from fanpulse.sources.feed import PLACE_IN_FILE, Feed, number_lines
 from fanpulse.sources.store import append_tweets, open_store
 from fanpulse.sources.table import Load
 from fanpulse.streaming.runner import FILES_PER_BATCH, file_stream, start_batches
@@ -21,17 +21,22 @@ def stream_ingest_tweets(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append each input file of a feed folder to the store exactly once. Files must appear whole."""
+    """Append each input file of a feed folder to the store exactly once. Files must appear whole.
+
+    Files whose names start with an underscore are looked for at the start and after each batch.
+    """
     store = open_store(spark, store_path)
+    # Each folder has a checkpoint and a run of batch ids of its own.
+    name = f"feed-{hashlib.sha256(Folder(spark, folder).uri().encode()).hexdigest()[:16]}"
+    feed = Feed(spark, folder, copies=f"{store.path}/copies/{name}")
 
     def append(batch: DataFrame, load: Load) -> None:
         with cached(batch):
             files = batch.select("file_name", "file_size").distinct()
-            append_tweets(number_lines(batch, files, files_per_batch), store, load)
+            append_tweets(number_lines(batch, files, 2 * files_per_batch), store, load)
         store.compact()
+        feed.copy_new_files()
 
-    lines = scan_lines(spark, folder, file_stream(spark, files_per_batch))
+    lines = feed.lines(file_stream(spark, files_per_batch))
     tweets = clean_tweets(parse_lines(lines), keep=["file_name", *PLACE_IN_FILE])
-    # Each folder has a checkpoint and a run of batch ids of its own.
-    name = f"feed-{hashlib.sha256(Folder(spark, folder).uri().encode()).hexdigest()[:16]}"
     return start_batches(tweets, append, store.path, every, name)

@@ -1,20 +1,25 @@
-"""Live tables whose state grows with the number of tweets or users.
+"""Live tables of tweets, sessions, key figures and early retweets.
 
-No watermark could ever expire that state, because a delivery counts however late it comes. So the table is
-the state: a batch is aggregated first and then merged into the few partitions that it concerns.
+A row counts however late it comes, so no watermark could ever close a key. Each batch is reduced to partial rows
+that are merged into a `LiveTable`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fanpulse.functions.times import HOUR, day_string
+from fanpulse.functions.labels import total
+from fanpulse.functions.times import HOUR, day_string, period_number, period_start
 from fanpulse.operators.bursts import SESSION_GAP, merge_sessions, session_pieces
 from fanpulse.operators.retweets import count_early_pairs, early_pairs, retweet_events
-from fanpulse.operators.selection import having
-from fanpulse.plans.report_cache import ReportCache
-from fanpulse.plans.summaries import Summary, daily_key_figures, daily_rollup
+from fanpulse.operators.selection import having, is_retweet
+from fanpulse.operators.skew import skew_join
+from fanpulse.plans.summaries import daily_rollup
+from fanpulse.scratch import cached
 from fanpulse.sources.table import Load, Table, by_day, by_id_range
+from fanpulse.streaming.live_table import LiveTable
 from fanpulse.streaming.runner import start_batches
 
 LATEST_COLUMNS = ("user_handle", "created_ts", "retweet_count", "favorite_count")
@@ -25,11 +30,22 @@ LATEST_TWEET_ROW = """
 SESSION_ROW = "user_handle string, first_ts timestamp, last_ts timestamp, tweets bigint, retweet_rows bigint"
 RETWEET_EVENT_ROW = "original_id string, retweet_id string, user_handle string, created_ts timestamp"
 EARLY_RETWEETS_ROW = "original_id string, retweets bigint, users bigint, first_retweet_ts timestamp"
+KEY_FIGURES = ("tweets", "originals", "users", "locations", "retweets")
+KEY_FIGURES_ROW = f"date_only string, lang string, {', '.join(f'{name} bigint' for name in KEY_FIGURES)}"
 
 
-def open_latest_tweets(spark: SparkSession, path: str) -> Table:
+def open_latest_tweets(spark: SparkSession, path: str) -> LiveTable:
     """One row per tweet: how often it was delivered, and the counts of its latest delivery."""
-    return Table(spark, path, LATEST_TWEET_ROW, by_id_range("tweet_id"))
+
+    def per_tweet(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy("tweet_id").agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.min("first_store_id").alias("first_store_id"),
+            F.max(F.struct("last_store_id", *LATEST_COLUMNS)).alias("latest"),
+        )
+        return merged.select("tweet_id", "deliveries", "first_store_id", "latest.*")
+
+    return LiveTable(Table(spark, path, LATEST_TWEET_ROW, by_id_range("tweet_id")), per_tweet)
 
 
 def stream_latest_tweets(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -42,50 +58,52 @@ def stream_latest_tweets(tweets: DataFrame, path: str, every: str | None = None)
         F.col("store_id").alias("last_store_id"),
         *LATEST_COLUMNS,
     )
+    return start_batches(deliveries, table.merge, path, every)
 
-    def upsert(batch: DataFrame, load: Load) -> None:
-        ranges = table.partitions_of(batch)
-        merged = (
-            batch.unionByName(table.read(ranges))
-            .groupBy("tweet_id")
-            .agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.min("first_store_id").alias("first_store_id"),
-                F.max(F.struct("last_store_id", *LATEST_COLUMNS)).alias("latest"),
-            )
-        )
-        table.rewrite(ranges, merged.select("*", "latest.*"), load)
 
-    return start_batches(deliveries, upsert, path, every)
-
-
-def open_user_sessions(spark: SparkSession, path: str) -> Table:
-    """One row per session of a user's activity, partitioned by the day on which it ends."""
-    return Table(spark, path, SESSION_ROW, by_day(day_string("last_ts")))
+def open_user_sessions(spark: SparkSession, path: str, gap_seconds: int = SESSION_GAP) -> LiveTable:
+    """One row per session of a user's activity. The gap must be no shorter than that of the job that keeps it."""
+    pieces = Table(spark, path, SESSION_ROW, by_day(day_string("last_ts")))
+    return LiveTable(pieces, partial(merge_sessions, gap_seconds=gap_seconds))
 
 
 def stream_user_sessions(
     tweets: DataFrame, path: str, every: str | None = None, gap_seconds: int = SESSION_GAP
 ) -> StreamingQuery:
     """Keep the table of `open_user_sessions` current. A late row may extend a session or join two into one."""
-    table = open_user_sessions(tweets.sparkSession, path)
-    activity = having(tweets, "user_handle", "created_ts").select("user_handle", "created_ts", "is_retweet_id")
+    table = open_user_sessions(tweets.sparkSession, path, gap_seconds)
+    activity = tweets.select("user_handle", "created_ts", "is_retweet_id")
+    return start_batches(activity, lambda rows, load: table.merge(session_pieces(rows, gap_seconds), load), path, every)
+
+
+def open_dashboard_counts(spark: SparkSession, path: str) -> LiveTable:
+    """The dashboards' key figures per day and language."""
 
-    def merge(batch: DataFrame, load: Load) -> None:
-        # A session that ended more than a gap before the batch's earliest row cannot change.
-        horizon = F.timestamp_seconds(F.unix_seconds(F.min("created_ts")) - gap_seconds)
-        if first_day := batch.agg(day_string(horizon)).first()[0]:
-            days = {day for day in table.contents().partitions() if day >= first_day}
-            pieces = session_pieces(batch, gap_seconds).unionByName(table.read(days))
-            table.rewrite(days, merge_sessions(pieces, gap_seconds), load)
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date_only", "lang").agg(*(total(name).alias(name) for name in KEY_FIGURES))
 
-    return start_batches(activity, merge, path, every)
+    return LiveTable(Table(spark, path, KEY_FIGURES_ROW), added_up)
 
 
 def stream_dashboard_counts(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the summary of `daily_key_figures` current."""
-    needed = tweets.select("date_only", "lang", "user_handle", "user_location", "is_retweet_id", "retweet_count")
-    return start_batches(needed, daily_key_figures(tweets.sparkSession, path).refresh, path, every)
+    """Keep the table of `open_dashboard_counts` current.
+
+    The state store remembers the users and locations of each day and language, and only new ones add to the counts.
+    It is filled by an aggregate, which unlike `dropDuplicates` thins out a prolific user's rows before the shuffle.
+    """
+    group, dated = ["date_only", "lang"], having(tweets, "date_only")
+    values = F.stack(F.lit(2), F.lit(1), "user_handle", F.lit(0), "user_location").alias("users", "value")
+    # In a stream, the current time is that of the batch, also when the batch is replayed.
+    sightings = having(dated.select(*group, values, F.current_timestamp().alias("batch")), "value")
+    newcomers = (
+        sightings.groupBy(*group, "users", "value")
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .select(*group, "users", (1 - F.col("users")).alias("locations"))
+    )
+    rows = dated.select(*group, F.lit(1), (~is_retweet()).cast("int"), "retweet_count")
+    additions = rows.toDF(*group, "tweets", "originals", "retweets").unionByName(newcomers, allowMissingColumns=True)
+    return start_batches(additions, open_dashboard_counts(tweets.sparkSession, path).merge_stateful, path, every)
 
 
 def stream_daily_rollup(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -94,33 +112,42 @@ def stream_daily_rollup(tweets: DataFrame, path: str, every: str | None = None)
     return start_batches(needed, daily_rollup(tweets.sparkSession, path).refresh, path, every)
 
 
-def stream_report_cache(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep a `ReportCache` current."""
-    return start_batches(tweets, ReportCache(tweets.sparkSession, path).add, path, every)
+def open_early_retweets(spark: SparkSession, path: str) -> LiveTable:
+    """One row per original that was retweeted within its first hour."""
 
+    def newest(rows: DataFrame) -> DataFrame:
+        counts = (F.max(name).alias(name) for name in ("retweets", "users"))
+        return rows.groupBy("original_id").agg(*counts, F.min("first_retweet_ts").alias("first_retweet_ts"))
 
-def open_early_retweets(spark: SparkSession, path: str) -> Summary:
-    """One row per original that was retweeted within its first hour."""
-    pairs = Table(spark, f"{path}/pairs", RETWEET_EVENT_ROW, by_id_range("original_id"))
-    result = Table(spark, f"{path}/result", EARLY_RETWEETS_ROW, pairs.partition)
-    return Summary(pairs, result, lambda found: found, count_early_pairs)
+    return LiveTable(Table(spark, f"{path}/result", EARLY_RETWEETS_ROW, spread_by=["original_id"]), newest)
 
 
 def stream_early_retweets(tweets: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the summary of `open_early_retweets` current. Original and retweet may arrive in any order.
+    """Keep the table of `open_early_retweets` current. Original and retweet may arrive in any order.
 
-    Postings and retweets wait for partners in a table by day, and a batch only looks at the days within an hour of
-    its own rows. So retweets of old tweets, which every batch has, do not make it read the whole history.
+    Postings and retweets wait for partners in a table. A batch looks only at those of its own originals, in the
+    files that reach within an hour of its rows, and recounts only the originals that it finds new pairs for.
     """
-    summary = open_early_retweets(tweets.sparkSession, path)
-    events = Table(tweets.sparkSession, f"{path}/events", RETWEET_EVENT_ROW, by_day(day_string("created_ts")))
-    reach = F.array(*(F.timestamp_seconds(F.unix_seconds("created_ts") + shift) for shift in (-HOUR, HOUR)))
+    spark = tweets.sparkSession
+    result = open_early_retweets(spark, path)
+    day = by_day(day_string(period_start(F.col("hour"), HOUR)))
+    events = Table(spark, f"{path}/events", f"{RETWEET_EVENT_ROW}, hour bigint", day)
+    pairs = Table(spark, f"{path}/pairs", RETWEET_EVENT_ROW, by_id_range("original_id"))
+
+    def related(table: Table, rows: DataFrame, bounded: str) -> DataFrame:
+        """The table's rows with the originals of `rows`. Their range in one column lets Parquet skip files."""
+        partitions, least, greatest = rows.agg(F.collect_set(table.partition), F.min(bounded), F.max(bounded)).first()
+        nearby = table.read(partitions).where(F.col(bounded).between(F.lit(least), F.lit(greatest)))
+        return skew_join(nearby, rows.select("original_id").distinct(), ["original_id"], "left_semi")
 
     def pair(batch: DataFrame, load: Load) -> None:
-        arrived = retweet_events(batch)
-        nearby = events.partitions_of(having(batch, "created_ts").select(F.explode(reach).alias("created_ts")))
-        summary.refresh(early_pairs(arrived, events.read(nearby)), load)
-        events.append(arrived, load)
+        with cached(retweet_events(batch).withColumn("hour", period_number("created_ts", HOUR))) as arrived:
+            reach = arrived.withColumn("hour", F.explode(F.array(F.col("hour") - 1, F.col("hour") + 1)))
+            with cached(early_pairs(arrived, related(events, reach, "hour"))) as found:
+                pairs.append(found, load)
+                result.merge(count_early_pairs(related(pairs, found, "original_id")), load)
+            events.append(arrived, load)
+        pairs.compact()
         events.compact()
 
     return start_batches(tweets.select("tweet_id", "is_retweet_id", "user_handle", "created_ts"), pair, path, every)

@@ -3,14 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from fanpulse.folders import Folder
 from fanpulse.schemas import STORED_TWEET
-from fanpulse.sources.table import Load
+from fanpulse.sources.table import Load, Table
 
 FILES_PER_BATCH = 10_000
 # By default Spark ignores a file that is a week older than the newest, such as one restored from a backup.
 ANY_FILE_AGE = "36500d"
+SECONDS_BETWEEN_CHECKS = 5
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -19,10 +22,46 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 
 def follow_tweets(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the stored tweets in Parquet files that appear at a path, such as a store's `appended_paths`."""
+    """A stream of the stored tweets in Parquet files that appear at a path."""
     return file_stream(spark, files_per_batch).schema(STORED_TWEET).option("recursiveFileLookup", True).parquet(path)
 
 
+def follow_store(store: Table, path: str, start: Callable[[DataFrame, str], StreamingQuery]) -> str:
+    """Run a job on the store's present rows and all that are added, until it ends. Returns its `live_table_path`.
+
+    `start` takes the stream and the path to keep its table at. No stream can take rows back, so once rows are
+    deleted, merged or replaced in the store, the job starts afresh in a new subfolder of `path`, also while it runs.
+    """
+    while True:
+        now, begun = store.existing().contents(), Folder(store.spark, path).find_last("from-*")
+        version = int(begun.removeprefix("from-")) if begun else now.version
+        version = version if version >= now.last_removal else now.version
+        target = f"{path}/from-{version:010d}"
+        query = start(_rows_since(store, version), target)
+        try:
+            while not query.awaitTermination(SECONDS_BETWEEN_CHECKS) and store.contents().last_removal <= version:
+                continue
+        finally:
+            query.stop()
+        if store.contents().last_removal <= version:
+            return target
+
+
+def live_table_path(spark: SparkSession, path: str) -> str:
+    """Where `follow_store` keeps the table that it was asked to keep at `path`."""
+    begun = Folder(spark, path).find_last("from-*")
+    return f"{path}/{begun}" if begun else path
+
+
+def _rows_since(store: Table, version: int) -> DataFrame:
+    """A stream of the rows of one version of the store and of all later appends."""
+    written = F.regexp_extract("_metadata.file_path", r"/(\d+)-add/[^/]+/[^/]+$", 1).cast("long")
+    added = follow_tweets(store.spark, f"{store.path}/[0-9]*-add").where(written > version)
+    if folders := store.contents(version).folders:
+        return follow_tweets(store.spark, f"{store.path}/{{{','.join(folders)}}}").union(added)
+    return added
+
+
 def start_batches(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, Load], None],

@@ -1,95 +1,85 @@
-"""Live counts per window of event time, held in Spark's state store.
+"""Live counts per window of event time."""
 
-By default every row counts and all windows stay open. A job that runs for months should pass `lateness`,
-such as `4 days`: Spark then closes older windows, frees their state and ignores rows that come later still.
-"""
-
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fanpulse.functions.tags import tag_set, team_tag
-from fanpulse.functions.times import day_string
+from fanpulse.functions.times import HOUR, day_string, period_number, period_start
 from fanpulse.operators.football import best_rankings
 from fanpulse.operators.hashtags import TOP_HASHTAGS, explode_hashtags
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import having
-from fanpulse.operators.skew import fits_broadcast
-from fanpulse.scratch import cached
 from fanpulse.sources.table import Load, Table, by_month
+from fanpulse.streaming.live_table import LiveTable
 from fanpulse.streaming.runner import start_batches
 
-HASHTAG_WINDOW_ROW = "window_start timestamp, place bigint, hashtag string, n bigint"
+SLOT_SECONDS = 600
+SLOTS_PER_HOUR = HOUR // SLOT_SECONDS
+HASHTAG_COUNT_ROW = "window_start timestamp, hashtag string, n bigint"
 TEAM_BUZZ_ROW = "country string, hour_start timestamp, tweets bigint, world_ranking bigint"
 
 
-def _timed(tweets: DataFrame, lateness: str | None) -> DataFrame:
-    timed = having(tweets, "created_ts")
-    return timed if lateness is None else timed.withWatermark("created_ts", lateness)
-
-
-def _upsert(table: Table, changed: DataFrame, merge: Callable[[DataFrame], DataFrame], load: Load) -> None:
-    """Merge changed counts with the table's rows of the same months."""
-    # Spark commits a batch's state only if the batch is computed in full, so even a replayed batch is.
-    with cached(changed):
-        if months := table.partitions_of(changed):
-            # The table comes first, because the batch's own session has adaptive execution switched off.
-            table.rewrite(months, merge(table.read(months).select(*changed.columns).union(changed)), load)
+def open_hashtag_windows(spark: SparkSession, path: str, k: int = TOP_HASHTAGS) -> LiveTable:
+    """The leading hashtags of the hour from every tenth minute. `k` must not exceed that of the job that keeps them."""
 
+    def leaders(candidates: DataFrame) -> DataFrame:
+        # Counts only grow, so a leader also led among the changed counts of the batch that last changed its own.
+        current = candidates.groupBy("window_start", "hashtag").agg(F.max("n").alias("n"))
+        leading = top_per_group(current, ["window_start"], [F.desc("n"), "hashtag"], k)
+        return leading.select("window_start", "place", "hashtag", "n")
 
-def open_hashtag_windows(spark: SparkSession, path: str) -> Table:
-    """The leading hashtags of each hour-long window. A window starts every ten minutes."""
-    return Table(spark, path, HASHTAG_WINDOW_ROW, by_month(day_string("window_start")))
+    return LiveTable(Table(spark, path, HASHTAG_COUNT_ROW, by_month(day_string("window_start"))), leaders)
 
 
 def stream_hashtag_windows(
     tweets: DataFrame, path: str, every: str | None = None, lateness: str | None = None, k: int = TOP_HASHTAGS
 ) -> StreamingQuery:
-    """Keep the table of `open_hashtag_windows` current."""
-    table = open_hashtag_windows(tweets.sparkSession, path)
+    """Keep the table of `open_hashtag_windows` current.
+
+    One entry of the state store counts a hashtag in all six windows that start in an hour, so a use touches two
+    entries. By default every row counts and all windows stay open. A job that runs for months should pass `lateness`,
+    such as `4 days`: Spark then closes older windows, frees their state and ignores rows that come later still.
+    """
+    timed = having(tweets, "created_ts")
+    uses = having(explode_hashtags(timed.withWatermark("created_ts", lateness) if lateness else timed), "hashtag")
+    first_slot = period_number("hours.start", SLOT_SECONDS)
+
+    def count_in_window(number: int) -> Column:
+        return F.count_if((F.col("slot") - first_slot).between(number, number + SLOTS_PER_HOUR - 1))
+
+    hours, slot = F.window("created_ts", "2 hours", "1 hour"), period_number("created_ts", SLOT_SECONDS)
     counts = (
-        having(explode_hashtags(_timed(tweets, lateness)), "hashtag")
-        .groupBy(F.window("created_ts", "60 minutes", "10 minutes"), "hashtag")
-        .agg(F.count("*").alias("n"))
-        .select(F.col("window.start").alias("window_start"), "hashtag", "n")
+        uses.select(hours.alias("hours"), slot.alias("slot"), "hashtag")
+        .groupBy("hours", "hashtag")
+        .agg(F.array(*map(count_in_window, range(SLOTS_PER_HOUR))).alias("counts"))
+        .select("hours", "hashtag", F.posexplode("counts").alias("number", "n"))
+        .where(F.col("n") > 0)
+        .select(period_start(first_slot + F.col("number"), SLOT_SECONDS).alias("window_start"), "hashtag", "n")
     )
+    return start_batches(counts, open_hashtag_windows(tweets.sparkSession, path, k).merge_stateful, path, every)
 
-    def leaders(candidates: DataFrame) -> DataFrame:
-        # Counts only grow, so the new leaders are among the old ones and those whose count just changed.
-        current = candidates.groupBy("window_start", "hashtag").agg(F.max("n").alias("n"))
-        return top_per_group(current, ["window_start"], [F.desc("n"), "hashtag"], k)
 
-    return start_batches(counts, lambda changed, load: _upsert(table, changed, leaders, load), path, every)
+def open_team_buzz(spark: SparkSession, path: str) -> LiveTable:
+    """The tweets that tag each team in each UTC hour, with the team's best world ranking."""
 
+    def added_up(rows: DataFrame) -> DataFrame:
+        grouped = rows.groupBy("country", "hour_start")
+        return grouped.agg(F.sum("tweets").alias("tweets"), F.min("world_ranking").alias("world_ranking"))
 
-def open_team_buzz(spark: SparkSession, path: str) -> Table:
-    """The tweets that tag each team in each UTC hour, with the team's best world ranking."""
-    return Table(spark, path, TEAM_BUZZ_ROW, by_month(day_string("hour_start")), spread_by=["country"])
+    months = by_month(day_string("hour_start"))
+    return LiveTable(Table(spark, path, TEAM_BUZZ_ROW, months, spread_by=["country"]), added_up)
 
 
-def stream_team_buzz(
-    tweets: DataFrame, countries: DataFrame, path: str, every: str | None = None, lateness: str | None = None
-) -> StreamingQuery:
-    """Keep the table of `open_team_buzz` current, for a country table that stands still."""
+def stream_team_buzz(tweets: DataFrame, countries: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Keep the table of `open_team_buzz` current, for a country table that stands still. The job needs no state."""
     table = open_team_buzz(tweets.sparkSession, path)
     teams = best_rankings(countries).withColumns({"country": F.col("team"), "tag": team_tag("team")})
-    uses = _timed(tweets, lateness).select("created_ts", F.explode(tag_set("hashtags")).alias("tag"))
-    # Where it costs no shuffle, tags that name no team are kept out of the state.
-    team_tags = countries.select(team_tag("country").alias("tag"))
-    if fits_broadcast(team_tags):
-        uses = uses.join(F.broadcast(team_tags), "tag", "left_semi")
-    # Counting comes before the join, so a popular tag brings one row per hour to it.
-    counts = (
-        uses.groupBy(F.window("created_ts", "1 hour"), "tag")
-        .agg(F.count("*").alias("tweets"))
-        .join(teams, "tag")
-        .select("country", F.col("window.start").alias("hour_start"), "tweets", "world_ranking")
-    )
+    hour_start = period_start(period_number("created_ts", HOUR), HOUR).alias("hour_start")
+    uses = having(tweets, "created_ts").select(hour_start, F.explode(tag_set("hashtags")).alias("tag"))
 
-    def newest(rows: DataFrame) -> DataFrame:
-        grouped = rows.groupBy("country", "hour_start")
-        return grouped.agg(F.max("tweets").alias("tweets"), F.min("world_ranking").alias("world_ranking"))
+    def count(batch: DataFrame, load: Load) -> None:
+        # Counting comes before the join, so a popular tag brings one row per hour to it.
+        table.merge(batch.groupBy("hour_start", "tag").agg(F.count("*").alias("tweets")).join(teams, "tag"), load)
 
-    return start_batches(counts, lambda changed, load: _upsert(table, changed, newest, load), path, every)
+    return start_batches(uses, count, path, every)

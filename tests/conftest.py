@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, nullcontext
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fanpulse.operators import skew
 from fanpulse.queries import sql_for
@@ -54,6 +55,20 @@ def plans_of_large_data(spark):
         yield
 
 
+@contextmanager
+def checking_saved_steps():
+    """Hold the plan of every table that is written to the same standard as that of a result."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *args, **options):
+        assert_scalable_plan(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -84,7 +99,8 @@ def comparisons(request, spark, odd_dir, empty_dir):
         assert_scalable_plan(result)
         assert_matches_sql(result, data_dir, sql_for(query))
 
-    with plans_of_large_data(spark) if is_odd else nullcontext(), ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+    plans = plans_of_large_data(spark) if is_odd else nullcontext()
+    with plans, checking_saved_steps(), ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
         return {query: pool.submit(compare, query) for query in queries}
 
 

@@ -25,6 +25,8 @@ STANDARD_OUTPUT = threading.Lock()
 
 def sample_dir(name: str) -> str:
     """One of the sample datasets, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -82,7 +84,12 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of the rows, sorted."""
-    return sorted((tuple(row[name] for name in columns or row) for row in records(result)), key=_sort_key)
+    return in_order(tuple(row[name] for name in columns or row) for row in records(result))
+
+
+def in_order(rows) -> list[tuple]:
+    """Sort rows that may hold nulls and nested values."""
+    return sorted(rows, key=_sort_key)
 
 
 def _sort_key(value):

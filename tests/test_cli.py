@@ -3,10 +3,8 @@
 import pytest
 
 from fanpulse.cli import main
-from fanpulse.plans.summaries import daily_key_figures
 from fanpulse.sources.datasets import table_path
-from fanpulse.streaming.windows import open_team_buzz
-from tests.support import sample_dir, tuples, tweet_line, write_feed
+from tests.support import at, sample_dir, tuples, tweet_line, write_feed
 
 
 @pytest.fixture
@@ -52,14 +50,15 @@ def test_results_and_live_tables(spark, run, tmp_path):
     csv_files = [f"{write_feed(tmp_path / 'csv', files)}/{name}" for name in files]
     assert len(run("load-results", *csv_files, tmp_path / "results")) == 50
     assert [row[-3] for row in run("merge-results", *csv_files)] == ["4"]
+    assert [row[-4] for row in run("publish-matches", *csv_files, tmp_path / "published")] == [4]
 
     folder = write_feed(tmp_path / "feed", {"p1.json": [tweet_line("a", entities={"hashtags": [{"text": "Ostia"}]})]})
     store, counts, teams = (str(tmp_path / name) for name in ("store", "counts", "teams"))
     main(["watch", folder, store])
     main(["follow", "dashboard-counts", store, counts])
     main(["follow-teams", store, str(tmp_path / "results"), teams])
-    assert tuples(daily_key_figures(spark, counts).read(), "tweets") == [(1,)]
-    assert tuples(open_team_buzz(spark, teams).read(), "country", "world_ranking") == [("Ostia", 4)]
+    assert run("show", "dashboard-counts", counts) == [("2025-06-02", "en", 1, 1, 0, 0, 0)]
+    assert run("show", "teams", teams) == [("Ostia", at(0), 1, 4)]
     assert run("query", "country_role", tmp_path / "results") == [("Ostia", 4, None)]
 
     main(["follow", "daily-rollup", store, str(tmp_path / "rollup")])
@@ -69,7 +68,7 @@ def test_results_and_live_tables(spark, run, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table"):
         run("show", "daily-rollup", tmp_path / "mistyped")
 
-    main(["follow", "report-cache", store, str(tmp_path / "cache")])
+    main(["refresh-cache", store, str(tmp_path / "cache")])
     assert ("hashtag", "Ostia", 1, 100) in run("overview", tmp_path / "cache", "--cached")
 
 

@@ -1,5 +1,8 @@
 """Loading feed folders. All tweets and broken lines are made up for the tests."""
 
+import json
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -9,7 +12,7 @@ from fanpulse.sources import feed
 from fanpulse.sources.datasets import read_table
 from fanpulse.sources.store import import_store, load_tweets, open_store
 from fanpulse.sources.table import Load
-from tests.support import Crash, at, crash, feed_lines, stored, tuples, tweet_line, write_feed
+from tests.support import Crash, at, crash, feed_lines, physical_plan, stored, tuples, tweet_line, write_feed
 
 FILES = {
     "p10.json": [tweet_line("e", day=4), tweet_line("a"), tweet_line("x", lang="de")],
@@ -40,9 +43,44 @@ def test_only_visible_json_files_at_the_top_are_listed(spark, folder):
     assert names == ["p1 [a]+%41.json", "P2.json", "p10.json", "p11.json"]
 
 
-def test_files_that_spark_cannot_see_are_reported(spark, tmp_path, caplog):
-    feed.scan_lines(spark, write_feed(tmp_path, {"_p1.json": [tweet_line("a")]}))
-    assert "_p1.json" in caplog.text
+def test_files_with_an_underscore_and_empty_files_count(spark, tmp_path):
+    files = {"_b.json": [tweet_line("b")], "_a=1.json": [tweet_line("a")], "c.json": [], "d.json": [tweet_line("d")]}
+    folder = write_feed(tmp_path / "feed", {**files, "_e.json": [], "_old.json/f.json": [tweet_line("never")]})
+    ingest.ingest_tweets(spark, folder, str(tmp_path / "rebuilt"))
+    resumed = ingest.resume_ingest(spark, folder, str(tmp_path / "resumed"), files_per_step=1)
+    assert stored_ids(spark, str(tmp_path / "rebuilt")) == stored_ids(spark, resumed.path) == ["a", "b", "d"]
+    counts = [("_a=1.json", 1), ("_b.json", 1), ("_e.json", 0), ("c.json", 0), ("d.json", 1)]
+    assert tuples(ingest.loaded_files_report(resumed), "file_name", "line_count") == counts
+
+
+def test_a_line_is_judged_by_its_syntax_and_a_wrong_type_costs_only_its_field(spark):
+    start = '{"text":"x","lang":"en"'
+    lines = feed_lines(
+        spark,
+        start + ',"a":1,"a":2,"retweet_count":"100+","favorite_count":3}',
+        start + ',"entities":{"hashtags":[{"text":"A"},"b",[1],null,{"text":"C"}]},"retweet_count":4}',
+        start + ',"user":[{"screen_name":"bo"}],"entities":{"hashtags":7},"favorite_count":5}',
+        start + '}],"closed":true} junk',
+        start + '}],"seal":0} junk',
+        start + ',"retweet_count":"100+"} junk',
+        json.dumps(start + "}"),
+    )
+    columns = "line_id", "hashtags", "retweet_count", "favorite_count", "user_handle"
+    assert tuples(tweets_from_lines(lines), *columns) == [
+        (0, None, None, 3, None),
+        (1, ["A", None, None, None, "C"], 4, None, None),
+        (2, None, None, 5, None),
+    ]
+    assert tuples(dropped_lines(lines), "line_id", "reason") == [(number, "malformed") for number in range(3, 7)]
+
+
+def test_a_filter_on_the_day_prunes_the_store(spark, store_path):
+    days = [None, "", "2025-06-02", "2025-06-03", "2025-6-3", "undated"]
+    import_store(stored(spark, *({"date_only": day} for day in days)), store_path)
+    tweets = load_tweets(spark, store_path, ["store_id", "date_only"])
+    assert tuples(tweets) == list(enumerate(days, start=1))
+    assert re.search(r"PartitionFilters: \[[^]]* = 2025-06-03", physical_plan(tweets.where("date_only = '2025-06-03'")))
+    assert tuples(tweets.where("date_only >= '2025-06-03'"), "store_id") == [(4,), (5,), (6,)]
 
 
 def test_raw_readers_keep_a_row_for_every_line(spark, folder):

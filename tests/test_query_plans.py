@@ -32,9 +32,11 @@ def test_texts_are_not_read_without_need(plan, name):
     assert not re.search(r"ReadSchema: .*\btext:", plan(name))
 
 
-def test_cleaning_parses_each_line_once_and_does_not_shuffle(plan):
+def test_cleaning_parses_a_sound_line_once_and_does_not_shuffle(plan):
     cleaning = plan("clean_tweets")
-    assert cleaning.count("from_json(") == 1
+    again, first = (step for step in cleaning.splitlines() if "from_json(" in step)
+    assert first.count("from_json(") == 1
+    assert re.search(r"explode\(array\(CASE WHEN \(isnotnull\(envelope#\d+.doubtful\)", again)
     assert "Exchange" not in cleaning
 
 

@@ -6,7 +6,7 @@ from fanpulse.plans import results
 from fanpulse.sources import result_files
 from fanpulse.sources.datasets import read_table
 from fanpulse.sources.table import Load
-from tests.support import frame, records, tuples
+from tests.support import frame, records, tuples, write_feed
 
 MATCHES = "header\r\n2025-06-02,Final,Ostia,Pelmar,3,n/a\r\n\n2025-06-03,Final,Quell,Ostia,0,0\n2025-06-04,Final,Rovia"
 GOALS = "header\n" + "".join(
@@ -43,6 +43,21 @@ def test_merging_three_files_repairs_nothing_and_loses_no_match(spark, tmp_path)
     assert details["Ostia"][0]["player_scored"] == 'Bo, "Ace" Ada'
 
 
+def test_files_on_disk_are_read_by_their_own_headers_and_later_ones_win(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
+    files = {
+        "matches/m2.csv": ["Date,Home,Away,Home_goals", "d,Ostia,Quell,1", "d,Rovia,Ostia,2"],
+        "matches/m10.csv": ["\ufeffhome_GOALS,Referee,Away,Home,Date", *(f"{n},Bo,Quell,Ostia,d" for n in range(40))],
+        "goals/g.csv": ["Time,Away,Home,Date"],
+        "countries/c.csv": ["World_ranking,Country", "4,Ostia"],
+    }
+    paths = [f"{write_feed(tmp_path, files)}/{kind}" for kind in ("matches", "goals", "countries")]
+    assert result_files.read_csv_typed(spark, paths[0], "matches").where("home = 'Ostia'").count() == 41
+    published = results.publish_csv_files(spark, *paths, str(tmp_path / "table")).read()
+    expected = [("Ostia", 39, 4, 2), ("Rovia", 2, None, 1)]
+    assert tuples(published, "home", "home_goals", "home_rank", "file_id") == expected
+
+
 def test_corrections_replace_whole_matches_and_can_be_merged_again(spark, tmp_path):
     final = {"match_date": "2025-06-02", "home": "Ostia", "away": "Pelmar", "home_goals": 1, "away_goals": 1}
     earlier = {**final, "match_date": "2025-05-30"}

@@ -3,16 +3,20 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fanpulse.plans.summaries import daily_key_figures
-from fanpulse.sources.store import open_store
-from fanpulse.sources.table import Table
-from fanpulse.streaming import merges, windows
+from fanpulse.plans.ingest import append_load
+from fanpulse.plans.maintenance import apply_delete_notices, upsert_tweets
+from fanpulse.plans.report_cache import ReportCache
+from fanpulse.plans.reports import engagement_report
+from fanpulse.sources.store import import_store, open_store
+from fanpulse.sources.table import Load, Table
+from fanpulse.streaming import merges, runner, windows
 from fanpulse.streaming.ingest import stream_ingest_tweets
-from fanpulse.streaming.runner import follow_tweets
-from tests.support import at, crash, frame, stored, tuples, tweet_line, write_feed
+from fanpulse.streaming.runner import follow_store, follow_tweets, live_table_path
+from tests.support import at, crash, feed_lines, frame, stored, tuples, tweet_line, write_feed
 
 
 @pytest.fixture(autouse=True)
@@ -29,7 +33,7 @@ def run_but_die_after(method: str, start) -> None:
             start().awaitTermination()
 
 
-def play(spark, folder: Path, job, first: list[dict], second: list[dict], die_after: str = "rewrite", **options) -> str:
+def play(spark, folder: Path, job, first: list[dict], second: list[dict], **options) -> str:
     """Deliver two batches, of which the first is replayed after a crash, and return the table's path."""
     inbox, path = str(folder / "inbox"), str(folder / "live")
 
@@ -37,7 +41,7 @@ def play(spark, folder: Path, job, first: list[dict], second: list[dict], die_af
         return job(follow_tweets(spark, inbox), path=path, **options)
 
     stored(spark, *first).write.parquet(f"{inbox}/1")
-    run_but_die_after(die_after, start)
+    run_but_die_after("append", start)
     start().awaitTermination()
     stored(spark, *second).write.parquet(f"{inbox}/2")
     start().awaitTermination()
@@ -53,19 +57,18 @@ def test_raw_files_reach_the_store_and_its_followers_exactly_once(spark, tmp_pat
         return stream_ingest_tweets(spark, folder, store.path, files_per_batch=1)
 
     def follow():
-        merges.stream_latest_tweets(follow_tweets(spark, store.appended_paths()), live).awaitTermination()
+        return merges.open_latest_tweets(spark, follow_store(store, live, merges.stream_latest_tweets)).read()
 
     run_but_die_after("append", start)
     start().awaitTermination()
     follow()
-    write_feed(tmp_path / "feed", {"p0.json": [tweet_line("late", day=1)]})
+    write_feed(tmp_path / "feed", {"p0.json": [tweet_line("late", day=1)], "_p.json": [tweet_line("late")]})
     os.utime(tmp_path / "feed" / "p0.json", (1e9, 1e9))
     start().awaitTermination()
     store.compact(max_folders=1)
-    follow()
 
-    assert [name for _, name in tuples(store.read(), "store_id", "tweet_id")] == ["a", "a", "late"]
-    assert tuples(merges.open_latest_tweets(spark, live).read(), "tweet_id", "deliveries") == [("a", 2), ("late", 1)]
+    assert [name for _, name in tuples(store.read(), "store_id", "tweet_id")] == ["a", "a", "late", "late"]
+    assert tuples(follow(), "tweet_id", "deliveries") == [("a", 2), ("late", 2)]
 
 
 def test_a_batch_of_split_and_packed_files_is_read_once_and_stored_in_order(spark, configure, tmp_path):
@@ -92,7 +95,7 @@ def test_the_greatest_store_id_wins_whenever_it_arrives(spark, tmp_path):
 def test_a_user_in_two_batches_counts_once(spark, tmp_path):
     first = [{"user_location": "Bamo", "retweet_count": 2}, {"created_ts": None}]
     second = [{"user_location": "bamo", "is_retweet_id": "x"}, {"user_handle": None, "user_location": "Bamo"}]
-    summary = daily_key_figures(spark, play(spark, tmp_path, merges.stream_dashboard_counts, first, second))
+    summary = merges.open_dashboard_counts(spark, play(spark, tmp_path, merges.stream_dashboard_counts, first, second))
     assert tuples(summary.read()) == [("2025-06-02", "en", 3, 2, 1, 2, 2)]
 
 
@@ -109,7 +112,7 @@ def test_a_late_row_joins_two_sessions_across_midnight(spark, tmp_path):
 
 def test_a_retweet_may_arrive_before_its_original(spark, tmp_path):
     retweet = {"tweet_id": "r", "is_retweet_id": "o", "created_ts": at(3_600)}
-    path = play(spark, tmp_path, merges.stream_early_retweets, [retweet], [{"tweet_id": "o"}, retweet], "append")
+    path = play(spark, tmp_path, merges.stream_early_retweets, [retweet], [{"tweet_id": "o"}, retweet])
     assert tuples(merges.open_early_retweets(spark, path).read()) == [("o", 1, 1, at(3_600))]
 
 
@@ -120,21 +123,112 @@ def test_retweets_pair_across_midnight_and_late_ones_leave_old_results_alone(spa
     second = [{"is_retweet_id": "o", "created_ts": at(midnight)}, {"is_retweet_id": old, "created_ts": at(week)}]
     summary = merges.open_early_retweets(spark, play(spark, tmp_path, merges.stream_early_retweets, first, second))
     assert tuples(summary.read()) == [(old, 1, 1, at(-week)), ("o", 1, 1, at(midnight))]
-    assert summary.result.contents().partitions(written_after=1) == {"other"}
+    assert tuples(summary.parts.read(), "original_id") == [(old,), ("o",)]
 
 
 def test_a_hashtag_can_overtake_the_leader_in_a_later_batch(spark, tmp_path):
     first = [{"hashtags": ["a", "a", "a", "b", "b", None]}]
     path = play(spark, tmp_path, windows.stream_hashtag_windows, first, [{"hashtags": ["b", "b"]}], k=1)
     expected = [(at(start), 1, "b", 4) for start in range(-3_000, 1, 600)]
-    assert tuples(windows.open_hashtag_windows(spark, path).read()) == expected
+    assert tuples(windows.open_hashtag_windows(spark, path, k=1).read()) == expected
 
 
 @pytest.mark.parametrize(("lateness", "counted"), [(None, 2), ("1 day", 1)])
-def test_team_buzz_counts_late_rows_unless_given_a_limit(spark, tmp_path, lateness, counted):
+def test_hashtag_windows_count_late_rows_unless_given_a_limit(spark, tmp_path, lateness, counted):
+    use = {"hashtags": ["a"]}
+    first = [use, {**use, "created_ts": at(7 * 86_400)}]
+    path = play(spark, tmp_path, windows.stream_hashtag_windows, first, [use], lateness=lateness)
+    counts = tuples(windows.open_hashtag_windows(spark, path).read(), "window_start", "n")
+    assert [n for _, n in counts] == [counted] * 6 + [1] * 6
+
+
+def test_team_buzz_counts_late_rows_and_each_team_once(spark, tmp_path):
     countries = frame(spark, "countries", [{"country": "North Velia", "world_ranking": rank} for rank in (9, 4, None)])
     mention, next_week = {"hashtags": ["NorthVelia", "northvelia", "other"]}, at(7 * 86_400)
     first = [mention, {**mention, "created_ts": next_week}]
-    path = play(spark, tmp_path, windows.stream_team_buzz, first, [mention], countries=countries, lateness=lateness)
-    expected = [("North Velia", at(0), counted, 4), ("North Velia", next_week, 1, 4)]
+    path = play(spark, tmp_path, windows.stream_team_buzz, first, [mention], countries=countries)
+    expected = [("North Velia", at(0), 2, 4), ("North Velia", next_week, 1, 4)]
     assert tuples(windows.open_team_buzz(spark, path).read()) == expected
+
+
+def team_buzz_of_one_team(tweets, path):
+    return windows.stream_team_buzz(tweets, frame(tweets.sparkSession, "countries", [{"country": "Tag1"}]), path)
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_per_tweet"),
+    [
+        (merges.stream_latest_tweets, 1),
+        (merges.stream_user_sessions, 1),
+        (merges.stream_dashboard_counts, 1),
+        (merges.stream_early_retweets, 3),
+        (windows.stream_hashtag_windows, 12),
+        (team_buzz_of_one_team, 1),
+    ],
+)
+def test_a_small_late_batch_costs_little_after_a_long_history(spark, tmp_path, monkeypatch, job, rows_per_tweet):
+    history = [
+        {
+            "user_handle": f"user{n % 3_001}",
+            "created_ts": at(60 * n),
+            "hashtags": [f"tag{n % 23}"],
+            "is_retweet_id": f"t{n}" if n % 2 else None,
+        }
+        for n in range(20_000)
+    ]
+    inbox, live, read_tables = tmp_path / "inbox", tmp_path / "live", set()
+
+    def deliver(name: str, rows: list[dict]) -> int:
+        stored(spark, *rows).write.parquet(str(inbox / name))
+        job(follow_tweets(spark, str(inbox)), str(live)).awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in live.rglob("part-*.parquet"))
+
+    def noting_read(table, folders, read=Table.read_folders):
+        read_tables.update((Path(table.path).name, folder.partition("=")[2]) for folder in folders)
+        return read(table, folders)
+
+    before = deliver("history", history)
+    monkeypatch.setattr(Table, "read_folders", noting_read)
+    assert 0 < deliver("late", history[:200]) - before <= 200 * rows_per_tweet
+    assert read_tables <= {("events", "2025-06-02"), ("pairs", "other")}
+
+
+def test_followers_agree_with_the_store_after_any_change(spark, tmp_path):
+    store = import_store(stored(spark, {"tweet_id": "a"}, {"created_ts": at(86_400)}), str(tmp_path / "store"))
+    notice, cache = '{"delete":{"status":{"id_str":"a"}}}', ReportCache(spark, str(tmp_path / "cache"))
+    changes = [
+        lambda: append_load(feed_lines(spark, tweet_line("b"), tweet_line("c", day=9)), store),
+        lambda: upsert_tweets(feed_lines(spark, tweet_line("b", retweet_count=5)), store, Load("merge")),
+        lambda: apply_delete_notices(feed_lines(spark, notice), store),
+        lambda: import_store(stored(spark, {"tweet_id": "z", "created_ts": None}), store.path),
+    ]
+    cache.catch_up(store)
+    for change in changes:
+        change()
+        path = follow_store(store, str(tmp_path / "live"), merges.stream_latest_tweets)
+        live = merges.open_latest_tweets(spark, path)
+        assert tuples(live.read(), "tweet_id", "deliveries") == tuples(store.read().groupBy("tweet_id").count())
+        cache.catch_up(store)
+        assert tuples(cache.engagement_report().panels) == tuples(engagement_report(store.read()).panels)
+
+    caught_up, newcomer = cache.counts.contents(), ReportCache(spark, str(tmp_path / "new cache"))
+    cache.catch_up(store)
+    newcomer.catch_up(store)
+    assert cache.counts.contents() == caught_up
+    assert tuples(newcomer.counts.read()) == tuples(cache.counts.read())
+
+
+def test_a_running_follower_starts_afresh_after_a_rebuild(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "SECONDS_BETWEEN_CHECKS", 0.2)
+    store, live = import_store(stored(spark, {"tweet_id": "old"}), str(tmp_path / "store")), str(tmp_path / "live")
+
+    def start(tweets, path):
+        if store.contents().version > 1:
+            return merges.stream_latest_tweets(tweets, path)
+        endless = merges.stream_latest_tweets(tweets, path, every="1 second")
+        endless.processAllAvailable()
+        import_store(stored(spark, {"tweet_id": "new"}), store.path)
+        return endless
+
+    assert follow_store(store, live, start) == live_table_path(spark, live)
+    assert tuples(merges.open_latest_tweets(spark, live_table_path(spark, live)).read(), "tweet_id") == [("new",)]
