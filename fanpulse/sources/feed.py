@@ -157,6 +157,9 @@ def read_raw_tweets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The raw tweets of any list of files or glob patterns, in one scan and with repeats kept."""
-    lines = spark.read.text(list(paths), lineSep="\n").select(_without_line_end("value"))
-    return parse_lines(lines).select(*RAW_TWEET.names)
+    """The raw tweets of any list of feed folders, files or glob patterns, in one pass and with repeats kept."""
+    folders = [path for path in paths if Folder(spark, path).is_folder()]
+    scans = [Feed(spark, folder).lines().select("raw_line") for folder in folders]
+    if others := [path for path in paths if path not in folders]:
+        scans.append(spark.read.text(others, lineSep="\n").select(_without_line_end("value")))
+    return parse_lines(reduce(DataFrame.union, scans)).select(*RAW_TWEET.names)
