@@ -22,11 +22,11 @@ from fanpulse.llm.arrays import distinct, run_starts, scramble
 from fanpulse.llm.tasks import Columns, map_groups, map_partitions
 from fanpulse.operators.skew import PIECES_PER_PARTITION, shuffle_width
 
-BLOCK_POSTINGS = 1 << 20
-BUCKET_POSTINGS = 1 << 21
+BLOCK_POSTINGS = 1 << 19
+BUCKET_POSTINGS = 1 << 20
 CROWD = 16
-# Keys are told apart by their bucket and this many bits. As buckets are of bounded size, about two postings in a
-# million meet a stranger at any scale. That costs a check and never loses a match.
+# Keys are told apart by their bucket and this many bits. As buckets are of bounded size, about one posting in a
+# million meets a stranger at any scale. That costs a check and never loses a match.
 KEY_BITS = 40
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("note", "<i8"), ("kind", "u1")])

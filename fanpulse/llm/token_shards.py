@@ -28,6 +28,8 @@ MAGIC = b"TOKENS01"
 SUFFIX = ".tokens"
 # The magic, the first doc_id, and the numbers of documents and of ids.
 SHARD_HEADER = struct.Struct(">8sqqq")
+# Writing needs little other memory, so its token cache may take 160 MiB.
+CACHE_SLOT_BITS = 22
 INDEX = "file string, first_doc_id long, n_docs long, n_ids long, start long"
 
 
@@ -82,7 +84,7 @@ def _fill_shards(
 ) -> Iterator[Columns]:
     waiting, count = [], 0
     for batch in batches:
-        ids, lengths = load_encoder(definition.value).encode(batch["text"].to_pylist())
+        ids, lengths = load_encoder(definition.value, CACHE_SLOT_BITS).encode(batch["text"].to_pylist())
         ids = np.insert(ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id))), lengths.cumsum(), end_id)
         waiting.append((batch["doc_id"].to_numpy().copy(), lengths + 1, ids))
         count += len(ids)

@@ -21,9 +21,9 @@ from fanpulse.folders import Folder
 from fanpulse.llm.arrays import eight_bytes, offsets, ranges
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# The cache takes up to 160 MiB in each Python worker.
-CACHE_SLOT_BITS = 22
-CACHED_IDS = 1 << 25
+# A cache of 2**20 slots takes 40 MiB in each Python worker.
+CACHE_SLOT_BITS = 20
+IDS_PER_SLOT = 8
 LONGEST_CACHED_PIECE = 16
 # How many characters the pre-tokenizers look beyond the end of a word, at most.
 LOOK_AHEAD = 4
@@ -78,7 +78,7 @@ class CachingEncoder(Encoder):
     a table of fixed size that is keyed by a piece's own bytes and searched for a whole batch at once.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, slot_bits: int):
         super().__init__(definition)
         vocabulary = self.tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -86,8 +86,8 @@ class CachingEncoder(Encoder):
         self._token_bytes[list(self.added)] = [len(token.encode()) for token in self.added.values()]
         self._special = [re.compile(re.escape(token.encode())) for token in self.added.values()]
         # A slot holds sixteen bytes of a piece, and the start and number of its ids in the pool. No text gives -1.
-        self._slots = np.full((1 << CACHE_SLOT_BITS, 3), -1, np.int64)
-        self._pool, self._used = np.empty(CACHED_IDS, np.min_scalar_type(len(self._token_bytes))), 0
+        self._slots, self._slot_bits = np.full((1 << slot_bits, 3), -1, np.int64), slot_bits
+        self._pool, self._used = np.empty(IDS_PER_SLOT << slot_bits, np.min_scalar_type(len(self._token_bytes))), 0
 
     @staticmethod
     def suits(definition: dict) -> bool:
@@ -108,7 +108,7 @@ class CachingEncoder(Encoder):
         starts, lengths = cuts[:-1], np.diff(cuts)
         head, tail = eight_bytes(data, starts, lengths), eight_bytes(data, starts + 8, lengths - 8)
         mixed = (head ^ head >> 29) * 0xBF58476D1CE4E5B9 + (tail ^ tail >> 29) * 0x94D049BB133111EB
-        slot, head, tail = (part.view(np.int64) for part in (mixed >> (64 - CACHE_SLOT_BITS), head, tail))
+        slot, head, tail = (part.view(np.int64) for part in (mixed >> (64 - self._slot_bits), head, tail))
 
         self._make_room(len(data))
         known_head, known_tail, entries = self._slots.take(slot, axis=0).T
@@ -156,7 +156,7 @@ class CachingEncoder(Encoder):
     def _make_room(self, ids: int) -> None:
         if self._used + ids > len(self._pool):
             self._slots.fill(-1)
-            self._pool, self._used = np.empty(max(CACHED_IDS, ids), self._pool.dtype), 0
+            self._pool, self._used = np.empty(max(IDS_PER_SLOT << self._slot_bits, ids), self._pool.dtype), 0
 
     def _learn(self, pieces: pa.DictionaryArray) -> np.ndarray:
         """Add the library's ids for the pieces to the pool. Gives each piece's start there, times 2**32, plus count."""
@@ -194,6 +194,8 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadca
 
 
 @lru_cache(maxsize=1)
-def load_encoder(definition: str) -> Encoder:
+def load_encoder(definition: str, slot_bits: int = CACHE_SLOT_BITS) -> Encoder:
     """The encoder for the content of a vocabulary file. A worker keeps it, and its cache, from task to task."""
-    return CachingEncoder(definition) if CachingEncoder.suits(json.loads(definition)) else Encoder(definition)
+    if CachingEncoder.suits(json.loads(definition)):
+        return CachingEncoder(definition, slot_bits)
+    return Encoder(definition)

@@ -87,4 +87,5 @@ def cut_spans(spans: Column, rule: WordRule) -> Column:
     def cut(text: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array([outcome(one.as_py(), its.as_py()) for one, its in zip(text, found)], fields)
 
-    return cut(valid_text().cast("binary"), spans)
+    # Otherwise Spark would run it again, in a second worker, for a filter on its result.
+    return cut.asNondeterministic()(valid_text().cast("binary"), spans)

@@ -32,10 +32,8 @@ def test_the_cache_gives_the_ids_of_the_library(texts):
     assert lengths.tolist() == [len(library_ids(text)) for text in texts]
 
 
-def test_a_cache_that_overflows_all_the_time_stays_right(monkeypatch):
-    monkeypatch.setattr(tokenizer, "CACHE_SLOT_BITS", 3)
-    monkeypatch.setattr(tokenizer, "CACHED_IDS", 300)
-    encoder, draw = tokenizer.CachingEncoder(definition()), random.Random(0)
+def test_a_cache_that_overflows_all_the_time_stays_right():
+    encoder, draw = tokenizer.CachingEncoder(definition(), slot_bits=5), random.Random(0)
     for _ in range(200):
         text = "".join(draw.choices(FRAGMENTS, k=draw.randrange(150)))
         assert encoder.encode([text.encode()])[0].tolist() == library_ids(text)
