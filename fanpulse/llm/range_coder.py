@@ -16,18 +16,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fanpulse.llm.arrays import distinct, offsets, ranges
+from fanpulse.llm.arrays import distinct, offsets
 
 BLOCK_IDS = 4096
-LANES = 2048
-# The encoder models this many blocks at a time, which stay in the cache.
+# How many blocks are decoded together, coded together, and modelled together by the encoder.
+LANES = 2560
+ENCODER_LANES = 640
 STRIP_LANES = 8
 # The number of ids, the sizes of the gaps and of the code, and the CRC-32 of the ids.
 BLOCK_HEADER = struct.Struct(">HIHI")
 CHECKSUM = struct.Struct(">I")
 # Order-0 counts and mixing weights are brought up to date after this many ids; orders 1 and 2 after every id.
-REFRESH_POINTS = (0, 48, 192, 512, 1152, 2304)
-ORDER_2_BITS = 11
+REFRESH_POINTS = (0, 64, 256, 704, 1600)
+# The order-2 table of a block has 2**10 entries of 16 bits: a symbol, and a check of the context that it followed.
+ORDER_2_BITS = 10
+CHECK_MASK = 7
 MAX_WEIGHT = 1 << 19
 # The range is kept between 2**30 and 2**62, and moves out 32 bits at a time.
 RANGE_BITS = 30
@@ -113,7 +116,7 @@ class _Mixer:
     def symbols_at(self, expected: _Forecast, points: np.ndarray) -> np.ndarray:
         """The symbols whose stretches hold the points."""
         if self._symbols is None:
-            self._symbols = ranges(0, self._sizes).astype(np.int16)
+            self._symbols = np.concatenate([np.arange(size, dtype=np.int16) for size in self._sizes])
         if self._owners is None:
             self._owners = np.repeat(self._symbols, self._counts)
         guess_one, guess_two, _, weight_one, weight_two, _ = expected
@@ -128,7 +131,7 @@ class _Mixer:
 def encode_blocks(ids: np.ndarray) -> Iterator[bytes]:
     """Code ids in blocks of `BLOCK_IDS`."""
     steps = min(BLOCK_IDS, len(ids))
-    for group in batched((ids[start : start + steps] for start in range(0, len(ids), BLOCK_IDS)), LANES):
+    for group in batched((ids[start : start + steps] for start in range(0, len(ids), BLOCK_IDS)), ENCODER_LANES):
         alphabets, stretches = [], np.empty((steps, len(group)), np.int64)
         for strip in batched(group, STRIP_LANES):
             own = [distinct(block.astype(np.int32)) for block in strip]
@@ -157,7 +160,7 @@ def decode_blocks(blocks: Iterator[bytes]) -> Iterator[np.ndarray]:
     for group in batched(map(_open_block, blocks), LANES):
         counts, checksums, alphabets, codes = zip(*group)
         symbols = _decode_lanes(codes, np.array([len(alphabet) for alphabet in alphabets]), max(counts))
-        for count, checksum, alphabet, lane in zip(counts, checksums, alphabets, _transposed(symbols)):
+        for count, checksum, alphabet, lane in zip(counts, checksums, alphabets, _columns(symbols)):
             ids = alphabet.take(lane[:count])
             if ids_crc32(ids) != checksum:
                 raise CorruptBlock("a block decodes to other ids than were written")
@@ -212,8 +215,8 @@ def _by_context(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _pair_context(before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slot of two symbols in a block's order-2 table, and the check that tells apart those in one slot."""
-    hashed = (before_last << _SYMBOL_BITS | last) * 0x9E3779 & 0xFFFFFF
-    return hashed >> (2 * _SYMBOL_BITS - ORDER_2_BITS), hashed & 0xFFFF
+    hashed = ((before_last << _SYMBOL_BITS | last) * 0x61C88647).view(np.uint32) >> (29 - ORDER_2_BITS)
+    return hashed.view(np.int32) >> 3, hashed.view(np.int32) & CHECK_MASK
 
 
 def _order_1_entry(symbols: np.ndarray, was_known: np.ndarray, was_right: np.ndarray) -> np.ndarray:
@@ -252,7 +255,7 @@ def _halves(numbers: np.ndarray) -> np.ndarray:
 def _decode_lanes(codes: Sequence[bytes], alphabet_sizes: np.ndarray, steps: int) -> np.ndarray:
     """The symbols of the codes, in a column for each."""
     mixer, lanes = _Mixer(alphabet_sizes), len(codes)
-    after_one, after_two = np.zeros(alphabet_sizes.sum(), np.int16), np.full(lanes << ORDER_2_BITS, -1, np.int32)
+    after_one, after_two = np.zeros(alphabet_sizes.sum(), np.int16), np.full(lanes << ORDER_2_BITS, -1, np.int16)
     first_slot, history = np.arange(lanes, dtype=np.int32) << ORDER_2_BITS, np.empty((steps, lanes), np.int16)
     words = np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
     cursor = offsets([len(code) // 4 for code in codes])[:-1]
@@ -264,14 +267,14 @@ def _decode_lanes(codes: Sequence[bytes], alphabet_sizes: np.ndarray, steps: int
         slots, check = _pair_context(before_last, last)
         at_one, at_two = (mixer.first + last).astype(np.intp), (first_slot + slots).astype(np.intp)
         one = _look_up(after_one, at_one).astype(np.int32)
-        expected = mixer.forecast(one, _look_up(after_two, at_two), check)
+        expected = mixer.forecast(one, _look_up(after_two, at_two).astype(np.int32), check)
         unit = width // expected.total
         symbols = mixer.symbols_at(expected, above_low // unit)
         starts, lengths = mixer.stretches(expected, symbols, learn=step < REFRESH_POINTS[-1])
 
         was_known = (one > _SYMBOL_MASK).astype(np.int32)
         after_one[at_one] = _order_1_entry(symbols, was_known, symbols == expected.guess_one).astype(np.int16)
-        after_two[at_two] = check << _SYMBOL_BITS | symbols
+        after_two[at_two] = (check << _SYMBOL_BITS | symbols).astype(np.int16)
         before_last, last, history[step] = last, symbols, symbols
 
         above_low -= unit * starts
@@ -283,12 +286,10 @@ def _decode_lanes(codes: Sequence[bytes], alphabet_sizes: np.ndarray, steps: int
     return history
 
 
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    # Strips of a few rows stay in the cache, whereas whole columns do not.
-    turned = np.empty(matrix.shape[::-1], matrix.dtype)
-    for start in range(0, len(matrix), 32):
-        turned[:, start : start + 32] = matrix[start : start + 32].T
-    return turned
+def _columns(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    # A strip of a few columns stays in the cache, whereas the whole matrix does not.
+    for start in range(0, matrix.shape[1], 32):
+        yield from matrix[:, start : start + 32].copy().T.astype(np.intp, order="C")
 
 
 def _write_gaps(alphabet: np.ndarray) -> bytes:

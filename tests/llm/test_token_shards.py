@@ -33,6 +33,7 @@ def bits_per_id(ids: np.ndarray) -> float:
 @pytest.mark.parametrize("ids", STREAMS.values(), ids=STREAMS)
 def test_ids_come_back(ids, monkeypatch):
     monkeypatch.setattr(range_coder, "LANES", 3)
+    monkeypatch.setattr(range_coder, "ENCODER_LANES", 2)
     decoded = decode_blocks(split_blocks(b"".join(encode_blocks(ids))))
     assert [number for block in decoded for number in block.tolist()] == ids.tolist()
 
