@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +41,20 @@ DIFFERENCES_TO_SPOIL = np.array([0, 1, 1, 2])
 # Parts are laid out for this many times the differences that a band allows, and for some standard deviations more.
 HEADROOM = 1.25
 HEADROOM_DEVIATIONS = 4
+# An estimate, which only sizes the buckets.
+SIGNATURES_PER_SHINGLE = 1.5
 CROWDED_HOLDERS = 2**31 - 1
 MEMBERS_PER_LANE = 256
 CIRCLES = "doc_id long, note long, circle long, holders int"
 
 
+class SimilarPairs(NamedTuple):
+    """`links` has `doc_id`, `other_id` and `similarity`; `members` has `doc_id`, `n_shingles` and `representative`."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 @dataclass(frozen=True)
 class PartEnum:
     """The shingle sets and signatures of texts, for one shingle length and similarity threshold."""
@@ -89,16 +99,16 @@ class PartEnum:
         return np.concatenate(sets), *(np.repeat(docs[name].to_numpy(), sizes) for name in ("doc_id", "label"))
 
     def verify(self, pairs: pa.RecordBatch) -> Columns:
-        """The rows of (id, text, other id, other text) whose sets reach the threshold, as pairs of ids."""
-        rows = list(as_rows(pairs))
+        """The rows of (id, text, other id, other text) that reach the threshold, as two ids and a similarity."""
+        rows, links = list(as_rows(pairs)), []
         different = list({text for row in rows for text in row[1::2]})
         sets = dict(zip(different, self.shingle_sets(different)))
-
-        def are_linked(one: np.ndarray, other: np.ndarray) -> bool:
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            return common >= self.threshold * (len(one) + len(other) - common)
-
-        return as_columns((a, b) for a, a_text, b, b_text in rows if are_linked(sets[a_text], sets[b_text]))
+        for doc_id, text, other_id, other_text in rows:
+            common = len(np.intersect1d(sets[text], sets[other_text], assume_unique=True))
+            union = len(sets[text]) + len(sets[other_text]) - common
+            if common and common >= self.threshold * union:
+                links.append((doc_id, other_id, common / union))
+        return as_columns(links)
 
     def reaches_threshold(self, common: Column, together: Column) -> Column:
         """Whether an intersection of `common` shingles suffices for two sets whose sizes add up to `together`."""
@@ -150,9 +160,43 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: f
     them, so a group of near copies costs linear work. Where that leaves a signature's holders in several classes,
     an exact check of those documents finds the remaining links without forming all their pairs.
     """
+    scheme = _scheme(shingle_words, threshold)
+    members, candidates, docs = _candidates(texts(docs), scheme)
+    classes = smallest_reachable(_links(_pairs_with_centres(candidates, scheme), docs, scheme).drop("similarity"))
+    undecided = _undecided(candidates.where("holders > 2"), classes, docs, scheme)
+    further = _links(_pairs_across_classes(undecided, scheme), docs, scheme).drop("similarity")
+    if not further.isEmpty():
+        classes = smallest_reachable(further.union(classes))
+    classed = join_lookup(members, classes.toDF("representative", "component_id"), "representative", "left")
+    return classed.select("doc_id", "n_shingles", F.coalesce("component_id", "representative").alias("component_id"))
+
+
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> SimilarPairs:
+    """Every link that `near_duplicate_classes` rests on, between the representatives of different shingle sets.
+
+    A group of near copies has links between nearly all its members, so prefer the classes where they suffice.
+    """
+    scheme = _scheme(shingle_words, threshold)
+    members, candidates, docs = _candidates(texts(docs), scheme)
+    no_classes = members.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
+    links = _links(_pairs_across_classes(_undecided(candidates, no_classes, docs, scheme), scheme), docs, scheme)
+    ordered = {"doc_id": F.least("doc_id", "other_id"), "other_id": F.greatest("doc_id", "other_id")}
+    return SimilarPairs(links.withColumns(ordered), members)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """The documents, with all their columns, that have the smallest id of their near-duplicate class."""
+    return without(docs, near_duplicate_classes(docs, shingle_words, threshold).where("doc_id != component_id"))
+
+
+def _scheme(shingle_words: int, threshold: float) -> PartEnum:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    scheme, docs = PartEnum(shingle_words, Fraction(threshold).limit_denominator(10**6)), texts(docs)
+    return PartEnum(shingle_words, Fraction(threshold).limit_denominator(10**6))
+
+
+def _candidates(docs: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's representative, the circles in which representatives share a signature, and their texts."""
     sets = materialize(map_batches(docs, scheme.describe, "doc_id long, n_shingles long, digest binary"))
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     members = join_lookup(sets, firsts.where("n > 1"), "digest", "left", further_bytes=48)
@@ -162,23 +206,12 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: f
     )
     docs = without(docs, members.where("doc_id != representative"))
 
-    signatures = 1.5 * (measured["shingles"] or 0)
+    signatures = SIGNATURES_PER_SHINGLE * (measured["shingles"] or 0)
     held = _ranked(shared_keys(docs, scheme.sign, signatures, _circles, CIRCLES))
     rarest = held.where(F.col("reached") > F.shiftright("note", 1)).drop("note", "reached")
     candidates = materialize(rarest.join(members.select("doc_id", "n_shingles").distinct(), "doc_id"))
-    docs = materialize(docs.join(saved_lookup(candidates.select("doc_id").distinct()), "doc_id", "left_semi"))
-
-    classes = smallest_reachable(_links(_pairs_with_centres(candidates, scheme), docs, scheme))
-    further = _links(_pairs_across_classes(_undecided(candidates, classes, docs, scheme), scheme), docs, scheme)
-    if not further.isEmpty():
-        classes = smallest_reachable(further.union(classes))
-    classed = join_lookup(members, classes.toDF("representative", "component_id"), "representative", "left")
-    return classed.select("doc_id", "n_shingles", F.coalesce("component_id", "representative").alias("component_id"))
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their near-duplicate class."""
-    return without(docs, near_duplicate_classes(docs, shingle_words, threshold).where("doc_id != component_id"))
+    involved = docs.join(saved_lookup(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    return members, candidates, materialize(involved)
 
 
 def _circles(company: Company) -> Columns:
@@ -221,7 +254,7 @@ def _undecided(candidates: DataFrame, classes: DataFrame, docs: DataFrame, schem
     Two sets have no more shingles in common than either has `reached` at the rarest of them. This bound clears those
     that share only boilerplate, and those that just miss a large class, without a look at their pairs.
     """
-    members = candidates.where("holders > 2").join(saved_lookup(classes), "doc_id", "left")
+    members = candidates.join(saved_lookup(classes), "doc_id", "left")
     members = members.select("circle", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("label"))
     members = join_lookup(members, _divided_circles(members), "circle", "left_semi")
     suspects = saved_lookup(members.drop("circle").distinct())
@@ -262,8 +295,8 @@ def _links(pairs: DataFrame, docs: DataFrame, scheme: PartEnum) -> DataFrame:
     """The pairs of `doc_id` and `other_id` whose texts are similar enough."""
     pairs, measured = materialize_measuring(pairs.select("doc_id", "other_id").distinct(), count=F.count("*"))
     if not measured["count"]:
-        return pairs
+        return pairs.withColumn("similarity", F.lit(None).cast("double"))
     with_text = skew_join(pairs, docs, ["doc_id"])
     both = skew_join(with_text, docs.toDF("other_id", "other_text"), ["other_id"], heavy=HeavyKeys(pairs, ["other_id"]))
     compared = both.select("doc_id", "text", "other_id", "other_text")
-    return materialize(map_batches(compared, scheme.verify, "doc_id long, other_id long"))
+    return materialize(map_batches(compared, scheme.verify, "doc_id long, other_id long, similarity double"))

@@ -25,7 +25,8 @@ LEAF_VECTORS = 256
 COSINE_SLACK = 1e-12
 DISTANCE_SLACK = 1e-6
 NO_NEIGHBOUR = np.iinfo(np.int64).max
-INDEX = "dimensions int, vec_ids array<long>, vectors binary, rings array<double>"
+BLOCKS = "dimensions int, block int, query_ids array<long>, queries binary"
+INDEX = "dimensions int, shard int, vec_ids array<long>, vectors binary, rings array<double>"
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -39,7 +40,7 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 21) -> DataFrame:
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 20, relaxation: float = 1.5, block_values: int = 1 << 16
+    index: DataFrame, queries: DataFrame, k: int = 20, relaxation: float = 1.5, block_values: int = 1 << 18
 ) -> DataFrame:
     """The `k` nearest found for each of `queries` (`vec_id`, `embedding`): `query_id`, `rank`, `vec_id` and `score`.
 
@@ -49,15 +50,15 @@ def search(
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    schema = "dimensions int, block int, query_ids array<long>, queries binary"
-    blocks = materialize(map_groups(_dealt(queries, block_values), ["dimensions", "share"], _pack_block, schema))
-    numbers = blocks.groupBy("dimensions").agg(F.collect_list("block").alias("block"))
-    shards = index.withColumn("shard", F.col("vec_ids")[0])
-    names = shards.groupBy("dimensions").agg(F.collect_list("shard").alias("shard"))
+    blocks = materialize(map_groups(_dealt(queries, block_values), ["dimensions", "share"], _pack_block, BLOCKS))
+
+    def for_each(number: str, numbered: DataFrame, copied: DataFrame) -> DataFrame:
+        last = numbered.agg(F.max(number)).first()[0] or 0
+        return copied.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(last))))
+
     # Each side is copied to the cells of its row or column of the grid, so that the cells spread over all tasks.
     cell = ["dimensions", "shard", "block"]
-    rows = shards.join(numbers, "dimensions").withColumn("block", F.explode("block"))
-    columns = blocks.join(names, "dimensions").withColumn("shard", F.explode("shard"))
+    rows, columns = for_each("block", blocks, index), for_each("shard", index, blocks).hint("merge")
     found = map_partitions(rows.join(columns, cell), partial(_search_cells, k, relaxation), FOUND)
     nearest = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return nearest.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")
@@ -119,8 +120,8 @@ def _build_shard(group: pa.Table) -> Columns:
             order[start:end] = [vantage, *others[nearest_first]]
             rings[2 * node : 2 * node + 2] = distances[nearest_first[[0, half - 1, half, -1]]].reshape(2, 2)
             waiting += [(2 * node, start + 1, start + 1 + half), (2 * node + 1, start + 1 + half, end)]
-    as_cell = (list_column(values.ravel(), [values.size]) for values in (ids[order], rings))
-    return [vectors.shape[1]], next(as_cell), [vectors[order].tobytes()], next(as_cell)
+    ids, rings = (list_column(values.ravel(), [values.size]) for values in (ids[order], rings))
+    return [vectors.shape[1]], group["share"][:1], ids, [vectors[order].tobytes()], rings
 
 
 def _search_cells(k: int, relaxation: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

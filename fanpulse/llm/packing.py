@@ -54,6 +54,24 @@ def pack_lengths(
     return map_groups(dealt, ["share"], partial(_pack_share, dict(costs)), PLACEMENTS)
 
 
+def fill_sequences(placements: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
+    """The sequences themselves, from placements and one row of `doc_id` and `ids` per document, as in token shards.
+
+    Each has its `bin_id`, its `ids` padded to its capacity, and the `doc_ids` and `lengths` of its pieces in order.
+    """
+    place = F.struct("token_start", "n_tokens", "bin_id", "bin_capacity", "bin_offset")
+    # A document meets all its pieces in one row, so a long one is shuffled once.
+    places = placements.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    pieces = tokens.select("doc_id", "ids").join(places, "doc_id").select("doc_id", "ids", F.inline("places"))
+    own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens")).alias("ids")
+    pieces = pieces.select("bin_id", "bin_capacity", F.struct("bin_offset", "doc_id", "n_tokens", own_ids).alias("one"))
+    bins = pieces.groupBy("bin_id", "bin_capacity").agg(
+        F.sort_array(F.collect_list("one")).alias("held"), F.sum("one.n_tokens").cast("int").alias("fill")
+    )
+    ids = F.concat(F.flatten("held.ids"), F.array_repeat(F.lit(pad_id), F.col("bin_capacity") - F.col("fill")))
+    return bins.select("bin_id", ids, "held.doc_id", "held.n_tokens").toDF("bin_id", "ids", "doc_ids", "lengths")
+
+
 def _pack_share(costs: dict[int, float], share: pa.Table) -> Columns:
     share = share.sort_by([("n_tokens", "ascending"), ("doc_id", "descending"), ("token_start", "descending")])
     sizes = share["n_tokens"].to_pylist()

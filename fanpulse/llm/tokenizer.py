@@ -1,11 +1,11 @@
-"""Encoding texts with a vocabulary file of the `tokenizers` library, without added begin or end tokens."""
+"""Encoding texts with a vocabulary file of `tokenizers` or `sentencepiece`, without added begin or end tokens."""
 
 import json
 import os
 import re
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -47,10 +48,10 @@ class SplicePoints(NamedTuple):
 class Encoder:
     """Any tokenizer that encodes each word by itself."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: bytes):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = {number: token.content for number, token in self.tokenizer.get_added_tokens_decoder().items()}
@@ -71,6 +72,29 @@ class Encoder:
         return SplicePoints(len(encoded), numbers, starts[numbers], np.array(encoded.ids, np.int64)[numbers])
 
 
+class PieceEncoder:
+    """A SentencePiece model whose pieces do not run on from one word into the next, which is the usual kind."""
+
+    margin = LOOK_AHEAD
+
+    def __init__(self, definition: bytes):
+        self._model = SentencePieceProcessor(model_proto=definition)
+
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As `Encoder.encode`."""
+        encoded = self._model.encode([text.decode() for text in texts], num_threads=1)
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.array(list(map(len, encoded)), np.int64)
+
+    def splice_points(self, text: str) -> SplicePoints:
+        """The tokens that start at a single space between two letters or digits."""
+        spaces = np.array([found.start() for found in re.finditer(r"(?<=[^\W_]) (?=[^\W_])", text)], np.int64)
+        # Each further stretch is encoded after a word, so that it does not count as the start of a text.
+        first, *others = (text[start:end] for start, end in pairwise([0, *spaces, len(text)]))
+        _, (lead, *lengths) = self.encode([part.encode() for part in ("a", first, *("a" + part for part in others))])
+        ends = np.cumsum(lengths) - lead * np.arange(len(lengths))
+        return SplicePoints(int(ends[-1]), ends[:-1], spaces, np.zeros_like(spaces))
+
+
 class CachingEncoder(Encoder):
     """Byte-level BPE, which asks the library only about pieces of text that it has not met lately.
 
@@ -78,7 +102,7 @@ class CachingEncoder(Encoder):
     a table of fixed size that is keyed by a piece's own bytes and searched for a whole batch at once.
     """
 
-    def __init__(self, definition: str, slot_bits: int):
+    def __init__(self, definition: bytes, slot_bits: int):
         super().__init__(definition)
         vocabulary = self.tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -185,17 +209,19 @@ def _in_byte_alphabet(words: list[str]) -> list[str]:
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a `.json` vocabulary file to the executors: a local path or a URI, by default in `$TOKENIZER_DIR`."""
+    """Send a `.json` or `.model` file to the executors: a local path or a URI, by default in `$TOKENIZER_DIR`."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-    if not path.endswith(".json"):
-        raise ValueError(f"{path} is no vocabulary file of the tokenizers library")
+    if not path.endswith((".json", ".model")):
+        raise ValueError(f"{path} is no vocabulary file of tokenizers or sentencepiece")
     folder, _, name = (path if ":/" in path else f"file://{os.path.abspath(path)}").rpartition("/")
-    return spark.sparkContext.broadcast(Folder(spark, folder).read_text(name))
+    return spark.sparkContext.broadcast(Folder(spark, folder).read_bytes(name))
 
 
 @lru_cache(maxsize=1)
-def load_encoder(definition: str, slot_bits: int = CACHE_SLOT_BITS) -> Encoder:
+def load_encoder(definition: bytes, slot_bits: int = CACHE_SLOT_BITS) -> Encoder | PieceEncoder:
     """The encoder for the content of a vocabulary file. A worker keeps it, and its cache, from task to task."""
+    if not definition.lstrip().startswith(b"{"):
+        return PieceEncoder(definition)
     if CachingEncoder.suits(json.loads(definition)):
         return CachingEncoder(definition, slot_bits)
     return Encoder(definition)

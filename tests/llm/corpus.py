@@ -2,12 +2,13 @@
 
 import os
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 ODD_TEXTS = [None, "", " \t\n\v\f\r ", "x", "\x00", "?!", "ÉTÉ İ ß 😀 日本語  語", "z" * 70_000, "la " * 9_000]
@@ -47,10 +48,13 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 @cache
-def _tokenizer(name: str) -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_file(name))
+def _encoding(name: str) -> Callable[[str], list[int]]:
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def library_ids(text: str | None, name: str = "byte_bpe_50k.json") -> list[int]:
-    """What the tokenizers library makes of the whole text."""
-    return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
+    """What the tokenizer's own library makes of the whole text."""
+    return _encoding(name)(text or "")

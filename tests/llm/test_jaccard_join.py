@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from fanpulse.llm import components, jaccard_join, postings
-from fanpulse.llm.jaccard_join import PartEnum, drop_near_duplicates, near_duplicate_classes
+from fanpulse.llm.jaccard_join import PartEnum, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, with_repeated_row
 from tests.support import tuples
 
@@ -57,6 +57,18 @@ def test_classes_match_brute_force(spark, as_if_large, monkeypatch, length, thre
     assert tuples(classes) == sorted([*expected, expected[30]])
 
 
+def test_the_join_loses_no_pair_of_different_sets(spark):
+    texts = families(random.Random(7))
+    sets = [shingles(text, 5) for text in texts]
+    representatives = [sets.index(own) for own in sets]
+    pairs = combinations(sorted({number for number in representatives if sets[number]}), 2)
+    measured = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    found = similar_pairs(documents(spark, texts))
+    assert tuples(found.links) == [link for link in measured if link[2] >= 0.75]
+    members = tuples(found.members.where("n_shingles > 0"), "doc_id", "representative")
+    assert members == [pair for pair in enumerate(representatives) if sets[pair[0]]]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(9, 10), Fraction(1, 3), Fraction(1)])
 def test_sets_just_at_the_threshold_share_more_signatures_than_either_may_drop(threshold):
     scheme, draw = PartEnum(1, threshold), random.Random(0)

@@ -53,7 +53,8 @@ def test_odd_vectors_take_no_part(spark):
 def test_pruning_skips_most_leaves_and_relaxation_skips_more(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(20_000, 4))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    _, ids, (ordered,), rings = neighbours._build_shard(pa.table({"vec_id": range(20_000), "embedding": list(vectors)}))
+    group = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors), "share": [0] * len(vectors)})
+    *_, ids, (ordered,), rings = neighbours._build_shard(group)
     compared, scan = [], neighbours._TreeWalk._scan
 
     def counting_scan(walk, asking, start, end):

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from fanpulse.llm.packing import DEFAULT_COSTS, pack_documents, pack_lengths
+from fanpulse.llm.packing import DEFAULT_COSTS, fill_sequences, pack_documents, pack_lengths
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids
 from tests.support import tuples
 
@@ -52,3 +52,9 @@ def test_many_shares_place_every_token_once_whatever_the_layout(spark, as_if_lar
 def test_every_text_gets_room_for_its_tokens_and_an_end(spark):
     placed = pack_documents(documents(spark, ODD_TEXTS)).groupBy("doc_id").sum("n_tokens")
     assert tuples(placed) == [(n, len(library_ids(text)) + 1) for n, text in enumerate(ODD_TEXTS)]
+
+
+def test_sequences_hold_their_pieces_in_order_and_are_padded(spark):
+    tokens = spark.createDataFrame([(1, [1, 2, 3, 4, 5, 6]), (2, [7, 8])], "doc_id long, ids array<int>")
+    filled = fill_sequences(pack_lengths(lengths(spark, [(1, 6), (2, 2)]), {4: 4, 5: 5}), tokens, pad_id=-1)
+    assert tuples(filled) == [(0, [1, 2, 3, 4, 5], [1], [5]), (1, [7, 8, 6, -1], [2, 1], [2, 1])]

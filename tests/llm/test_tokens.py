@@ -1,4 +1,4 @@
-"""Cached encoding and spliced counts equal what the tokenizers library gives for whole texts."""
+"""Cached encoding and spliced counts equal what the libraries give for whole texts."""
 
 import random
 from pathlib import Path
@@ -18,8 +18,8 @@ FRAGMENTS = [
 ]
 
 
-def definition() -> str:
-    return Path(tokenizer_file()).read_text()
+def definition() -> bytes:
+    return Path(tokenizer_file()).read_bytes()
 
 
 @settings(max_examples=400, deadline=None)
@@ -39,7 +39,7 @@ def test_a_cache_that_overflows_all_the_time_stays_right():
         assert encoder.encode([text.encode()])[0].tolist() == library_ids(text)
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_spliced_counts_equal_whole_counts(spark, as_if_large, name):
     draw = random.Random(1)
     texts = [text and text[:3_000] for text in ODD_TEXTS] + ["a" + " " * 900 + "b", "x" + "=" * 1_500]
