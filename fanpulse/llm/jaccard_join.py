@@ -181,7 +181,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     no_classes = members.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
     links = _links(_pairs_across_classes(_undecided(candidates, no_classes, docs, scheme), scheme), docs, scheme)
     ordered = {"doc_id": F.least("doc_id", "other_id"), "other_id": F.greatest("doc_id", "other_id")}
-    return SimilarPairs(links.withColumns(ordered), members)
+    return SimilarPairs(links.withColumns(ordered).distinct(), members)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
