@@ -19,6 +19,8 @@ from fanpulse.scratch import scratch_path
 
 # Arrays made from this much text stay in the processor's cache.
 BATCH_BYTES = 1 << 19
+# Spark's own default of 64 MiB is held several times over per task, outside the heap and in Python.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 Columns = Sequence[Sequence]
 
 
@@ -60,9 +62,11 @@ def as_rows(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and Arrow transfers small unless the session sets their size."""
     _ship(spark.sparkContext.applicationId)
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
 
 @cache
@@ -82,7 +86,7 @@ def _ship(application_id: str) -> None:
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
