@@ -17,12 +17,12 @@ LINKS_PER_GROUP = 1_000_000
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """`doc_id` and `component_id` for each document that is connected to a smaller one by the two-column `links`.
 
-    Each round deals the links into groups of bounded size, replaces each group by stars around its local minima,
-    and lets every link skip to its target's own target. Links never multiply, and chains halve in every round.
+    Each pass deals the links into groups of bounded size, replaces each group by stars around its local minima,
+    and lets every link skip to its target's own target. Links never multiply, and chains halve in every pass.
     They are dealt by their larger end, so the centre of a huge component draws no crowd.
     """
     links, count = links.toDF("doc_id", "component_id"), links.count()
-    # Any end may be a hub at first. After one round, a document has at most one link per group.
+    # Any end may be a hub at first. After one pass, a document has at most one link per group.
     dealt_by = ["doc_id", "component_id"]
     while count:
         groups = math.ceil(count / LINKS_PER_GROUP)

@@ -29,7 +29,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, mi
 
     Words are runs of ASCII letters and digits and of other than ASCII characters, with A-Z in lower case. A run of
     an item's words is cut if it has `min_words` words, or the share `min_coverage` of that item's. Items without
-    words or id match nothing. Texts without a hit, null ones too, are returned as they are.
+    words or id match nothing. Texts without a hit, null ones too, are returned as they are. Runs are judged on the
+    input, not on what is left of it.
 
     Three columns are added, replacing any of the same names: `n_words` of the input, `n_hit` for those cut, and
     `item_ids`, the ids of the items found, as sorted strings.

@@ -9,6 +9,8 @@ sizes, and a pair meets in the band of its smaller set.
 There are more parts than that argument needs. Each set spends its spare signatures on ignoring those that most
 documents hold, which keeps boilerplate from making candidates. No link is lost by it: all sets rank signatures
 alike, so the rarest one that two similar sets share is kept by both.
+
+The documents that hold a key are called its circle below.
 """
 
 import math
