@@ -9,6 +9,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,12 @@ from fanpulse.operators.skew import broadcast_if_few
 
 MAGIC = b"TOKENS01"
 SUFFIX = ".tokens"
-# The magic, the first doc_id, and the numbers of documents and of ids.
-SHARD_HEADER = struct.Struct(">8sqqq")
+# What follows the magic.
+HEADER_FIELDS = ("first_doc_id", "last_doc_id", "n_docs", "n_ids")
+SHARD_HEADER = struct.Struct(f">{len(MAGIC)}s{len(HEADER_FIELDS)}q")
 # Writing needs little other memory, so its token cache may take 160 MiB.
 CACHE_SLOT_BITS = 22
-INDEX = "file string, first_doc_id long, n_docs long, n_ids long, start long"
+INDEX = "file string, first_doc_id long, last_doc_id long, n_docs long, n_ids long, start long"
 
 
 def write_token_shards(
@@ -44,15 +46,18 @@ def write_token_shards(
     if not 0 <= end_id < 1 << 24:
         raise ValueError("end_id must be a token id")
     spark = docs.sparkSession
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_id_ranges(texts(docs)).sortWithinPartitions("doc_id", "text")
     fill = partial(_fill_shards, broadcast_tokenizer(spark, tokenizer_path), end_id, shard_ids)
     write_binary_files(map_partitions(ordered, fill, "content binary"), f"{path}/shards", SUFFIX)
 
-    fields = (_header_field(number).alias(name) for number, name in enumerate(("first_doc_id", "n_docs", "n_ids")))
+    fields = (_header_field(number).alias(name) for number, name in enumerate(HEADER_FIELDS))
     shards = _shard_files(spark, path).select("file", *fields)
     # The window runs over one narrow row per file.
-    start = F.sum("n_ids").over(Window.orderBy("first_doc_id", "file")) - F.col("n_ids")
-    shards.withColumn("start", start).write.parquet(f"{path}/index")
+    in_order = Window.orderBy("first_doc_id", "last_doc_id", "file")
+    overlaps = F.lag("last_doc_id").over(in_order) > F.col("first_doc_id")
+    start = F.sum("n_ids").over(in_order) - F.col("n_ids")
+    refusal = F.raise_error("the documents moved between partitions while they were written; save them first")
+    shards.withColumn("start", F.when(overlaps, refusal).otherwise(start)).write.parquet(f"{path}/index")
 
 
 def read_token_shards(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -71,6 +76,15 @@ def read_token_shards(spark: SparkSession, path: str, with_ids: bool = True) ->
     return placed.withColumn("start", F.col("shard_start") + F.col("start")).drop("file", "shard_start")
 
 
+def _in_id_ranges(docs: DataFrame) -> DataFrame:
+    """The documents in partitions whose ids do not interleave. A table that is stored so is spared the shuffle."""
+    ends = docs.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    held = sorted(ends.select("first", "last").collect())
+    is_spread = len(held) >= docs.sparkSession.sparkContext.defaultParallelism
+    is_ordered = all(earlier["last"] < later["first"] for earlier, later in pairwise(held))
+    return docs if is_spread and is_ordered else docs.repartitionByRange("doc_id")
+
+
 def _shard_files(spark: SparkSession, path: str) -> DataFrame:
     return read_binary_files(spark, f"{path}/shards", f"*{SUFFIX}")
 
@@ -96,12 +110,13 @@ def _fill_shards(
 
 
 def _shard(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
-    head = SHARD_HEADER.pack(MAGIC, doc_ids[0], len(doc_ids), len(ids)) + np.array([doc_ids, lengths], ">i8").tobytes()
+    head = SHARD_HEADER.pack(MAGIC, doc_ids[0], doc_ids[-1], len(doc_ids), len(ids))
+    head += np.array([doc_ids, lengths], ">i8").tobytes()
     return b"".join([head, CHECKSUM.pack(zlib.crc32(head)), *encode_blocks(ids), LAST_BYTE])
 
 
 def _read_shard(name: str, content: bytes, with_ids: bool) -> Columns:
-    magic, _, n_docs, n_ids = SHARD_HEADER.unpack_from(content)
+    magic, _, _, n_docs, n_ids = SHARD_HEADER.unpack_from(content)
     head = content[: SHARD_HEADER.size + 16 * n_docs]
     if magic != MAGIC or not content.startswith(CHECKSUM.pack(zlib.crc32(head)), len(head)):
         raise CorruptBlock(f"the head of {name} does not match its checksum")

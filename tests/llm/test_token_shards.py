@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from fanpulse.llm import range_coder
+from fanpulse.llm import range_coder, token_shards
 from fanpulse.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks, split_blocks
 from fanpulse.llm.token_shards import read_token_shards, write_token_shards
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, library_ids, with_repeated_row
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 DRAW = np.random.default_rng(0)
 STREAMS = {
@@ -77,6 +77,15 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, as_if_large, tmp_p
     assert tuples(read_token_shards(spark, path)) == expected
 
 
+@pytest.mark.parametrize(("doc_id", "shuffles"), [("-id", False), ("id * 37 % 1000", True)])
+def test_only_documents_whose_ids_interleave_are_shuffled(spark, tmp_path, doc_id, shuffles):
+    docs = spark.range(1_000).selectExpr(f"{doc_id} as doc_id", "'word' as text")
+    assert ("Exchange" in physical_plan(token_shards._in_id_ranges(docs))) == shuffles
+    write_token_shards(docs, str(tmp_path / "out"))
+    starts = tuples(read_token_shards(spark, str(tmp_path / "out")), "doc_id", "start")
+    assert [start for _, start in starts] == list(range(0, 2_000, 2))
+
+
 def test_a_damaged_shard_fails_the_job(spark, tmp_path):
     write_token_shards(documents(spark, ["some words"]), str(tmp_path / "out"), end_id=70_000)
     assert tuples(read_token_shards(spark, str(tmp_path / "out")), "ids") == [([*library_ids("some words"), 70_000],)]
