@@ -22,10 +22,10 @@ from fanpulse.llm.arrays import distinct, run_starts, scramble
 from fanpulse.llm.tasks import Columns, map_groups, map_partitions
 from fanpulse.operators.skew import PIECES_PER_PARTITION, shuffle_width
 
-BLOCK_POSTINGS = 1 << 19
-BUCKET_POSTINGS = 1 << 20
+BLOCK_POSTINGS = 1 << 18
+BUCKET_POSTINGS = 1 << 19
 CROWD = 16
-# Keys are told apart by their bucket and this many bits. As buckets are of bounded size, about one posting in a
+# Keys are told apart by their bucket and this many bits. As buckets are of bounded size, under one posting in a
 # million meets a stranger at any scale. That costs a check and never loses a match.
 KEY_BITS = 40
 

@@ -33,6 +33,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in _small_batches(batch)):
             yield from _table(columns, output).to_batches()
+        # The worker lives on for other tasks.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
