@@ -34,6 +34,10 @@ class LiveTable:
                 # The table's session comes first, because the batch's own has adaptive execution switched off.
                 self.merge(no_rows(self.parts.spark, changed.schema).union(changed), load)
 
+    def settle(self) -> None:
+        """Rewrite the files with the folded rows alone. This reads the whole table, so run it while the job rests."""
+        self.parts.rewrite(self.parts.contents().partitions(), self.read())
+
     def existing(self) -> Self:
         """This table, for jobs in which a mistyped path must not pass for an empty one."""
         self.parts.existing()

@@ -108,6 +108,10 @@ def test_a_late_row_joins_two_sessions_across_midnight(spark, tmp_path):
         ("ana", at(midnight - 1_800), at(midnight + 1_800), 3, 1),
         ("ana", at(midnight + 3_601), at(midnight + 3_601), 1, 0),
     ]
+    folded = tuples(table.read())
+    table.settle()
+    assert tuples(table.parts.read()) == folded
+    assert table.parts.has(Load("stream", 1))
 
 
 def test_a_retweet_may_arrive_before_its_original(spark, tmp_path):
