@@ -9,9 +9,10 @@
    its occurrences then fail alike, so matching the failed windows with each other makes the result exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -72,26 +73,40 @@ class Winnowing:
 
     def extend(self, pairs: pa.RecordBatch) -> Columns:
         """The matches that the seeds of each pair of blocks grow into, and the windows that they fail to cover."""
-        return as_columns(finding for pair in as_rows(pairs) for finding in self._extend_pair(*pair))
-
-    def _extend_pair(self, doc_id, block, excerpt, source_id, source_block, source_excerpt, seeds) -> Iterator[tuple]:
-        own, theirs = excerpt.split(), source_excerpt.split()
-        base, source_base = self._excerpt_start(block), self._excerpt_start(source_block)
-        matches, failed = {}, set()
-        for position, source_position, has_rivals in sorted(map(tuple, seeds)):
-            at = position - base
-            shift = source_position - source_base - at
+        blocks = groupby(as_rows(pairs), key=lambda pair: pair[:3])
+        findings = (self._extend_block(*own, (row[3:] for row in rows)) for own, rows in blocks)
+        return as_columns(chain.from_iterable(findings))
+
+    def _extend_block(self, doc_id: int, block: int, excerpt: bytes, sources: Iterable[tuple]) -> Iterator[tuple]:
+        own, base = excerpt.split(), self._excerpt_start(block)
+        failed, matched, is_removed = set(), set(), bytearray(len(own))
+        for source_id, source_block, source_excerpt, seeds in sources:
+            source_base = self._excerpt_start(source_block)
+            local_seeds = [(here - base, there - source_base, has_rivals) for here, there, has_rivals in seeds]
+            for start, end, shift in self._extend_seeds(own, source_excerpt.split(), local_seeds, failed):
+                if source_id < doc_id:
+                    matched.update(range(start, end - self.min_words + 1))
+                    is_removed[start:end] = b"\1" * (end - start)
+                    yield doc_id, base + start, base + end, source_id, source_base + start + shift, None
+        for start in failed - matched:
+            end = start + self.min_words
+            digest = xxhash.xxh3_128_digest(b" ".join(own[start:end]))
+            # A window with no word left to lose gets no end. It can only be the source of others.
+            yield doc_id, base + start, None if all(is_removed[start:end]) else base + end, None, None, digest
+
+    def _extend_seeds(self, own: list, theirs: list, seeds: list, failed: set[int]) -> Iterator[tuple[int, int, int]]:
+        """The start, end and shift of each match that is long enough. Adds the windows that failed to `failed`."""
+        matches = {}
+        for at, source_at, has_rivals in sorted(seeds):
+            shift = source_at - at
             start, end = matches.get(shift, (0, 0))
             if end <= at:
                 start, end = matches[shift] = _grow(own, theirs, at, shift)
-                if end - start >= self.min_words and source_id < doc_id:
-                    yield doc_id, base + start, base + end, source_id, source_base + start + shift, None
+                if end - start >= self.min_words:
+                    yield start, end, shift
             if has_rivals and not start + self.reach <= at <= end - self.min_words:
                 around = range(max(at - self.reach, 0), min(at, len(own) - self.min_words) + 1)
                 failed.update(window for window in around if not start <= window <= end - self.min_words)
-        for window in failed:
-            digest = xxhash.xxh3_128_digest(b" ".join(own[window : window + self.min_words]))
-            yield doc_id, base + window, base + window + self.min_words, None, None, digest
 
     def _excerpt_start(self, block: int) -> int:
         return max(block * BLOCK_WORDS - self.reach, 0)
@@ -149,7 +164,7 @@ def _matches(docs: DataFrame, min_words: int) -> DataFrame:
     findings = materialize(map_batches(loaded, scheme.extend, FINDINGS))
 
     failed = findings.where(F.col("failed_window").isNotNull()).select("doc_id", "start", "end", "failed_window")
-    late = _with_first(failed, "failed_window", "start", "source_start").where("source_id < doc_id")
+    late = _with_first(failed, "failed_window", "start", "source_start").where("source_id < doc_id and `end` > start")
     return findings.where(F.col("source_id").isNotNull()).unionByName(late).drop("failed_window")
 
 
