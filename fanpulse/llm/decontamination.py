@@ -1,27 +1,30 @@
 """Finding and removing passages of benchmark items in training documents.
 
-The items become a suffix automaton, through which every document's words are streamed once. Documents are never
-shuffled for that. A benchmark too large for one automaton is cut into several, each with a pass of its own.
+The items become a suffix automaton, through which every document's words are streamed once, and what it finds is cut
+out in the same pass, without a shuffle. A benchmark too large for one automaton is cut into several. Each further
+one takes a pass of its own beforehand, and only their hits are joined to the documents.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fanpulse.llm.documents import identified, saved_lookup, texts, unused_name, valid_text
 from fanpulse.llm.suffix_automaton import Item, SuffixAutomaton
-from fanpulse.llm.tasks import Columns, as_columns, as_rows, map_batches
-from fanpulse.llm.words import ALPHANUMERIC_WORDS, cut_spans
+from fanpulse.llm.tasks import Columns, as_columns, as_rows, map_batches, prepare_session
+from fanpulse.llm.words import ALPHANUMERIC_WORDS
 from fanpulse.scratch import materialize
 
 # An automaton takes about half a kilobyte per word.
 AUTOMATON_WORDS = 250_000
-HITS = "doc_id long, spans array<struct<start: int, end: int>>, item_ids array<string>"
+HITS = "spans array<struct<start: int, end: int>>, item_ids array<string>"
+CUT = pa.struct({"rest": pa.binary(), "n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string())})
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, min_coverage: float = 1.0) -> DataFrame:
@@ -37,26 +40,53 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = 10, mi
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    passes = []
-    for items in _item_groups(benchmark, min_words, min_coverage):
-        automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(items))
-        passes.append(materialize(map_batches(texts(docs), partial(_search, automaton), HITS)))
-        automaton.unpersist()
-
+    prepare_session(docs.sparkSession)
+    groups = _item_groups(benchmark, min_words, min_coverage)
+    automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(next(groups)))
     hits, cut = unused_name(docs, "hits"), unused_name(docs, "cut")
-    spans, item_ids = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("spans", "item_ids"))
-    per_document = reduce(DataFrame.union, passes).groupBy("doc_id").agg(F.struct(spans, item_ids).alias(hits))
-    joined = identified(docs).join(saved_lookup(per_document, 2 * F.octet_length(F.to_json(hits))), "doc_id", "left")
+    judged = _with_hits(identified(docs), groups, hits).withColumn(cut, _search_and_cut(automaton, F.col(hits)))
     outcome = {
         "text": F.coalesce(F.col(cut)["rest"].cast("string"), "text"),
         "n_words": F.col(cut)["n_words"],
-        "n_hit": F.col(cut)["n_removed"],
-        "item_ids": F.coalesce(F.sort_array(F.col(hits)["item_ids"]), F.array()),
+        "n_hit": F.col(cut)["n_hit"],
+        "item_ids": F.sort_array(F.col(cut)["item_ids"]),
     }
-    judged = joined.withColumn(cut, cut_spans(F.col(hits)["spans"], ALPHANUMERIC_WORDS))
     return judged.withColumns(outcome).drop(hits, cut)
 
 
+def _with_hits(docs: DataFrame, groups: Iterable[list[Item]], name: str) -> DataFrame:
+    """Add a struct of the `HITS` of these groups of items, which is null if there are none."""
+    passes = []
+    for items in groups:
+        automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(items))
+        passes.append(materialize(map_batches(texts(docs), partial(_search, automaton), f"doc_id long, {HITS}")))
+        automaton.unpersist()
+    if not passes:
+        return docs.withColumn(name, F.lit(None).cast(f"struct<{HITS}>"))
+    merged = (F.array_distinct(F.flatten(F.collect_list(field))).alias(field) for field in ("spans", "item_ids"))
+    per_document = reduce(DataFrame.union, passes).groupBy("doc_id").agg(F.struct(*merged).alias(name))
+    return docs.join(saved_lookup(per_document, 2 * F.octet_length(F.to_json(name))), "doc_id", "left")
+
+
+def _search_and_cut(automaton: Broadcast, known_hits: Column) -> Column:
+    """A `CUT` struct for the automaton's hits and those already known. Its `rest` is null if nothing is cut."""
+
+    def outcome(text: bytes, known: dict | None) -> tuple:
+        words = ALPHANUMERIC_WORDS.split(text)
+        spans, item_ids = automaton.value.search(words)
+        if known:
+            spans = [*spans, *((span["start"], span["end"]) for span in known["spans"])]
+            item_ids = {*item_ids, *known["item_ids"]}
+        return (*ALPHANUMERIC_WORDS.cut(text, spans), list(item_ids)) if spans else (None, len(words), 0, [])
+
+    @F.arrow_udf(from_arrow_type(CUT))
+    def cut(text: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array([outcome(one.as_py(), its.as_py()) for one, its in zip(text, known)], CUT)
+
+    # Otherwise Spark would run it again, in a second worker, for a filter on its result.
+    return cut.asNondeterministic()(valid_text().cast("binary"), known_hits)
+
+
 def _item_groups(benchmark: DataFrame, min_words: int, min_coverage: float) -> Iterator[list[Item]]:
     """The normalised items in groups of about `AUTOMATON_WORDS` words. A longer item is cut into overlapping parts."""
     rows = benchmark.select(F.col("item_id").cast("string"), valid_text().cast("binary").alias("text")).dropna()

@@ -29,6 +29,11 @@ def with_repeated_row(rows: DataFrame, condition: str) -> DataFrame:
     return rows.union(rows.where(condition))
 
 
+def moves_rows(result: DataFrame) -> bool:
+    """Whether the plan holds a shuffle or a broadcast join."""
+    return "Exchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def invented_words(draw: random.Random, count: int, vocabulary: int = 5_000) -> list[str]:
     """Random words of different lengths."""
     return [f"w{number}" + "o" * (number % 11) for number in draw.choices(range(vocabulary), k=count)]

@@ -5,11 +5,12 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fanpulse.llm import decontamination
 from fanpulse.llm.decontamination import decontaminate
 from fanpulse.llm.suffix_automaton import Item, SuffixAutomaton
-from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, with_repeated_row
+from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, moves_rows, with_repeated_row
 from tests.support import tuples
 
 FEW_WORDS = st.sampled_from([b"a", b"b", b"c"])
@@ -65,3 +66,10 @@ def test_a_span_goes_for_its_length_or_for_its_coverage(spark):
     cut = decontaminate(docs, items, min_words=4, min_coverage=0.5)
     assert [text for _, text in tuples(cut, "doc_id", "text")] == ["Keep: This", "b c d", "so it is", "s r q p", None]
     assert set(tuples(cut, "hits", "Cut")) == {("mine", "mine")}
+
+
+def test_one_automaton_cuts_each_text_where_it_lies(spark):
+    docs = documents(spark, ["so a b c", "x y z too"]).withColumn("doc_id", F.col("doc_id") * 0)
+    cut = decontaminate(docs, benchmark(spark, [(1, "a b c")]))
+    assert tuples(cut, "text", "n_hit", "item_ids") == [("so ", 3, ["1"]), ("x y z too", 0, [])]
+    assert not moves_rows(cut)
