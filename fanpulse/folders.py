@@ -25,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._root).isDirectory()
 
@@ -94,3 +97,9 @@ class Folder:
             raise FileExistsError(self.uri())
         self.create()
         self._fs.deleteOnExit(self._root)
+
+    def remove_temporary(self) -> None:
+        """Remove a folder of `create_temporary` ahead of time. Any other is refused."""
+        if not self._fs.cancelDeleteOnExit(self._root):
+            raise PermissionError(f"{self.uri()} is no temporary folder of this application")
+        self._fs.delete(self._root, True)

@@ -6,6 +6,7 @@ table is read column by column and has a known size, so Spark can choose the joi
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -44,17 +45,39 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measuring(rows)[0]
 
 
 def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate aggregates of the rows in the same pass."""
+    return _save(rows, scratch_path(rows.sparkSession, "rows"), measures)
+
+
+def _save(rows: DataFrame, path: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
     observation = Observation()
-    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return saved, observation.get
+    if measures:
+        rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if measures else {}
+
+
+class Generations:
+    """The tables that a loop saves. Only the newest `keep` stay readable, so more passes take no more space."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: deque[Folder] = deque()
+
+    def save(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+        """`materialize_measuring`. The oldest table goes only once the new one is complete, which may so read it."""
+        path = scratch_path(rows.sparkSession, "generation")
+        folder = Folder(rows.sparkSession, path)
+        folder.create_temporary()
+        saved = _save(rows, f"{path}/rows", measures)
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove_temporary()
+        return saved
 
 
 @contextmanager
