@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanpulse.llm.abuse_grammar import SEED_WORDS, Grammar, Symbol
-from fanpulse.llm.documents import saved_lookup, texts, without
-from fanpulse.llm.tasks import Columns, map_partitions
+from fanpulse.llm.documents import identified, saved_lookup, texts, valid_text
+from fanpulse.llm.tasks import Columns, map_partitions, prepare_session
 from fanpulse.scratch import materialize, materialize_measuring
 
 # Words, ends of clauses, and quotation marks; a straight one after white space opens a quote.
@@ -66,33 +66,49 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        matcher = _ClauseMatcher(shared.value.insults)
+        matcher = _ClauseMatcher(shared.value)
         for batch in batches:
-            words, clauses, weights, worst = zip(*map(matcher.evidence, batch["text"].to_pylist()))
-            scores = _sigmoid(_features(np.array(weights), np.array(words)) @ shared.value.coefficients)
-            yield batch["doc_id"], scores, words, clauses, weights, worst
+            yield batch["doc_id"], *matcher.judge(batch["text"])
 
     schema = "doc_id long, score double, n_words long, n_clauses long, clause_weight double, worst_clause string"
     return map_partitions(texts(docs, "string"), score, schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, that score below `threshold`."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """The documents, with all their columns, that score below `threshold`.
+
+    Each row is judged by its own text as it is read, so no text is shuffled, however many are rejected.
+    """
+    prepare_session(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = _ClauseMatcher(shared.value)
+        for batch in batches:
+            yield pa.array(matcher.judge(batch)[0])
+
+    return identified(docs).where(score(valid_text()) < threshold)
 
 
 class _ClauseMatcher:
     """Turns words into symbols, and runs the grammar on each clause in which it could find a hit."""
 
-    def __init__(self, insults: Mapping[str, float]):
-        self._grammar = Grammar()
-        self._lexicon = {entry: (Symbol.INSULT, weight) for entry, weight in insults.items()}
+    def __init__(self, model: ToxicityModel):
+        self._grammar, self._coefficients = Grammar(), model.coefficients
+        self._lexicon = {entry: (Symbol.INSULT, weight) for entry, weight in model.insults.items()}
         self._lexicon |= {word: (symbol, 1.0) for symbol, words in SEED_WORDS.items() for word in words.split()}
         self._lexicon |= {mark: (symbol, 1.0) for symbol, marks in MARKS.items() for mark in marks}
         self._symbol = lru_cache(maxsize=1 << 17)(lambda token: int(self._entry(token)[0]))
         self._possible_hit = re.compile(b"[%c%c]" % (Symbol.INSULT, Symbol.VIOLENCE))
 
-    def evidence(self, text: str) -> tuple[int, int, float, str | None]:
+    def judge(self, batch: pa.Array) -> Columns:
+        """Each text's score, its numbers of words and matched clauses, their weight, and the worst of them."""
+        words, clauses, weights, worst = zip(*map(self._evidence, batch.to_pylist()))
+        scores = _sigmoid(_features(np.array(weights), np.array(words)) @ self._coefficients)
+        return scores, words, clauses, weights, worst
+
+    def _evidence(self, text: str) -> tuple[int, int, float, str | None]:
         tokens = TOKEN.findall(f" {text.lower()}".replace("’", "'").replace('\n"', '\n "'))
         symbols = bytes(map(self._symbol, tokens)) + bytes([Symbol.CLAUSE_END])
         clauses, end = {}, 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.llm.queries import read_corpus_table, toxicity_scores
 from fanpulse.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, documents, invented_words, with_repeated_row
+from tests.llm.corpus import ODD_TEXTS, documents, invented_words, moves_rows, with_repeated_row
 from tests.support import sample_dir, tuples
 
 TOXIC = [
@@ -73,3 +73,10 @@ def test_held_out_documents_are_told_apart(spark):
     caught, missed, accused = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     # Six of the 97 toxic labels are on texts that have been garbled until no insult is left in them.
     assert caught > 9 * missed and caught > 19 * accused
+
+
+def test_each_row_is_judged_where_it_lies_by_its_own_text(spark):
+    docs = documents(spark, ["You moron", "Thank you", None]).withColumn("doc_id", F.col("doc_id") * 0)
+    kept = drop_toxic(docs, ToxicityModel())
+    assert set(tuples(kept, "text")) == {("Thank you",), (None,)} and kept.columns == docs.columns
+    assert not moves_rows(kept)
