@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.llm.tasks import Columns, map_groups
 from fanpulse.operators.skew import skew_join
-from fanpulse.scratch import materialize, materialize_measuring
+from fanpulse.scratch import Generations
 
 LINKS_PER_GROUP = 1_000_000
 
@@ -24,10 +24,11 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     links, count = links.toDF("doc_id", "component_id"), links.count()
     # Any end may be a hub at first. After one pass, a document has at most one link per group.
     dealt_by = ["doc_id", "component_id"]
+    tables = Generations()
     while count:
         groups = math.ceil(count / LINKS_PER_GROUP)
         dealt = links.withColumn("group", F.pmod(F.xxhash64(*dealt_by), F.lit(groups)))
-        stars = materialize(map_groups(dealt, ["group"], _stars, "doc_id long, component_id long"))
+        stars, _ = tables.save(map_groups(dealt, ["group"], _stars, "doc_id long, component_id long"))
         if groups == 1:
             return stars
         onward = stars.groupBy("doc_id").agg(F.min("component_id").alias("next")).toDF("component_id", "next")
@@ -35,7 +36,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         merged = skipped.groupBy("doc_id").agg(
             F.collect_set(F.coalesce("next", "component_id")).alias("targets"), F.count("next").alias("moves")
         )
-        merged, measured = materialize_measuring(
+        merged, measured = tables.save(
             merged, links=F.sum(F.size("targets")), documents=F.count("*"), moves=F.sum("moves")
         )
         links, count = merged.select("doc_id", F.explode("targets").alias("component_id")), measured["links"]

@@ -206,10 +206,10 @@ def _candidates(docs: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame
         members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative")),
         shingles=F.sum("n_shingles"),
     )
-    docs = without(docs, members.where("doc_id != representative"))
+    representatives = without(docs, members.where("doc_id != representative"))
 
     signatures = SIGNATURES_PER_SHINGLE * (measured["shingles"] or 0)
-    held = _ranked(shared_keys(docs, scheme.sign, signatures, _circles, CIRCLES))
+    held = _ranked(shared_keys(representatives, scheme.sign, signatures, _circles, CIRCLES))
     rarest = held.where(F.col("reached") > F.shiftright("note", 1)).drop("note", "reached")
     candidates = materialize(rarest.join(members.select("doc_id", "n_shingles").distinct(), "doc_id"))
     involved = docs.join(saved_lookup(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
