@@ -138,17 +138,29 @@ class Table:
         self._spread_by, self._day = spread_by, day
         self._folder = Folder(spark, self.path)
         self._last_read: Contents | None = None
+        self._last_seen: str | None = None
 
     def contents(self, version: int | None = None) -> Contents:
         """The current version, or an earlier one."""
-        latest = self._folder.find_last(PUBLISHED if version is None else f"{version:010d}-{{add,edit}}")
-        if latest is None:
+        name = self._newest() if version is None else self._published(version)
+        if name is None:
             return Contents()
-        return Contents(**json.loads(self._folder.read_text(f"{latest}/{CONTENTS_FILE}")))
+        return Contents(**json.loads(self._folder.read_text(f"{name}/{CONTENTS_FILE}")))
+
+    def _newest(self) -> str | None:
+        """The folder of the current version. The history is listed once; later versions are looked up by number."""
+        if self._last_seen is None or not self._folder.holds(self._last_seen):
+            self._last_seen = self._folder.find_last(PUBLISHED)
+        while self._last_seen and (following := self._published(_version(self._last_seen) + 1)):
+            self._last_seen = following
+        return self._last_seen
+
+    def _published(self, version: int) -> str | None:
+        return next(filter(self._folder.holds, (f"{version:010d}-{kind}" for kind in ("add", "edit"))), None)
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self._folder.find_last(PUBLISHED) is not None
+        return self._newest() is not None
 
     def existing(self) -> Self:
         """This table, for jobs in which a mistyped path must not pass for an empty table."""
@@ -249,5 +261,5 @@ class Table:
         if self.contents().version != kept.version:
             raise RuntimeError(f"another job changed {self.path} during this write; nothing was published")
         self._folder.rename(pending, name)
-        self._last_read = None
+        self._last_read, self._last_seen = None, name
         log.info("wrote %d rows to %s/%s", written.get["rows"], self.path, name)

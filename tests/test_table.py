@@ -164,3 +164,14 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert scratch.shared_folder(named) == "hdfs:///shared"
+
+
+def test_an_open_table_follows_another_writer_without_listing_its_history(spark, tmp_path, monkeypatch):
+    writer, reader = (Table(spark, str(tmp_path / "table"), "id bigint") for _ in range(2))
+    writer.append(spark.range(1))
+    assert reader.contents().version == 1
+    monkeypatch.setattr("fanpulse.folders.Folder.find_last", lambda *_: pytest.fail("the history was listed"))
+    writer.replace(spark.range(5, 6))
+    writer.append(spark.range(7, 8))
+    assert tuples(reader.read()) == [(5,), (7,)]
+    assert (reader.contents().version, reader.contents(2).version) == (3, 2)
