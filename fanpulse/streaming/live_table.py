@@ -6,7 +6,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from fanpulse.scratch import cached
 from fanpulse.sources.table import Load, Table, no_rows
 
 
@@ -28,11 +27,12 @@ class LiveTable:
 
     def merge_stateful(self, changed: DataFrame, load: Load) -> None:
         """`merge` for a batch that comes out of Spark's state store."""
-        # Spark commits a batch's state only if the batch is computed in full, so even a replayed batch is.
-        with cached(changed):
-            if changed.count():
-                # The table's session comes first, because the batch's own has adaptive execution switched off.
-                self.merge(no_rows(self.parts.spark, changed.schema).union(changed), load)
+        if self.parts.has(load):
+            # Spark commits a batch's state only if the batch is computed in full, so even a replayed batch is.
+            changed.write.format("noop").mode("append").save()
+        else:
+            # The table's session comes first, because the batch's own has adaptive execution switched off.
+            self.merge(no_rows(self.parts.spark, changed.schema).union(changed), load)
 
     def settle(self) -> None:
         """Rewrite the files with the folded rows alone. This reads the whole table, so run it while the job rests."""
