@@ -30,11 +30,9 @@ def match_buzz(matches: DataFrame, tweets: DataFrame) -> DataFrame:
     """
     tagged = matches.select(*MATCH_KEY, *(team_tag(side).alias(f"{side}_tag") for side in SIDES))
     playing = tagged.select("match_date", F.explode(F.array("home_tag", "away_tag")).alias("tag")).distinct()
-    mentions = (
-        having(tweets, "date_only")
-        .select(F.col("date_only").alias("match_date"), "store_id", "user_handle", tag_set("hashtags").alias("tags"))
-        .withColumn("tag", F.explode_outer("tags"))
-    )
+    tags = F.explode_outer(tag_set("hashtags")).alias("tag")
+    dated = having(tweets, "date_only")
+    mentions = dated.select(F.col("date_only").alias("match_date"), "store_id", "user_handle", tags)
     mentions = materialize(skew_join(having(mentions, "tag"), playing, TEAM_DAY, "left_semi"))
 
     totals = mentions.groupBy(*TEAM_DAY).agg(figure("tweets"), figure("users"))
@@ -60,11 +58,14 @@ def _shared_audience(mentions: DataFrame, fixtures: DataFrame) -> DataFrame:
         F.when(home_is_quieter, F.col("home_tag")).otherwise(F.col("away_tag")).alias("tag"),
         F.when(home_is_quieter, F.col("away_tag")).otherwise(F.col("home_tag")).alias("rival"),
     )
-    rival_users = mentions.groupBy("match_date", F.col("tag").alias("rival"), "user_handle").count()
+    of_rivals = mentions.withColumnRenamed("tag", "rival")
+    rival_tweets = of_rivals.select("rival", "store_id", F.lit(True).alias("tags_rival"))
+    rival_users = of_rivals.groupBy("match_date", "rival", "user_handle").count()
     return (
         skew_join(mentions, rivalries, TEAM_DAY)
+        .join(rival_tweets, ["rival", "store_id"], "left")
         .groupBy(*MATCH_KEY, "rival", "user_handle")
-        .agg(F.count_if(F.array_contains("tags", F.col("rival"))).alias("with_both"))
+        .agg(F.count("tags_rival").alias("with_both"))
         .join(rival_users, ["match_date", "rival", "user_handle"], "left")
         .groupBy(*MATCH_KEY)
         .agg(F.sum("with_both").alias("shared_tweets"), F.count("count").alias("shared_users"))
