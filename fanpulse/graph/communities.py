@@ -14,7 +14,7 @@ from fanpulse.functions.labels import total
 from fanpulse.graph.steps import Network, both_ways, final_labels, is_loop, named_groups
 from fanpulse.operators.hashtags import tag_links
 from fanpulse.operators.skew import skew_join
-from fanpulse.scratch import materialize_measuring
+from fanpulse.scratch import Generations, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +58,10 @@ def _merge_by_levels(network: Network, nodes: DataFrame, weight: int, modularity
     """
     levels = []
     for resolution, sweeps in chain(FIRST_LEVELS, repeat(LATER_LEVELS)):
-        members = nodes
+        members, tables = nodes, Generations()
         for _ in range(sweeps):
             swept = _sweep(network, members, resolution / weight, may_step_down=F.lit(False))
-            members, measured = materialize_measuring(swept, moved=F.count("gain"))
+            members, measured = tables.save(swept, moved=F.count("gain"))
             if not measured["moved"]:
                 break
         smaller = Network(network.contracted(members).groupBy("node", "target").agg(F.sum("weight").alias("weight")))
@@ -82,9 +82,11 @@ def _refine(network: Network, members: DataFrame, weight: int) -> tuple[DataFram
     """
     exact_sums = {name: total(F.col(name).cast("decimal(28, 6)")) for name in ("hold", "gain")}
     best, best_modularity = members, -math.inf
+    # A division is judged by the sweep after it, and may lose to the one before it.
+    tables = Generations(keep=3)
     for number in count():
         swept = _sweep(network, members, 1 / weight, may_step_down=F.xxhash64(F.lit(number), "node") > 0)
-        swept, measured = materialize_measuring(swept, **exact_sums)
+        swept, measured = tables.save(swept, **exact_sums)
         modularity, promised = float(measured["hold"]) / weight, 2 * float(measured["gain"]) / weight
         if modularity <= best_modularity:
             return best, best_modularity

@@ -17,7 +17,7 @@ from fanpulse.functions.labels import total
 from fanpulse.graph.steps import Network, is_loop
 from fanpulse.operators.retweets import retweet_links
 from fanpulse.operators.skew import HeavyKeys, skew_join
-from fanpulse.scratch import materialize_measuring
+from fanpulse.scratch import Generations, materialize_measuring
 
 # A multiple of the lengths of the commonest cycles, as `_leap` needs.
 STEPS_PER_SAVE = 6
@@ -85,11 +85,13 @@ def _settle(core: Network, damping: float, tolerance: float, path_length: float)
     unsettled = F.count_if(F.col("change") > (1 + F.col("mass") / path_length) * (tolerance / 2))
 
     masses, earlier_change = core.links.where(is_loop()).select("node", F.col("base").alias("mass")), math.inf
+    # A leap reads the last two saves.
+    tables = Generations(keep=2)
     for saves in count(1):
         earlier = masses
         for _ in range(STEPS_PER_SAVE):
             masses = core.send(masses.select("node", "mass")).groupBy(F.col("target").alias("node")).agg(*received)
-        masses, measured = materialize_measuring(masses, unsettled=unsettled, change=total("change"))
+        masses, measured = tables.save(masses, unsettled=unsettled, change=total("change"))
         if not measured["unsettled"]:
             return masses
         if saves in LEAP_AFTER_SAVES:

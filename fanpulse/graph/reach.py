@@ -10,7 +10,7 @@ from fanpulse.functions.ordering import leader
 from fanpulse.operators.retweets import retweet_links
 from fanpulse.operators.selection import having
 from fanpulse.operators.skew import HeavyKeys, skew_join
-from fanpulse.scratch import materialize, materialize_measuring
+from fanpulse.scratch import Generations, materialize
 
 HOPS_PER_PRUNING = 16
 
@@ -24,18 +24,20 @@ def earliest_arrivals(links: DataFrame, origin: str | None) -> DataFrame:
     """
     receiver, arrival = F.col("target").alias("node"), F.min("time").alias("reached_ts")
     frontier = links.where(F.col("node") == F.lit(origin)).groupBy(receiver).agg(arrival)
-    hubs, links = HeavyKeys(links, ["node"]), _by_sender(links.where(F.col("target") != F.lit(origin)))
+    link_tables, frontier_tables = Generations(), Generations(keep=HOPS_PER_PRUNING)
+    hubs, links = HeavyKeys(links, ["node"]), _by_sender(links.where(F.col("target") != F.lit(origin)), link_tables)
     settled, recent = [], []
     for hops in count(1):
         numbered = frontier.withColumn("hops", F.lit(hops).cast("long"))
-        frontier, ends = materialize_measuring(numbered, first=F.min("node"), last=F.max("node"))
+        frontier, ends = frontier_tables.save(numbered, first=F.min("node"), last=F.max("node"))
         recent.append(frontier)
         if ends["first"] is None:
             return _best([*settled, *recent])
         if len(recent) == HOPS_PER_PRUNING:
             settled, recent = [*settled, materialize(_best(recent))], []
             compared = skew_join(links, settled[-1].toDF("target", "known_ts", "hops"), ["target"], "left")
-            links = _by_sender(compared.where("known_ts is null or time < known_ts").select(*links.columns))
+            useful = compared.where("known_ts is null or time < known_ts").select(*links.columns)
+            links = _by_sender(useful, link_tables)
 
         in_range = links.where(F.col("node").between(ends["first"], ends["last"]))
         onward = skew_join(in_range, frontier, ["node"], heavy=hubs)
@@ -46,9 +48,9 @@ def earliest_arrivals(links: DataFrame, origin: str | None) -> DataFrame:
         frontier = compared.where("known_ts is null or reached_ts < known_ts").drop("known_ts")
 
 
-def _by_sender(links: DataFrame) -> DataFrame:
+def _by_sender(links: DataFrame, tables: Generations) -> DataFrame:
     """Save links in the order of their senders, so that a narrow frontier reads few of them."""
-    return materialize(links.repartitionByRange("node", "target").sortWithinPartitions("node"))
+    return tables.save(links.repartitionByRange("node", "target").sortWithinPartitions("node"))[0]
 
 
 def _best(frontiers: list[DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from fanpulse.functions.text import prose, word_keywords
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import having, latest_tweets
 from fanpulse.operators.skew import HeavyKeys, skew_join
-from fanpulse.scratch import cached, materialize, materialize_measuring
+from fanpulse.scratch import Generations, cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -97,13 +97,13 @@ def _telling_words(words: DataFrame, texts: DataFrame, max_share: float) -> Data
 
 def _fit(uses: DataFrame, topics: list[str], tolerance: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """The expected count of each word in each topic, and the chance that each text is about it."""
-    heavy, likelihood = HeavyKeys(uses, ["word_id"]), -math.inf
+    heavy, tables, likelihood = HeavyKeys(uses, ["word_id"]), Generations(), -math.inf
     # A text starts in the topic of one of its words. Unlike a random start, that sets topics apart at any size.
     lot = F.pmod(F.min(F.xxhash64(F.lit(seed), "word_id")), F.lit(len(topics)))
     guesses = ((lot == index).cast("double").alias(topic) for index, topic in enumerate(topics))
     memberships = uses.groupBy("text_id").agg(F.count("*").alias("words"), F.lit(-math.inf).alias("fit"), *guesses)
     for passes in count():
-        counts, sums = materialize_measuring(_word_counts(uses, memberships, topics), fit=F.sum("fit"), n=F.sum("n"))
+        counts, sums = tables.save(_word_counts(uses, memberships, topics), fit=F.sum("fit"), n=F.sum("n"))
         memberships = _memberships(uses, counts, topics, heavy)
         before, likelihood = likelihood, sums["fit"] / sums["n"] if sums["n"] else 0.0
         # The first gains are small because the topics have yet to find their subjects.

@@ -105,14 +105,20 @@ def test_rumour_reach(spark, data_dir):
 
 def test_a_long_chain_does_not_drag_a_settled_network_along(spark, monkeypatch):
     monkeypatch.setattr(reach, "HOPS_PER_PRUNING", 4)
-    saved, save = [], reach._by_sender
-    monkeypatch.setattr(reach, "_by_sender", lambda links: saved.append(save(links)) or saved[-1])
+    sizes, save = [], reach._by_sender
+
+    def counted(links, tables):
+        saved = save(links, tables)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(reach, "_by_sender", counted)
     crowd = [(sender, f"fan{n}", 50) for n in range(2_000) for sender in ("c0", f"fan{(n + 1) % 2_000}")]
     chain = [(f"c{n}", f"c{n + 1}", n) for n in range(10)]
     links = spark.createDataFrame([*crowd, *chain, ("c10", "fan7", 20)], "node string, target string, time int")
     fans = [(f"fan{n}", 20 if n == 7 else 50, 1) for n in range(2_000)]
     assert tuples(reach.earliest_arrivals(links, "c0")) == sorted(fans + [(f"c{n + 1}", n, n + 1) for n in range(10)])
-    assert [links.count() for links in saved] == [4_011, 7, 3]
+    assert sizes == [4_011, 7, 3]
 
 
 def test_cascades_follow_long_chains_and_give_up_on_cycles(spark, as_if_large):
