@@ -3,22 +3,31 @@
 A tweet is too short to mix subjects, so the model is a mixture of unigrams (Nigam and others, 2000): each text
 has one subject, and each subject its own popularity and word frequencies. Expectation-maximisation fits it for all
 languages at once. The vocabulary stays in a table, so it may have any size.
+
+The texts are packed once into blocks of bounded size, which stay on the executors. A pass sends each block the counts
+of its own words and adds up the new counts that come back. So it moves a word once per block, however often it is used.
 """
 
 import logging
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import combinations, count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import percent
 from fanpulse.functions.text import prose, word_keywords
+from fanpulse.llm.arrays import list_column, offsets, run_starts
+from fanpulse.llm.tasks import Columns, map_cogroups, map_groups
 from fanpulse.operators.ranking import top_per_group
 from fanpulse.operators.selection import having, latest_tweets
-from fanpulse.operators.skew import HeavyKeys, skew_join
-from fanpulse.scratch import Generations, cached, materialize
+from fanpulse.scratch import Generations, cached, materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +35,13 @@ SMOOTHING = 0.02
 # A longer text weighs no more than one of this many words, so that a few long ones cannot shape the topics.
 FULL_WEIGHT_WORDS = 10
 TYPICAL_WORDS = 8
-TEXTS_PER_TASK = 1_000_000
+# The texts of a block are of one language, and hold up to about this many words together.
+WORDS_PER_BLOCK = 4_000_000
+BLOCK = ["lang", "block"]
+# Blocks go to tasks by their hash. With more tasks than blocks, few of them have to share one.
+TASKS_PER_BLOCK = 2
+# What a row of counts is about: one word, all words of a language, or its texts.
+WORD, ALL_WORDS, TEXTS = range(3)
 # Two topics are one if the cosine of their word counts reaches this.
 TWIN_SIMILARITY = 0.8
 # The topic of tweets that have no telling word.
@@ -46,15 +61,19 @@ def tweet_topics(
         raise ValueError("there must be at least two topics, and the tolerance must be positive")
     topics = [f"topic_{number}" for number in range(1, topic_count + 1)]
     texts = _distinct_texts(stored)
-    words = texts.select("text_id", "lang", F.explode("words").alias("word"))
-    vocabulary = materialize(_telling_words(words, texts, max_word_share))
-    uses = skew_join(words, vocabulary, ["lang", "word"]).select("text_id", "lang", "word_id")
-    # Once the uses are partitioned by text, a pass shuffles only its sums per word.
-    tasks = max(stored.sparkSession.sparkContext.defaultParallelism, texts.count() // TEXTS_PER_TASK)
-    with cached(uses.repartition(tasks, "text_id").sortWithinPartitions("text_id")) as uses:
-        counts, memberships = _fit(uses, topics, tolerance, seed)
-        likeliest = F.array_position(F.array(*topics), F.greatest(*topics)).alias("found")
-        assigned = materialize(memberships.select("text_id", likeliest))
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("texts"), F.sum(F.size("words")).alias("uses"))
+    sizes, total = materialize_measuring(sizes, uses=F.sum("uses"))
+    vocabulary = materialize(_vocabulary(texts, sizes, max_word_share))
+
+    uses = total["uses"] or 1
+    block_count = max(stored.sparkSession.sparkContext.defaultParallelism, math.ceil(uses / WORDS_PER_BLOCK))
+    shares = sizes.select("lang", F.ceil(F.col("uses") / uses * block_count).cast("int").alias("blocks"))
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartition(block_count * TASKS_PER_BLOCK, *BLOCK).sortWithinPartitions(*BLOCK)
+
+    with cached(by_block(_blocks(texts, vocabulary, shares))) as blocks:
+        counts, assigned = _fit(blocks, by_block, topics, tolerance, seed)
 
     merged = F.broadcast(_merged_twins(counts, topics))
     daily = (
@@ -77,72 +96,145 @@ def tweet_topics(
 
 def _distinct_texts(stored: DataFrame) -> DataFrame:
     """One row per language and set of words, with its tweets per day. Copies of a text teach nothing new."""
-    words = F.sort_array(F.array_distinct(word_keywords(prose("text"))))
+    # Words travel as one string, which takes less room than a list of them.
+    words = F.array_join(F.sort_array(F.array_distinct(word_keywords(prose("text")))), " ")
     tweets = having(latest_tweets(stored, "lang", "date_only", "text"), "date_only")
-    return materialize(
+    texts = materialize(
         tweets.groupBy("lang", words.alias("words"), "date_only")
         .agg(F.count("*").alias("tweets"))
         .groupBy("lang", "words")
         .agg(F.collect_list(F.struct("date_only", "tweets")).alias("days"))
         .withColumn("text_id", F.monotonically_increasing_id())
     )
+    return texts.withColumn("words", F.array_remove(F.split(F.coalesce("words", F.lit("")), " "), ""))
 
 
-def _telling_words(words: DataFrame, texts: DataFrame, max_share: float) -> DataFrame:
-    counted = words.groupBy("lang", "word").agg(F.count("*").alias("n"))
-    compared = skew_join(counted, materialize(texts.groupBy("lang").count()), ["lang"])
-    telling = compared.where(F.col("n") <= F.greatest(F.col("count") * max_share, F.lit(1)))
-    return telling.select("lang", "word", F.xxhash64("lang", "word").alias("word_id"))
+def _word_id(word: Column) -> Column:
+    return F.xxhash64("lang", word)
 
 
-def _fit(uses: DataFrame, topics: list[str], tolerance: float, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The expected count of each word in each topic, and the chance that each text is about it."""
-    heavy, tables, likelihood = HeavyKeys(uses, ["word_id"]), Generations(), -math.inf
-    # A text starts in the topic of one of its words. Unlike a random start, that sets topics apart at any size.
-    lot = F.pmod(F.min(F.xxhash64(F.lit(seed), "word_id")), F.lit(len(topics)))
-    guesses = ((lot == index).cast("double").alias(topic) for index, topic in enumerate(topics))
-    memberships = uses.groupBy("text_id").agg(F.count("*").alias("words"), F.lit(-math.inf).alias("fit"), *guesses)
+def _vocabulary(texts: DataFrame, sizes: DataFrame, max_share: float) -> DataFrame:
+    """The words of each language, with whether they are rare enough to tell of a subject."""
+    counted = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    is_telling = F.col("count") <= F.greatest(F.col("texts") * max_share, F.lit(1))
+    compared = counted.join(F.broadcast(sizes), "lang")
+    return compared.select("lang", "word", _word_id(F.col("word")).alias("word_id"), is_telling.alias("is_telling"))
+
+
+class _Block(NamedTuple):
+    """Some texts of one language. `uses` lists their telling words, text after text, as places in `word_ids`."""
+
+    lang: str
+    block: int
+    text_ids: np.ndarray
+    lengths: np.ndarray
+    uses: np.ndarray
+    # In ascending order.
+    word_ids: np.ndarray
+    # The number of telling words in the whole language.
+    vocabulary_size: int
+
+
+def _blocks(texts: DataFrame, vocabulary: DataFrame, shares: DataFrame) -> DataFrame:
+    """One row per `_Block`. `shares` gives the number of `blocks` of each language."""
+    shares, dealt_to = F.broadcast(shares), F.pmod(F.hash("words"), F.col("blocks")).alias("block")
+    dealt = texts.where(F.size("words") > 0).join(shares, "lang")
+    dealt = dealt.select("lang", dealt_to, "text_id", F.transform("words", _word_id).alias("word_ids"))
+    common = vocabulary.where(~F.col("is_telling")).join(shares, "lang")
+    common = common.select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "word_id")
+    lists = "text_ids array<bigint>, lengths array<int>, uses array<int>, word_ids array<bigint>"
+    sizes = vocabulary.groupBy("lang").agg(F.count_if("is_telling").alias("vocabulary_size"))
+    packed = map_cogroups(dealt, common, BLOCK, _pack, f"lang string, block int, {lists}")
+    return packed.join(F.broadcast(sizes), "lang")
+
+
+def _pack(texts: pa.Table, common: pa.Table) -> Columns:
+    """The row of a block, without the common words and the texts that have no others."""
+    words = pc.list_flatten(texts["word_ids"]).to_numpy()
+    is_telling = ~np.isin(words, common["word_id"].to_numpy())
+    if not is_telling.any():
+        return []
+    owners = np.repeat(texts["text_id"].to_numpy(), pc.list_value_length(texts["word_ids"]).to_numpy())[is_telling]
+    starts = run_starts(owners)
+    word_ids, uses = np.unique(words[is_telling], return_inverse=True)
+    lists = owners[starts], np.diff(starts, append=len(owners)), uses, word_ids
+    return [*(texts[name][:1] for name in BLOCK), *(list_column(values, [len(values)]) for values in lists)]
+
+
+def _unpack(row: pa.Table) -> _Block:
+    cells = (row[name][0] for name in _Block._fields)
+    return _Block(*(cell.values.to_numpy() if isinstance(cell, pa.ListScalar) else cell.as_py() for cell in cells))
+
+
+def _fit(
+    blocks: DataFrame, by_block: Callable[[DataFrame], DataFrame], topics: list[str], tolerance: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The expected count of each word in each topic, and each text's likeliest topic as `found`."""
+    sums = ["fit", "n", *topics]
+    count_row = "lang string, block int, kind int, word_id bigint, " + ", ".join(f"{name} double" for name in sums)
+    draws = F.transform("word_ids", lambda word_id: F.xxhash64(F.lit(seed), word_id))
+    parts = map_groups(blocks.withColumn("draws", draws), BLOCK, partial(_first_counts, len(topics)), count_row)
+    tables, likelihood = Generations(), -math.inf
     for passes in count():
-        counts, sums = tables.save(_word_counts(uses, memberships, topics), fit=F.sum("fit"), n=F.sum("n"))
-        memberships = _memberships(uses, counts, topics, heavy)
-        before, likelihood = likelihood, sums["fit"] / sums["n"] if sums["n"] else 0.0
+        # A block names each word once, so there is nothing to add up before the shuffle.
+        by_word = parts.repartition("lang", "word_id").groupBy("lang", "word_id", "kind")
+        added = by_word.agg(F.collect_list("block").alias("blocks"), *(F.sum(name).alias(name) for name in sums))
+        counts, total = tables.save(added, fit=F.sum("fit"), n=F.sum("n"))
+        sent = by_block(counts.select("lang", F.explode("blocks").alias("block"), "kind", "word_id", *topics))
+        before, likelihood = likelihood, total["fit"] / total["n"] if total["n"] else 0.0
         # The first gains are small because the topics have yet to find their subjects.
-        if not sums["n"] or passes > 3 and likelihood - before < tolerance:
+        if not total["n"] or passes > 3 and likelihood - before < tolerance:
             log.info("topics converged after %d passes, at a log-likelihood of %.3f per word", passes, likelihood)
-            return counts, memberships
-
-
-def _each(topics: list[str], formula: str, name: str = "{topic}") -> list[str]:
-    """A named SQL expression for each topic, from templates in which `{topic}` stands for its column."""
-    return [f"{formula} AS {name}".format(topic=topic) for topic in topics]
-
-
-def _word_counts(uses: DataFrame, memberships: DataFrame, topics: list[str]) -> DataFrame:
-    """Per word and topic, its expected uses, and their share in the topic's texts and in the log-likelihood `fit`."""
-    each, expected = partial(_each, topics), f"sum({{topic}} * least(1, {FULL_WEIGHT_WORDS} / words))"
-    sums = [*each(expected), *each("sum({topic} / words)", "{topic}_texts"), "sum(fit / words) AS fit"]
-    weighed = uses.join(memberships.hint("merge"), "text_id").groupBy("lang", "word_id")
-    return weighed.agg(F.count("*").alias("n"), *map(F.expr, sums))
-
-
-def _memberships(uses: DataFrame, counts: DataFrame, topics: list[str], heavy: HeavyKeys) -> DataFrame:
-    """Per text, its number of `words`, its log-likelihood `fit`, and the chance that it is about each topic."""
-    each, all_texts = partial(_each, topics), " + ".join(f"sum({topic}_texts) + 1" for topic in topics)
-    priors = each(f"ln((sum({{topic}}_texts) + 1) / ({all_texts}))", "{topic}_prior")
-    sizes = each(f"ln(sum({{topic}} + {SMOOTHING}))", "{topic}_size")
-    languages = counts.groupBy("lang").agg(*map(F.expr, [*priors, *sizes]))
-    weights = counts.selectExpr("word_id", *each(f"ln({{topic}} + {SMOOTHING})"))
-    return (
-        skew_join(uses, weights, ["word_id"], heavy=heavy)
-        .groupBy("text_id", "lang")
-        .agg(F.count("*").alias("words"), *map(F.expr, each("sum({topic})")))
-        .join(F.broadcast(languages), "lang")
-        .selectExpr("text_id", "words", *each("{topic} - words * {topic}_size + {topic}_prior"))
-        .withColumn("best", F.greatest(*topics))
-        .selectExpr("text_id", "words", "best", *each("exp({topic} - best)"))
-        .withColumn("total", F.expr(" + ".join(topics)))
-        .selectExpr("text_id", "words", "best + ln(total) AS fit", *each("{topic} / total"))
-    )
+            assigned = map_cogroups(blocks, sent, BLOCK, _likeliest_topics, "text_id bigint, found bigint")
+            return counts.where(F.col("kind") == WORD), materialize(assigned)
+        parts = map_cogroups(blocks, sent, BLOCK, _next_counts, count_row)
+
+
+def _first_counts(topic_count: int, row: pa.Table) -> Columns:
+    # A text starts in the topic of one of its words. Unlike a random start, that sets topics apart at any size.
+    block, draws = _unpack(row), row["draws"][0].values.to_numpy()
+    lots = np.minimum.reduceat(draws[block.uses], offsets(block.lengths)[:-1]) % topic_count
+    return _counts(block, (lots == np.arange(topic_count)[:, None]).astype(float), -math.inf)
+
+
+def _next_counts(row: pa.Table, counts: pa.Table) -> Columns:
+    block = _unpack(row)
+    return _counts(block, *_memberships(block, counts))
+
+
+def _likeliest_topics(row: pa.Table, counts: pa.Table) -> Columns:
+    block = _unpack(row)
+    memberships, _ = _memberships(block, counts)
+    return [block.text_ids, memberships.argmax(axis=0) + 1]
+
+
+def _counts(block: _Block, memberships: np.ndarray, fit: float) -> Columns:
+    """A block's part of each topic's expected counts. The row of its texts also has their `fit` and `n` words."""
+    weights = np.minimum(1, FULL_WEIGHT_WORDS / block.lengths)
+
+    def of_topic(chances: np.ndarray) -> np.ndarray:
+        expected = np.bincount(block.uses, np.repeat(chances * weights, block.lengths))
+        return np.append(expected, [expected.sum(), chances.sum()])
+
+    kinds = np.append(np.full(len(block.word_ids), WORD), [ALL_WORDS, TEXTS])
+    origin = (pa.repeat(value, len(kinds)) for value in (block.lang, block.block))
+    totals = (np.where(kinds == TEXTS, value, 0.0) for value in (fit, len(block.uses)))
+    return [*origin, kinds, np.append(block.word_ids, [0, 0]), *totals, *map(of_topic, memberships)]
+
+
+def _memberships(block: _Block, counts: pa.Table) -> tuple[np.ndarray, float]:
+    """Per topic and text of a block, the chance that the text is about it; and the log-likelihood of the texts."""
+    ordered = counts.sort_by([("kind", "ascending"), ("word_id", "ascending")])
+    by_topic = np.array([topic.to_numpy() for topic in ordered.drop_columns([*BLOCK, "kind", "word_id"]).columns])
+    words, all_words, texts = by_topic[:, :-2], by_topic[:, [-2]], by_topic[:, [-1]] + 1
+    starts = offsets(block.lengths)[:-1]
+    scores = np.array([np.add.reduceat(weights[block.uses], starts) for weights in np.log(words + SMOOTHING)])
+    scores -= block.lengths * np.log(all_words + SMOOTHING * block.vocabulary_size)
+    scores += np.log(texts / texts.sum())
+    best = scores.max(axis=0)
+    odds = np.exp(scores - best, out=scores)
+    total = odds.sum(axis=0)
+    return odds / total, (best + np.log(total)).sum()
 
 
 def _merged_twins(counts: DataFrame, topics: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from fanpulse.operators import skew
 from fanpulse.queries import sql_for
 from fanpulse.session import build_session
 from tests.odd_data import write_odd_dataset
-from tests.support import assert_matches_sql, assert_scalable_plan, sample_dir, write_dataset
+from tests.support import assert_matches_sql, assert_scalable_plan, sample_dir, shuffled_bytes, write_dataset
 
 # Plans as on a large cluster: every join shuffles, and no shuffle collapses into one partition.
 LARGE_DATA_SETTINGS = {
@@ -83,6 +83,26 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def shuffles_of():
+    """Run a job, and list the bytes that it shuffles for each table that it writes, by the table's path."""
+    write = DataFrameWriter.parquet
+
+    def run(job, *job_args, **job_options) -> dict[str, int]:
+        shuffled = {}
+
+        def measured_write(writer, path, **options):
+            shuffled[path] = shuffled_bytes(writer._df)
+            write(writer, path, **options)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", measured_write)
+            job(*job_args, **job_options)
+        return shuffled
+
+    return run
+
+
 @pytest.fixture(scope="module", params=["sample data", "odd rows with the plans of large data", "empty tables"])
 def comparisons(request, spark, odd_dir, empty_dir):
     """Compare the `query` of each selected test of a module with its SQL, and give the outcomes as futures.

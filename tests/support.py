@@ -117,6 +117,22 @@ def assert_scalable_plan(result: DataFrame) -> None:
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute the rows, and add up the uncompressed sizes of all shuffles that this takes."""
+
+    def up_to(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return up_to(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return up_to(step.plan())
+        own = step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(up_to(step.children().apply(index)) for index in range(step.children().size()))
+
+    plan = result._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return up_to(plan)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with a dataset's tables as views."""
     with duckdb.connect() as connection:

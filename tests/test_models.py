@@ -258,6 +258,28 @@ def test_topics_are_pure_although_their_vocabularies_overlap_and_their_words_are
     assert sum(map(max, days_of_topic.values())) > 0.95 * len(rows)
 
 
+def test_a_pass_of_the_topic_model_shuffles_no_more_for_more_texts(spark, as_if_large, shuffles_of):
+    # Made-up tweets, all drawn from the same thirty words.
+    draw, words = random.Random(4), [f"word{number}" for number in range(30)]
+
+    def largest_pass(text_count):
+        tweets = stored(spark, *({"text": " ".join(draw.sample(words, 8))} for _ in range(text_count)))
+        shuffled = shuffles_of(topics.tweet_topics, tweets, topic_count=3, tolerance=1, max_word_share=0.5)
+        return max(size for path, size in shuffled.items() if "/generation-" in path)
+
+    assert 0 < largest_pass(10_000) < 1.5 * largest_pass(1_000)
+
+
+def test_topics_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    # Made-up tweets of up to twenty words, of which the first ones are frequent and the last ones rare.
+    draw = random.Random(5)
+    texts = (" ".join(f"word{int(500 ** draw.random())}" for _ in range(draw.randrange(20))) for _ in range(600))
+    tweets = stored(spark, *({"lang": draw.choice(["en", "fr"]), "text": text} for text in texts))
+    usual = tuples(topics.tweet_topics(tweets, topic_count=3, tolerance=1))
+    monkeypatch.setattr(topics, "WORDS_PER_BLOCK", 300)
+    assert tuples(topics.tweet_topics(tweets, topic_count=3, tolerance=1)) == usual
+
+
 def test_rumours_are_told_from_other_claims_on_the_test_fold(spark):
     scored = rumours.rumour_detection(*read_tables(spark, sample_dir("sf0.1"), "stored_tweets", "rumour_labels"))
     test = scored.predictions.toArrow().to_pandas().merge(exact("FROM rumour_labels WHERE fold = 'test'"))
