@@ -22,6 +22,9 @@ SAMPLED_HEAVY_ROWS = 50
 # Heavy keys are cut into pieces of which this many fill an average shuffle partition.
 PIECES_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 1_000_000
+# A sieve has at most this many slots of 64 bits. Each key sets a few bits in one of them.
+SIEVE_SLOTS = 1_000_000
+SIEVE_BITS_PER_KEY = 4
 SALT = "_salt"
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -114,6 +117,23 @@ def skew_join(
     return salted_join(many, few, on, how, heavy or HeavyKeys(many, on))
 
 
+def sift(many: DataFrame, few: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `many`, without shuffling it, into the rows that have no partner in `few` and those that may have one.
+
+    Only the latter need a join. If `few` is too large to broadcast, a Bloom filter of its keys stands in for it. That
+    sieve has a bounded size: more keys make it pass more rows on to the join, but never miss a partner.
+    """
+    if fits_broadcast(few):
+        return many.join(few, list(on), "left_anti"), many.join(few, list(on), "left_semi")
+    slot = F.pmod(F.xxhash64(*on), F.lit(SIEVE_SLOTS))
+    places = (F.pmod(F.hash(F.lit(number), *on), F.lit(64)) for number in range(SIEVE_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, other: some.bitwiseOR(other), single_bits)
+    sieve = F.broadcast(few.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (F.col("_slot") == slot) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return many.join(sieve, passes, "left_anti"), many.join(sieve, passes, "left_semi")
+
+
 def multiplying_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: HeavyKeys | None = None) -> DataFrame:
     """A left equi-join in which a key may have any number of rows on either side.
 

@@ -1,4 +1,9 @@
-"""Changing stored tweets. Both jobs first find the days concerned from a few columns and rewrite only those."""
+"""Changing stored tweets. Both jobs first find the days concerned from a few columns and rewrite only those.
+
+The rows that stay go from the old files to the new ones without a shuffle.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +11,7 @@ from pyspark.sql import functions as F
 from fanpulse.operators.cleaning import deleted_ids, tweets_from_lines
 from fanpulse.operators.figures import side_by_side
 from fanpulse.operators.selection import having
-from fanpulse.operators.skew import HeavyKeys, skew_join
+from fanpulse.operators.skew import HeavyKeys, sift, skew_join
 from fanpulse.scratch import materialize
 from fanpulse.sources.store import STORE_ROW, with_store_ids
 from fanpulse.sources.table import Load, Table
@@ -33,18 +38,27 @@ def upsert_tweets(lines: DataFrame, store: Table, load: Load) -> DataFrame:
     deliveries = having(everything, "tweet_id").groupBy("tweet_id").agg(*ends)
     repeated = materialize(deliveries.where(F.col("first_id") < F.col("last_id")))
     heavy = HeavyKeys(everything, ["tweet_id"])
-    stays = F.col("tweet_id").isNotNull() & (F.col("store_id") == F.coalesce("last_id", "store_id"))
-
-    def compared(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, repeated, ["tweet_id"], "left", heavy)
-
-    days = store.partitions_of(compared(before.select("store_id", "tweet_id", "date_only")).where(~stays))
-    store.rewrite(days, compared(store.read(days).unionByName(incoming)).where(stays), load)
-
-    after, is_old = store.read(), F.col("store_id") <= last_old_id
-    outcome = F.when(F.col("first_id") <= last_old_id, "updated").otherwise("inserted").alias("outcome")
-    merged_in = after.where(~is_old).join(repeated, "tweet_id", "left").select(*STORE_ROW.names, outcome)
-    return after.where(is_old).withColumn("outcome", F.lit("kept")).union(merged_in)
+    delivery, is_old = ["tweet_id", "store_id"], F.col("store_id") <= last_old_id
+    _, rivals = sift(everything.select(*delivery, "date_only"), repeated, ["tweet_id"])
+    compared = skew_join(rivals, repeated, ["tweet_id"], heavy=heavy)
+    outdated = materialize(compared.where(F.col("store_id") < F.col("last_id")).select(*delivery, "date_only"))
+
+    without_id = before.where(F.col("tweet_id").isNull()).select(*outdated.columns)
+    days = store.partitions_of(outdated.where(is_old).union(without_id))
+    settled, doubtful = sift(having(store.read(days), *delivery), outdated, delivery)
+    fresh, doubtful_incoming = sift(having(incoming, *delivery), outdated, delivery)
+    cleared = doubtful.unionByName(doubtful_incoming).join(outdated, delivery, "left_anti")
+    store.rewrite(days, fresh.unionByName(cleared), load, arranged=settled)
+
+    after = store.read()
+    outcome = F.when(F.col("first_id") <= last_old_id, "updated").otherwise("inserted")
+    single, others = sift(after.where(~is_old), repeated, ["tweet_id"])
+    outcomes = (
+        (after.where(is_old), F.lit("kept")),
+        (single, F.lit("inserted")),
+        (others.join(repeated, "tweet_id", "left"), outcome),
+    )
+    return reduce(DataFrame.union, (rows.select(*STORE_ROW.names, label.alias("outcome")) for rows, label in outcomes))
 
 
 def apply_delete_notices(lines: DataFrame, store: Table) -> DataFrame:

@@ -23,7 +23,8 @@ def open_store(spark: SparkSession, path: str) -> Table:
 def import_store(stored_tweets: DataFrame, path: str) -> Table:
     """Set up a store from rows that have a `store_id` already, such as the export of another store."""
     store = open_store(stored_tweets.sparkSession, path)
-    store.replace(stored_tweets.withColumn("file_name", F.lit(None).cast(TEXT)))
+    rows = stored_tweets.withColumn("file_name", F.lit(None).cast(TEXT))
+    store.replace(rows, store.is_arranged(rows))
     return store
 
 

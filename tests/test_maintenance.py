@@ -2,6 +2,7 @@
 
 import pytest
 
+from fanpulse.operators import skew
 from fanpulse.plans import maintenance, summaries
 from fanpulse.sources.store import import_store
 from fanpulse.sources.table import Load
@@ -9,6 +10,7 @@ from tests.support import Crash, at, crash, feed_lines, stored, tuples, tweet_li
 
 DAY = 86_400
 QUIET_DAY = "2025-06-09"
+LONG_TEXT = "goal " * 1_000
 
 
 @pytest.fixture
@@ -24,6 +26,11 @@ def store(spark, tmp_path):
     return import_store(rows, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def long_tweets(spark):
+    return stored(spark, *({"text": LONG_TEXT, "created_ts": at(number // 50 * DAY)} for number in range(200)))
+
+
 def test_a_merge_that_stopped_can_be_run_again_and_skips_settled_days(spark, store, monkeypatch):
     lines = feed_lines(
         spark, tweet_line("a", retweet_count=5), tweet_line("a", 5, retweet_count=3), tweet_line("d"), tweet_line(None)
@@ -49,6 +56,28 @@ def test_a_merge_that_stopped_can_be_run_again_and_skips_settled_days(spark, sto
     assert tuples(store.read().drop("store_id")) == once
 
 
+def test_a_merge_does_not_shuffle_the_texts_that_stay(spark, as_if_large, long_tweets, tmp_path, shuffles_of):
+    store, lines = import_store(long_tweets, str(tmp_path)), feed_lines(spark, *map(tweet_line, ("t1", "t99", "t200")))
+    shuffled = shuffles_of(maintenance.upsert_tweets, lines, store, Load("night"))
+    assert sum(shuffled.values()) < 20 * len(LONG_TEXT)
+    assert tuples(store.read().groupBy("text").count()) == [("goal", 3), (LONG_TEXT, 197)]
+
+
+def test_a_merge_is_exact_when_its_sieve_is_full(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "SIEVE_SLOTS", 2)
+    store = import_store(stored(spark, *[{}] * 100), str(tmp_path))
+    lines = feed_lines(spark, *(tweet_line(f"t{number}", text="new") for number in range(51, 151)))
+    outcomes = [("", "kept")] * 50 + [("new", "updated")] * 50 + [("new", "inserted")] * 50
+    merged = tuples(maintenance.upsert_tweets(lines, store, Load("night")), "tweet_id", "text", "outcome")
+    assert merged == sorted((f"t{number}", *outcome) for number, outcome in enumerate(outcomes, start=1))
+
+
+def test_an_import_is_shuffled_only_if_its_days_are_scattered(spark, long_tweets, tmp_path, shuffles_of):
+    assert list(shuffles_of(import_store, long_tweets, str(tmp_path / "ordered")).values()) == [0]
+    scattered = stored(spark, *({"created_ts": at(number % 20 * DAY)} for number in range(1_000))).repartition(20)
+    assert len(import_store(scattered, str(tmp_path / "scattered")).read().inputFiles()) == 20
+
+
 def test_deleting_takes_all_deliveries_and_may_empty_a_day(spark, store):
     notices = feed_lines(spark, *(f'{{"delete":{{"status":{{"id_str":"{name}"}}}}}}' for name in ("b", "b", "new")))
     quiet_files = store.read([QUIET_DAY]).inputFiles()
