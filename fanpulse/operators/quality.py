@@ -1,15 +1,14 @@
 """Checks of the feed before a load, and of tables after it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.functions.labels import total
 from fanpulse.functions.times import seconds_between
 from fanpulse.operators.cleaning import FEED_COLUMNS, file_order, flatten_tweets, input_lines, parse_lines
 from fanpulse.operators.figures import side_by_side
-from fanpulse.operators.ranking import slice_by_quantiles, with_place, with_running
+from fanpulse.operators.ranking import SLICE, slice_by_quantiles, slice_by_range, with_place, with_running
 from fanpulse.operators.selection import having
-from fanpulse.operators.skew import skew_join
 from fanpulse.schemas import NUMBER
 from fanpulse.scratch import materialize
 
@@ -32,9 +31,14 @@ def input_manifest(lines: DataFrame, max_files: int = FILE_CAP) -> DataFrame:
 def in_load_order(lines: DataFrame) -> DataFrame:
     """The input lines with new ids from 1, as a folder load orders them: by file, then within the file."""
     files = input_manifest(lines).select("file_name", F.col("place").alias("file_place"))
-    placed = skew_join(input_lines(lines), materialize(files), ["file_name"])
-    numbered = with_place(placed, ["file_place", "line_id"])
-    return numbered.select(F.col("place").alias("line_id"), "file_name", "raw_line")
+    sliced = slice_by_quantiles(input_lines(lines), "line_id").fillna({SLICE: -1}).withColumnRenamed(SLICE, "piece")
+    piece, order = ["file_name", "piece"], ["file_place", "piece"]
+    # The pieces of the files are put in order by their sizes alone, so the lines themselves are shuffled just once.
+    sizes = materialize(sliced.groupBy(*piece).count().join(files, "file_name"))
+    ends = with_running(slice_by_range(sizes, order), order, end=F.col("count"))
+    starts = ends.select(*piece, (F.col("end") - F.col("count")).alias("start"))
+    line_id = F.col("start") + F.row_number().over(Window.partitionBy(*piece).orderBy("line_id"))
+    return materialize(sliced.join(starts, piece).select(line_id.alias("line_id"), "file_name", "raw_line"))
 
 
 def file_field_coverage(lines: DataFrame) -> DataFrame:

@@ -73,8 +73,9 @@ def apply_delete_notices(lines: DataFrame, store: Table) -> DataFrame:
     def per_day(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("date_only").agg(F.count("*").alias(name))
 
-    named = skew_join(before.select("store_id", "tweet_id", "date_only"), deleted, ["tweet_id"], "left_semi", heavy)
-    removed = materialize(per_day(named, "rows_deleted"))
+    _, likely = sift(before.select("store_id", "tweet_id", "date_only"), deleted, ["tweet_id"])
+    removed = materialize(per_day(skew_join(likely, deleted, ["tweet_id"], "left_semi", heavy), "rows_deleted"))
     if days := store.partitions_of(removed):
-        store.rewrite(days, skew_join(store.read(days), deleted, ["tweet_id"], "left_anti", heavy))
+        settled, doubtful = sift(store.read(days), deleted, ["tweet_id"])
+        store.rewrite(days, skew_join(doubtful, deleted, ["tweet_id"], "left_anti", heavy), arranged=settled)
     return side_by_side(["date_only"], per_day(before, "rows_before"), removed, per_day(store.read(), "rows_after"))

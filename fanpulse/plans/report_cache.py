@@ -83,7 +83,8 @@ def _cells(tweets: DataFrame) -> DataFrame:
 
 
 def _cell_counts(tweets: DataFrame) -> DataFrame:
-    return count_labels(_cells(tweets), by=CELL)
+    # Neighbouring rows then differ in little but the end of their label, so they compress well in shuffles and files.
+    return count_labels(_cells(tweets), by=CELL).sortWithinPartitions(*CELL, "kind", "label")
 
 
 def _cell_leaders(tweets: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import pytest
 
 from fanpulse.operators import skew
+from fanpulse.operators.quality import in_load_order
 from fanpulse.plans import maintenance, summaries
 from fanpulse.sources.store import import_store
 from fanpulse.sources.table import Load
-from tests.support import Crash, at, crash, feed_lines, stored, tuples, tweet_line
+from tests.support import Crash, at, crash, feed_lines, frame, shuffled_bytes, stored, tuples, tweet_line
 
 DAY = 86_400
 QUIET_DAY = "2025-06-09"
@@ -94,6 +95,25 @@ def test_deleting_takes_all_deliveries_and_may_empty_a_day(spark, store):
     assert store.contents() == once
 
 
+def test_deleting_does_not_shuffle_the_texts_that_stay(spark, as_if_large, long_tweets, tmp_path, shuffles_of):
+    store = import_store(long_tweets, str(tmp_path))
+    notices = feed_lines(spark, *(f'{{"delete":{{"status":{{"id_str":"t{number}"}}}}}}' for number in (1, 99, 200)))
+    assert sum(shuffles_of(maintenance.apply_delete_notices, notices, store).values()) < 20 * len(LONG_TEXT)
+    assert store.read().count() == 197
+
+
+def test_lines_are_shuffled_once_to_be_put_in_load_order(spark, as_if_large, shuffles_of):
+    names, ordered = ["p1.json", "P2.json", "p10.json"], []
+    rows = [
+        {"line_id": (number - 30) * 10**17, "file_name": names[-number % 3], "raw_line": f"{number} {LONG_TEXT}"}
+        for number in range(60)
+    ]
+    shuffled = shuffles_of(lambda: ordered.append(in_load_order(frame(spark, "tweet_lines", rows[::-1]))))
+    assert sum(shuffled.values()) + shuffled_bytes(ordered[0]) < 1.5 * len(rows) * len(LONG_TEXT)
+    expected = [row["raw_line"] for name in names for row in rows if row["file_name"] == name]
+    assert tuples(ordered[0], "line_id", "raw_line") == list(enumerate(expected, start=1))
+
+
 def test_a_rollup_counts_each_load_and_user_once_despite_crashes(spark, tmp_path, monkeypatch):
     rollup = summaries.daily_rollup(spark, str(tmp_path))
     rollup.refresh(stored(spark, {"retweet_count": 4}), Load("first"))
